@@ -1,0 +1,40 @@
+"""A folder of exported tables, one ``<name>.parquet`` each: the input of every ``(spark, data_dir)`` job."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom import schemas
+
+# The day on which an export is taken to have been made, unless a job is told otherwise.
+EXPORT_DATE = date(2026, 7, 1)
+
+EXPORT_SCHEMAS = {
+    "api_responses": schemas.API_RESPONSES,
+    "landed_users": schemas.LANDED_USERS,
+    "staging_users": schemas.STAGING_USERS,
+    "dim_users": schemas.DIM_USERS,
+    "dim_locations": schemas.DIM_LOCATIONS,
+    "dim_dates": schemas.DIM_DATES,
+    "fact_user_registrations": schemas.FACT_USER_REGISTRATIONS,
+    "user_deletions": schemas.USER_DELETIONS,
+    "landing_files": schemas.LANDING_FILES,
+    "reviewed_pairs": schemas.REVIEWED_PAIRS,
+    "quality_rules": schemas.QUALITY_RULES,
+}
+
+
+def export_path(data_dir: str, name: str) -> str:
+    """Where the exported table lies."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an exported table, with its declared schema if the data model has one."""
+    reader = spark.read.schema(EXPORT_SCHEMAS[name]) if name in EXPORT_SCHEMAS else spark.read
+    return reader.parquet(export_path(data_dir, name))
+
+
+def read_exports(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several exported tables."""
+    return [read_export(spark, data_dir, name) for name in names]
