@@ -1,5 +1,7 @@
 """Dates held as text, ages and date keys, independent of the session's time zone and locale."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,14 @@ def date_key(day: Column | str) -> Column:
     return F.unix_date(day).cast("long") * SECONDS_PER_DAY
 
 
+def day_of_key(key: Column | str) -> Column:
+    """The day that a :func:`date_key` stands for; null unless it is a midnight of the years 1 to 9999."""
+    key = as_column(key)
+    first, last = ((day - date(1970, 1, 1)).days * SECONDS_PER_DAY for day in (date.min, date.max))
+    is_midnight = key.between(first, last) & (key % SECONDS_PER_DAY == 0)
+    return F.when(is_midnight, F.date_from_unix_date((key / SECONDS_PER_DAY).cast("int")))
+
+
 def padded_day_name(day: Column | str) -> Column:
     """The English name of the day, padded with spaces to the nine characters of the longest."""
     return F.get(F.lit([name.ljust(9) for name in DAY_NAMES]), F.weekday(day))

@@ -23,6 +23,11 @@ class Verdict(NamedTuple):
     outcome: str
     detail: str | None
 
+    @property
+    def passed(self) -> bool:
+        """Whether the assertion holds."""
+        return self.outcome == "passed"
+
 
 def count_faults(rows: DataFrame, batch: Sequence[str], key: str, rules: Mapping[str, Column]) -> DataFrame:
     """Per batch: its ``records``, its ``repeated_keys`` and, under each rule's name, the rows for which it is true.

@@ -67,7 +67,8 @@ def _weighted_cells(vectors: DataFrame) -> list[Row]:
     if not overall.size:
         return []
     spread = 2.0 ** round(math.log2(max(overall.variance, 1e-20)) / 2)
-    cells = vectors.groupBy(*(F.floor(F.col(axis) / (spread / 16)).alias(f"cell_{axis}") for axis in _AXES)).agg(*_totals())
+    grid = [F.floor(F.col(axis) / (spread / 16)).alias(f"cell_{axis}") for axis in _AXES]
+    cells = vectors.groupBy(grid).agg(*_totals())
     # Only the start is taken from the cells. Should there be too many, the heavy and the remote ones matter most.
     remoteness = sum((F.col(axis) / F.col("size") - float(overall[axis] / overall.size)) ** 2 for axis in _AXES)
     importance = F.col("size") * (1 + remoteness / spread**2)
@@ -105,7 +106,8 @@ def _settle(centres: np.ndarray, points: np.ndarray, sums: np.ndarray) -> np.nda
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre nearest to a row's ``x``, ``y`` and ``z``."""
-    gaps = F.array(*(F.expr(f"pow(x - {x:.17e}, 2) + pow(y - {y:.17e}, 2) + pow(z - {z:.17e}, 2)") for x, y, z in centres))
+    squares = (f"pow(x - {x:.17e}, 2) + pow(y - {y:.17e}, 2) + pow(z - {z:.17e}, 2)" for x, y, z in centres)
+    gaps = F.array(*map(F.expr, squares))
     return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
 
 

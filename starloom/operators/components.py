@@ -65,7 +65,7 @@ def _merge_within_tasks(edges: DataFrame, tasks: int) -> DataFrame:
     kind = edges.schema["source"].dataType.simpleString()
     return (
         spread_by(edges, tasks, ["source"], ["target"])
-        .select("source", "target", F.xxhash64("source").alias("source_hash"), F.xxhash64("target").alias("target_hash"))
+        .withColumns({"source_hash": F.xxhash64("source"), "target_hash": F.xxhash64("target")})
         .mapInArrow(_roots_of_task, f"node {kind}, root {kind}")
     )
 

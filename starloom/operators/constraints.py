@@ -88,11 +88,12 @@ def key_statistics(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise :class:`RepeatedKey` if two rows share the key."""
-    repeated = rows.where(none_null(key)).groupBy(*key).count().where(F.col("count") > 1).count()
-    if repeated:
-        raise RepeatedKey(f"{repeated} value(s) of {', '.join(key)} occur more than once")
+def require_unique(rows: DataFrame, key: Sequence[str]) -> int:
+    """Count the rows, raising :class:`RepeatedKey` if two of them share the key."""
+    found = key_statistics(rows, key).first()
+    if not found.is_unique:
+        raise RepeatedKey(f"{found.repeated_keys} value(s) of {', '.join(key)} occur more than once")
+    return found.total_rows
 
 
 def orphans(children: DataFrame, foreign_key: str, parents: DataFrame, parent_key: str, row_id: str) -> DataFrame:

@@ -1,0 +1,43 @@
+"""Keeping a large stored table out of the shuffle when a small batch is merged into it.
+
+Spark can broadcast neither side of a full join, nor the batch in "batch rows that are not stored".
+Left alone, it would shuffle years of stored rows to merge one day. Filtering them by the batch's
+keys first, while they are scanned, leaves only the rows that take part.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.operators.sizes import is_small
+from starloom.operators.skew import require_same_types
+
+# Keys are broadcast as 8-byte hashes, whatever their width. This many make a hash table of about 120 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+class KeySet:
+    """The keys of a batch that is known to have ``at_most`` that many rows. ``keys`` has the key columns only.
+
+    :meth:`touched` and :meth:`untouched` split a stored table in two. If the batch is too large to
+    broadcast, or the table too small to bother, every row counts as touched.
+    """
+
+    def __init__(self, keys: DataFrame, at_most: int):
+        self._keys = keys
+        self._at_most = at_most
+
+    def touched(self, stored: DataFrame) -> DataFrame:
+        """All stored rows that have one of the keys, and perhaps some that do not."""
+        return self._filter(stored, "left_semi") if self._pays_off(stored) else stored
+
+    def untouched(self, stored: DataFrame) -> DataFrame:
+        """The other stored rows, which surely have none of the keys."""
+        return self._filter(stored, "left_anti") if self._pays_off(stored) else stored.limit(0)
+
+    def _pays_off(self, stored: DataFrame) -> bool:
+        return self._at_most <= MAX_BROADCAST_KEYS and not is_small(stored)
+
+    def _filter(self, stored: DataFrame, how: str) -> DataFrame:
+        require_same_types(stored, self._keys, self._keys.columns)
+        key_hash = F.xxhash64(*self._keys.columns)
+        return stored.join(F.broadcast(self._keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), how)

@@ -26,7 +26,7 @@ def similar_pairs(
 
     ``key`` must be unique and no column null. Returns ``left_key`` < ``right_key``, the block and ``distance``.
     """
-    members = materialize(rows.select(F.col(key).alias("_key"), *block, F.col(text).alias("_text")))
+    members = _with_company(rows.select(F.col(key).alias("_key"), *block, F.col(text).alias("_text")), block)
     texts = members.groupBy(*block, "_text").count()
     shared = texts.where(F.col("count") > 1).withColumns({"_other": F.col("_text"), "distance": F.lit(0)})
     near = _near_texts(texts.drop("count"), block, max_edits, max_group)
@@ -43,11 +43,18 @@ def similar_pairs(
     )
 
 
+def _with_company(members: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Leave out the rows that are alone in their block, which most are."""
+    hashed = materialize(members.withColumn("_block", F.xxhash64(*block)))
+    shared = hashed.groupBy("_block").count().where(F.col("count") > 1)
+    return materialize(spread_join(hashed, shared, ["_block"], "left_semi", ["_key"]).drop("_block"))
+
+
 def _near_texts(texts: DataFrame, block: Sequence[str], max_edits: int, max_group: int) -> DataFrame:
     """Each pair of different texts of a block that are near, once."""
     entries = _small_groups(texts, block, max_edits, max_group)
     longer = entries.where(F.isnull("_shortfall")).select("_group", *block, "_text")
-    shorter = entries.where(F.isnotnull("_shortfall")).select("_group", *block, F.col("_text").alias("_other"), "_shortfall")
+    shorter = entries.where(F.isnotnull("_shortfall")).withColumnRenamed("_text", "_other").drop("_rest")
     return (
         longer.join(shorter, ["_group", *block])
         .where((F.col("_shortfall") > 0) | (F.col("_text") < F.col("_other")))
@@ -84,7 +91,8 @@ def _trim_shared_ends(entries: DataFrame) -> DataFrame:
     tail = F.least(_shared_start(F.reverse(rest)), F.min(F.length(rest)) - head)
     ends = entries.groupBy("_group").agg(head.alias("_head"), tail.alias("_tail"))
     middle = F.substring(rest, F.col("_head") + 1, F.length(rest) - F.col("_head") - F.col("_tail"))
-    return spread_join(entries, ends, ["_group"], "inner", ["_text"]).withColumn("_rest", middle).drop("_head", "_tail")
+    measured = spread_join(entries, ends, ["_group"], "inner", ["_text"])
+    return measured.withColumn("_rest", middle).drop("_head", "_tail")
 
 
 def _shared_start(text: Column) -> Column:

@@ -36,7 +36,7 @@ def probe_key_filter(rows: DataFrame, key: str, key_filter: DataFrame, name: str
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error: float) -> DataFrame:
-    """``column_name``, ``value`` and ``estimated_records`` for the values of text columns held by ``share`` of the rows.
+    """``column_name``, ``value`` and ``estimated_records`` for the texts that ``share`` of the rows hold.
 
     Estimates are off by at most ``error`` of the rows, and no value below ``share - error`` is reported.
     One scan feeds a frequent-items sketch per column; only sketches are shuffled, never values.

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.sizes import is_small, shuffle_partitions
 from starloom.sources.literals import literal_frame
 
 # Bounds the broadcast list of heavy keys. A key that misses the list holds under a 2000th of the rows.
@@ -18,7 +19,7 @@ MAX_HEAVY_KEYS = 2_000
 MIN_ROWS_PER_SLICE = 1_000
 SLICES_PER_PARTITION = 8
 
-_KEY_HASH, _SLICES, SALT = "_key_hash", "_slices", "_salt"
+_KEY_HASH, _SLICES, _SALT = "_key_hash", "_slices", "_salt"
 
 
 def spread_join(
@@ -40,16 +41,13 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"repeating right rows would change the result of a {how} join")
     on = list(on)
-    if [left.schema[name].dataType.simpleString() for name in on] != [
-        right.schema[name].dataType.simpleString() for name in on
-    ]:
-        raise TypeError(f"{on} must have the same types on both sides, or equal keys would hash differently")
-    heavy = None if _will_be_broadcast(right) else _heavy_keys(left if count_in is None else count_in, on)
+    require_same_types(left, right, on)
+    heavy = None if is_small(right) else _heavy_keys(left if count_in is None else count_in, on)
     if heavy is None:
         return left.join(right, on, how)
     dealt = _with_salt(left, on, heavy, F.pmod(F.hash(*row_id), _SLICES))
     repeated = _with_salt(right, on, heavy, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1)))
-    return dealt.join(repeated, [*on, SALT], how).drop(SALT)
+    return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
 def spread_by(rows: DataFrame, partitions: int, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
@@ -58,13 +56,14 @@ def spread_by(rows: DataFrame, partitions: int, keys: Sequence[str], row_id: Seq
     if heavy is None:
         return rows.repartition(partitions, *keys)
     dealt = _with_salt(rows, keys, heavy, F.pmod(F.hash(*row_id), _SLICES))
-    return dealt.repartition(partitions, *keys, SALT).drop(SALT)
+    return dealt.repartition(partitions, *keys, _SALT).drop(_SALT)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def require_same_types(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> None:
+    """Refuse key columns whose types differ, since equal keys would then have different hashes."""
+    differing = [name for name in columns if left.schema[name].simpleString() != right.schema[name].simpleString()]
+    if differing:
+        raise TypeError(f"{', '.join(differing)} must have the same type on both sides")
 
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -79,22 +78,16 @@ def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     )
     if not heaviest:
         return None
-    most = SLICES_PER_PARTITION * _shuffle_partitions(rows)
+    most = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     slices = [(key_hash, min(most, math.ceil(count / MIN_ROWS_PER_SLICE))) for key_hash, count in heaviest]
     return literal_frame(rows.sparkSession, slices, f"{_KEY_HASH} bigint, {_SLICES} int")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
 def _with_salt(rows: DataFrame, keys: Sequence[str], heavy: DataFrame, salt: Column) -> DataFrame:
     return (
         rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
         .join(F.broadcast(heavy), _KEY_HASH, "left")
         .fillna({_SLICES: 1})
-        .withColumn(SALT, salt)
+        .withColumn(_SALT, salt)
         .drop(_KEY_HASH, _SLICES)
     )

@@ -1,7 +1,7 @@
 """The batch jobs of the user-registration star, by area.
 
-Functions that take ``(spark, data_dir)`` run a job over a folder of exported tables and return its
-result; what they store goes to a new workspace. The functions beside them take DataFrames and
-folders, for use on a live warehouse. Each area's ``duckdb_sql`` module states the same results in
-plain SQL, as an independent check.
+Functions that take ``(spark, data_dir)`` run a job over the tables in a folder and return its
+result; what they store goes to a new workspace, so the folder is never changed. The functions beside
+them take DataFrames, tables and folders, and do change a warehouse that they are given. Each area's
+``duckdb_sql`` module states the same results in plain SQL, as an independent check.
 """

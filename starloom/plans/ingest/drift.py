@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.logic import first_label
 from starloom.plans.ingest.payload import successful_responses, unnest
 from starloom.schemas import USER_PATHS
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.storage import materialize
 
 # One pass covers the usual record. Deeper ones take further passes.
@@ -41,7 +41,7 @@ def path_inventory(records: DataFrame) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's records by JSON path and type, with the day that each first came and whether it is landed."""
-    inventory = path_inventory(unnest(successful_responses(read_export(spark, data_dir, "api_responses"))))
+    inventory = path_inventory(unnest(successful_responses(read_table(spark, data_dir, "api_responses"))))
     return inventory.withColumns(
         {
             "first_run_date": F.min("run_date").over(Window.partitionBy("path", "json_type")),

@@ -74,3 +74,20 @@ SELECT run_date, path, json_type, count(*) AS records,
        path IN {tuple(USER_PATHS.values())} AS mapped
 FROM typed GROUP BY run_date, path, json_type
 """
+
+RETRY_YIELD = f"""
+WITH attempts AS (
+    SELECT request_id, run_date, regexp_extract(url, '://([^/]*)', 1) AS host, elapsed_ms, outcome = 'ok' AS served,
+           row_number() OVER (PARTITION BY request_id ORDER BY attempt, response_id) AS place
+    FROM (SELECT DISTINCT * FROM api_responses) JOIN ({RESPONSE_OUTCOMES}) USING (response_id, run_date)
+), counted AS (
+    SELECT opening.run_date, opening.host, count(DISTINCT request_id) AS requests, count(*) AS attempts,
+           count(DISTINCT request_id) FILTER (opening.served) AS served_at_once,
+           count(DISTINCT request_id) FILTER (made.served) AS served_at_all,
+           coalesce(sum(made.elapsed_ms) FILTER (NOT made.served), 0)::BIGINT AS wasted_ms
+    FROM attempts opening JOIN attempts made USING (request_id) WHERE opening.place = 1 GROUP BY 1, 2
+)
+SELECT run_date, host, requests, attempts, served_at_once, served_at_all - served_at_once AS served_on_retry,
+       requests - served_at_all AS never_served, wasted_ms
+FROM counted
+"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import EmptyExtract
-from starloom.plans.ingest.payload import flat_users, successful_responses
+from starloom.plans.ingest.payload import landed_users, successful_responses
 from starloom.schemas import EXTRACTED_USERS
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.landing import LandingFolder, require_run_date
 from starloom.sources.storage import Workspace
 
@@ -18,18 +18,17 @@ log = logging.getLogger(__name__)
 
 def extract_run(responses: DataFrame, run_date: date, landing: LandingFolder) -> None:
     """Land one date's responses. Without records nothing is written, an earlier batch stays, and this raises."""
-    if not extract_runs(responses, [run_date], landing)[run_date]:
+    if not extract_runs(responses, [run_date], landing):
         raise EmptyExtract(f"the responses of {run_date} hold no user records")
 
 
-def extract_runs(responses: DataFrame, run_dates: list[date], landing: LandingFolder) -> dict[date, bool]:
-    """Land several dates in one pass, and tell for each whether it had records. One without has failed."""
+def extract_runs(responses: DataFrame, run_dates: list[date], landing: LandingFolder) -> list[date]:
+    """Land several dates in one pass, and return those that had records. The others have failed."""
     before = {run_date: landing.stamp(require_run_date(run_date)) for run_date in run_dates}
-    landing.land(flat_users(successful_responses(responses.where(F.col("run_date").isin(run_dates)))))
-    landed = {run_date: landing.stamp(run_date) != stamp for run_date, stamp in before.items()}
-    for run_date in run_dates:
-        if not landed[run_date]:
-            log.warning("the extract of %s failed: its responses hold no user records", run_date)
+    landing.land(landed_users(successful_responses(responses.where(F.col("run_date").isin(run_dates)))))
+    landed = [run_date for run_date, stamp in before.items() if landing.stamp(run_date) != stamp]
+    for run_date in sorted(before.keys() - landed):
+        log.warning("the extract of %s failed: its responses hold no user records", run_date)
     return landed
 
 
@@ -41,6 +40,6 @@ def run_dates_of(rows: DataFrame) -> list[date]:
 def extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the logged responses into a landing folder, and return the records as read back from it."""
     landing = LandingFolder.inside(spark, Workspace(spark, "extract"))
-    responses = read_export(spark, data_dir, "api_responses")
+    responses = read_table(spark, data_dir, "api_responses")
     extract_runs(responses, run_dates_of(responses), landing)
     return landing.read(EXTRACTED_USERS)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.landing import require_run_date
 from starloom.sources.service import CALL_LOG, Client
 from starloom.sources.storage import Workspace
@@ -13,7 +13,8 @@ from starloom.sources.tables import StoredTable
 
 RECORDS_PER_CALL = 1_000
 
-_REQUEST_IDS_PER_DAY = 10**9
+# Few enough that the ids of responses and landed records, which are derived from a request's, fit in 64 bits.
+MAX_CALLS_PER_DAY = 10**7
 
 
 def with_page_size(url: Column | str, records: int = RECORDS_PER_CALL) -> Column:
@@ -24,24 +25,28 @@ def with_page_size(url: Column | str, records: int = RECORDS_PER_CALL) -> Column
 
 def daily_requests(spark: SparkSession, url: str, run_date: date, calls: int) -> DataFrame:
     """A day's table of requests to one address. Their ids are the same whenever the day is planned again."""
-    first_id = require_run_date(run_date).toordinal() * _REQUEST_IDS_PER_DAY
+    if not 0 < calls <= MAX_CALLS_PER_DAY:
+        raise ValueError(f"a day has between 1 and {MAX_CALLS_PER_DAY} calls")
+    first_id = require_run_date(run_date).toordinal() * MAX_CALLS_PER_DAY
     return spark.range(first_id, first_id + calls).select(
         F.col("id").alias("request_id"), F.lit(run_date).alias("run_date"), with_page_size(F.lit(url)).alias("url")
     )
 
 
 def fetch(requests: DataFrame, client: Client, call_log: StoredTable) -> DataFrame:
-    """Issue the requests that the log does not hold yet, store every answer, and return the whole log.
+    """Issue the requests that the log does not show as served, store every answer, and return the whole log.
 
-    The service gives other users each time it is asked, so all later steps must read the stored answers.
+    The service gives other users each time it is asked, so all later steps must read the stored
+    answers. A request that failed in an earlier fetch is tried again, and its attempts are numbered on.
     """
-    pending = requests.join(call_log.read().where(F.col("attempt") == 1), "request_id", "left_anti")
+    earlier = request_outcomes(call_log.read()).selectExpr("request_id", "attempts AS attempts_made", "succeeded")
+    pending = requests.join(earlier, "request_id", "left").where(~F.equal_null("succeeded", F.lit(True)))
     call_log.append(client.call(pending))
     return call_log.read()
 
 
 def request_outcomes(calls: DataFrame) -> DataFrame:
-    """Per request of a call log: ``attempts``, whether it ``succeeded``, the good ``response_id`` and its ``records``."""
+    """Per request of a call log: ``attempts``, whether it ``succeeded``, the good ``response_id`` and ``records``."""
     served = F.col("records") > 0
     return calls.groupBy("request_id").agg(
         F.max("attempt").alias("attempts"),
@@ -57,7 +62,7 @@ def api_live_fetch(spark: SparkSession, data_dir: str, client: Client | None = N
     Returns the stored call log without its bodies. A host that cannot be reached gives a row with
     its ``transport_error`` and no records.
     """
-    logged = read_export(spark, data_dir, "api_responses")
+    logged = read_table(spark, data_dir, "api_responses")
     first = logged.groupBy("request_id").agg(F.min(F.struct("run_date", "url")).alias("first"))
     requests = first.select("request_id", "first.run_date", with_page_size("first.url").alias("url"))
     client = client or Client(retries=0, tasks=spark.sparkContext.defaultParallelism)

@@ -13,10 +13,14 @@ from starloom.functions.numbers import to_integer
 from starloom.schemas import DATE_COLUMNS, INTEGER_COLUMNS, NO_POSTCODE, TEXT, USER_PATHS, schema
 from starloom.sources.service import FIRST_ERROR_STATUS
 
-RECORD_ID = ["run_date", "response_id", "position"]
+# A landed record's id is its response's id times this, plus its position.
+RECORD_IDS_PER_RESPONSE = 10_000
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The opening quote of an array element that is a string but starts like an object.
+_QUOTED_OBJECT = r'([\[,]\s*+")(?=\{(?:[^"\\]++|\\.)*+"\s*+[,\]])'
+
 
 def _nested_schema(paths: Iterable[str]) -> StructType:
     fields = {}
@@ -37,39 +41,62 @@ def call_succeeded() -> Column:
 
 def results(body: str = "body") -> Column:
     """The elements of the body's ``results`` array as JSON texts; null if it has none or is not wholly JSON."""
-    values = F.from_json(_sealed(body), "array<struct<results: array<string>, seal: bigint>>", _STRICT_JSON)
-    return _once(values, lambda read: F.when(_is_sealed(read, F.get(read, 1)["seal"], body), F.get(read, 0)["results"]))
+
+    def unwrap(values: Column) -> Column:
+        return F.when(_is_sealed(values, F.get(values, 1)["seal"], body), F.get(values, 0)["results"])
+
+    return _once(F.from_json(_sealed(body), "array<struct<results: array<string>, seal: long>>", _STRICT_JSON), unwrap)
 
 
 def is_json(body: str = "body") -> Column:
     """Whether the whole body is one well-formed JSON value. Never null."""
-    values = F.from_json(_sealed(body), "array<string>", _STRICT_JSON)
-    return _once(values, lambda read: _is_sealed(read, F.get_json_object(F.get(read, 1), "$.seal").try_cast("long"), body))
+
+    def verify(values: Column) -> Column:
+        return _is_sealed(values, F.get_json_object(F.get(values, 1), "$.seal").try_cast("long"), body)
+
+    return _once(F.from_json(_sealed(body), "array<string>", _STRICT_JSON), verify)
+
+
+def successful_calls(log: DataFrame) -> DataFrame:
+    """What the extract needs of the log's successful calls, copies included."""
+    return log.where(call_succeeded()).select("run_date", "response_id", "requested_at", "body")
 
 
 def successful_responses(log: DataFrame) -> DataFrame:
     """Each successful response once, however often the log holds it."""
-    return log.where(call_succeeded()).select("run_date", "response_id", "body").dropDuplicates(["response_id"])
+    return successful_calls(log).dropDuplicates(["response_id"])
 
 
 def unnest(responses: DataFrame) -> DataFrame:
-    """One row per element of each response's results: ``RECORD_ID`` and the JSON text of the ``record``."""
-    return responses.select("run_date", "response_id", F.posexplode(results()).alias("position", "record"))
+    """One row per element of each response's results: its ``position`` and its JSON text, ``record``, for ``body``."""
+    # Spark hands out a string element without its quotes. A mark in front keeps it from passing for a record.
+    body = F.col("body")
+    marked = F.when(body.contains('"{'), F.regexp_replace(body, _QUOTED_OBJECT, "$1~")).otherwise(body)
+    elements = F.posexplode(results()).alias("position", "record")
+    return responses.withColumn("body", marked).select("*", elements).drop("body")
 
 
 def raw_users(records: DataFrame) -> DataFrame:
-    """``RECORD_ID`` and the user columns, all still the text that was delivered."""
-    return records.select(*RECORD_ID, F.from_json("record", USER_RECORD).alias("user")).selectExpr(
-        *RECORD_ID, *(f"user.{path} AS {name}" for name, path in USER_PATHS.items())
+    """The user columns in place of ``record``, all still the text that was delivered."""
+    others = [name for name in records.columns if name != "record"]
+    return records.withColumn("user", F.from_json("record", USER_RECORD)).selectExpr(
+        *others, *(f"user.{path} AS {name}" for name, path in USER_PATHS.items())
     )
 
 
 def flat_users(responses: DataFrame) -> DataFrame:
-    """``RECORD_ID`` and the typed user columns for every record of the responses. Works on streams too."""
+    """``position`` and the typed user columns in place of ``body``, for every record. Works on streams too."""
     postcode = F.coalesce("postcode", F.lit(NO_POSTCODE))
     return raw_users(unnest(responses)).withColumns({**coercions(), "postcode": postcode})
 
 
+def landed_users(responses: DataFrame) -> DataFrame:
+    """Flat users as the landing folder keeps them: with ``extracted_at``, and a ``record_id`` in order of arrival."""
+    position = F.when(F.col("position") < RECORD_IDS_PER_RESPONSE, F.col("position"))
+    record_id = F.try_add(F.try_multiply("response_id", F.lit(RECORD_IDS_PER_RESPONSE)), position)
+    return flat_users(responses).withColumn("record_id", record_id).withColumnRenamed("requested_at", "extracted_at")
+
+
 @cache
 def coercions() -> dict[str, Column]:
     """How the columns that can lose their value are made from the raw text of the same name."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label
 from starloom.plans.ingest import payload
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.storage import Workspace, materialize
 from starloom.sources.tables import store
 
@@ -50,14 +50,15 @@ def lost_values(responses: DataFrame) -> DataFrame:
         for name, coerced in payload.coercions().items()
     ]
     users = payload.raw_users(payload.unnest(payload.successful_responses(responses)))
-    return users.select(*payload.RECORD_ID, F.inline(F.array(*losses))).where(F.isnotnull("raw_value"))
+    listed = users.select("run_date", "response_id", "position", F.inline(F.array(*losses)))
+    return listed.where(F.isnotnull("raw_value"))
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the logged responses into good, empty, malformed and failed, and quarantine all but the good."""
-    return triage(read_export(spark, data_dir, "api_responses"), Workspace(spark, "triage") / "quarantine")
+    return triage(read_table(spark, data_dir, "api_responses"), Workspace(spark, "triage") / "quarantine")
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates and integers in the logged responses that the extract cannot read."""
-    return lost_values(read_export(spark, data_dir, "api_responses"))
+    return lost_values(read_table(spark, data_dir, "api_responses"))

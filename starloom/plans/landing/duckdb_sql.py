@@ -26,3 +26,20 @@ SELECT run_date, count(*) AS rows_before, count(user_uuid) AS rows_removed,
 FROM landed_users LEFT JOIN (SELECT DISTINCT user_uuid FROM user_deletions) ON uuid = user_uuid
 GROUP BY run_date
 """
+
+PENDING_ERASURES = """
+SELECT user_uuid, first_requested_at, requests,
+       EXISTS (FROM dim_users u WHERE u.user_uuid = d.user_uuid) AS in_dim_users,
+       EXISTS (FROM fact_user_registrations f WHERE f.user_uuid = d.user_uuid) AS has_fact,
+       EXISTS (FROM staging_users WHERE uuid = d.user_uuid) AS in_staging,
+       (SELECT count(*) FROM landed_users WHERE uuid = d.user_uuid) AS landed_records,
+       (DATE '2026-07-01' - first_requested_at::DATE)::INT AS days_waiting
+FROM (
+    SELECT user_uuid, min(requested_at) AS first_requested_at, count(DISTINCT deletion_id) AS requests
+    FROM user_deletions GROUP BY user_uuid
+) d
+WHERE user_uuid IN (
+    SELECT user_uuid FROM dim_users UNION SELECT user_uuid FROM fact_user_registrations
+    UNION SELECT uuid FROM staging_users UNION SELECT uuid FROM landed_users
+)
+"""

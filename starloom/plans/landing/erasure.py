@@ -1,6 +1,8 @@
 """Erasing users from the landing archive, so that a backfill cannot bring them back into the star."""
 
 import logging
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +10,21 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.skew import spread_join
 from starloom.schemas import LANDED_USERS
-from starloom.sources.exports import read_exports
+from starloom.sources.catalog import EXPORT_DATE, read_table, read_tables
 from starloom.sources.landing import LandingFolder
 from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Workspace
 
 log = logging.getLogger(__name__)
 
+# The tables that hold flat data on single users, with the column that says whose it is.
+PERSONAL_TABLES = {
+    "dim_users": "user_uuid",
+    "fact_user_registrations": "user_uuid",
+    "staging_users": "uuid",
+    "landed_users": "uuid",
+}
+
 
 def erase_users(landing: LandingFolder, schema: StructType, deletions: DataFrame) -> DataFrame:
     """Remove every record of the users in ``deletions``, and return the counts per run from before and after.
@@ -51,7 +61,32 @@ def erase_users(landing: LandingFolder, schema: StructType, deletions: DataFrame
 
 def landing_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived runs, purge everyone who asked to be removed, and account for each run's records."""
-    landed, deletions = read_exports(spark, data_dir, "landed_users", "user_deletions")
+    landed, deletions = read_tables(spark, data_dir, "landed_users", "user_deletions")
     landing = LandingFolder.inside(spark, Workspace(spark, "erasure"))
     landing.land(landed)
     return erase_users(landing, LANDED_USERS, deletions)
+
+
+def erasure_backlog(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """List the users who asked to be removed and are still held, with where they are and how long they have waited."""
+    deletions = read_table(spark, data_dir, "user_deletions").distinct()
+    asked = deletions.groupBy("user_uuid").agg(
+        F.min("requested_at").alias("first_requested_at"), F.count("*").alias("requests")
+    )
+    holdings = [
+        read_table(spark, data_dir, table).select(F.col(key).alias("user_uuid"), F.lit(table).alias("held_in"))
+        for table, key in PERSONAL_TABLES.items()
+    ]
+    held_in = F.col("held_in")
+    held = (
+        reduce(DataFrame.unionByName, holdings)
+        .groupBy("user_uuid")
+        .agg(
+            F.bool_or(held_in == "dim_users").alias("in_dim_users"),
+            F.bool_or(held_in == "fact_user_registrations").alias("has_fact"),
+            F.bool_or(held_in == "staging_users").alias("in_staging"),
+            F.count_if(held_in == "landed_users").alias("landed_records"),
+        )
+    )
+    waiting = F.datediff(F.lit(as_of), F.col("first_requested_at").cast("date"))
+    return asked.join(held, "user_uuid").withColumn("days_waiting", waiting)

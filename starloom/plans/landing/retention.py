@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
-from starloom.sources.exports import EXPORT_DATE, read_export
+from starloom.sources.catalog import EXPORT_DATE, read_table
 from starloom.sources.landing import LandingFolder
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import store
@@ -70,7 +70,7 @@ def plan_expiry(listing: DataFrame, listed_on: date, plan_path: str, days_to_kee
 
 def landing_expiry_plan(spark: SparkSession, data_dir: str, listed_on: date = EXPORT_DATE) -> DataFrame:
     """Tell, per folder of the storage listing, how many files and bytes retention would free and keep."""
-    listing = read_export(spark, data_dir, "landing_files")
+    listing = read_table(spark, data_dir, "landing_files")
     return plan_expiry(listing, listed_on, Workspace(spark, "expiry") / "expired_paths")
 
 

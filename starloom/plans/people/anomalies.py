@@ -12,69 +12,72 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import completed_years, real_date
-from starloom.functions.logic import any_of
+from starloom.functions.logic import any_of, first_label
 from starloom.functions.numbers import to_double
 from starloom.operators.numbering import number_rows
 from starloom.plans.quality.gate import record_faults
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.storage import Workspace, materialize
 from starloom.sources.tables import store
 
-# Only the commonest values are kept, which bounds the model so that it can be broadcast.
+# The model lists only the commonest values, which bounds it so that it can be broadcast. All others count as rare.
 MAX_MODEL_ROWS = 200_000
 
 # A value counts as unusual once it is this many bits (32 times) rarer than the commonest.
 ORDINARY_BITS = 5.0
 
+_IDENTITY = ["record_id", "run_date", "uuid"]
+
 
 def describe_records(records: DataFrame) -> DataFrame:
-    """``record_id``, ``run_date``, ``uuid`` and ``traits``: per trait, hashes of its ``context`` and ``value``."""
+    """``record_id``, ``run_date``, ``uuid`` and, under each trait's name, the histogram cell that the record is in.
+
+    A cell is a number whose upper half is a hash of the trait and its context, and whose lower half one of the value.
+    """
     prepared = records.withColumns({"born": real_date("dob_date"), "registered": real_date("registered_date")})
-    traits = [
-        F.struct(F.hash(context).alias("context"), F.hash(value).alias("value")) for context, value in _traits().values()
-    ]
-    return prepared.select("record_id", "run_date", "uuid", F.array(*traits).alias("traits"))
+    cells = {
+        name: F.shiftleft(F.hash(F.lit(name), context).cast("long"), 32) + F.pmod(F.hash(value), F.lit(2**32))
+        for name, (context, value) in _traits().items()
+    }
+    return prepared.select(*_IDENTITY, *(cell.alias(name) for name, cell in cells.items()))
 
 
 def fit_histograms(described: DataFrame) -> DataFrame:
-    """Per ``trait`` number, context and value: how many ``bits`` rarer it is than that context's commonest value."""
-    counts = _one_row_per_trait(described).groupBy("trait", "context", "value").count()
-    kept = counts.orderBy(F.desc("count"), "trait", "context", "value").limit(MAX_MODEL_ROWS)
-    commonest = F.max("count").over(Window.partitionBy("trait", "context"))
+    """Per ``cell``: its ``count``, and how many ``bits`` rarer it is than the commonest of its trait and context."""
+    counts = described.select(F.explode(F.array(*_traits())).alias("cell")).groupBy("cell").count()
+    kept = counts.orderBy(F.desc("count"), "cell").limit(MAX_MODEL_ROWS)
+    commonest = F.max("count").over(Window.partitionBy(F.shiftright("cell", 32)))
     return kept.withColumn("bits", F.log2(commonest / F.col("count")))
 
 
 def score_records(described: DataFrame, histograms: DataFrame) -> DataFrame:
     """Each record's ``score`` and the trait that adds most to it, ``main_reason``, which is null if nothing is unusual.
 
-    A value that the model does not hold is taken to be as rare as a value can be.
+    A value that the model does not hold is taken to be as rare as a value can be. All traits are
+    looked up in the same broadcast, so scoring shuffles nothing.
     """
-    rarest = histograms.agg(F.log2(F.max("count"))).scalar()
-    excess = F.greatest(F.coalesce("bits", rarest) - ORDINARY_BITS, F.lit(0.0))
-    # The trait's number breaks ties, so that the reason does not depend on the order of rows.
-    main_trait = F.max_by("trait", F.when(F.col("excess") > 0, F.col("excess") - F.col("trait") * 1e-9))
-    return (
-        _one_row_per_trait(described)
-        .join(F.broadcast(histograms), ["trait", "context", "value"], "left")
-        .withColumn("excess", excess)
-        .groupBy("record_id", "run_date", "uuid")
-        .agg(F.round(F.sum("excess"), 3).alias("score"), F.get(F.lit(list(_traits())), main_trait).alias("main_reason"))
+    rarest = histograms.agg(F.log2(F.max("count"))).first()[0] or 0.0
+    model = F.broadcast(histograms.select("cell", "bits"))
+    excess = F.greatest(F.coalesce("bits", F.lit(rarest)) - ORDINARY_BITS, F.lit(0.0))
+    for name in _traits():
+        looked_up = described.withColumnRenamed(name, "cell").join(model, "cell", "left")
+        described = looked_up.withColumn(name, excess).drop("cell", "bits")
+    worst = F.col("_worst")
+    return described.withColumn("_worst", F.greatest(*_traits())).select(
+        *_IDENTITY,
+        (F.rint(1_000 * sum(map(F.col, _traits()))) / 1_000).alias("score"),
+        F.when(worst > 0, first_label({name: F.col(name) == worst for name in _traits()})).alias("main_reason"),
     )
 
 
 def suspicious_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store what the archived records that pass the checks look like, and rank them, oddest first."""
-    passing = read_export(spark, data_dir, "landed_users").where(~any_of(record_faults().values()))
+    passing = read_table(spark, data_dir, "landed_users").where(~any_of(record_faults().values()))
     described = materialize(describe_records(passing))
     histograms = store(fit_histograms(described), Workspace(spark, "anomalies") / "histograms")
     return number_rows(score_records(described, histograms), [F.desc("score"), "record_id"], "rank")
 
 
-def _one_row_per_trait(described: DataFrame) -> DataFrame:
-    listed = described.select("record_id", "run_date", "uuid", F.posexplode("traits").alias("trait", "seen"))
-    return listed.select("record_id", "run_date", "uuid", "trait", "seen.*")
-
-
 @cache
 def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait's name, with the context that it is judged in and its value."""

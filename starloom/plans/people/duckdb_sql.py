@@ -20,8 +20,9 @@ WITH accounts AS (
       AND postcode <> 'None'
 )
 SELECT a.uuid AS left_uuid, b.uuid AS right_uuid, dob_date, postcode,
-       levenshtein(array_to_string([chr(list_position(list_sort(list_distinct(a.name || b.name)), c)) FOR c IN a.name], ''),
-                   array_to_string([chr(list_position(list_sort(list_distinct(a.name || b.name)), c)) FOR c IN b.name], '')
+       levenshtein(
+           array_to_string([chr(list_position(list_sort(list_distinct(a.name || b.name)), c)) FOR c IN a.name], ''),
+           array_to_string([chr(list_position(list_sort(list_distinct(a.name || b.name)), c)) FOR c IN b.name], '')
        )::INT AS distance
 FROM accounts a JOIN accounts b USING (dob_date, postcode)
 WHERE a.uuid < b.uuid AND abs(len(a.name) - len(b.name)) <= 2 AND distance <= 2

@@ -10,7 +10,7 @@ from starloom.operators.merge import last_per_key
 from starloom.operators.similarity import similar_pairs
 from starloom.operators.skew import spread_join
 from starloom.schemas import NO_POSTCODE
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.storage import materialize
 
 
@@ -19,7 +19,7 @@ def username_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # The least of these is the latest update, and among equals the smallest uuid.
     recency = F.struct((F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col("updated_at")).alias("age"), "user_uuid")
     spellings = (
-        read_export(spark, data_dir, "dim_users")
+        read_table(spark, data_dir, "dim_users")
         .where(~is_blank("username"))
         .groupBy("username")
         .agg(F.count("*").alias("accounts"), F.min(recency).alias("latest"))
@@ -35,7 +35,7 @@ def username_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_duplicate_users(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Pairs of archived accounts whose latest records share birth date and postcode and nearly share their name."""
     compared = ["first_name", "last_name", "dob_date", "postcode"]
-    records = read_export(spark, data_dir, "landed_users").where(~is_blank("uuid"))
+    records = read_table(spark, data_dir, "landed_users").where(~is_blank("uuid"))
     accounts = (
         last_per_key(records.select("uuid", "run_date", "record_id", *compared), ["uuid"], ["run_date", "record_id"])
         .where(~any_of(map(is_blank, compared)) & (F.col("postcode") != NO_POSTCODE))
@@ -51,8 +51,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Each holder of a contact is linked to its first holder only. That connects the same accounts as
     linking every pair would, with one link per holder.
     """
-    users = read_export(spark, data_dir, "dim_users")
-    contacts = materialize(users.select(F.col("user_uuid").alias("source"), F.explode(_contacts()).alias("contact")).dropna())
+    users = read_table(spark, data_dir, "dim_users")
+    listed = users.select(F.col("user_uuid").alias("source"), F.explode(_contacts()).alias("contact"))
+    contacts = materialize(listed.dropna())
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("source").alias("target"), F.count("*").alias("holders"))
@@ -61,7 +62,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     links = spread_join(contacts, shared, ["contact"], "inner", ["source"]).where(F.col("source") != F.col("target"))
 
     members = connected_components(links).withColumnRenamed("node", "user_uuid")
-    clusters = members.groupBy("component").agg(F.min("user_uuid").alias("cluster_uuid"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min("user_uuid").alias("cluster_uuid"), F.count("*").alias("cluster_size")
+    )
     linked = spread_join(members, clusters, ["component"], "inner", ["user_uuid"])
     return users.join(linked, "user_uuid", "left").select(
         "user_uuid",
@@ -71,6 +74,6 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contacts() -> Column:
-    """An account's ways of being reached. Emails get a prefix, so that one made of digits is not taken for a number."""
+    """An account's ways of being reached. Emails get a prefix, lest one made of digits be taken for a number."""
     email = F.when(~is_blank("email"), F.concat(F.lit("mailto:"), fold("email")))
     return F.array(email, dialled_number("phone"), dialled_number("cell"))

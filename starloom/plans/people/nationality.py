@@ -1,10 +1,11 @@
 """Predicting a missing nationality from what a user's name, numbers and email look like."""
 
 import logging
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import dialled_number, fold, is_blank
 from starloom.plans.people.evaluation import report_quality
 from starloom.session import in_parallel
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import store
 
@@ -23,12 +24,16 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 
 # Clues are hashed into this many features, so the model's size does not grow with the number of users.
 FEATURES = 2**13
+# Far more than there are countries. Only the commonest values are learnt, so that junk cannot swell the model.
+MAX_NATIONALITIES = 500
 
 
 def fit_nationalities(users: DataFrame) -> PipelineModel:
     """Naive Bayes over hashed clues, which takes a single aggregation of the users."""
+    counts = users.groupBy("nationality").count().orderBy(F.desc("count"), "nationality")
+    labels = [row.nationality for row in counts.take(MAX_NATIONALITIES)]
     stages = [
-        StringIndexer(inputCol="nationality", outputCol="label"),
+        StringIndexerModel.from_labels(labels, inputCol="nationality", outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True),
         NaiveBayes(smoothing=0.02),
     ]
@@ -42,7 +47,8 @@ def predict_nationalities(model: PipelineModel, users: DataFrame) -> DataFrame:
     return (
         named.transform(scored)
         .withColumnRenamed("_stored", "nationality")
-        .select(*users.columns, "predicted_nationality", F.array_max(vector_to_array("probability")).alias("confidence"))
+        .withColumn("confidence", F.array_max(vector_to_array("probability")))
+        .select(*users.columns, "predicted_nationality", "confidence")
     )
 
 
@@ -53,7 +59,7 @@ def nationality_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "nationality")
     known = ~is_blank("nationality")
-    users = read_export(spark, data_dir, "dim_users").withColumn(
+    users = read_table(spark, data_dir, "dim_users").withColumn(
         "held_out", known & F.substring("user_uuid", -1, 1).isin(*HELD_OUT_ENDINGS)
     )
     for_training = known & ~F.col("held_out")
@@ -65,14 +71,16 @@ def nationality_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = predict_nationalities(model, users.where(~for_training)).select(
         "user_uuid", "held_out", "predicted_nationality", "confidence", "nationality"
     )
-    predicted, _ = in_parallel(spark, lambda: store(predicted, workspace / "predictions"), lambda: model.save(workspace / "model"))
+    predicted, _ = in_parallel(
+        spark, partial(store, predicted, workspace / "predictions"), partial(model.save, workspace / "model")
+    )
     right = F.col("predicted_nationality") == F.col("nationality")
     report_quality(workspace, predicted.where("held_out"), accuracy=F.avg(right.cast("double")))
     return predicted.drop("nationality")
 
 
 def _with_clues(users: DataFrame) -> DataFrame:
-    """Add an array of short texts that vary by country: area codes, the ends of names, their letters and the mail domain."""
+    """Add an array of short texts that vary by country: area codes, ends and letters of names, and the mail domain."""
     prepared = users.withColumns({"_first": fold("first_name"), "_last": fold("last_name")})
     clues = {"domain": F.substring_index(fold("email"), "@", -1)}
     for name in ("phone", "cell"):

@@ -11,7 +11,7 @@ from starloom.functions.text import dialled_number, fold, fold_spacing
 from starloom.operators.skew import spread_join
 from starloom.plans.people.evaluation import report_quality
 from starloom.session import in_parallel
-from starloom.sources.exports import read_exports
+from starloom.sources.catalog import read_tables
 from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Workspace, materialize
 
@@ -52,7 +52,8 @@ def fit_pair_model(labelled: DataFrame) -> PipelineModel:
     """Logistic regression on compared pairs. Equal comparisons become one weighted row, so iterating is cheap."""
     patterns = labelled.groupBy(*FEATURES, F.col("same_person").cast("double").alias("label")).count()
     # A prior of one pair that agrees in everything and one that agrees in nothing, for when labels are scarce.
-    prior = literal_frame(labelled.sparkSession, [(*[level] * len(FEATURES), level, 1) for level in (0.0, 1.0)], patterns.schema)
+    extremes = [(*[level] * len(FEATURES), level, 1) for level in (0.0, 1.0)]
+    prior = literal_frame(labelled.sparkSession, extremes, patterns.schema)
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(weightCol="count", regParam=0.003, maxIter=25, tol=1e-4),
@@ -72,7 +73,7 @@ def duplicate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Accuracy, precision and recall on the held-out pairs are logged and stored beside the model.
     """
     workspace = Workspace(spark, "pairs")
-    compared = materialize(compare_accounts(*read_exports(spark, data_dir, "reviewed_pairs", "dim_users")))
+    compared = materialize(compare_accounts(*read_tables(spark, data_dir, "reviewed_pairs", "dim_users")))
     labelled = F.isnotnull("same_person")
     for_training = labelled & (F.col("pair_id") % HOLD_OUT_EVERY != 0)
     model = fit_pair_model(compared.where(for_training))
@@ -84,7 +85,11 @@ def duplicate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "precision": F.try_divide(F.count_if(actual & predicted), F.count_if(predicted)),
         "recall": F.try_divide(F.count_if(actual & predicted), F.count_if(actual)),
     }
-    in_parallel(spark, lambda: model.save(workspace / "model"), lambda: report_quality(workspace, scored.where(labelled), **measures))
+    in_parallel(
+        spark,
+        lambda: model.save(workspace / "model"),
+        lambda: report_quality(workspace, scored.where(labelled), **measures),
+    )
     return scored.select("pair_id", labelled.alias("held_out"), "score", "predicted_same")
 
 
@@ -105,4 +110,5 @@ def _traits() -> Column:
 
 def _closeness(left: Column, right: Column) -> Column:
     """1 for equal texts, less for each edit, and null beyond ``MAX_EDITS``."""
-    return F.get(F.lit([1 - edits / (MAX_EDITS + 1) for edits in range(MAX_EDITS + 1)]), F.levenshtein(left, right, MAX_EDITS))
+    by_edits = [1 - edits / (MAX_EDITS + 1) for edits in range(MAX_EDITS + 1)]
+    return F.get(F.lit(by_edits), F.levenshtein(left, right, MAX_EDITS))

@@ -45,6 +45,7 @@ WITH homes AS (
 )
 SELECT b.uuid, b.run_date AS moved_on, a.run_date AS previous_run_date, a.postcode AS from_postcode,
        b.postcode AS to_postcode, a.country AS from_country, b.country AS to_country,
-       CASE WHEN a.usable AND b.usable THEN {great_circle_m("a.lat", "a.lon", "b.lat", "b.lon")} / 1000 END AS distance_km
+       CASE WHEN a.usable AND b.usable
+            THEN {great_circle_m("a.lat", "a.lon", "b.lat", "b.lon")} / 1000 END AS distance_km
 FROM homes a JOIN homes b ON a.uuid = b.uuid AND b.visit = a.visit + 1 WHERE a.address <> b.address
 """

@@ -8,21 +8,21 @@ from starloom.functions.logic import none_null
 from starloom.functions.numbers import to_double
 from starloom.plans.warehouse.changes import daily_snapshots
 from starloom.schemas import ADDRESS
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 
 
 def user_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per move between two complete addresses, with its distance where both positions are usable."""
-    housed = read_export(spark, data_dir, "landed_users").where(none_null(ADDRESS))
+    housed = read_table(spark, data_dir, "landed_users").where(none_null(ADDRESS))
     snapshots = daily_snapshots(housed, [*ADDRESS, "country", "latitude", "longitude"])
     whereabouts = F.struct("run_date", F.struct(*ADDRESS).alias("address"), "country", "latitude", "longitude")
+    origin, destination = ("old_latitude", "old_longitude"), ("new_latitude", "new_longitude")
     moves = (
         snapshots.select("uuid", whereabouts.alias("new"))
         .withColumn("old", F.lag("new").over(Window.partitionBy("uuid").orderBy("new.run_date")))
         .where(F.col("old.address") != F.col("new.address"))
-        .withColumns({f"{end}_{axis}": to_double(f"{end}.{axis}") for end in ("old", "new") for axis in ("latitude", "longitude")})
+        .withColumns({name: to_double(name.replace("_", ".")) for name in (*origin, *destination)})
     )
-    origin, destination = ("old_latitude", "old_longitude"), ("new_latitude", "new_longitude")
     distance_m = F.when(on_globe(*origin) & on_globe(*destination), great_circle_m(*origin, *destination))
     return moves.select(
         "uuid",

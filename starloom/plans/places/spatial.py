@@ -7,7 +7,7 @@ from starloom.functions.geo import on_globe
 from starloom.operators.clustering import assign_centres, fit_centres
 from starloom.operators.components import connected_components
 from starloom.operators.neighbours import nearest_neighbours
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.storage import Workspace, materialize
 from starloom.sources.tables import store
 
@@ -21,7 +21,7 @@ _LATER_NEIGHBOURS = [1, _ROW - 1, _ROW, _ROW + 1]
 
 def location_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled regions: the connected patches of occupied tenth-of-a-degree cells, with their size and registrations."""
-    registrations = read_export(spark, data_dir, "fact_user_registrations").groupBy("location_key").count()
+    registrations = read_table(spark, data_dir, "fact_user_registrations").groupBy("location_key").count()
     cell = F.floor(F.col("latitude") * CELLS_PER_DEGREE) * _ROW + F.floor(F.col("longitude") * CELLS_PER_DEGREE)
     cells = materialize(
         _positioned_locations(spark, data_dir)
@@ -60,5 +60,5 @@ def nearest_location(spark: SparkSession, data_dir: str, radius_m: int = 1_000)
 
 
 def _positioned_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    locations = read_export(spark, data_dir, "dim_locations").select("location_key", "latitude", "longitude")
+    locations = read_table(spark, data_dir, "dim_locations").select("location_key", "latitude", "longitude")
     return locations.where(on_globe("latitude", "longitude"))

@@ -1,12 +1,13 @@
 """Checks that users add to the gate by putting SQL into a table, with no change to the code."""
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.checks import run_assertions
+from starloom.operators.checks import Verdict, run_assertions
 from starloom.session import child_session
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.literals import literal_frame
 
 log = logging.getLogger(__name__)
@@ -19,25 +20,38 @@ MAX_RULES = 10_000
 _STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
 
-def assertion_report(rules: DataFrame, views: SparkSession) -> DataFrame:
-    """Run each ``sql_text`` over the views of a session, and report its ``outcome`` with the value or error."""
+def assertions_of(rules: DataFrame) -> dict[str, str]:
+    """A table of rules as a mapping from ``check_name`` to ``sql_text``."""
     listed = rules.select("check_name", "sql_text").take(MAX_RULES + 1)
     if len(listed) > MAX_RULES:
         raise ValueError(f"refusing to run more than {MAX_RULES} rules")
-    verdicts = run_assertions(views, dict(listed))
-    unmet = [verdict for verdict in verdicts if verdict.outcome != "passed"]
-    for verdict in unmet:
-        log.warning("check %s: %s (%s)", *verdict)
-    return literal_frame(
-        rules.sparkSession,
-        [(*verdict, not unmet) for verdict in verdicts],
-        "check_name string, outcome string, detail string, gate_passed boolean",
-    )
+    return dict(listed)
 
 
-def sql_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the users' quality rules against the staged batch and the user dimension."""
+def check_assertions(
+    spark: SparkSession, assertions: Mapping[str, str], read: Callable[[SparkSession, str], DataFrame]
+) -> list[Verdict]:
+    """Run the assertions, and log the value or error of each that does not pass.
+
+    They get a session of their own, whose only views are the ``VISIBLE_TABLES`` as ``read`` gives them.
+    """
     views = child_session(spark, _STANDARD_SQL)
     for name in VISIBLE_TABLES:
-        read_export(views, data_dir, name).createTempView(name)
-    return assertion_report(read_export(spark, data_dir, "quality_rules"), views).drop("detail")
+        read(views, name).createTempView(name)
+    verdicts = run_assertions(views, assertions)
+    for verdict in verdicts:
+        if not verdict.passed:
+            log.warning("check %s: %s (%s)", *verdict)
+    return verdicts
+
+
+def sql_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the users' quality rules against the staged batch and the user dimension."""
+    assertions = assertions_of(read_table(spark, data_dir, "quality_rules"))
+    verdicts = check_assertions(spark, assertions, lambda views, name: read_table(views, data_dir, name))
+    gate_passed = all(verdict.passed for verdict in verdicts)
+    return literal_frame(
+        spark,
+        [(verdict.check_name, verdict.outcome, gate_passed) for verdict in verdicts],
+        "check_name string, outcome string, gate_passed boolean",
+    )

@@ -148,7 +148,8 @@ EMAILS_BY_DOMAIN = rf"""
 SELECT CASE WHEN len(parts) = 2 AND parts[1] <> '' AND NOT regexp_matches(email, '[ \t\r\n]')
                  AND parts[2] LIKE '%.%' AND NOT list_contains(string_split(parts[2], '.'), '')
             THEN parts[2] END AS domain,
-       sum(holders)::BIGINT AS users, count(email) AS distinct_emails, count(email) FILTER (holders > 1) AS shared_emails,
+       sum(holders)::BIGINT AS users, count(email) AS distinct_emails,
+       count(email) FILTER (holders > 1) AS shared_emails,
        sum(holders) / (SELECT count(*) FROM dim_users) AS user_share
 FROM (
     SELECT email, string_split(email, '@') AS parts, count(*) AS holders
@@ -177,7 +178,8 @@ WITH sides AS (
     UNION ALL
     SELECT run_date, false, gender, title, nationality FROM dim_users, (SELECT DISTINCT run_date FROM landed_users)
 ), counted AS (
-    SELECT run_date, attribute, count(*) FILTER (in_run) + 0.5::DOUBLE AS a, count(*) FILTER (NOT in_run) + 0.5::DOUBLE AS b
+    SELECT run_date, attribute, count(*) FILTER (in_run) + 0.5::DOUBLE AS a,
+           count(*) FILTER (NOT in_run) + 0.5::DOUBLE AS b
     FROM sides UNPIVOT INCLUDE NULLS (value FOR attribute IN (gender, title, nationality))
     GROUP BY run_date, attribute, value
 ), shares AS (
@@ -206,3 +208,12 @@ SELECT run_date, count(*) AS records,
        )) AS fact_at_same_address
 FROM records GROUP BY run_date
 """
+
+RUN_TIMES = """
+SELECT run_date, count(*) AS records, min(extracted_at) AS started_at, max(extracted_at) AS finished_at,
+       (min(extracted_at)::DATE - run_date)::INT AS days_late,
+       count(*) FILTER (extracted_at > opened + INTERVAL 120 MINUTE) AS overdue_records,
+       CASE WHEN days_late > 0 THEN 'late' WHEN overdue_records > 0 THEN 'overran' ELSE 'on_time' END AS status
+FROM (SELECT *, min(extracted_at) OVER (PARTITION BY run_date) AS opened FROM landed_users)
+GROUP BY run_date
+"""

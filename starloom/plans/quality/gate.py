@@ -14,7 +14,7 @@ from starloom.operators.calendar import fill_days
 from starloom.operators.checks import count_faults
 from starloom.operators.skew import spread_join
 from starloom.schemas import DATE_COLUMNS, USER_COLUMNS
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.storage import Workspace, materialize
 
 REQUIRED_FIELDS = ("first_name", "last_name", "email")
@@ -108,7 +108,11 @@ def quarantine_records(records: DataFrame, path: str) -> DataFrame:
 
 def repeated_uuids(records: DataFrame) -> DataFrame:
     """The uuids that a run holds more than once. ``versions`` is 1 where the same record simply came again."""
-    versions = records.groupBy("run_date", *USER_COLUMNS).agg(
+    # Repeats are rare, so they are found by a hash of their key first. Only they are shuffled with all their columns.
+    keyed = records.withColumn("_key", F.xxhash64("run_date", "uuid"))
+    shared = keyed.groupBy("_key").count().where(F.col("count") > 1)
+    suspects = spread_join(keyed, shared, ["_key"], "left_semi", ["record_id"])
+    versions = suspects.groupBy("run_date", *USER_COLUMNS).agg(
         F.count("*").alias("copies"), F.min("record_id").alias("first_id"), F.max("record_id").alias("last_id")
     )
     groups = versions.groupBy("run_date", "uuid").agg(
@@ -122,15 +126,16 @@ def repeated_uuids(records: DataFrame) -> DataFrame:
 
 def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every archived run fares in each check, and whether the gate would let it through."""
-    return gate_report(read_export(spark, data_dir, "landed_users"))
+    return gate_report(read_table(spark, data_dir, "landed_users"))
 
 
 def row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archived records into accepted and quarantined, and give each one's verdict and reasons."""
-    judged = quarantine_records(read_export(spark, data_dir, "landed_users"), Workspace(spark, "quarantine") / "records")
+    landed = read_table(spark, data_dir, "landed_users")
+    judged = quarantine_records(landed, Workspace(spark, "quarantine") / "records")
     return judged.select("record_id", "run_date", (F.col("verdict") == "accepted").alias("accepted"), "reasons")
 
 
 def duplicate_uuid_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated uuids of the archived runs, to tell harmless redeliveries from real conflicts."""
-    return repeated_uuids(read_export(spark, data_dir, "landed_users"))
+    return repeated_uuids(read_table(spark, data_dir, "landed_users"))

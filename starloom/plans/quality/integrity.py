@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.constraints import key_statistics, orphans
 from starloom.schemas import ADDRESS, STAR_LIMITS
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 
 # By table and key name: the star's own keys, and some that are often mistaken for keys.
 AUDITED_KEYS = {
@@ -30,14 +30,14 @@ FOREIGN_KEYS = {
 
 def constraint_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every archived value that the user or location dimension could not hold."""
-    return STAR_LIMITS.violations(read_export(spark, data_dir, "landed_users"), ["record_id", "run_date"])
+    return STAR_LIMITS.violations(read_table(spark, data_dir, "landed_users"), ["record_id", "run_date"])
 
 
 def unique_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null, repeated and surplus rows for each audited key."""
     audits = []
     for table, keys in AUDITED_KEYS.items():
-        rows = read_export(spark, data_dir, table)
+        rows = read_table(spark, data_dir, table)
         audits += [
             key_statistics(rows, columns).select(F.lit(table).alias("table_name"), F.lit(key).alias("key_name"), "*")
             for key, columns in keys.items()
@@ -47,9 +47,9 @@ def unique_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each fact's foreign keys that lead nowhere, with the dimension that lacks the row."""
-    facts = read_export(spark, data_dir, "fact_user_registrations")
+    facts = read_table(spark, data_dir, "fact_user_registrations")
     dangling = [
-        orphans(facts, column, read_export(spark, data_dir, table), parent_key, "registration_id").select(
+        orphans(facts, column, read_table(spark, data_dir, table), parent_key, "registration_id").select(
             "registration_id", "user_uuid", F.lit(column).alias("column_name"), F.lit(table).alias("parent_table")
         )
         for column, (table, parent_key) in FOREIGN_KEYS.items()

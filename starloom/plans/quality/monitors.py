@@ -1,22 +1,26 @@
-"""Run-by-run monitors: is each delivery the usual size and mix, and did it reach the star?"""
+"""Run-by-run monitors: is each delivery on time and of the usual size and mix, and did it reach the star?"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label, none_null
 from starloom.functions.text import is_blank
 from starloom.operators.calendar import fill_days, trailing
 from starloom.operators.skew import spread_join
+from starloom.plans.warehouse.lookups import with_address
 from starloom.schemas import ADDRESS, USER_ATTRIBUTES
-from starloom.sources.exports import read_exports
+from starloom.sources.catalog import read_table, read_tables
 from starloom.sources.storage import materialize
 
 BASELINE_DAYS = 7
 # A run is unusual if it is this many times smaller or larger than the baseline.
 VOLUME_TOLERANCE = 2
 
+# How long a run may take from its first record to its last.
+RUN_MINUTES = 120
+
 DRIFT_ATTRIBUTES = ["gender", "title", "nationality"]
 DRIFT_THRESHOLD = 0.2
 # Added to every count, so that a value which one side lacks does not make the index infinite.
@@ -25,8 +29,9 @@ _SMOOTHING = 0.5
 
 def run_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag missed, thin and swollen days against the median of the week before, and count each day's new users."""
-    landed, stored = read_exports(spark, data_dir, "landed_users", "dim_users")
-    visits = materialize(landed.groupBy("run_date", F.when(~is_blank("uuid"), F.col("uuid")).alias("user_uuid")).count())
+    landed, stored = read_tables(spark, data_dir, "landed_users", "dim_users")
+    user = F.when(~is_blank("uuid"), F.col("uuid")).alias("user_uuid")
+    visits = materialize(landed.groupBy("run_date", user).count())
     sizes = visits.groupBy("run_date").agg(F.sum("count").alias("records"), F.count("user_uuid").alias("users"))
     newcomers = (
         visits.groupBy("user_uuid")
@@ -38,11 +43,35 @@ def run_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = materialize(sizes.join(newcomers, "run_date", "left"))
     baselines = trailing(runs, "run_date", "records", F.median, BASELINE_DAYS, lag=1).toDF("run_date", "baseline")
     records, baseline = F.col("records"), F.col("baseline")
-    status = {"missed": records == 0, "low": records < baseline / VOLUME_TOLERANCE, "high": records > baseline * VOLUME_TOLERANCE}
+    status = {
+        "missed": records == 0,
+        "low": records < baseline / VOLUME_TOLERANCE,
+        "high": records > baseline * VOLUME_TOLERANCE,
+    }
     days = fill_days(runs, "run_date").fillna(0).join(baselines, "run_date", "left")
     return days.withColumn("status", first_label(status, otherwise="ok"))
 
 
+def run_timeliness(spark: SparkSession, data_dir: str, run_minutes: int = RUN_MINUTES) -> DataFrame:
+    """Flag runs that began after their day was over, or whose records kept coming after the time a run may take."""
+    arrivals = read_table(spark, data_dir, "landed_users").select("run_date", "extracted_at", "record_id")
+    starts = arrivals.groupBy("run_date").agg(F.min("extracted_at").alias("started_at"))
+    deadline = F.col("started_at") + F.make_dt_interval(mins=F.lit(run_minutes))
+    runs = (
+        spread_join(arrivals, starts, ["run_date"], "inner", ["record_id"])
+        .groupBy("run_date")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("extracted_at").alias("started_at"),
+            F.max("extracted_at").alias("finished_at"),
+            F.datediff(F.min("extracted_at").cast("date"), "run_date").alias("days_late"),
+            F.count_if(F.col("extracted_at") > deadline).alias("overdue_records"),
+        )
+    )
+    status = {"late": F.col("days_late") > 0, "overran": F.col("overdue_records") > 0}
+    return runs.withColumn("status", first_label(status, otherwise="on_time"))
+
+
 def population_stability(batches: DataFrame, batch: str, population: DataFrame, attributes: list[str]) -> DataFrame:
     """The population stability index of each batch and attribute against the population, with smoothed shares.
 
@@ -58,13 +87,15 @@ def population_stability(batches: DataFrame, batch: str, population: DataFrame,
     observed = observed.select(batch, "attribute", category, F.col("count").alias("in_batch"))
     expected = expected.select("attribute", category, F.col("count").alias("in_population"))
 
-    def terms(in_batch):
+    def terms(in_batch: Column) -> dict[str, Column]:
         a, b = in_batch + _SMOOTHING, F.coalesce("in_population", F.lit(0)) + _SMOOTHING
         return {"categories": F.lit(1), "a": a, "b": b, "a_log": a * F.log(a / b), "b_log": b * F.log(a / b)}
 
     absent, present = terms(F.lit(0)), terms(F.col("in_batch"))
-    if_absent = expected.groupBy("attribute").agg(*(F.sum(term).alias(f"base_{name}") for name, term in absent.items()))
-    counted_as_absent = {name: F.when(F.isnotnull("in_population"), term).otherwise(0) for name, term in absent.items()}
+    base_sums = [F.sum(term).alias(f"base_{name}") for name, term in absent.items()]
+    if_absent = expected.groupBy("attribute").agg(*base_sums)
+    in_population = F.isnotnull("in_population")
+    counted_as_absent = {name: F.when(in_population, term).otherwise(0) for name, term in absent.items()}
     sums = (
         observed.join(expected, ["attribute", "category"], "left")
         .groupBy(batch, "attribute")
@@ -78,33 +109,29 @@ def population_stability(batches: DataFrame, batch: str, population: DataFrame,
 
 def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which runs bring a different mix of gender, title or nationality than the stored users have."""
-    landed, stored = read_exports(spark, data_dir, "landed_users", "dim_users")
+    landed, stored = read_tables(spark, data_dir, "landed_users", "dim_users")
     index = population_stability(landed, "run_date", stored, DRIFT_ATTRIBUTES)
     return index.withColumn("drifted", F.col("psi") > DRIFT_THRESHOLD)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per archived run, the records whose user, values, address and fact are found in the stored star."""
-    landed, users, locations, facts = read_exports(
+    landed, users, locations, facts = read_tables(
         spark, data_dir, "landed_users", "dim_users", "dim_locations", "fact_user_registrations"
     )
     locations = locations.where(none_null(ADDRESS))
-    values, address, uuid = F.struct(*USER_ATTRIBUTES), F.struct(*ADDRESS), F.col("user_uuid").alias("uuid")
-
-    def matches(stored: DataFrame, delivered, found: str, equal: str) -> DataFrame:
-        paired = spread_join(landed, stored.toDF("uuid", "stored"), ["uuid"], "inner", ["record_id"])
-        return paired.groupBy("run_date").agg(
-            F.count("*").alias(found), F.count_if(F.col("stored") == delivered).alias(equal)
-        )
+    values, uuid = F.struct(*USER_ATTRIBUTES), F.col("user_uuid").alias("uuid")
 
-    housed = spread_join(
-        facts, locations.select("location_key", address.alias("address")), ["location_key"], "left", ["user_uuid"]
+    known_users = (
+        spread_join(landed, users.select(uuid, values.alias("stored")), ["uuid"], "inner", ["record_id"])
+        .groupBy("run_date")
+        .agg(F.count("*").alias("known_user"), F.count_if(F.col("stored") == values).alias("current_user_values"))
     )
     # Should a user have several facts, a record is still counted once.
-    fact_addresses = housed.select(uuid, "address.*").distinct()
+    fact_addresses = with_address(facts, locations).select(uuid, *ADDRESS).distinct()
     counts = [
         landed.groupBy("run_date").agg(F.count("*").alias("records")),
-        matches(users.select(uuid, values), values, "known_user", "current_user_values"),
+        known_users,
         _count_found(landed, locations.select(ADDRESS).distinct(), "known_address"),
         _count_found(landed, facts.select(uuid).distinct(), "with_fact"),
         _count_found(landed, fact_addresses, "fact_at_same_address"),

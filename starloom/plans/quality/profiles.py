@@ -7,7 +7,7 @@ from starloom.functions.dates import completed_years, real_date
 from starloom.functions.logic import all_labels, none_null
 from starloom.functions.text import fold
 from starloom.schemas import ADDRESS, USER_COLUMNS
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 
 OLDEST_PLAUSIBLE_AGE = 120
 
@@ -34,12 +34,12 @@ def profile_columns(rows: DataFrame, batch: str, columns: list[str]) -> DataFram
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every user column of every archived run."""
-    return profile_columns(read_export(spark, data_dir, "landed_users"), "run_date", USER_COLUMNS)
+    return profile_columns(read_table(spark, data_dir, "landed_users"), "run_date", USER_COLUMNS)
 
 
 def date_plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List archived records whose dates are real days but contradict each other, the run or the service's own ages."""
-    dated = read_export(spark, data_dir, "landed_users").withColumns(
+    dated = read_table(spark, data_dir, "landed_users").withColumns(
         {"born": real_date("dob_date"), "registered": real_date("registered_date")}
     )
     age = completed_years("born", "run_date")
@@ -60,7 +60,7 @@ def address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List addresses delivered with several cities, states or countries, of which a location keeps only the first."""
     place = ["city", "state", "country"]
     variants = (
-        read_export(spark, data_dir, "landed_users")
+        read_table(spark, data_dir, "landed_users")
         .where(none_null(ADDRESS))
         .groupBy(*ADDRESS, *place)
         .agg(F.count("*").alias("holders"), F.min(F.struct("run_date", "record_id")).alias("arrival"))
@@ -77,7 +77,7 @@ def address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count stored users and shared addresses per mail domain. Missing and malformed addresses have a null domain."""
-    users = read_export(spark, data_dir, "dim_users")
+    users = read_table(spark, data_dir, "dim_users")
     emails = users.groupBy(fold("email").alias("email")).count()
     domains = emails.groupBy(F.regexp_extract(F.ifnull("email", F.lit("")), _EMAIL, 1).alias("domain")).agg(
         F.sum("count").alias("users"),

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label, none_null
-from starloom.sources.exports import read_exports
+from starloom.sources.catalog import read_tables
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations, locations and mean age per city, state, country and in total; ``level`` says which a row is."""
-    facts, locations = read_exports(spark, data_dir, "fact_user_registrations", "dim_locations")
+    facts, locations = read_tables(spark, data_dir, "fact_user_registrations", "dim_locations")
     per_location = facts.groupBy("location_key").agg(
         F.count("*").alias("count"),
         F.sum("age_at_registration").alias("age_sum"),
         F.count("age_at_registration").alias("ages"),
     )
-    levels = {"total": F.grouping("country") == 1, "country": F.grouping("state") == 1, "state": F.grouping("city") == 1}
+    first_summed_over = {"total": "country", "country": "state", "state": "city"}
+    levels = {level: F.grouping(column) == 1 for level, column in first_summed_over.items()}
     return (
         per_location.join(locations, "location_key", "left")
         .rollup("country", "state", "city")
@@ -33,7 +34,7 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cities_per_country(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Each country's cities with the most registrations, and how much of the country each makes up."""
-    facts, locations = read_exports(spark, data_dir, "fact_user_registrations", "dim_locations")
+    facts, locations = read_tables(spark, data_dir, "fact_user_registrations", "dim_locations")
     cities = (
         facts.groupBy("location_key")
         .count()
@@ -53,7 +54,7 @@ def top_cities_per_country(spark: SparkSession, data_dir: str, places: int = 5)
 
 def age_percentiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles and the standard deviation of age at registration per country, from a count per age."""
-    facts, locations = read_exports(spark, data_dir, "fact_user_registrations", "dim_locations")
+    facts, locations = read_tables(spark, data_dir, "fact_user_registrations", "dim_locations")
     histogram = (
         facts.where(F.isnotnull("age_at_registration"))
         .groupBy("location_key", F.col("age_at_registration").cast("double").alias("age"))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label
 from starloom.operators.merge import first_per_key
-from starloom.operators.skew import spread_join
-from starloom.plans.warehouse.lookups import with_dates
+from starloom.plans.warehouse.lookups import with_address, with_dates
 from starloom.plans.warehouse.star import STAR_TABLES
-from starloom.sources.exports import read_exports
+from starloom.sources.catalog import read_tables
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import store
 
@@ -18,11 +17,12 @@ def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``rolled_up`` has a bit for each column that a row sums over: 4 for gender, 2 for nationality, 1 for age band.
     """
-    facts, users = read_exports(spark, data_dir, "fact_user_registrations", "dim_users")
+    facts, users = read_tables(spark, data_dir, "fact_user_registrations", "dim_users")
     age = F.col("age_at_registration")
     bands = {"invalid": age < 0, "0-12": age <= 12, "13-15": age <= 15, "16-17": age <= 17, "18+": age >= 18}
     dimensions = ["gender", "nationality", "age_band"]
-    cells = facts.withColumn("age_band", first_label(bands)).join(users, "user_uuid", "left").groupBy(dimensions).count()
+    banded = facts.withColumn("age_band", first_label(bands))
+    cells = banded.join(users, "user_uuid", "left").groupBy(dimensions).count()
     return (
         cells.cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("count").alias("registrations"))
@@ -34,22 +34,14 @@ def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profiles(users: DataFrame, locations: DataFrame, calendar: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per user with their registration, place and dates; null wherever the star does not know."""
     place = ["city", "state", "country", "postcode", "latitude", "longitude"]
-    located = spread_join(
-        with_dates(facts, calendar),
-        locations.select("location_key", *place),
-        on=["location_key"],
-        how="left",
-        row_id=["registration_id"],
-        count_in=facts,
-    )
-    registrations = located.select(
-        "user_uuid", "registration_id", "age_at_registration", *place, "dob_date", "registered_date", "registered_on_weekend"
-    )
+    dates = ["dob_date", "registered_date", "registered_on_weekend"]
+    located = with_address(with_dates(facts, calendar), locations, place, count_in=facts)
+    registrations = located.select("user_uuid", "registration_id", "age_at_registration", *place, *dates)
     people = users.select("user_uuid", "username", "first_name", "last_name", "gender", "email", "nationality")
     return people.join(first_per_key(registrations, ["user_uuid"], ["registration_id"]), "user_uuid", "left")
 
 
 def user_profile_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish :func:`user_profiles` at ``path`` in place of any earlier version, and return it as read back."""
-    profiles = user_profiles(*read_exports(spark, data_dir, *STAR_TABLES))
+    profiles = user_profiles(*read_tables(spark, data_dir, *STAR_TABLES))
     return store(profiles, path or Workspace(spark, "mart") / "user_profiles")

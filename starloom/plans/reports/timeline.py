@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import DAY_NAMES
 from starloom.functions.text import fold
 from starloom.operators.calendar import cumulative, fill_days, trailing
-from starloom.sources.exports import read_exports
+from starloom.sources.catalog import read_tables
 from starloom.sources.storage import materialize
 
 
 def registrations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per year with the mean, least and greatest age at registration. An unknown day has year null."""
-    facts, calendar = read_exports(spark, data_dir, "fact_user_registrations", "dim_dates")
+    facts, calendar = read_tables(spark, data_dir, "fact_user_registrations", "dim_dates")
     age = F.col("age_at_registration")
     days = facts.groupBy(F.col("reg_date_key").alias("date_key")).agg(
         F.count("*").alias("registrations"),
@@ -46,7 +46,7 @@ def daily_registration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_growth_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly registrations, and their ratio to the month before and to a year before."""
-    facts, locations, calendar = read_exports(spark, data_dir, "fact_user_registrations", "dim_locations", "dim_dates")
+    facts, locations, calendar = read_tables(spark, data_dir, "fact_user_registrations", "dim_locations", "dim_dates")
     months = (
         facts.groupBy("location_key", F.col("reg_date_key").alias("date_key"))
         .count()
@@ -90,8 +90,9 @@ def weekday_registration_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def birth_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations by year of birth and of registration, with the share of the cohort that had registered by then."""
-    facts, calendar = read_exports(spark, data_dir, "fact_user_registrations", "dim_dates")
+    facts, calendar = read_tables(spark, data_dir, "fact_user_registrations", "dim_dates")
     cohort = Window.partitionBy("birth_year")
+    so_far = F.sum("registrations").over(cohort.orderBy("registration_year"))
     return (
         facts.groupBy("dob_date_key", "reg_date_key")
         .count()
@@ -100,7 +101,7 @@ def birth_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("birth_year", "registration_year")
         .agg(F.sum("count").alias("registrations"))
         .withColumn("cohort_size", F.sum("registrations").over(cohort))
-        .withColumn("cumulative_share", F.sum("registrations").over(cohort.orderBy("registration_year")) / F.col("cohort_size"))
+        .withColumn("cumulative_share", so_far / F.col("cohort_size"))
     )
 
 
@@ -123,5 +124,5 @@ def address_signup_bursts(spark: SparkSession, data_dir: str, days: int = 7, at_
 
 def _per_calendar_row(spark: SparkSession, data_dir: str, *also_by: str) -> DataFrame:
     """The ``count`` of facts per registration day that the calendar has, with that day's columns."""
-    facts, calendar = read_exports(spark, data_dir, "fact_user_registrations", "dim_dates")
+    facts, calendar = read_tables(spark, data_dir, "fact_user_registrations", "dim_dates")
     return facts.groupBy(*also_by, F.col("reg_date_key").alias("date_key")).count().join(calendar, "date_key")

@@ -7,7 +7,7 @@ from starloom.functions.dates import real_date
 from starloom.functions.text import is_blank
 from starloom.operators.calendar import cumulative, trailing
 from starloom.operators.sketches import build_key_filter, frequent_values, probe_key_filter
-from starloom.sources.exports import read_export, read_exports
+from starloom.sources.catalog import read_table, read_tables
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import store
 
@@ -46,7 +46,7 @@ def distinct_users(summaries: DataFrame) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of each archived run, which can outlive the landed files, and count users from those."""
-    summaries = summarise_runs(read_export(spark, data_dir, "landed_users"))
+    summaries = summarise_runs(read_table(spark, data_dir, "landed_users"))
     return distinct_users(store(summaries, Workspace(spark, "sketches") / "run_summaries"))
 
 
@@ -55,7 +55,7 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     days = F.datediff(real_date("registered_date"), real_date("dob_date"))
     quantiles = F.percentile_approx("days", list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        read_export(spark, data_dir, "landed_users")
+        read_table(spark, data_dir, "landed_users")
         .select("nationality", days.alias("days"))
         .groupBy("nationality")
         .agg(F.count("days").alias("records"), *(quantiles[at].alias(name) for at, name in enumerate(AGE_QUANTILES)))
@@ -65,12 +65,12 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     """Values that at least ``share`` of the archived records hold in a lookup column, such as placeholders."""
-    return frequent_values(read_export(spark, data_dir, "landed_users"), LOOKUP_COLUMNS, share, error=share / 6)
+    return frequent_values(read_table(spark, data_dir, "landed_users"), LOOKUP_COLUMNS, share, error=share / 6)
 
 
 def approx_known_user_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the user dimension, and use it to tell which archived uuids may be known."""
-    landed, users = read_exports(spark, data_dir, "landed_users", "dim_users")
+    landed, users = read_tables(spark, data_dir, "landed_users", "dim_users")
     known = store(build_key_filter(users, "user_uuid"), Workspace(spark, "sketches") / "known_users")
     delivered = landed.where(F.isnotnull("uuid")).groupBy("uuid").agg(F.count("*").alias("records"))
     return probe_key_filter(delivered, "uuid", known, "maybe_known")

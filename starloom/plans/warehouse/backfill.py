@@ -11,84 +11,83 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import real_date
 from starloom.functions.logic import any_of
-from starloom.operators.skew import spread_join
 from starloom.plans.quality.gate import batch_faults, failed_checks
+from starloom.plans.warehouse.batch import Batch
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, add_locations, fill_calendar, merge_users
 from starloom.plans.warehouse.facts import add_facts
-from starloom.plans.warehouse.lookups import with_dates
+from starloom.plans.warehouse.lookups import with_address, with_dates
 from starloom.plans.warehouse.star import SKIPPED_RUNS, Warehouse
 from starloom.schemas import ADDRESS, DATE_COLUMNS, LOCATION_LIMITS, USER_LIMITS
 from starloom.session import in_parallel
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.literals import literal_frame
 from starloom.sources.tables import Step
 
 log = logging.getLogger(__name__)
 
 
-def admit_runs(
-    warehouse: Warehouse, records: DataFrame, also: Mapping[str, Column], step: Step | None = None
-) -> DataFrame:
-    """The records of the runs that pass the gate and in which no rule of ``also`` is true for any record.
+def admit_runs(warehouse: Warehouse, records: DataFrame, also: Mapping[str, Column], *steps: Step) -> Batch:
+    """The runs that pass the gate and in which no rule of ``also`` is true for any record.
 
     The other runs are skipped whole, and logged with their reasons in the warehouse's ``skipped_runs``.
     """
-    admitted, skipped = [], []
+    admitted, skipped = {}, []
     for run in sorted(batch_faults(records, "run_date", also=also).collect()):
         if reasons := ",".join(failed_checks(run) + [rule for rule in also if run[rule]]):
             log.warning("skipping the run of %s: %s", run.run_date, reasons)
             skipped.append((run.run_date, run.records, reasons))
         else:
-            admitted.append(run.run_date)
+            admitted[run.run_date] = run.records
     if skipped:
-        warehouse.skipped_runs.append(literal_frame(warehouse.spark, skipped, SKIPPED_RUNS).coalesce(1), step)
-    return records.where(F.col("run_date").isin(admitted))
+        warehouse.skipped_runs.append(literal_frame(warehouse.spark, skipped, SKIPPED_RUNS).coalesce(1), *steps)
+    return Batch.of_runs(records, admitted, *steps)
 
 
-def load_runs(warehouse: Warehouse, records: DataFrame, step: Step | None = None) -> DataFrame:
-    """Apply all sound runs to the whole star, dimensions first, and return the facts added.
-
-    Beyond passing the gate, a sound run has only real dates and fits both dimensions.
-    """
+def sound_runs(warehouse: Warehouse, records: DataFrame, *steps: Step) -> Batch:
+    """The runs that the whole star can take: they pass the gate, have only real dates and fit both dimensions."""
     also = {
         "impossible_dates": any_of(real_date(name).isNull() for name in DATE_COLUMNS),
         "user_limits": USER_LIMITS.broken,
         "location_limits": LOCATION_LIMITS.broken,
     }
-    sound = admit_runs(warehouse, records, also, step)
+    return admit_runs(warehouse, records, also, *steps)
+
+
+def load_runs(warehouse: Warehouse, sound: Batch) -> DataFrame:
+    """Apply :func:`sound_runs` to the whole star, dimensions first, and return the facts added."""
     warehouse.ensure()
+    if not sound.run_sizes:
+        return warehouse.facts.read().limit(0)
     in_parallel(
         warehouse.spark,
-        lambda: merge_users(warehouse, sound, step),
-        lambda: add_locations(warehouse, sound, step),
-        lambda: fill_calendar(warehouse.dates),
+        lambda: merge_users(warehouse, sound),
+        lambda: add_locations(warehouse, sound),
+        lambda: fill_calendar(warehouse.dates, FIRST_DAY, LAST_DAY),
     )
-    calendar = warehouse.dates.read().where(F.col("full_date").between(FIRST_DAY, LAST_DAY))
-    return add_facts(warehouse, sound, calendar, step=step)
+    return add_facts(warehouse, sound, warehouse.dates.read().where(F.col("full_date").between(FIRST_DAY, LAST_DAY)))
 
 
 def dim_users_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the archived runs that the user dimension can take, and return that dimension."""
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_users")
-    landed = read_export(spark, data_dir, "landed_users")
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_users")
+    landed = read_table(spark, data_dir, "landed_users")
     merge_users(warehouse, admit_runs(warehouse, landed, {"user_limits": USER_LIMITS.broken}))
     return warehouse.users.read()
 
 
 def dim_locations_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the archived runs that the location dimension can take, and return the locations added."""
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_locations")
-    landed = read_export(spark, data_dir, "landed_users")
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_locations")
+    landed = read_table(spark, data_dir, "landed_users")
     return add_locations(warehouse, admit_runs(warehouse, landed, {"location_limits": LOCATION_LIMITS.broken}))
 
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the sound archived runs to the star, and return the new facts with the address and dates they point to."""
-    warehouse = Warehouse.from_exports(spark, data_dir)
-    added = load_runs(warehouse, read_export(spark, data_dir, "landed_users"))
-    addresses = warehouse.locations.read().select("location_key", *ADDRESS)
+    """Apply the sound archived runs to the star, and return the new facts with their address and dates."""
+    warehouse = Warehouse.branch_of(spark, data_dir)
+    added = load_runs(warehouse, sound_runs(warehouse, read_table(spark, data_dir, "landed_users")))
     dated = with_dates(added, warehouse.dates.read())
-    return spread_join(dated, addresses, ["location_key"], "inner", ["user_uuid"], count_in=added).select(
+    return with_address(dated, warehouse.locations.read(), count_in=added).select(
         "user_uuid",
         *ADDRESS,
         "dob_date",

@@ -9,7 +9,7 @@ from starloom.operators.merge import changed_values, last_per_key, versions
 from starloom.operators.skew import spread_join
 from starloom.plans.warehouse.dimensions import location_keys
 from starloom.schemas import ADDRESS, USER_ATTRIBUTES
-from starloom.sources.exports import read_export, read_exports
+from starloom.sources.catalog import read_table, read_tables
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import store
 
@@ -22,7 +22,7 @@ def daily_snapshots(records: DataFrame, columns: list[str]) -> DataFrame:
 
 def conflict_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: for each staged row, what it would meet in the user, location and fact tables."""
-    staged, users, locations, facts = read_exports(
+    staged, users, locations, facts = read_tables(
         spark, data_dir, "staging_users", "dim_users", "dim_locations", "fact_user_registrations"
     )
     addresses = (
@@ -48,16 +48,18 @@ def conflict_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of a known user that the staged batch delivers differently, and whether the merge would take it."""
-    staged, users = read_exports(spark, data_dir, "staging_users", "dim_users")
+    staged, users = read_tables(spark, data_dir, "staging_users", "dim_users")
     batch = staged.withColumnRenamed("uuid", "user_uuid")
     kinds = {"set": F.isnull("old_value"), "cleared": F.isnull("new_value")}
-    return changed_values(users, batch, ["user_uuid"], ["username", *USER_ATTRIBUTES]).withColumns(
-        {"change_kind": first_label(kinds, otherwise="changed"), "overwritten": F.col("column_name").isin(USER_ATTRIBUTES)}
+    return (
+        changed_values(users, batch, ["user_uuid"], ["username", *USER_ATTRIBUTES])
+        .withColumn("change_kind", first_label(kinds, otherwise="changed"))
+        .withColumn("overwritten", F.col("column_name").isin(USER_ATTRIBUTES))
     )
 
 
 def user_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each archived user's attribute versions, with the dates between which each held."""
-    snapshots = daily_snapshots(read_export(spark, data_dir, "landed_users"), USER_ATTRIBUTES)
+    snapshots = daily_snapshots(read_table(spark, data_dir, "landed_users"), USER_ATTRIBUTES)
     history = versions(snapshots.withColumnRenamed("uuid", "user_uuid"), ["user_uuid"], "run_date", USER_ATTRIBUTES)
     return store(history, Workspace(spark, "history") / "user_history")

@@ -1,115 +1,166 @@
 """The daily job: responses are landed, staged, gated and merged into the star, and old landing data expires."""
 
 import logging
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from starloom.errors import EmptyExtract
-from starloom.plans.ingest.extract import extract_run, run_dates_of
+from starloom.plans.ingest.extract import extract_runs, run_dates_of
 from starloom.plans.landing.retention import DAYS_TO_KEEP, sweep
-from starloom.plans.landing.staging import stage_run
+from starloom.plans.landing.staging import stage_runs
+from starloom.plans.quality.assertions import check_assertions
 from starloom.plans.quality.gate import batch_faults, failed_checks
+from starloom.plans.warehouse.batch import Batch, steps_by_content
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, add_locations, fill_calendar, merge_users
 from starloom.plans.warehouse.facts import add_facts
-from starloom.plans.warehouse.star import RUN_LEDGER, Warehouse
+from starloom.plans.warehouse.star import RUN_LEDGER, STAR_TABLES, Warehouse
 from starloom.schemas import LOCATION_LIMITS, USER_LIMITS
 from starloom.session import in_parallel
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.landing import LandingFolder, require_run_date
 from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Workspace
-from starloom.sources.tables import Step
+from starloom.sources.tables import Step, StoredTable
 
 log = logging.getLogger(__name__)
 
+_LIMITS = {"dim_users": USER_LIMITS, "dim_locations": LOCATION_LIMITS}
+
+# For each table of the star, in order: how many rows each run added.
+_Growth = list[Counter[date]]
+
 
 class RunResult(NamedTuple):
     """How a run ended, with the ``cause`` unless its ``outcome`` is ``loaded``.
 
     An ``empty`` run had no records and a ``blocked`` one failed the gate; neither changes the star.
-    A ``failed`` run has a record that a dimension cannot hold: that dimension and the facts stay
-    as they were, and the rest is loaded.
+    A ``failed`` run has a record that a dimension cannot hold: the dimensions in ``unfit`` and the
+    facts stay as they were, and the rest is loaded.
     """
 
     run_date: date
     records: int
     outcome: str
     cause: str | None = None
+    unfit: tuple[str, ...] = ()
 
 
-def run_daily(
-    run_date: date,
-    responses: DataFrame,
-    landing: LandingFolder,
-    warehouse: Warehouse,
-    calendar: tuple[date, date] = (FIRST_DAY, LAST_DAY),
-    days_to_keep: int = DAYS_TO_KEEP,
-) -> RunResult:
-    """Load the logged responses of one date, and enter the result in the warehouse's ledger.
+@dataclass(frozen=True)
+class DailyLoad:
+    """The daily job on one landing folder and one warehouse.
 
-    Running a date again is safe: tables that took the very same batch before are skipped.
-    Old landing data expires however the run ends, and an unexpected error is still raised.
+    ``assertions`` adds checks to the gate: named SELECT statements over ``staging_users`` and ``dim_users``.
     """
-    require_run_date(run_date)
-    try:
-        result = _load(run_date, responses, landing, warehouse, calendar)
-        if result.cause:
-            log.warning("run of %s %s: %s", run_date, result.outcome, result.cause)
-        entry = (*result, *warehouse.sizes().values(), _now())
-        warehouse.ledger.append(literal_frame(warehouse.spark, [entry], RUN_LEDGER))
-        return result
-    finally:
-        sweep(landing, _now(), days_to_keep)
+
+    landing: LandingFolder
+    warehouse: Warehouse
+    first_day: date = FIRST_DAY
+    last_day: date = LAST_DAY
+    days_to_keep: int = DAYS_TO_KEEP
+    assertions: Mapping[str, str] = field(default_factory=dict)
+
+    def run(self, run_date: date, responses: DataFrame) -> RunResult:
+        """Load the logged responses of one date, and enter the result in the warehouse's ledger.
+
+        Running a date again is safe: tables that took the very same batch before are skipped.
+        Old landing data expires however the run ends, and an unexpected error is still raised.
+        """
+        return self.catch_up([run_date], responses)[0]
+
+    def catch_up(self, run_dates: Iterable[date], responses: DataFrame) -> list[RunResult]:
+        """Run several dates, with the result of running each in turn but only one write per table of the star."""
+        run_dates = sorted(set(map(require_run_date, run_dates)))
+        if self.assertions and len(run_dates) > 1:
+            # An assertion may look at the users that the run before has loaded.
+            return [self.run(run_date, responses) for run_date in run_dates]
+        try:
+            return self._run(run_dates, responses)
+        except Exception:
+            log.exception("the load of %s stopped", ", ".join(map(str, run_dates)))
+            raise
+        finally:
+            sweep(self.landing, _now(), self.days_to_keep)
+
+    def _run(self, run_dates: list[date], responses: DataFrame) -> list[RunResult]:
+        spark, warehouse = self.warehouse.spark, self.warehouse
+        landed, sizes = in_parallel(spark, lambda: extract_runs(responses, run_dates, self.landing), warehouse.sizes)
+        staged = stage_runs(self.landing, landed, warehouse.staging)
+
+        faults = batch_faults(staged, "run_date", also={name: limits.broken for name, limits in _LIMITS.items()})
+        counted, steps = in_parallel(spark, faults.collect, lambda: steps_by_content(staged))
+        judged = {run.run_date: self._judge(run) for run in counted}
+        results = [judged.get(day) or RunResult(day, 0, "empty", "no response holds a user") for day in run_dates]
+
+        admitted = [result for result in results if result.outcome in ("loaded", "failed")]
+        growth = self._merge(staged, admitted, steps) if admitted else [Counter() for _ in STAR_TABLES]
+        self._enter_in_ledger(results, list(sizes.values()), growth)
+        return results
+
+    def _judge(self, faults: Row) -> RunResult:
+        if failed := failed_checks(faults) + self._unmet_assertions():
+            return RunResult(faults.run_date, faults.records, "blocked", ", ".join(failed))
+        if unfit := tuple(name for name in _LIMITS if faults[name]):
+            cause = ", ".join(f"{faults[name]} record(s) break the limits of {name}" for name in unfit)
+            return RunResult(faults.run_date, faults.records, "failed", cause, unfit)
+        return RunResult(faults.run_date, faults.records, "loaded")
+
+    def _unmet_assertions(self) -> list[str]:
+        if not self.assertions:
+            return []
+
+        def read(views: SparkSession, name: str) -> DataFrame:
+            return Warehouse(views, self.warehouse.path).tables[name].read()
+
+        verdicts = check_assertions(self.warehouse.spark, self.assertions, read)
+        return [verdict.check_name for verdict in verdicts if not verdict.passed]
+
+    def _merge(self, staged: DataFrame, admitted: list[RunResult], steps: Mapping[date, Step]) -> _Growth:
+        warehouse = self.warehouse
+
+        def load(table: StoredTable, must_fit: set[str], write: Callable[..., DataFrame]) -> Counter[date]:
+            due = {
+                run.run_date: run.records
+                for run in admitted
+                if must_fit.isdisjoint(run.unfit) and not table.has_applied(steps[run.run_date])
+            }
+            if not due:
+                return Counter()
+            written = write(warehouse, Batch.of_runs(staged, due, *(steps[run_date] for run_date in due)))
+            return Counter(dict(written.groupBy("loaded_on").count().collect()))
+
+        def write_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
+            return add_facts(warehouse, batch, warehouse.dates.read()).selectExpr("date(created_at) AS loaded_on")
+
+        warehouse.ensure()
+        users, locations, days = in_parallel(
+            warehouse.spark,
+            lambda: load(warehouse.users, {"dim_users"}, merge_users),
+            lambda: load(warehouse.locations, {"dim_locations"}, add_locations),
+            lambda: fill_calendar(warehouse.dates, self.first_day, self.last_day).count(),
+        )
+        facts = load(warehouse.facts, set(_LIMITS), write_facts)
+        return [users, locations, Counter({admitted[0].run_date: days}), facts]
+
+    def _enter_in_ledger(self, results: list[RunResult], sizes: list[int], growth: _Growth) -> None:
+        entries = []
+        for run_date, records, outcome, cause, _ in results:
+            if cause:
+                log.warning("the run of %s is %s: %s", run_date, outcome, cause)
+            sizes = [size + added[run_date] for size, added in zip(sizes, growth, strict=True)]
+            entries.append((run_date, records, outcome, cause, *sizes, _now()))
+        self.warehouse.ledger.append(literal_frame(self.warehouse.spark, entries, RUN_LEDGER).coalesce(1))
 
 
 def daily_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job for each date of the response log in turn, on the exported star, and return the ledger."""
-    responses = read_export(spark, data_dir, "api_responses")
-    landing = LandingFolder.inside(spark, Workspace(spark, "daily"))
-    warehouse = Warehouse.from_exports(spark, data_dir)
-    for run_date in run_dates_of(responses):
-        run_daily(run_date, responses, landing, warehouse)
-    return warehouse.ledger.read().drop("cause", "finished_at")
-
-
-def _load(
-    run_date: date, responses: DataFrame, landing: LandingFolder, warehouse: Warehouse, calendar: tuple[date, date]
-) -> RunResult:
-    try:
-        extract_run(responses, run_date, landing)
-    except EmptyExtract as refusal:
-        return RunResult(run_date, 0, "empty", str(refusal))
-    staged = stage_run(landing, run_date, warehouse.staging)
-
-    limits = {"dim_users": USER_LIMITS.broken, "dim_locations": LOCATION_LIMITS.broken}
-    faults, fingerprint = in_parallel(warehouse.spark, batch_faults(staged, also=limits).first, lambda: _fingerprint(staged))
-    if failed := failed_checks(faults):
-        return RunResult(run_date, faults.records, "blocked", ", ".join(failed))
-
-    records = staged.withColumn("run_date", F.lit(run_date))
-    step = Step(run_date.isoformat(), fingerprint)
-    loads = {
-        "dim_users": lambda: merge_users(warehouse, records, step),
-        "dim_locations": lambda: add_locations(warehouse, records, step),
-        "dim_dates": lambda: fill_calendar(warehouse.dates, *calendar),
-    }
-    unfit = [name for name in limits if faults[name]]
-    warehouse.ensure()
-    in_parallel(warehouse.spark, *(load for name, load in loads.items() if name not in unfit))
-    if unfit:
-        cause = ", ".join(f"{faults[name]} record(s) break the limits of {name}" for name in unfit)
-        return RunResult(run_date, faults.records, "failed", cause)
-    add_facts(warehouse, records, warehouse.dates.read(), step=step)
-    return RunResult(run_date, faults.records, "loaded")
-
-
-def _fingerprint(batch: DataFrame) -> str:
-    """Tells a batch from a corrected delivery of the same date, whatever the order of its rows."""
-    rows, checksum = batch.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
-    return f"{rows}:{checksum}"
+    """Run the daily job for every date of the response log, and return the ledger of runs."""
+    responses = read_table(spark, data_dir, "api_responses")
+    job = DailyLoad(LandingFolder.inside(spark, Workspace(spark, "daily")), Warehouse.branch_of(spark, data_dir))
+    job.catch_up(run_dates_of(responses), responses)
+    return job.warehouse.ledger.read().drop("cause", "finished_at")
 
 
 def _now() -> datetime:

@@ -1,8 +1,4 @@
-"""Loading the three dimensions.
-
-The loaders take flat user records with a ``run_date``: one run, or many at once. A uuid may occur
-once per run, and the records must fit the dimension's limits.
-"""
+"""Loading the three dimensions. The records given to a loader must fit its dimension's limits."""
 
 from datetime import date
 
@@ -13,20 +9,14 @@ from starloom.functions.dates import midnight, real_date
 from starloom.functions.logic import none_null
 from starloom.functions.numbers import to_decimal
 from starloom.operators.calendar import missing_days
-from starloom.operators.constraints import Limits, require_unique
+from starloom.operators.constraints import Limits
 from starloom.operators.merge import rows_to_insert, upsert
 from starloom.operators.numbering import assign_keys
+from starloom.plans.warehouse.batch import Batch
 from starloom.plans.warehouse.star import REJECTED_RECORDS, Warehouse
-from starloom.schemas import (
-    ADDRESS,
-    DATE_COLUMNS,
-    LOCATION_COLUMNS,
-    LOCATION_LIMITS,
-    USER_ATTRIBUTES,
-    USER_LIMITS,
-)
+from starloom.schemas import ADDRESS, DATE_COLUMNS, LOCATION_COLUMNS, LOCATION_LIMITS, USER_ATTRIBUTES, USER_LIMITS
 from starloom.session import in_parallel
-from starloom.sources.exports import EXPORT_DATE, read_export, read_exports
+from starloom.sources.catalog import EXPORT_DATE, read_table, read_tables
 from starloom.sources.tables import Step, StoredTable
 
 # The days that every load makes sure of. A user born or registered outside the calendar gets no fact.
@@ -36,46 +26,43 @@ LAST_DAY = date(2026, 12, 31)
 _ARRIVAL = ["run_date", "uuid"]
 
 
-def merge_users(warehouse: Warehouse, records: DataFrame, step: Step | None = None) -> DataFrame:
-    """Insert new users and overwrite the attributes of known ones; returns the dimension with each row's ``action``.
+def merge_users(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """Insert new users and overwrite the attributes of known ones.
 
-    The latest run's values win, nulls included, and stamp ``updated_at``. A username is set once and then kept.
+    The latest run's values win, nulls included, and stamp ``updated_at``. A username is set once and
+    then kept. Returns the dimension with each row's ``action``, and the run that a new user was ``loaded_on``.
     """
-    batch = records.groupBy(F.col("uuid").alias("user_uuid")).agg(
-        F.min_by("username", "run_date").alias("username"),
-        F.max_by(F.struct(*USER_ATTRIBUTES), "run_date").alias("latest"),
-        midnight(F.max("run_date")).alias("updated_at"),
-    )
-    batch = batch.select("user_uuid", "username", "latest.*", "updated_at")
-    merged = upsert(warehouse.users.read(), batch, ["user_uuid"], [*USER_ATTRIBUTES, "updated_at"])
-    return warehouse.users.replace(merged, step)
+    stored = warehouse.users.read().withColumn("loaded_on", F.lit(None).cast("date"))
+    delivered, overwritten = batch.keys("user_uuid"), [*USER_ATTRIBUTES, "updated_at"]
+    merged = upsert(delivered.touched(stored), _one_row_per_user(batch), ["user_uuid"], overwritten)
+    kept = delivered.untouched(stored).withColumn("action", F.lit("kept"))
+    return warehouse.users.replace(merged.unionByName(kept), *batch.steps)
 
 
-def add_locations(warehouse: Warehouse, records: DataFrame, step: Step | None = None) -> DataFrame:
+def add_locations(warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Append a location for each unseen address, and return the added ones with the run that they were ``loaded_on``.
 
     The record of the earliest run, and within it of the smallest uuid, gives the values. An
     incomplete address matches nothing, so each record that has one adds a location of its own.
     """
     stored = warehouse.locations.read()
-    unseen = rows_to_insert(stored, records.select(*_ARRIVAL, *LOCATION_COLUMNS), ADDRESS, _ARRIVAL)
+    known = batch.keys(*ADDRESS).touched(stored.select(ADDRESS))
+    unseen = rows_to_insert(known, batch.records.select(*_ARRIVAL, *LOCATION_COLUMNS), ADDRESS, _ARRIVAL)
     coordinates = {name: to_decimal(name, kind) for name, kind in LOCATION_LIMITS.decimals.items()}
     keyed = assign_keys(unseen, stored, "location_key", _ARRIVAL).withColumns(coordinates)
     added = keyed.select("location_key", *LOCATION_COLUMNS, F.col("run_date").alias("loaded_on"))
-    return warehouse.locations.append(added, step)
+    return warehouse.locations.append(added, *batch.steps)
 
 
-def fill_calendar(
-    calendar: StoredTable, first: date | None = FIRST_DAY, last: date | None = LAST_DAY, step: Step | None = None
-) -> DataFrame:
+def fill_calendar(calendar: StoredTable, first: date | None, last: date | None, *steps: Step) -> DataFrame:
     """Append the days from ``first`` to ``last`` that the calendar lacks, and return them."""
     missing = missing_days(calendar.read(), first, last)
-    return missing if missing.isEmpty() else calendar.append(missing, step)
+    return missing if missing.isEmpty() else calendar.append(missing, *steps)
 
 
-def set_aside(records: DataFrame, limits: Limits, rejected: StoredTable, step: Step | None = None) -> None:
+def set_aside(batch: Batch, limits: Limits, rejected: StoredTable) -> None:
     """Log the records that break the limits, with all their reasons."""
-    rejected.append(limits.misfits(records).select(REJECTED_RECORDS.names), step)
+    rejected.append(limits.misfits(batch.records).select(REJECTED_RECORDS.names), *batch.steps)
 
 
 def location_keys(locations: DataFrame) -> DataFrame:
@@ -83,55 +70,49 @@ def location_keys(locations: DataFrame) -> DataFrame:
     return locations.where(none_null(ADDRESS)).groupBy(ADDRESS).agg(F.min("location_key").alias("location_key"))
 
 
-def staged_run(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    """The exported staging table as the records of one run. A batch that repeats a uuid is refused."""
-    staged = read_export(spark, data_dir, "staging_users")
-    require_unique(staged, ["uuid"])
-    return staged.withColumn("run_date", F.lit(run_date))
-
-
 def dim_users_upsert(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Merge the staged batch into the user dimension, setting aside the rows that it could not hold."""
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_users")
-    records = staged_run(spark, data_dir, run_date)
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_users")
+    staged = read_table(spark, data_dir, "staging_users")
+    batch = Batch.of_run(staged.select("uuid", "username", *USER_ATTRIBUTES), run_date)
     merged, _ = in_parallel(
         spark,
-        lambda: merge_users(warehouse, USER_LIMITS.fitting(records)),
-        lambda: set_aside(records, USER_LIMITS, warehouse.rejected_users),
+        lambda: merge_users(warehouse, batch.fitting(USER_LIMITS)),
+        lambda: set_aside(batch, USER_LIMITS, warehouse.rejected_users),
     )
-    return merged
+    return merged.drop("loaded_on")
 
 
 def dim_locations_load(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Add the staged batch's new addresses to the location dimension. ``stored_key`` is null for the added rows."""
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_locations")
-    records = read_export(spark, data_dir, "staging_users").withColumn("run_date", F.lit(run_date))
-    stored = warehouse.locations.read().select("location_key", F.col("location_key").alias("stored_key"), *LOCATION_COLUMNS)
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_locations")
+    batch = Batch.of_run(read_table(spark, data_dir, "staging_users").select("uuid", *LOCATION_COLUMNS), run_date)
+    stored = warehouse.locations.read().selectExpr("location_key", "location_key AS stored_key", *LOCATION_COLUMNS)
     added, _ = in_parallel(
         spark,
-        lambda: add_locations(warehouse, LOCATION_LIMITS.fitting(records)),
-        lambda: set_aside(records, LOCATION_LIMITS, warehouse.rejected_locations),
+        lambda: add_locations(warehouse, batch.fitting(LOCATION_LIMITS)),
+        lambda: set_aside(batch, LOCATION_LIMITS, warehouse.rejected_locations),
     )
     return stored.unionByName(added.drop("loaded_on"), allowMissingColumns=True)
 
 
 def dim_dates_load(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Close the stored calendar's gaps between two days, and return it with the added days marked."""
-    calendar = Warehouse.from_exports(spark, data_dir, "dim_dates").dates
+    calendar = Warehouse.branch_of(spark, data_dir, "dim_dates").dates
     stored = calendar.read().withColumn("is_new", F.lit(False))
     return stored.unionByName(fill_calendar(calendar, first, last).withColumn("is_new", F.lit(True)))
 
 
 def calendar_extend_to_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretch the calendar over all birth and registration dates in the archive, and return the days added."""
-    days = read_export(spark, data_dir, "landed_users").select(F.explode(F.array(*DATE_COLUMNS)).alias("text"))
+    days = read_table(spark, data_dir, "landed_users").select(F.explode(F.array(*DATE_COLUMNS)).alias("text"))
     first, last = days.select(real_date("text").alias("day")).agg(F.min("day"), F.max("day")).first()
-    return fill_calendar(Warehouse.from_exports(spark, data_dir, "dim_dates").dates, first, last)
+    return fill_calendar(Warehouse.branch_of(spark, data_dir, "dim_dates").dates, first, last)
 
 
 def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the archive's addresses that the location dimension lacks, in order of first delivery, without gaps."""
-    landed, stored = read_exports(spark, data_dir, "landed_users", "dim_locations")
+    landed, stored = read_tables(spark, data_dir, "landed_users", "dim_locations")
     unseen = (
         landed.where(none_null(ADDRESS))
         .groupBy(ADDRESS)
@@ -139,3 +120,12 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(location_keys(stored), ADDRESS, "left_anti")
     )
     return assign_keys(unseen, stored, "location_key", ["first_run_date", *ADDRESS])
+
+
+def _one_row_per_user(batch: Batch) -> DataFrame:
+    users = batch.records.withColumn("loaded_on", F.col("run_date"))
+    if batch.spans_runs:
+        earliest = F.min_by(F.struct("username", "loaded_on"), "run_date").alias("earliest")
+        latest = F.max_by(F.struct(*USER_ATTRIBUTES, "run_date"), "run_date").alias("latest")
+        users = users.groupBy("uuid").agg(earliest, latest).select("uuid", "earliest.*", "latest.*")
+    return users.withColumns({"user_uuid": F.col("uuid"), "updated_at": midnight("run_date")})

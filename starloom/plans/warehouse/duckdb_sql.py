@@ -24,7 +24,9 @@ _PASSES_GATE = f"count(*) = count(DISTINCT uuid) AND NOT bool_or({blank('uuid')}
 def _admitted(condition: str) -> str:
     return f"""
     SELECT * FROM landed_users
-    WHERE run_date IN (SELECT run_date FROM landed_users GROUP BY run_date HAVING {_PASSES_GATE} AND bool_and({condition}))
+    WHERE run_date IN (
+        SELECT run_date FROM landed_users GROUP BY run_date HAVING {_PASSES_GATE} AND bool_and({condition})
+    )
     """
 
 
@@ -221,7 +223,8 @@ QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY run_date) = 1
 CHANGED_VALUES = "\nUNION ALL\n".join(
     f"""
     SELECT user_uuid, '{name}' AS column_name, stored.{name} AS old_value, staged.{name} AS new_value,
-           CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared' ELSE 'changed' END AS change_kind,
+           CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'cleared'
+                ELSE 'changed' END AS change_kind,
            {name != "username"} AS overwritten
     FROM dim_users stored JOIN staging_users staged ON user_uuid = uuid WHERE old_value IS DISTINCT FROM new_value
     """
@@ -249,7 +252,8 @@ FROM (
            coalesce({years_between("birth.full_date", _TODAY)}, current_age) AS new_age,
            coalesce({years_between("signup.full_date", _TODAY)}, registered_years) AS new_years
     FROM fact_user_registrations
-    LEFT JOIN dim_dates birth ON birth.date_key = dob_date_key LEFT JOIN dim_dates signup ON signup.date_key = reg_date_key
+    LEFT JOIN dim_dates birth ON birth.date_key = dob_date_key
+    LEFT JOIN dim_dates signup ON signup.date_key = reg_date_key
 )
 """
 
@@ -278,3 +282,37 @@ FROM orders
 JOIN (SELECT c_custkey, row_number() OVER (ORDER BY c_custkey) AS customer_key FROM customer) ON c_custkey = o_custkey
 WHERE o_orderdate IS NOT NULL
 """
+
+
+def _mended_days(key: str) -> str:
+    return f"""
+    SELECT '{key}', count(*), count(*) FILTER (mended), count(DISTINCT {key}) FILTER (mended)
+    FROM (
+        SELECT {key}, {key} % 86400 = 0 AND {key} BETWEEN epoch(DATE '0001-01-01') AND epoch(DATE '9999-12-31')
+                      AND {key} NOT IN (SELECT epoch(full_date) FROM dim_dates) AS mended
+        FROM fact_user_registrations ANTI JOIN dim_dates ON {key} = date_key WHERE {key} IS NOT NULL
+    )
+    """
+
+
+MENDED_ORPHANS = f"""
+SELECT 'user_uuid' AS column_name, count(*) AS orphaned_facts, count(uuid) AS mended_facts,
+       count(DISTINCT uuid) AS restored_rows
+FROM fact_user_registrations ANTI JOIN dim_users USING (user_uuid)
+LEFT JOIN (
+    SELECT uuid FROM landed_users WHERE {FITS_USERS} AND NOT {blank("uuid")} AND NOT {LACKS_REQUIRED}
+    EXCEPT SELECT user_uuid FROM user_deletions
+) ON uuid = user_uuid
+UNION ALL {_mended_days("dob_date_key")}
+UNION ALL {_mended_days("reg_date_key")}
+"""
+
+UNREACHABLE_LOCATIONS = f"""
+SELECT * FROM dim_locations ANTI JOIN fact_user_registrations USING (location_key) WHERE NOT {HAS_ADDRESS}
+"""
+
+FACTS_OF_FIRST_LOAD = f"""
+WITH dim_locations AS (FROM main.dim_locations LIMIT 0), dim_dates AS (FROM main.dim_dates LIMIT 0),
+fact_user_registrations AS (FROM main.fact_user_registrations LIMIT 0)
+SELECT * EXCLUDE ({ADDRESS}, is_new) FROM ({FACTS_AFTER_LOAD})
+"""

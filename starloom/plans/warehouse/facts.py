@@ -1,5 +1,6 @@
 """Loading the registration facts, and accounting for the records that get none."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,55 +14,52 @@ from starloom.operators.constraints import Limits
 from starloom.operators.merge import first_per_key
 from starloom.operators.numbering import assign_keys
 from starloom.operators.skew import spread_join
+from starloom.plans.warehouse.batch import Batch
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, location_keys
 from starloom.plans.warehouse.star import REJECTED_RECORDS, Warehouse
 from starloom.schemas import ADDRESS
 from starloom.session import in_parallel
-from starloom.sources.exports import EXPORT_DATE, read_exports
+from starloom.sources.catalog import EXPORT_DATE, read_tables
 from starloom.sources.storage import Workspace, materialize
-from starloom.sources.tables import Step, store
+from starloom.sources.tables import store
 
 
-def add_facts(
-    warehouse: Warehouse,
-    records: DataFrame,
-    calendar: DataFrame,
-    limits: Limits | None = None,
-    step: Step | None = None,
-) -> DataFrame:
+def add_facts(warehouse: Warehouse, batch: Batch, calendar: DataFrame, limits: Limits | None = None) -> DataFrame:
     """Append a fact for each user who has none, from their earliest record that allows one; returns the added facts.
 
-    The dimensions must have been loaded from the same records. ``calendar`` is the date dimension,
+    The dimensions must have been loaded from the same batch. ``calendar`` is the date dimension,
     or the part of it that facts may point to. Records that break ``limits``, lack part of their
     address or have a date outside the calendar go to the warehouse's ``rejected_facts``. A fact
     is written once: its location and ages stay those of the run that created it.
     """
-    stored = warehouse.facts.read()
-    factless = _with_real_dates(records.join(_users_with_fact(stored), "uuid", "left_anti"))
-    dated = with_date_key(with_date_key(factless, "born", calendar, "dob_date_key"), "registered", calendar, "reg_date_key")
+    known = batch.keys("user_uuid").touched(warehouse.facts.read().select("user_uuid"))
+    factless = _with_real_dates(batch.records.join(_users_with_fact(known), "uuid", "left_anti"))
+    for day, key in (("born", "dob_date_key"), ("registered", "reg_date_key")):
+        factless = with_date_key(factless, day, calendar, key)
     obstacle = _obstacle(F.isnull("dob_date_key"), F.isnull("reg_date_key"))
     judged = materialize(
-        dated.select(
+        factless.select(
             *("run_date", "uuid", *ADDRESS, "born", "registered", "dob_date_key", "reg_date_key"),
             (F.coalesce(limits.reasons, obstacle) if limits else obstacle).alias("reasons"),
         )
     )
     rejected = judged.where(F.isnotnull("reasons")).select(REJECTED_RECORDS.names)
-    earliest = first_per_key(judged.where(F.isnull("reasons")).drop("reasons"), ["uuid"], ["run_date"])
-    added, _ = in_parallel(
+    facts, _ = in_parallel(
         warehouse.spark,
-        lambda: warehouse.facts.append(_new_facts(warehouse, earliest, judged, stored), step),
-        lambda: warehouse.rejected_facts.append(rejected, step),
+        lambda: _new_facts(warehouse, batch, judged.where(F.isnull("reasons")).drop("reasons")),
+        lambda: warehouse.rejected_facts.append(rejected, *batch.steps),
     )
-    return added
+    # The facts go last, so that a batch which they have taken has nothing left to do.
+    return warehouse.facts.append(facts, *batch.steps)
 
 
 def fact_rejects(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Store and list the archived records that could not become a fact, each with the first thing in its way."""
-    landed, facts = read_exports(spark, data_dir, "landed_users", "fact_user_registrations")
+    landed, facts = read_tables(spark, data_dir, "landed_users", "fact_user_registrations")
     obstacle = _obstacle(~F.col("born").between(first, last), ~F.col("registered").between(first, last))
     reason = F.when(is_blank("uuid"), "blank_uuid").otherwise(obstacle)
-    rejected = _with_real_dates(landed).select("record_id", "run_date", "uuid", reason.alias("reason")).dropna(subset="reason")
+    judged = _with_real_dates(landed).select("record_id", "run_date", "uuid", reason.alias("reason"))
+    rejected = judged.dropna(subset="reason")
     known = _users_with_fact(facts).withColumn("has_fact", F.lit(True))
     marked = spread_join(rejected, known, ["uuid"], "left", ["record_id"], count_in=landed).fillna({"has_fact": False})
     return store(marked.select(*rejected.columns, "has_fact"), Workspace(spark, "rejects") / "fact_rejects")
@@ -72,7 +70,7 @@ def fact_recover_dropped(spark: SparkSession, data_dir: str, as_of: date = EXPOR
 
     Unlike in a loaded fact, ``registered_years`` is the time since registration.
     """
-    landed, facts = read_exports(spark, data_dir, "landed_users", "fact_user_registrations")
+    landed, facts = read_tables(spark, data_dir, "landed_users", "fact_user_registrations")
     usable = _with_real_dates(landed).select("uuid", "run_date", "record_id", *ADDRESS, "born", "registered")
     earliest = first_per_key(usable.where(~is_blank("uuid")).dropna(), ["uuid"], ["run_date", "record_id"])
     in_calendar = F.col("born").between(FIRST_DAY, LAST_DAY) & F.col("registered").between(FIRST_DAY, LAST_DAY)
@@ -92,11 +90,15 @@ def fact_recover_dropped(spark: SparkSession, data_dir: str, as_of: date = EXPOR
     )
 
 
-def _new_facts(warehouse: Warehouse, records: DataFrame, drawn_from: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_facts(warehouse: Warehouse, batch: Batch, qualified: DataFrame) -> DataFrame:
     """Resolve the records' user and location, and compute the measures. A key that leads nowhere fails the load."""
-    users = warehouse.users.read().select(F.col("user_uuid").alias("uuid"), "user_uuid")
-    locations = location_keys(warehouse.locations.read())
-    resolved = spread_join(records.join(users, "uuid", "left"), locations, ADDRESS, "left", ["uuid"], drawn_from)
+    pending = replace(batch, records=qualified)
+    users = pending.keys("user_uuid").touched(warehouse.users.read().select("user_uuid"))
+    locations = pending.keys(*ADDRESS).touched(warehouse.locations.read().select("location_key", *ADDRESS))
+
+    earliest = first_per_key(qualified, ["uuid"], ["run_date"]) if batch.spans_runs else qualified
+    identified = earliest.join(users, F.col("uuid") == F.col("user_uuid"), "left")
+    resolved = spread_join(identified, location_keys(locations), ADDRESS, "left", ["uuid"], count_in=qualified)
     age_at_registration = completed_years("born", "registered")
     facts = resolved.select(
         *(_required(key) for key in ("user_uuid", "location_key", "dob_date_key", "reg_date_key")),
@@ -106,11 +108,12 @@ def _new_facts(warehouse: Warehouse, records: DataFrame, drawn_from: DataFrame,
         age_at_registration.alias("registered_years"),
         midnight("run_date").alias("created_at"),
     )
-    return assign_keys(facts, stored, "registration_id", ["created_at", "user_uuid"])
+    return assign_keys(facts, warehouse.facts.read(), "registration_id", ["created_at", "user_uuid"])
 
 
 def _required(key: str) -> Column:
-    return F.coalesce(key, F.raise_error(f"the {key} of a new fact is not in its dimension; load that first")).alias(key)
+    unresolved = F.raise_error(f"the {key} of a new fact is not in its dimension; load that first")
+    return F.coalesce(key, unresolved).alias(key)
 
 
 def _obstacle(birth_outside: Column, registration_outside: Column) -> Column:

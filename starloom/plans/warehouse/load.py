@@ -1,64 +1,71 @@
-"""Loading the whole star from one batch: the dimensions side by side, then the facts."""
+"""Loading the whole star from one batch: the dimensions side by side, then the facts.
+
+Single records that break a limit are set aside and logged, and the rest is loaded. Each table
+notes the batch's steps in the same atomic write that adds its rows. A load that is started again,
+by any process, thus skips the tables that are done and ends as if it had never stopped.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import spread_join
-from starloom.plans.warehouse.dimensions import add_locations, fill_calendar, merge_users, set_aside, staged_run
+from starloom.plans.warehouse.batch import Batch
+from starloom.plans.warehouse.dimensions import (
+    FIRST_DAY,
+    LAST_DAY,
+    add_locations,
+    fill_calendar,
+    merge_users,
+    set_aside,
+)
 from starloom.plans.warehouse.facts import add_facts
+from starloom.plans.warehouse.lookups import with_address
 from starloom.plans.warehouse.star import Warehouse
 from starloom.schemas import ADDRESS, LOCATION_LIMITS, STAR_LIMITS, USER_LIMITS
 from starloom.session import in_parallel
-from starloom.sources.exports import EXPORT_DATE
-from starloom.sources.tables import Step
-
+from starloom.sources.catalog import EXPORT_DATE, read_table
+from starloom.sources.storage import Workspace
 
-class BatchLoad:
-    """A restartable load of one checked run, which sets aside the single records that break a limit.
 
-    Each table notes ``run_id`` in the same atomic write that adds the run's rows. A load that is
-    started again, by any process, thus skips the tables that are done and ends as if it had never stopped.
-    """
+def load_batch(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """Do whatever is still to be done for the batch, and return the facts that this added."""
+    load_dimensions(warehouse, batch)
+    return load_facts(warehouse, batch)
 
-    def __init__(self, warehouse: Warehouse, records: DataFrame, run_id: str):
-        self._warehouse = warehouse
-        self._records = records
-        self._step = Step(run_id)
 
-    def run(self) -> DataFrame:
-        """Do whatever is still to be done, and return the facts that this added."""
-        self.load_dimensions()
-        return self.load_facts()
+def load_dimensions(warehouse: Warehouse, batch: Batch) -> None:
+    """Bring users, locations and the calendar up to date."""
+    writes = {
+        warehouse.users: lambda: merge_users(warehouse, batch.fitting(USER_LIMITS)),
+        warehouse.locations: lambda: add_locations(warehouse, batch.fitting(LOCATION_LIMITS)),
+        warehouse.dates: lambda: fill_calendar(warehouse.dates, FIRST_DAY, LAST_DAY, *batch.steps),
+        warehouse.rejected_users: lambda: set_aside(batch, USER_LIMITS, warehouse.rejected_users),
+        warehouse.rejected_locations: lambda: set_aside(batch, LOCATION_LIMITS, warehouse.rejected_locations),
+    }
+    warehouse.ensure()
+    in_parallel(warehouse.spark, *(write for table, write in writes.items() if not table.has_applied(*batch.steps)))
 
-    def load_dimensions(self) -> None:
-        """Bring users, locations and the calendar up to date."""
-        warehouse, records, step = self._warehouse, self._records, self._step
-        writes = {
-            warehouse.users: lambda: merge_users(warehouse, USER_LIMITS.fitting(records), step),
-            warehouse.locations: lambda: add_locations(warehouse, LOCATION_LIMITS.fitting(records), step),
-            warehouse.dates: lambda: fill_calendar(warehouse.dates, step=step),
-            warehouse.rejected_users: lambda: set_aside(records, USER_LIMITS, warehouse.rejected_users, step),
-            warehouse.rejected_locations: lambda: set_aside(records, LOCATION_LIMITS, warehouse.rejected_locations, step),
-        }
-        warehouse.ensure()
-        in_parallel(warehouse.spark, *(write for table, write in writes.items() if not table.has_applied(step)))
 
-    def load_facts(self) -> DataFrame:
-        """Add the facts, and return them. The dimensions must be done."""
-        warehouse, step = self._warehouse, self._step
-        if warehouse.facts.has_applied(step) and warehouse.rejected_facts.has_applied(step):
-            return warehouse.facts.read().limit(0)
-        return add_facts(warehouse, self._records, warehouse.dates.read(), STAR_LIMITS, step)
+def load_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """Add the facts, and return them. The dimensions must be done."""
+    if warehouse.facts.has_applied(*batch.steps):
+        return warehouse.facts.read().limit(0)
+    return add_facts(warehouse, batch, warehouse.dates.read(), STAR_LIMITS)
 
 
 def fact_registrations_load(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """Load the staged batch into the star and return all facts, the new ones with the address that their key leads to."""
-    warehouse = Warehouse.from_exports(spark, data_dir)
+    """Load the staged batch into the star and return all facts, the new ones with their location's address."""
+    warehouse = Warehouse.branch_of(spark, data_dir)
     stored = warehouse.facts.read().withColumn("is_new", F.lit(False))
-    added = BatchLoad(warehouse, staged_run(spark, data_dir, run_date), run_date.isoformat()).run()
-    addresses = warehouse.locations.read().select("location_key", *ADDRESS)
-    located = spread_join(added, addresses, ["location_key"], "inner", ["user_uuid"]).withColumn("is_new", F.lit(True))
+    added = load_batch(warehouse, Batch.of_run(read_table(spark, data_dir, "staging_users"), run_date))
+    located = with_address(added, warehouse.locations.read()).withColumn("is_new", F.lit(True))
     keys = ["registration_id", "user_uuid", "location_key"]
     return stored.unionByName(located, allowMissingColumns=True).select(*keys, *ADDRESS, *stored.drop(*keys).columns)
+
+
+def star_first_load(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """Build a star from nothing but the staged batch, as on a warehouse's first day, and return its facts."""
+    warehouse = Warehouse(spark, Workspace(spark, "warehouse").path)
+    load_batch(warehouse, Batch.of_run(read_table(spark, data_dir, "staging_users"), run_date))
+    return warehouse.facts.read()

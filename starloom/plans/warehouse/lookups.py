@@ -1,15 +1,26 @@
-"""Following a fact's date keys back into the calendar."""
+"""Following a fact's keys back into the dimensions. A key without a row gives nulls, and never drops the fact."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.operators.skew import spread_join
+from starloom.schemas import ADDRESS
 
 
 def with_dates(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``dob_date``, ``registered_date`` and ``registered_on_weekend``; null where a key has no calendar row."""
+    """Add ``dob_date``, ``registered_date`` and ``registered_on_weekend``."""
     births = calendar.selectExpr("date_key AS dob_date_key", "full_date AS dob_date")
     registrations = calendar.selectExpr(
         "date_key AS reg_date_key", "full_date AS registered_date", "is_weekend AS registered_on_weekend"
     )
     born = spread_join(facts, births, ["dob_date_key"], "left", ["registration_id"])
     return spread_join(born, registrations, ["reg_date_key"], "left", ["registration_id"], count_in=facts)
+
+
+def with_address(
+    facts: DataFrame, locations: DataFrame, columns: Sequence[str] = ADDRESS, count_in: DataFrame | None = None
+) -> DataFrame:
+    """Add columns of the fact's location. See :func:`~starloom.operators.skew.spread_join` for ``count_in``."""
+    wanted = locations.select("location_key", *columns)
+    return spread_join(facts, wanted, ["location_key"], "left", ["registration_id"], count_in)

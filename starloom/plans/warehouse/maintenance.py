@@ -15,15 +15,16 @@ from starloom.operators.skew import spread_join
 from starloom.plans.warehouse.lookups import with_dates
 from starloom.plans.warehouse.star import Warehouse
 from starloom.schemas import ADDRESS, LOCATION_COLUMNS
-from starloom.sources.exports import EXPORT_DATE, read_export
+from starloom.sources.catalog import EXPORT_DATE, read_table
 from starloom.sources.storage import materialize
 
 
 def delete_users(warehouse: Warehouse, deletions: DataFrame) -> None:
-    """Remove the users named in ``user_uuid``, and their facts. Locations may be shared, and stay."""
+    """Remove the users named in ``user_uuid`` with their facts and staged rows. Locations may be shared, and stay."""
     doomed = deletions.select("user_uuid").distinct()
-    for table in (warehouse.facts, warehouse.users):
-        table.replace(table.read().join(doomed, "user_uuid", "left_anti").select(table.schema.names))
+    for table, key in ((warehouse.facts, "user_uuid"), (warehouse.users, "user_uuid"), (warehouse.staging, "uuid")):
+        if table.exists():
+            table.replace(table.read().join(doomed.toDF(key), key, "left_anti").select(table.schema.names))
 
 
 def refresh_ages(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -35,7 +36,10 @@ def refresh_ages(warehouse: Warehouse, as_of: date) -> DataFrame:
     facts = warehouse.facts.read()
     age = F.coalesce(completed_years("dob_date", F.lit(as_of)), "current_age")
     years = F.coalesce(completed_years("registered_date", F.lit(as_of)), "registered_years")
-    changed = {"age_changed": ~F.equal_null(age, "current_age"), "years_changed": ~F.equal_null(years, "registered_years")}
+    changed = {
+        "age_changed": ~F.equal_null(age, "current_age"),
+        "years_changed": ~F.equal_null(years, "registered_years"),
+    }
     refreshed = with_dates(facts, warehouse.dates.read()).withColumns(changed)
     refreshed = refreshed.withColumns({"current_age": age, "registered_years": years})
     return warehouse.facts.replace(refreshed.select(*facts.columns, *changed))
@@ -65,21 +69,23 @@ def merge_location_variants(warehouse: Warehouse) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the removal requests on the star, and list who is left with their username and fact."""
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_users", "fact_user_registrations")
-    delete_users(warehouse, read_export(spark, data_dir, "user_deletions"))
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_users", "fact_user_registrations")
+    delete_users(warehouse, read_table(spark, data_dir, "user_deletions"))
     facts = warehouse.facts.read().groupBy("user_uuid").agg(F.min("registration_id").alias("registration_id"))
     return warehouse.users.read().select("user_uuid", "username").join(facts, "user_uuid", "full")
 
 
 def fact_age_refresh(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
     """Bring the ages in the stored facts up to date, and show which of them changed."""
-    refreshed = refresh_ages(Warehouse.from_exports(spark, data_dir, "dim_dates", "fact_user_registrations"), as_of)
-    return refreshed.select("registration_id", "user_uuid", "current_age", "registered_years", "age_changed", "years_changed")
+    refreshed = refresh_ages(Warehouse.branch_of(spark, data_dir, "dim_dates", "fact_user_registrations"), as_of)
+    return refreshed.select(
+        "registration_id", "user_uuid", "current_age", "registered_years", "age_changed", "years_changed"
+    )
 
 
 def location_variant_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored locations that are one place, and tell for each where it went and how many facts moved."""
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_locations", "fact_user_registrations")
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_locations", "fact_user_registrations")
     facts_before = warehouse.facts.read().groupBy("location_key").count()
     mapping = merge_location_variants(warehouse)
     moved = F.when(F.col("location_key") != F.col("surviving_key"), F.col("count"))

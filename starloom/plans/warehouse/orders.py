@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label
@@ -12,7 +12,7 @@ from starloom.operators.skew import spread_join
 from starloom.plans.warehouse.dimensions import fill_calendar
 from starloom.schemas import DIM_DATES, DOUBLE, INT, LONG, TEXT, schema
 from starloom.session import in_parallel
-from starloom.sources.exports import read_exports
+from starloom.sources.catalog import read_tables
 from starloom.sources.storage import Workspace, materialize
 from starloom.sources.tables import StoredTable
 
@@ -67,7 +67,7 @@ class OrderStar:
 
 def orders_star_load(spark: SparkSession, data_dir: str, first_batch_until: date = date(1998, 1, 1)) -> DataFrame:
     """Load the order star from a history before a cut-off day and then from a full export, and return its facts."""
-    customers, orders = read_exports(spark, data_dir, "customer", "orders")
+    customers, orders = read_tables(spark, data_dir, "customer", "orders")
     star = OrderStar(spark, Workspace(spark, "orders").path)
     in_parallel(spark, lambda: star.add_customers(customers), lambda: star.cover_dates(orders))
     star.add_orders(orders.where(_order_day() < first_batch_until), batch=1)
@@ -75,5 +75,5 @@ def orders_star_load(spark: SparkSession, data_dir: str, first_batch_until: date
     return star.facts.read()
 
 
-def _order_day():
+def _order_day() -> Column:
     return F.col("o_orderdate").cast("date")

@@ -1,12 +1,16 @@
 """The warehouse folder: the star's tables, and the logs of what its loads left out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom import schemas
 from starloom.schemas import DATE, LONG, TEXT, TIME, schema
 from starloom.session import in_parallel
-from starloom.sources.exports import export_path
+from starloom.sources.catalog import table_folders
 from starloom.sources.literals import literal_frame
+from starloom.sources.service import CALL_LOG
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import StoredTable
 
@@ -46,13 +50,18 @@ class Warehouse:
         self.rejected_facts = self._table("rejected_facts", REJECTED_RECORDS)
         self.skipped_runs = self._table("skipped_runs", SKIPPED_RUNS)
         self.ledger = self._table("run_ledger", RUN_LEDGER)
+        self.call_log = self._table("api_responses", CALL_LOG)
+        self.logs = [self.rejected_users, self.rejected_locations, self.rejected_facts, self.skipped_runs, self.ledger]
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, data_dir: str, *names: str) -> "Warehouse":
-        """A warehouse in a new workspace whose named tables, by default the whole star, start from their exports."""
+    def branch_of(cls, spark: SparkSession, data_dir: str, *names: str) -> "Warehouse":
+        """A warehouse in a new workspace whose named tables, by default the whole star, start as in ``data_dir``.
+
+        No data is copied, and whatever is done to the branch leaves ``data_dir`` as it is.
+        """
         warehouse = cls(spark, Workspace(spark, "warehouse").path)
         for name in names or STAR_TABLES:
-            warehouse.tables[name].adopt(export_path(data_dir, name))
+            warehouse.tables[name].adopt(*table_folders(spark, data_dir, name))
         return warehouse
 
     def ensure(self) -> None:
@@ -61,13 +70,13 @@ class Warehouse:
 
     def sizes(self) -> dict[str, int]:
         """The number of rows in each table of the star."""
-        return dict(zip(self.star, in_parallel(self.spark, *(table.count for table in self.star.values())), strict=True))
+        counts = in_parallel(self.spark, *(table.count for table in self.star.values()))
+        return dict(zip(self.star, counts, strict=True))
 
     def describe(self) -> DataFrame:
-        """One row per column of each staging and star table that exists, with its type as stored and the table's size."""
-        parts = in_parallel(
-            self.spark, *(lambda name=name: self._columns(name) for name, table in self.tables.items() if table.exists())
-        )
+        """One row per column of each staging and star table that exists, with its stored type and the table's size."""
+        present = [name for name, table in self.tables.items() if table.exists()]
+        parts = in_parallel(self.spark, *(partial(self._columns, name) for name in present))
         return literal_frame(
             self.spark,
             [column for part in parts for column in part],
@@ -80,7 +89,7 @@ class Warehouse:
         rows = stored.count()
         return [(name, field.name, place, field.dataType.simpleString(), rows) for place, field in enumerate(own, 1)]
 
-    def _table(self, name: str, columns) -> StoredTable:
+    def _table(self, name: str, columns: StructType) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", columns)
 
 
@@ -89,7 +98,7 @@ def ensure_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tables are ensured a second time, as every later load does, and that changes nothing.
     """
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_users", "dim_dates")
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_users", "dim_dates")
     warehouse.ensure()
     warehouse.ensure()
     return warehouse.describe()

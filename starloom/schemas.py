@@ -86,6 +86,8 @@ API_RESPONSES = schema(
 )
 EXTRACTED_USERS = schema(run_date=DATE, response_id=LONG, position=INT, **USER_TYPES)
 LANDED_USERS = schema(record_id=LONG, run_date=DATE, extracted_at=TIME, **USER_TYPES)
+# All that the extract writes to a landing folder. The two schemas above are views of it.
+LANDING_BATCH = schema(record_id=LONG, run_date=DATE, extracted_at=TIME, response_id=LONG, position=INT, **USER_TYPES)
 STAGING_USERS = schema(**USER_TYPES)
 DIM_USERS = schema(user_uuid=TEXT, username=TEXT, **dict.fromkeys(USER_ATTRIBUTES, TEXT), updated_at=TIME)
 DIM_LOCATIONS = schema(

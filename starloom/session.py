@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Aggregations over sketches fall back to sorting their whole input beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A load generates more classes than the default cache of 100 holds, and would compile each of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

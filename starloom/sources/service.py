@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST_ERROR_STATUS = 400
 
-# A response that the transport does not number gets request_id * this + attempt.
-_IDS_PER_REQUEST = 100
+# A request is given up for good after this many attempts, over all fetches.
+MAX_ATTEMPTS = 99
 
 # The response log, with the number of user records that each call brought.
 CALL_LOG = StructType([*API_RESPONSES, StructField("records", LONG)])
@@ -35,7 +35,7 @@ CALL_LOG = StructType([*API_RESPONSES, StructField("records", LONG)])
 
 @dataclass(frozen=True)
 class Answer:
-    """What came back from one call."""
+    """What came back from one call. Without a ``response_id``, one is derived from the request and the attempt."""
 
     http_status: int | None
     body: str | None = None
@@ -69,19 +69,17 @@ class Client:
     tasks: int | None = None
     calls_per_task: int = 8
 
-    def __post_init__(self):
-        if not 0 <= self.retries < _IDS_PER_REQUEST - 1:
-            raise ValueError(f"retries must lie between 0 and {_IDS_PER_REQUEST - 2}")
-
     def call(self, requests: DataFrame) -> DataFrame:
         """One ``CALL_LOG`` row per attempt for requests with ``request_id``, ``run_date`` and ``url``.
 
-        Every action on the result calls the service again, so store it before using it.
+        A request may say in ``attempts_made`` how often it was tried before. Every action on the
+        result calls the service again, so store it before using it.
         """
         if self.tasks:
             requests = requests.repartition(self.tasks, "request_id")
-        own_id = F.try_add(F.try_multiply("request_id", F.lit(_IDS_PER_REQUEST)), "attempt")
-        return requests.mapInArrow(self._call_all, CALL_LOG).withColumn("response_id", F.coalesce("response_id", own_id))
+        own_id = F.try_add(F.try_multiply("request_id", F.lit(MAX_ATTEMPTS + 1)), "attempt")
+        calls = requests.mapInArrow(self._call_all, CALL_LOG)
+        return calls.withColumn("response_id", F.coalesce("response_id", own_id))
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Bodies are far larger than requests, so only a slice of a batch is answered at a time.
@@ -94,10 +92,14 @@ class Client:
                     yield pa.RecordBatch.from_pylist([call for calls in answered for call in calls], log_schema)
 
     def _call_until_served(self, request: dict) -> list[dict]:
-        calls = [self._call_once(request, 1)]
-        while not calls[-1]["records"] and len(calls) <= self.retries:
-            time.sleep(self.first_pause_s * 2 ** (len(calls) - 1))
-            calls.append(self._call_once(request, len(calls) + 1))
+        first = (request.get("attempts_made") or 0) + 1
+        calls = []
+        for attempt in range(first, min(first + self.retries, MAX_ATTEMPTS) + 1):
+            if calls:
+                time.sleep(self.first_pause_s * 2 ** (len(calls) - 1))
+            calls.append(self._call_once(request, attempt))
+            if calls[-1]["records"]:
+                break
         return calls
 
     def _call_once(self, request: dict, attempt: int) -> dict:

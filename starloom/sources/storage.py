@@ -1,10 +1,13 @@
 """Folders and small files on any file system that Spark can reach, and the cluster's shared scratch space."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder that need not exist yet. Names are relative to it."""
@@ -36,7 +39,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate("")))
 
     def first_file(self) -> str | None:
-        """The first data file in the folder, without fetching the names of the rest; None if there is none."""
+        """The name of the first data file in the folder; None if there is none."""
         found = self._files.globStatus(self._locate("[!._]*"))
         return found[0].getPath().getName() if found else None
 
@@ -78,6 +81,7 @@ class Workspace(Folder):
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, f"{shared_scratch(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        log.info("working in %s", self.path)
 
     def owns(self, path: str) -> bool:
         """Whether the path lies inside this workspace."""

@@ -7,6 +7,7 @@ only once a small file under ``versions/`` lists that folder. A table has one wr
 
 import json
 import uuid
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ class _Version(NamedTuple):
     folders: list[str]
     steps: dict[str, str]
 
+    def has_applied(self, steps: tuple[Step, ...]) -> bool:
+        return bool(steps) and all(self.steps.get(writer) == token for writer, token in steps)
+
 
 class StoredTable:
     """A table at ``path``. Until its first write it reads as empty."""
@@ -39,15 +43,15 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
-        self._counts: dict[int, int] = {0: 0}
+        self._last_seen = _Version(0, [], {})
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._current().number > 0
 
-    def has_applied(self, step: Step | None) -> bool:
-        """Whether a write under this name has finished."""
-        return step is not None and self._current().steps.get(step.writer) == step.token
+    def has_applied(self, *steps: Step) -> bool:
+        """Whether writes under all these names have finished. False if none is given."""
+        return self._current().has_applied(steps)
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, for tools that read it without this library."""
@@ -61,50 +65,52 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def count(self) -> int:
-        """The number of rows. A version never changes, so each is counted only once."""
-        number = self._current().number
-        if number not in self._counts:
-            self._counts[number] = self.read().count()
-        return self._counts[number]
+        """The number of rows."""
+        return self.read().count()
 
     def create(self) -> None:
         """Create the table, empty and typed, unless it exists."""
         if not self.exists():
             self.replace(self.read())
 
-    def adopt(self, parquet_path: str) -> None:
+    def adopt(self, *parquet_paths: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
         if self.exists():
             raise FileExistsError(f"the table at {self.path} exists already")
-        self._publish(_Version(1, [Folder(self.spark, parquet_path).absolute()], {}))
+        self._publish(_Version(1, [Folder(self.spark, path).absolute() for path in parquet_paths], {}))
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
-        """Add rows. See :meth:`replace` for ``step`` and the result."""
-        return self._write(rows, step, keep=True)
+    def append(self, rows: DataFrame, *steps: Step) -> DataFrame:
+        """Add rows. See :meth:`replace` for ``steps`` and the result."""
+        return self._write(rows, steps, keep=True)
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, *steps: Step) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content.
 
-        Nothing happens if ``step`` has been applied. Returns the written rows as read back from
+        Nothing happens if the ``steps`` have been applied. Returns the written rows as read back from
         storage. That includes any columns beyond the table's own, which serve as notes on the
         write and are not shown by :meth:`read`.
         """
-        return self._write(rows, step, keep=False)
+        return self._write(rows, steps, keep=False)
+
+    def compact(self) -> None:
+        """Rewrite a table that has grown by appends into one folder of larger files."""
+        if len(self.folders()) > 1:
+            self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Data of replaced versions and unfinished writes, which can be deleted while no job is running."""
         data = Folder(self.spark, f"{self.path}/data")
         return sorted({data / name for name in data.names()} - set(self.folders()))
 
-    def _write(self, rows: DataFrame, step: Step | None, keep: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, steps: tuple[Step, ...], keep: bool) -> DataFrame:
         self._require_columns(rows.schema)
         before = self._current()
-        if step and before.steps.get(step.writer) == step.token:
+        if before.has_applied(steps):
             return literal_frame(self.spark, [], rows.schema)
         folder = f"data/{before.number + 1:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        steps = {**before.steps, step.writer: step.token} if step else before.steps
-        self._publish(_Version(before.number + 1, [*(before.folders if keep else []), folder], steps))
+        folders = [*before.folders, folder] if keep else [folder]
+        self._publish(_Version(before.number + 1, folders, before.steps | dict(steps)))
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
     def _require_columns(self, offered: StructType) -> None:
@@ -112,16 +118,26 @@ class StoredTable:
         if lacking:
             raise TypeError(f"rows for {self.path} lack {', '.join(sorted(lacking))}")
 
+    @cached_property
+    def _versions(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/versions")
+
     def _current(self) -> _Version:
-        versions = Folder(self.spark, f"{self.path}/versions")
-        published = [name for name in versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(versions.read_text(published[-1]))) if published else _Version(0, [], {})
+        # Versions are numbered without gaps, so the folder is listed only if another writer has added one.
+        if not self._last_seen.number or self._versions.holds(_file_name(self._last_seen.number + 1)):
+            if published := [name for name in self._versions.names() if name.endswith(".json")]:
+                self._last_seen = _Version(**json.loads(self._versions.read_text(published[-1])))
+        return self._last_seen
 
     def _publish(self, version: _Version) -> None:
-        versions = Folder(self.spark, f"{self.path}/versions")
-        versions.publish_text(f"{version.number:08d}.json", json.dumps(version._asdict()))
+        self._versions.publish_text(_file_name(version.number), json.dumps(version._asdict()))
+        self._last_seen = version
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as read back."""
     return StoredTable(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def _file_name(version_number: int) -> str:
+    return f"{version_number:08d}.json"

@@ -1,5 +1,7 @@
 """Keeping the warehouse current from a stream: run by run, or record by record in any order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,12 +9,13 @@ from pyspark.sql.types import StructField, StructType
 
 from starloom.functions.logic import all_labels
 from starloom.operators.merge import first_per_key
+from starloom.operators.narrowing import KeySet
 from starloom.plans.quality.gate import record_faults
-from starloom.plans.warehouse.backfill import load_runs
+from starloom.plans.warehouse.backfill import load_runs, sound_runs
 from starloom.plans.warehouse.star import Warehouse
-from starloom.schemas import DATE, DIM_USERS, LANDED_USERS, LONG, TEXT, USER_ATTRIBUTES, USER_LIMITS, schema
+from starloom.schemas import DATE, DIM_USERS, LONG, TEXT, TIME, USER_ATTRIBUTES, USER_COLUMNS, USER_LIMITS, schema
 from starloom.session import in_parallel
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.tables import Step, StoredTable
 from starloom.streaming.replay import Replay
 from starloom.streaming.runtime import for_each_increment
@@ -24,54 +27,70 @@ _PLACE_IN_ORDER = schema(run_date=DATE, record_id=LONG)
 ORDERED_USERS = StructType(
     [*DIM_USERS, StructField("username_from", _PLACE_IN_ORDER), StructField("values_from", _PLACE_IN_ORDER)]
 )
-QUARANTINED_RECORDS = StructType([*LANDED_USERS, StructField("reasons", TEXT)])
+# The part of a landed record that concerns the user dimension.
+USER_RECORDS = schema(
+    record_id=LONG, run_date=DATE, extracted_at=TIME, uuid=TEXT, username=TEXT, **dict.fromkeys(USER_ATTRIBUTES, TEXT)
+)
+QUARANTINED_RECORDS = StructType([*USER_RECORDS, StructField("reasons", TEXT)])
 
 
 def load_star(runs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Gate and load each run of a stream over the landing folder. An increment must hold whole runs, in date order."""
 
     def load(increment: DataFrame, step: Step) -> None:
-        increment.persist()
-        try:
-            load_runs(warehouse, increment, step)
-        finally:
-            increment.unpersist()
+        if warehouse.facts.has_applied(step):
+            return
+        sound = sound_runs(warehouse, increment, step)
+        # Spark reads an increment anew, with all its columns, for each use. From staging each loader reads its own.
+        staged = warehouse.staging.replace(sound.records.select("run_date", *USER_COLUMNS))
+        load_runs(warehouse, replace(sound, records=staged))
 
     return for_each_increment(runs, load)
 
 
 def upsert_users(records: DataFrame, warehouse: Warehouse, quarantine: StoredTable) -> DataStreamWriter:
-    """Merge single records into the user dimension, with the same result in whatever order they arrive."""
+    """Merge single records into the user dimension, with the same result in whatever order they arrive.
+
+    Records that lack a required value or break a limit go to ``quarantine``, a table of ``QUARANTINED_RECORDS``.
+    """
     users = StoredTable(warehouse.spark, warehouse.users.path, ORDERED_USERS)
     faults = record_faults()
     blanks = all_labels({"blank_uuid": faults["blank_uuids"], "missing_required": faults["missing_required"]})
 
+    def accept(accepted: DataFrame, at_most: int, step: Step) -> None:
+        stored, delivered = users.read(), KeySet(accepted.selectExpr("uuid AS user_uuid"), at_most)
+        merged = _merge_by_order(delivered.touched(stored), accepted)
+        users.replace(merged.unionByName(delivered.untouched(stored)), step)
+
     def merge(increment: DataFrame, step: Step) -> None:
-        accepted, rejected = increment.where(F.col("reasons") == ""), increment.where(F.col("reasons") != "")
+        judged = increment.withColumn("reasons", F.concat_ws(",", blanks, USER_LIMITS.reasons))
         in_parallel(
             warehouse.spark,
-            lambda: users.replace(_merge_by_order(users.read(), accepted), step),
-            lambda: quarantine.append(rejected, step),
+            lambda: accept(judged.where(F.col("reasons") == ""), increment.count(), step),
+            lambda: quarantine.append(judged.where(F.col("reasons") != ""), step),
         )
 
-    return for_each_increment(records.withColumn("reasons", F.concat_ws(",", blanks, USER_LIMITS.reasons)), merge)
+    return for_each_increment(records.select(USER_RECORDS.names), merge)
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived runs into the exported star, and return each user with the key figures of their fact."""
-    warehouse = Warehouse.from_exports(spark, data_dir)
+    """Stream the archived runs into the star, and return each user with the key figures of their fact."""
+    warehouse = Warehouse.branch_of(spark, data_dir)
     replay = Replay(spark, "stream-star", increments=2)
-    replay.feed(read_export(spark, data_dir, "landed_users"), in_order_of="run_date")
+    replay.feed(read_table(spark, data_dir, "landed_users"), in_order_of="run_date")
     replay.run(lambda runs: load_star(runs, warehouse))
-    facts = warehouse.facts.read().selectExpr("user_uuid", "registration_id", "created_at AS fact_created_at", "age_at_registration")
+    facts = warehouse.facts.read().selectExpr(
+        "user_uuid", "registration_id", "created_at AS fact_created_at", "age_at_registration"
+    )
+    first_facts = first_per_key(facts, ["user_uuid"], ["registration_id"]).drop("registration_id")
     users = warehouse.users.read().select("user_uuid", "username", "email", "updated_at")
-    return users.join(first_per_key(facts, ["user_uuid"], ["registration_id"]), "user_uuid", "left").drop("registration_id")
+    return users.join(first_facts, "user_uuid", "left")
 
 
 def stream_dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived records, out of order, into the exported user dimension, and return that dimension."""
-    warehouse = Warehouse.from_exports(spark, data_dir, "dim_users")
-    replay = Replay(spark, "stream-users").feed(read_export(spark, data_dir, "landed_users"))
+    """Stream the archived records, out of order, into the user dimension, and return that dimension."""
+    warehouse = Warehouse.branch_of(spark, data_dir, "dim_users")
+    replay = Replay(spark, "stream-users").feed(read_table(spark, data_dir, "landed_users").select(USER_RECORDS.names))
     quarantine = StoredTable(spark, replay.workspace / "quarantine", QUARANTINED_RECORDS)
     replay.run(lambda records: upsert_users(records, warehouse, quarantine))
     return warehouse.users.read()

@@ -5,23 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.logic import all_of, none_null
+from starloom.operators.narrowing import KeySet
 from starloom.plans.quality.gate import REQUIRED_FIELDS, record_faults
-from starloom.plans.warehouse.dimensions import location_keys
 from starloom.schemas import ADDRESS, DATE, DATE_COLUMNS, FLAG, INT, LONG, TEXT, TIME, schema
-from starloom.sources.exports import read_export, read_exports
+from starloom.sources.catalog import read_table, read_tables
 from starloom.sources.tables import Step, StoredTable
 from starloom.streaming.replay import Replay
 from starloom.streaming.runtime import first_delivery, for_each_increment, keep_current
 
 ALERT_DAYS = 7
-# The records of one user are spread over this many tasks, at the price of as many copies of each request.
-ALERT_JOIN_SLICES = 16
 
 QUALITY_COUNTERS = schema(
     run_date=DATE, whole_run=FLAG, uuid=TEXT, records=LONG, blank_uuids=LONG, missing_required=LONG, bad_dates=LONG
 )
 RUN_QUALITY = schema(
-    run_date=DATE, records=LONG, blank_uuids=LONG, repeated_uuids=LONG, missing_required=LONG, bad_dates=LONG, passed=FLAG
+    run_date=DATE,
+    records=LONG,
+    blank_uuids=LONG,
+    repeated_uuids=LONG,
+    missing_required=LONG,
+    bad_dates=LONG,
+    passed=FLAG,
 )
 NEW_ADDRESSES = schema(street_number=INT, street_name=TEXT, postcode=TEXT, record_id=LONG)
 ALERTS = schema(deletion_id=LONG, record_id=LONG, user_uuid=TEXT, requested_at=TIME, run_date=DATE, extracted_at=TIME)
@@ -41,38 +45,44 @@ def watch_quality(records: DataFrame, counters: StoredTable, report: StoredTable
         .agg(F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in faults))
         .where(F.col("whole_run") | (F.col("records") > 1))
     )
-    return keep_current(
-        counted, ["run_date", "whole_run", "uuid"], counters, lambda step: report.replace(_run_quality(counters.read()), step)
-    )
+
+    def publish(step: Step) -> None:
+        report.replace(_run_quality(counters.read()), step)
+
+    return keep_current(counted, ["run_date", "whole_run", "uuid"], counters, then=publish)
 
 
 def announce_addresses(records: DataFrame, locations: DataFrame, announced: StoredTable) -> DataStreamWriter:
     """Append each complete address that is neither a location nor announced yet. The output is its own memory."""
 
     def announce(increment: DataFrame, step: Step) -> None:
-        delivered = increment.groupBy(ADDRESS).agg(F.min("record_id").alias("record_id"))
-        unknown = delivered.join(location_keys(locations), ADDRESS, "left_anti")
-        announced.append(unknown.join(announced.read(), ADDRESS, "left_anti"), step)
+        delivered = materialize(increment.groupBy(ADDRESS).agg(F.min("record_id").alias("record_id")))
+        known = locations.where(none_null(ADDRESS)).select(ADDRESS).unionByName(announced.read().select(ADDRESS))
+        relevant = KeySet(delivered.select(ADDRESS), at_most=delivered.count()).touched(known)
+        announced.append(delivered.join(relevant.distinct(), ADDRESS, "left_anti"), step)
 
     return for_each_increment(records.where(none_null(ADDRESS)).select(NEW_ADDRESSES.names), announce)
 
 
-def alert_on_erased_users(records: DataFrame, deletions: DataFrame, path: str) -> DataStreamWriter:
-    """Append an alert to ``path`` for each record delivered within a week of its user's request to be removed."""
+def alert_on_erased_users(records: DataFrame, deletions: DataFrame, path: str, slices: int = 16) -> DataStreamWriter:
+    """Append an alert to ``path`` for each record delivered within a week of its user's request to be removed.
+
+    A user's records are spread over ``slices`` tasks, at the price of as many copies of each request.
+    The number must stay the same for as long as a checkpoint is used.
+    """
     requests = first_delivery(deletions.where(F.isnotnull("user_uuid")), "deletion_id").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.lit(ALERT_JOIN_SLICES - 1)))
-    )
-    deliveries = records.withColumnRenamed("uuid", "user_uuid").withColumn(
-        "slice", F.pmod(F.hash("record_id"), F.lit(ALERT_JOIN_SLICES))
+        "slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
     )
-    deadline = F.col("requested_at") + F.expr(f"INTERVAL {ALERT_DAYS} DAYS")
-    alerts = deliveries.join(requests, ["user_uuid", "slice"]).where(F.col("extracted_at").between(F.col("requested_at"), deadline))
+    deliveries = records.withColumnRenamed("uuid", "user_uuid").withColumn("slice", F.pmod(F.hash("record_id"), slices))
+    asked = F.col("requested_at")
+    soon_after = F.col("extracted_at").between(asked, asked + F.expr(f"INTERVAL {ALERT_DAYS} DAYS"))
+    alerts = deliveries.join(requests, ["user_uuid", "slice"]).where(soon_after)
     return alerts.select(ALERTS.names).writeStream.format("parquet").option("path", path)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived records through :func:`watch_quality`, and return the last report."""
-    checked = read_export(spark, data_dir, "landed_users").select("run_date", "uuid", *REQUIRED_FIELDS, *DATE_COLUMNS)
+    checked = read_table(spark, data_dir, "landed_users").select("run_date", "uuid", *REQUIRED_FIELDS, *DATE_COLUMNS)
     replay = Replay(spark, "stream-quality").feed(checked)
     counters = StoredTable(spark, replay.workspace / "counters", QUALITY_COUNTERS)
     report = StoredTable(spark, replay.workspace / "run_quality", RUN_QUALITY)
@@ -82,7 +92,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived records through :func:`announce_addresses`, and return all that was announced."""
-    landed, locations = read_exports(spark, data_dir, "landed_users", "dim_locations")
+    landed, locations = read_tables(spark, data_dir, "landed_users", "dim_locations")
     replay = Replay(spark, "stream-addresses").feed(landed.select(NEW_ADDRESSES.names))
     announced = StoredTable(spark, replay.workspace / "new_addresses", NEW_ADDRESSES)
     replay.run(lambda records: announce_addresses(records, locations, announced))
@@ -91,8 +101,9 @@ def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_erased_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived records and the removal requests against each other, and return the alerts."""
-    landed, deletions = read_exports(spark, data_dir, "landed_users", "user_deletions")
-    replay = Replay(spark, "stream-alerts").feed(landed.select("record_id", "run_date", "extracted_at", "uuid")).feed(deletions)
+    landed, deletions = read_tables(spark, data_dir, "landed_users", "user_deletions")
+    deliveries = landed.select("record_id", "run_date", "extracted_at", "uuid")
+    replay = Replay(spark, "stream-alerts").feed(deliveries).feed(deletions)
     path = replay.workspace / "alerts"
     replay.run(lambda records, requests: alert_on_erased_users(records, requests, path))
     return spark.read.schema(ALERTS).parquet(path)

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from starloom.operators.sizes import estimated_bytes, shuffle_partitions
 from starloom.sources.storage import Folder, Workspace
 from starloom.streaming.runtime import streaming_session
 
 INCREMENTS = 3
 
+# Each partition of a stream's state has its own store, and Spark never coalesces them. So they are sized to the input.
+_BYTES_PER_PARTITION = 8 * 2**20
+
 
 class Replay:
     """Feeds tables, unchanged, to file streams in increments.
@@ -23,21 +27,25 @@ class Replay:
         self.workspace = Workspace(spark, purpose)
         self._spark = streaming_session(spark)
         self._increments = increments
+        self._input_bytes = 0
         self._feeds: list[tuple[StructType, list[str]]] = []
 
     def feed(self, rows: DataFrame, in_order_of: str | None = None) -> "Replay":
-        """Add an input. Its rows are dealt out in turn, or kept together and in order by the column ``in_order_of``."""
+        """Add an input. Its rows are dealt out in turn, or kept together and in order by a column."""
         pending = self.workspace / f"pending-{len(self._feeds)}"
         if in_order_of:
             rows.write.partitionBy(in_order_of).parquet(pending)
         else:
             dealt = rows.withColumn("increment", F.monotonically_increasing_id() % self._increments)
             dealt.write.partitionBy("increment").parquet(pending)
+        self._input_bytes += estimated_bytes(rows)
         self._feeds.append((rows.schema, [name for name in Folder(self._spark, pending).names() if "=" in name]))
         return self
 
     def run(self, job: Callable[..., DataStreamWriter]) -> None:
         """Deliver all increments to the job, which is called with one stream per input."""
+        needed = max(self._spark.sparkContext.defaultParallelism, self._input_bytes // _BYTES_PER_PARTITION)
+        self._spark.conf.set("spark.sql.shuffle.partitions", min(needed, shuffle_partitions(self._spark)))
         for increment in range(self._increments):
             streams = [self._deliver(feed, increment) for feed in range(len(self._feeds))]
             writer = job(*streams).option("checkpointLocation", self.workspace / "checkpoint")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.text import url_host
-from starloom.plans.ingest.payload import call_succeeded, flat_users
+from starloom.plans.ingest.payload import call_succeeded, landed_users, successful_calls
 from starloom.schemas import DOUBLE, EXTRACTED_USERS, INT, LONG, TEXT, TIME, schema
-from starloom.sources.exports import read_export
+from starloom.sources.catalog import read_table
 from starloom.sources.landing import LandingFolder
 from starloom.sources.tables import StoredTable
 from starloom.streaming.replay import Replay
@@ -32,8 +32,8 @@ FAILURE_SLOTS = schema(host=TEXT, slot=TIME, started_at=TIME, ended_at=TIME, fai
 
 def land_responses(responses: DataFrame, landing: LandingFolder) -> DataStreamWriter:
     """Append the users of each response to the landing folder, once. The folder must have no other writer."""
-    fresh = first_delivery(responses.where(call_succeeded()).select("run_date", "response_id", "body"), "response_id")
-    writer = flat_users(fresh).writeStream.format("parquet").partitionBy("run_date")
+    fresh = first_delivery(successful_calls(responses), "response_id")
+    writer = landed_users(fresh).writeStream.format("parquet").partitionBy("run_date")
     return writer.options(path=landing.folder.path, compression="snappy")
 
 
@@ -62,7 +62,9 @@ def watch_failures(responses: DataFrame, slots: StoredTable) -> DataStreamWriter
     A slot is as long as the gap that ends an outage, so all its failures belong to the same one.
     Unlike a session window, this spreads a host that is down over many tasks.
     """
-    failed = responses.where(~call_succeeded()).select("response_id", url_host("url").alias("host"), "requested_at", "http_status")
+    failed = responses.where(~call_succeeded()).select(
+        "response_id", url_host("url").alias("host"), "requested_at", "http_status"
+    )
     slotted = (
         first_delivery(failed, "response_id")
         .groupBy("host", F.window("requested_at", OUTAGE_GAP)["start"].alias("slot"))
@@ -96,7 +98,7 @@ def outages(slots: DataFrame) -> DataFrame:
 
 def stream_extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the response log into a landing folder, and return what that holds in the end."""
-    replay = Replay(spark, "stream-extract").feed(read_export(spark, data_dir, "api_responses"))
+    replay = Replay(spark, "stream-extract").feed(read_table(spark, data_dir, "api_responses"))
     landing = LandingFolder.inside(spark, replay.workspace)
     replay.run(lambda responses: land_responses(responses, landing))
     return landing.read(EXTRACTED_USERS)
@@ -104,7 +106,7 @@ def stream_extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the response log through :func:`watch_error_rates`, and return the final windows."""
-    replay = Replay(spark, "stream-errors").feed(read_export(spark, data_dir, "api_responses").drop("body"))
+    replay = Replay(spark, "stream-errors").feed(read_table(spark, data_dir, "api_responses").drop("body"))
     windows = StoredTable(spark, replay.workspace / "error_windows", ERROR_WINDOWS)
     replay.run(lambda responses: watch_error_rates(responses, windows))
     return windows.read()
@@ -112,7 +114,7 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the response log through :func:`watch_failures`, and return each host's outages."""
-    replay = Replay(spark, "stream-outages").feed(read_export(spark, data_dir, "api_responses").drop("body"))
+    replay = Replay(spark, "stream-outages").feed(read_table(spark, data_dir, "api_responses").drop("body"))
     slots = StoredTable(spark, replay.workspace / "failure_slots", FAILURE_SLOTS)
     replay.run(lambda responses: watch_failures(responses, slots))
     return outages(slots.read())

@@ -12,15 +12,20 @@ from starloom.session import child_session
 from starloom.sources.storage import materialize
 from starloom.sources.tables import Step, StoredTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
-    """A session whose streams keep their state in RocksDB rather than on the heap, unless ``spark`` says otherwise."""
-    return child_session(spark, {key: spark.conf.get(key, None) or value for key, value in STATE_ON_DISK.items()})
+    """A session whose streams keep their state in RocksDB rather than on the heap, unless ``spark`` names a store."""
+    return child_session(spark, {} if spark.conf.get(_STATE_STORE, None) else STATE_ON_DISK)
 
 
 def first_delivery(stream: DataFrame, key: str) -> DataFrame:
@@ -59,9 +64,9 @@ def keep_current(
     def merge(increment: DataFrame, step: Step) -> None:
         # Computed even on a replay, because that is what commits the aggregation's state.
         changed = materialize(increment)
-        group = F.struct(*key)
-        kept = table.read().withColumn("_group", group).join(changed.select(group.alias("_group")), "_group", "left_anti")
-        table.replace(kept.drop("_group").unionByName(changed), step)
+        stored, group = table.read(), F.struct(*key).alias("_group")
+        kept = stored.select(group, "*").join(changed.select(group), "_group", "left_anti").select(stored.columns)
+        table.replace(kept.unionByName(changed), step)
         if then:
             then(step)
 

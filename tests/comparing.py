@@ -29,6 +29,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Names, types and the multiset of rows must agree. Floating-point values may differ in the last digits."""
     connection = connect(data_dir)
