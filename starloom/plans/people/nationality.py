@@ -33,11 +33,11 @@ def fit_nationalities(users: DataFrame) -> PipelineModel:
     counts = users.groupBy("nationality").count().orderBy(F.desc("count"), "nationality")
     labels = [row.nationality for row in counts.take(MAX_NATIONALITIES)]
     stages = [
-        StringIndexerModel.from_labels(labels, inputCol="nationality", outputCol="label", handleInvalid="skip"),
+        StringIndexerModel.from_labels(labels, inputCol="nationality", outputCol="label"),
         HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True),
         NaiveBayes(smoothing=0.02),
     ]
-    return Pipeline(stages=stages).fit(_with_clues(users))
+    return Pipeline(stages=stages).fit(_with_clues(users.where(F.col("nationality").isin(labels))))
 
 
 def predict_nationalities(model: PipelineModel, users: DataFrame) -> DataFrame:

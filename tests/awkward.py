@@ -8,7 +8,7 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.builders import body_of, landed, nested, response, user
+from tests.builders import body_of, landed, response, user
 
 _UUIDS = [f"u{number:02}" for number in range(70)] + ["U01", "u01 ", " u02", "é", "é", "😀", "～", "\t"]
 
