@@ -34,7 +34,7 @@ class Limits:
     @cached_property
     def broken(self) -> Column:
         """True for a row that breaks any limit. Never null."""
-        return any_of(self._rules.values())
+        return F.coalesce(any_of(self._rules.values()), F.lit(False))
 
     @cached_property
     def reasons(self) -> Column:
@@ -63,11 +63,11 @@ class Limits:
         rules = {f"{name}:not_null": F.isnull(name) for name in self.not_null}
         for name, width in self.widths.items():
             # The byte length costs nothing and clears nearly every value before its code points are counted.
-            too_long = (F.octet_length(name) > width) & (F.length(F.rtrim(name)) > width)
-            rules[f"{name}:too_long"] = F.isnotnull(name) & too_long
+            too_long = f"octet_length(`{name}`) > {width} AND length(rtrim(`{name}`)) > {width}"
+            rules[f"{name}:too_long"] = F.expr(too_long)
         for name, kind in self.decimals.items():
-            rules[f"{name}:not_numeric"] = F.isnotnull(name) & ~is_number(name)
-            rules[f"{name}:out_of_range"] = F.isnotnull(name) & overflows(name, kind)
+            rules[f"{name}:not_numeric"] = ~is_number(name)
+            rules[f"{name}:out_of_range"] = overflows(name, kind)
         return rules
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import EARTH_RADIUS_M, unit_vector
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.skew import spread_join
 from starloom.sources.storage import materialize
 
@@ -52,7 +53,7 @@ def _search(searchers: DataFrame, points: DataFrame, radius_m: int) -> DataFrame
     crowded = materialize(housed.groupBy("cube").count().where(F.col("count") > MAX_SEARCHERS_PER_CUBE))
     if crowded.isEmpty():
         return _compare(searchers, points, radius_m)
-    cramped = materialize(spread_join(housed, crowded, ["cube"], "left_semi", ["point"]).drop("cube"))
+    cramped = materialize(short_list_join(housed, crowded, ["cube"], "left_semi", ["point"]).drop("cube"))
     close = materialize(_search(cramped, points, radius_m // 4))
     return close.unionByName(_compare(searchers.join(close, "point", "left_anti"), points, radius_m))
 

@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     for index, first_counter, size in ranges:
         shifts[index] = next_place - first_counter
         next_place += size
-    place = F.col("_counter") + F.get(F.lit(shifts), "_range")
+    place = F.col("_counter") + F.expr(f"array({', '.join(map(str, shifts))})[_range]")
     return ranged.select(place.alias(name), *rows.columns)
 
 

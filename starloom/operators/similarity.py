@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.skew import spread_join
 from starloom.sources.storage import materialize
 
@@ -32,7 +33,7 @@ def similar_pairs(
     near = _near_texts(texts.drop("count"), block, max_edits, max_group)
     matches = materialize(near.unionByName(shared.drop("count")))
 
-    half = spread_join(members, matches, [*block, "_text"], "inner", ["_key"])
+    half = short_list_join(members, matches, [*block, "_text"], "inner", ["_key"])
     partners = members.withColumnsRenamed({"_key": "_partner", "_text": "_other"})
     pairs = spread_join(half, partners, [*block, "_other"], "inner", ["_key"])
     return pairs.where((F.col("distance") > 0) | (F.col("_key") < F.col("_partner"))).select(
@@ -47,7 +48,7 @@ def _with_company(members: DataFrame, block: Sequence[str]) -> DataFrame:
     """Leave out the rows that are alone in their block, which most are."""
     hashed = materialize(members.withColumn("_block", F.xxhash64(*block)))
     shared = hashed.groupBy("_block").count().where(F.col("count") > 1)
-    return materialize(spread_join(hashed, shared, ["_block"], "left_semi", ["_key"]).drop("_block"))
+    return materialize(short_list_join(hashed, shared, ["_block"], "left_semi", ["_key"]).drop("_block"))
 
 
 def _near_texts(texts: DataFrame, block: Sequence[str], max_edits: int, max_group: int) -> DataFrame:
@@ -79,7 +80,7 @@ def _small_groups(texts: DataFrame, block: Sequence[str], max_edits: int, max_gr
         crowded = materialize(sizes.where(F.col("count") > max_group))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, entries)
-        marked = materialize(spread_join(entries, crowded, ["_group"], "left", ["_text"]))
+        marked = materialize(short_list_join(entries, crowded, ["_group"], "left", ["_text"]))
         settled.append(marked.where(F.isnull("count")).drop("count"))
         entries = _split_by_segment(_trim_shared_ends(marked.where(F.isnotnull("count")).drop("count")), max_edits)
 
@@ -91,7 +92,7 @@ def _trim_shared_ends(entries: DataFrame) -> DataFrame:
     tail = F.least(_shared_start(F.reverse(rest)), F.min(F.length(rest)) - head)
     ends = entries.groupBy("_group").agg(head.alias("_head"), tail.alias("_tail"))
     middle = F.substring(rest, F.col("_head") + 1, F.length(rest) - F.col("_head") - F.col("_tail"))
-    measured = spread_join(entries, ends, ["_group"], "inner", ["_text"])
+    measured = short_list_join(entries, ends, ["_group"], "inner", ["_text"])
     return measured.withColumn("_rest", middle).drop("_head", "_tail")
 
 

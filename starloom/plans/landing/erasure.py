@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.skew import spread_join
+from starloom.operators.broadcasts import short_list_join
 from starloom.schemas import LANDED_USERS
 from starloom.sources.catalog import EXPORT_DATE, read_table, read_tables
 from starloom.sources.landing import LandingFolder
@@ -29,28 +29,21 @@ PERSONAL_TABLES = {
 def erase_users(landing: LandingFolder, schema: StructType, deletions: DataFrame) -> DataFrame:
     """Remove every record of the users in ``deletions``, and return the counts per run from before and after.
 
-    ``schema`` must name all columns of the landed records. A scan of the uuids alone finds the
-    affected batches, and only those are written again. A batch with nothing left is retired.
+    ``schema`` must name all landed columns, ``record_id`` among them. A scan of the uuids finds the
+    affected batches, and only those are written again, which starts their retention time anew. A
+    batch with nothing left is retired.
     """
-    erased = deletions.select(F.col("user_uuid").alias("uuid"), F.lit(True).alias("erased")).distinct()
-    tally = (
-        landing.read(schema)
-        .groupBy("run_date", "uuid")
-        .count()
-        .join(erased, "uuid", "left")
-        .groupBy("run_date")
-        .agg(
-            F.sum("count").alias("rows_before"),
-            F.sum(F.when(F.col("erased"), F.col("count")).otherwise(0)).alias("rows_removed"),
-            F.count("erased").alias("users_removed"),
-        )
+    erased = deletions.selectExpr("user_uuid AS uuid", "true AS erased").distinct()
+    marked = short_list_join(landing.read(schema), erased, ["uuid"], "left", ["record_id"])
+    tally = marked.groupBy("run_date").agg(
+        F.count("*").alias("rows_before"),
+        F.count("erased").alias("rows_removed"),
+        F.count_distinct(F.when(F.col("erased"), F.col("uuid"))).alias("users_removed"),
     )
     runs = tally.collect()
 
-    thinned = [run.run_date for run in runs if 0 < run.rows_removed < run.rows_before]
-    if thinned:
-        records = landing.read(schema, thinned)
-        landing.land(spread_join(records, erased, ["uuid"], "left_anti", schema.names).select(schema.names))
+    if thinned := [run.run_date for run in runs if 0 < run.rows_removed < run.rows_before]:
+        landing.land(marked.where(F.col("run_date").isin(thinned) & F.isnull("erased")).select(schema.names))
     for run in runs:
         if run.rows_removed == run.rows_before and not landing.retire(run.run_date):
             log.warning("erasure is complete only once %s is deleted", landing.batch_path(run.run_date))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import any_of
 from starloom.functions.text import dialled_number, fold, is_blank
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.components import connected_components
 from starloom.operators.merge import last_per_key
 from starloom.operators.similarity import similar_pairs
@@ -59,7 +60,8 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("source").alias("target"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = spread_join(contacts, shared, ["contact"], "inner", ["source"]).where(F.col("source") != F.col("target"))
+    holders = short_list_join(contacts, shared.drop("holders"), ["contact"], "inner", ["source"])
+    links = holders.where(F.col("source") != F.col("target"))
 
     members = connected_components(links).withColumnRenamed("node", "user_uuid")
     clusters = members.groupBy("component").agg(

@@ -10,9 +10,9 @@ from starloom.errors import GateFailed
 from starloom.functions.dates import lacks_date_shape
 from starloom.functions.logic import all_labels, all_of, any_of
 from starloom.functions.text import is_blank
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.calendar import fill_days
 from starloom.operators.checks import count_faults
-from starloom.operators.skew import spread_join
 from starloom.schemas import DATE_COLUMNS, USER_COLUMNS
 from starloom.sources.catalog import read_table
 from starloom.sources.storage import Workspace, materialize
@@ -98,7 +98,7 @@ def quarantine_records(records: DataFrame, path: str) -> DataFrame:
         "bad_date": faults["bad_dates"],
     }
     judged = (
-        spread_join(records, repeated, ["run_date", "uuid"], "left", ["record_id"])
+        short_list_join(records, repeated, ["run_date", "uuid"], "left", ["record_id"])
         .select(*records.columns, all_labels(reasons).alias("reasons"))
         .withColumn("verdict", F.when(F.isnull("reasons"), "accepted").otherwise("quarantined"))
     )
@@ -111,7 +111,7 @@ def repeated_uuids(records: DataFrame) -> DataFrame:
     # Repeats are rare, so they are found by a hash of their key first. Only they are shuffled with all their columns.
     keyed = records.withColumn("_key", F.xxhash64("run_date", "uuid"))
     shared = keyed.groupBy("_key").count().where(F.col("count") > 1)
-    suspects = spread_join(keyed, shared, ["_key"], "left_semi", ["record_id"])
+    suspects = short_list_join(keyed, shared, ["_key"], "left_semi", ["record_id"])
     versions = suspects.groupBy("run_date", *USER_COLUMNS).agg(
         F.count("*").alias("copies"), F.min("record_id").alias("first_id"), F.max("record_id").alias("last_id")
     )

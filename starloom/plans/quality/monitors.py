@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label, none_null
 from starloom.functions.text import is_blank
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.calendar import fill_days, trailing
 from starloom.operators.skew import spread_join
 from starloom.plans.warehouse.lookups import with_address
@@ -58,7 +59,7 @@ def run_timeliness(spark: SparkSession, data_dir: str, run_minutes: int = RUN_MI
     starts = arrivals.groupBy("run_date").agg(F.min("extracted_at").alias("started_at"))
     deadline = F.col("started_at") + F.make_dt_interval(mins=F.lit(run_minutes))
     runs = (
-        spread_join(arrivals, starts, ["run_date"], "inner", ["record_id"])
+        short_list_join(arrivals, starts, ["run_date"], "inner", ["record_id"])
         .groupBy("run_date")
         .agg(
             F.count("*").alias("records"),

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.broadcasts import KeySet
 from starloom.operators.constraints import Limits, require_unique
-from starloom.operators.narrowing import KeySet
 from starloom.schemas import USER_COLUMNS
 from starloom.session import in_parallel
 from starloom.sources.landing import require_run_date

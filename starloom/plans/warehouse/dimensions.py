@@ -46,7 +46,7 @@ def add_locations(warehouse: Warehouse, batch: Batch) -> DataFrame:
     incomplete address matches nothing, so each record that has one adds a location of its own.
     """
     stored = warehouse.locations.read()
-    known = batch.keys(*ADDRESS).touched(stored.select(ADDRESS))
+    known = batch.keys(*ADDRESS).touched(stored)
     unseen = rows_to_insert(known, batch.records.select(*_ARRIVAL, *LOCATION_COLUMNS), ADDRESS, _ARRIVAL)
     coordinates = {name: to_decimal(name, kind) for name, kind in LOCATION_LIMITS.decimals.items()}
     keyed = assign_keys(unseen, stored, "location_key", _ARRIVAL).withColumns(coordinates)

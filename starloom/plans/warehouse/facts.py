@@ -32,7 +32,7 @@ def add_facts(warehouse: Warehouse, batch: Batch, calendar: DataFrame, limits: L
     address or have a date outside the calendar go to the warehouse's ``rejected_facts``. A fact
     is written once: its location and ages stay those of the run that created it.
     """
-    known = batch.keys("user_uuid").touched(warehouse.facts.read().select("user_uuid"))
+    known = batch.keys("user_uuid").touched(warehouse.facts.read())
     factless = _with_real_dates(batch.records.join(_users_with_fact(known), "uuid", "left_anti"))
     for day, key in (("born", "dob_date_key"), ("registered", "reg_date_key")):
         factless = with_date_key(factless, day, calendar, key)
@@ -93,8 +93,8 @@ def fact_recover_dropped(spark: SparkSession, data_dir: str, as_of: date = EXPOR
 def _new_facts(warehouse: Warehouse, batch: Batch, qualified: DataFrame) -> DataFrame:
     """Resolve the records' user and location, and compute the measures. A key that leads nowhere fails the load."""
     pending = replace(batch, records=qualified)
-    users = pending.keys("user_uuid").touched(warehouse.users.read().select("user_uuid"))
-    locations = pending.keys(*ADDRESS).touched(warehouse.locations.read().select("location_key", *ADDRESS))
+    users = pending.keys("user_uuid").touched(warehouse.users.read()).select("user_uuid")
+    locations = pending.keys(*ADDRESS).touched(warehouse.locations.read())
 
     earliest = first_per_key(qualified, ["uuid"], ["run_date"]) if batch.spans_runs else qualified
     identified = earliest.join(users, F.col("uuid") == F.col("user_uuid"), "left")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.skew import spread_join
 from starloom.schemas import ADDRESS
 
@@ -14,8 +15,8 @@ def with_dates(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     registrations = calendar.selectExpr(
         "date_key AS reg_date_key", "full_date AS registered_date", "is_weekend AS registered_on_weekend"
     )
-    born = spread_join(facts, births, ["dob_date_key"], "left", ["registration_id"])
-    return spread_join(born, registrations, ["reg_date_key"], "left", ["registration_id"], count_in=facts)
+    born = short_list_join(facts, births, ["dob_date_key"], "left", ["registration_id"])
+    return short_list_join(born, registrations, ["reg_date_key"], "left", ["registration_id"])
 
 
 def with_address(

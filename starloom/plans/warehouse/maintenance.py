@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import completed_years
 from starloom.functions.logic import none_null
 from starloom.functions.text import fold_spacing
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.skew import spread_join
 from starloom.plans.warehouse.lookups import with_dates
 from starloom.plans.warehouse.star import Warehouse
@@ -24,7 +25,8 @@ def delete_users(warehouse: Warehouse, deletions: DataFrame) -> None:
     doomed = deletions.select("user_uuid").distinct()
     for table, key in ((warehouse.facts, "user_uuid"), (warehouse.users, "user_uuid"), (warehouse.staging, "uuid")):
         if table.exists():
-            table.replace(table.read().join(doomed.toDF(key), key, "left_anti").select(table.schema.names))
+            remaining = short_list_join(table.read(), doomed.toDF(key), [key], "left_anti", table.schema.names)
+            table.replace(remaining.select(table.schema.names))
 
 
 def refresh_ages(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -59,11 +61,12 @@ def merge_location_variants(warehouse: Warehouse) -> DataFrame:
     groups = placed.groupBy("place").agg(F.min("location_key").alias("surviving_key"), F.count("*").alias("group_size"))
     mapping = materialize(spread_join(placed, groups, ["place"], "inner", ["location_key"]).drop("place"))
 
-    merged_away = mapping.where(F.col("location_key") != F.col("surviving_key"))
-    moved = spread_join(facts, merged_away, ["location_key"], "left", ["registration_id"])
+    merged_away = mapping.where(F.col("location_key") != F.col("surviving_key")).drop("group_size")
+    moved = short_list_join(facts, merged_away, ["location_key"], "left", ["registration_id"])
     moved = moved.withColumn("location_key", F.coalesce("surviving_key", "location_key"))
     warehouse.facts.replace(moved.select(facts.columns))
-    warehouse.locations.replace(locations.join(merged_away, "location_key", "left_anti"))
+    survivors = short_list_join(locations, merged_away, ["location_key"], "left_anti", ["location_key"])
+    warehouse.locations.replace(survivors)
     return mapping
 
 

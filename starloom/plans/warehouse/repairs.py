@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of_key, midnight
 from starloom.functions.logic import none_null
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.calendar import calendar_rows
 from starloom.operators.merge import last_per_key
-from starloom.operators.skew import spread_join
 from starloom.plans.quality.gate import record_faults
 from starloom.plans.warehouse.star import Warehouse
 from starloom.schemas import ADDRESS, DIM_USERS, USER_ATTRIBUTES, USER_LIMITS
@@ -43,7 +43,7 @@ def restore_users(warehouse: Warehouse, landed: DataFrame, deletions: DataFrame)
     faults = record_faults()
     sound = USER_LIMITS.fitting(landed.where(~faults["blank_uuids"] & ~faults["missing_required"]))
     offered = sound.selectExpr("uuid AS user_uuid", "run_date", "record_id", "username", *USER_ATTRIBUTES)
-    wanted = spread_join(offered, missing, ["user_uuid"], "left_semi", ["record_id"])
+    wanted = short_list_join(offered, missing, ["user_uuid"], "left_semi", ["record_id"])
     latest = last_per_key(wanted, ["user_uuid"], ["run_date", "record_id"])
     return warehouse.users.append(latest.withColumn("updated_at", midnight("run_date")).select(DIM_USERS.names))
 

@@ -44,8 +44,7 @@ USERS_AFTER_RECORDS = users_after(
 
 # An announcement names whichever record came first, so this lists all that it could name.
 UNKNOWN_ADDRESSES = f"""
-SELECT {ADDRESS}, list(record_id) AS record_ids
-FROM landed_users ANTI JOIN dim_locations USING ({ADDRESS}) WHERE {HAS_ADDRESS} GROUP BY ALL
+SELECT DISTINCT {ADDRESS} FROM landed_users ANTI JOIN dim_locations USING ({ADDRESS}) WHERE {HAS_ADDRESS}
 """
 
 REDELIVERED_USERS = """

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from starloom.functions.logic import all_labels
+from starloom.operators.broadcasts import KeySet
 from starloom.operators.merge import first_per_key
-from starloom.operators.narrowing import KeySet
 from starloom.plans.quality.gate import record_faults
 from starloom.plans.warehouse.backfill import load_runs, sound_runs
 from starloom.plans.warehouse.star import Warehouse

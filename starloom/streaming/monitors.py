@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.logic import all_of, none_null
-from starloom.operators.narrowing import KeySet
+from starloom.operators.broadcasts import KeySet
 from starloom.plans.quality.gate import REQUIRED_FIELDS, record_faults
 from starloom.schemas import ADDRESS, DATE, DATE_COLUMNS, FLAG, INT, LONG, TEXT, TIME, schema
 from starloom.sources.catalog import read_table, read_tables

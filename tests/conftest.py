@@ -59,8 +59,8 @@ def landing(spark, tmp_path) -> LandingFolder:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Plan as for tables too large to broadcast, whose shuffle partitions are too full to be coalesced."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Plan as for tables that Spark would not broadcast unasked, whose shuffle partitions are too full to coalesce."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

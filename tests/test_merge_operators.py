@@ -6,9 +6,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import broadcasts
+from starloom.operators.broadcasts import KeySet, short_list_join
 from starloom.operators.calendar import cumulative, days_between, fill_days
 from starloom.operators.merge import rows_to_insert, upsert, versions
-from starloom.operators.narrowing import MAX_BROADCAST_KEYS, KeySet
 from starloom.operators.numbering import assign_keys, number_rows
 from starloom.operators.skew import spread_join
 from starloom.sources.literals import literal_frame
@@ -92,11 +93,20 @@ def test_a_small_batch_splits_a_stored_table_without_a_shuffle(spark, as_if_larg
 
 
 def test_a_large_batch_is_not_broadcast(spark, as_if_large):
-    stored, keys = spark.range(1_000), KeySet(spark.range(5), at_most=MAX_BROADCAST_KEYS + 1)
+    stored, keys = spark.range(1_000), KeySet(spark.range(5), at_most=10**7)
     assert (keys.touched(stored).count(), keys.untouched(stored).count()) == (1_000, 0)
     assert "Broadcast" not in plan_of(keys.touched(stored))
 
 
+@pytest.mark.parametrize(("limit", "threshold", "shuffles"), [(10**6, 1, False), (10**3, 1, True), (10**6, -1, True)])
+def test_a_list_is_broadcast_only_within_the_limit(spark, as_if_large, monkeypatch, limit, threshold, shuffles):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", limit)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    remaining = short_list_join(spark.range(103), spark.range(100), ["id"], "left_anti", ["id"])
+    assert ("hashpartitioning" in plan_of(remaining)) == shuffles
+    assert rows_of(remaining) == [(100,), (101,), (102,)]
+
+
 def test_days_are_gregorian_before_1583_too(spark):
     assert rows_of(days_between(spark, date(1582, 10, 4), date(1582, 10, 15))) == [
         (date(1582, 10, day),) for day in range(4, 16)

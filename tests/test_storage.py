@@ -101,7 +101,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_child_session_inherits_settings_and_leaks_none(spark, as_if_large):
     child = child_session(spark, {"spark.sql.shuffle.partitions": "77"})
-    assert child.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert child.conf.get("spark.sql.autoBroadcastJoinThreshold") == "1"
     assert spark.conf.get("spark.sql.shuffle.partitions") != "77"
 
 
