@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LoadError
 from starloom.jobs import Job, all_jobs, summary
+from starloom.operators.sizes import shuffle_partitions
 from starloom.plans.ingest.fetch import daily_requests, fetch
 from starloom.plans.landing.erasure import erase_users
 from starloom.plans.landing.retention import DAYS_TO_KEEP
@@ -23,7 +24,7 @@ from starloom.plans.warehouse.maintenance import delete_users
 from starloom.plans.warehouse.star import STAR_TABLES, Warehouse
 from starloom.schemas import LANDING_BATCH
 from starloom.session import build_session
-from starloom.sources.catalog import LANDING_TABLE
+from starloom.sources.catalog import LANDING_TABLE, create_views
 from starloom.sources.database import Database
 from starloom.sources.landing import LandingFolder
 from starloom.sources.service import Client
@@ -104,6 +105,12 @@ def tidy(options: argparse.Namespace) -> None:
         print(path)
 
 
+def bucket(options: argparse.Namespace) -> None:
+    """Store the user dimension in buckets from now on, so that merging even a large batch does not shuffle it."""
+    spark, warehouse, _ = _open(options, must_exist=True)
+    warehouse.users.bucket("user_uuid", options.buckets or shuffle_partitions(spark))
+
+
 def jobs(_: argparse.Namespace) -> None:
     """List the reports, audits and trial loads that 'run' knows."""
     for name, job in all_jobs().items():
@@ -116,7 +123,17 @@ def run(options: argparse.Namespace) -> None:
     if job is None:
         raise UsageError(f"there is no job {options.job}; 'jobs' lists them")
     settings = dict(_setting(job, text) for text in options.set)
-    result = job(_session(options), options.data_dir, **settings)
+    _deliver(job(_session(options), options.data_dir, **settings), options)
+
+
+def sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the tables of a warehouse or a folder of exports."""
+    spark = _session(options)
+    create_views(spark, options.data_dir)
+    _deliver(spark.sql(options.query), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -144,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--url", help="address of the user service")
     source.add_argument("--responses", help="Parquet log of responses that were fetched earlier")
     command.add_argument("--calls", type=int, default=1, help="calls to the service per day, for 1,000 users each")
+    command.add_argument("--fetch-tasks", type=int, default=8, help="tasks that call the service, 8 calls at a time")
     command.add_argument("--rules", help="Parquet table of further checks: check_name and sql_text")
     command.add_argument("--first-day", default=FIRST_DAY, help="first day of the calendar", **day)
     command.add_argument("--last-day", default=LAST_DAY, help="last day of the calendar", **day)
@@ -156,14 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
     command.add_argument("--tables", nargs="+", choices=["staging_users", *STAR_TABLES], default=STAR_TABLES)
     add(tidy)
+    add(bucket).add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
 
     add(jobs, on_warehouse=False)
-    command = add(run, on_warehouse=False)
-    command.add_argument("job")
-    command.add_argument("--data-dir", required=True, help="a warehouse, or a folder of <table>.parquet exports")
-    command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    command.add_argument("--output", help="new folder for the whole result as Parquet")
-    command.add_argument("--rows", type=int, default=20, help="how many rows to print if there is no --output")
+    job, query = add(run, on_warehouse=False), add(sql, on_warehouse=False)
+    job.add_argument("job")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    query.add_argument("query")
+    for command in (job, query):
+        command.add_argument("--data-dir", required=True, help="a warehouse, or a folder of <table>.parquet exports")
+        command.add_argument("--output", help="new folder for the whole result as Parquet")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to print if there is no --output")
     return parser
 
 
@@ -182,8 +203,9 @@ def _open(options: argparse.Namespace, must_exist: bool = False) -> tuple[SparkS
 def _responses(options: argparse.Namespace, warehouse: Warehouse, run_dates: list[date]) -> DataFrame:
     if options.responses:
         return warehouse.spark.read.parquet(options.responses)
+    client = Client(tasks=options.fetch_tasks)
     for run_date in run_dates:
-        fetch(daily_requests(warehouse.spark, options.url, run_date, options.calls), Client(), warehouse.call_log)
+        fetch(daily_requests(warehouse.spark, options.url, run_date, options.calls), client, warehouse.call_log)
     return warehouse.call_log.read()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import completed_years, real_date
-from starloom.functions.logic import any_of, first_label
+from starloom.functions.logic import any_of, first_label, none_null
 from starloom.functions.numbers import to_double
 from starloom.operators.numbering import number_rows
 from starloom.plans.quality.gate import record_faults
@@ -87,13 +87,16 @@ def _traits() -> dict[str, tuple[Column, Column]]:
         traits[f"{name}_shape"] = (anywhere, F.concat(F.translate(name, "123456789", "000000000"), _is_filler(name)))
     longest = F.greatest(*map(F.length, ("first_name", "last_name", "username", "email", "street_name", "city")))
     area = F.concat_ws(",", *(F.floor(F.least(to_double(axis), F.lit(999)) / 15) for axis in ("latitude", "longitude")))
+    hex_digits = F.translate("uuid", "123456789abcdefABCDEF", "0" * 21)
+    age_gap = F.abs(F.col("dob_age").cast("long") - completed_years("born", "run_date"))
     return traits | {
-        "uuid_shape": (anywhere, F.translate("uuid", "123456789abcdef", "0" * 15)),
+        "uuid_shape": (anywhere, F.concat(hex_digits, F.col("uuid").rlike("[A-F]").cast("string"))),
         "text_length": (anywhere, F.floor(F.log2(longest))),
         "gender": (anywhere, F.col("gender")),
+        "impossible_date": (anywhere, ~none_null(["born", "registered"])),
         "age_at_registration": (anywhere, F.floor(completed_years("born", "registered") / 10)),
-        "registered_in_future": (anywhere, F.col("registered") > F.col("run_date")),
-        "reported_age": (anywhere, F.abs(F.col("dob_age").cast("long") - completed_years("born", "run_date")) > 1),
+        "registered_in_future": (anywhere, (F.col("registered") > F.col("run_date")).eqNullSafe(True)),
+        "reported_age": (anywhere, (age_gap > 1).eqNullSafe(True)),
         "nationality_shape": (anywhere, _shape("nationality")),
         "position_for_country": (country, area),
         "time_zone_for_country": (country, F.col("timezone_offset")),

@@ -41,7 +41,11 @@ def fit_nationalities(users: DataFrame) -> PipelineModel:
 
 
 def predict_nationalities(model: PipelineModel, users: DataFrame) -> DataFrame:
-    """Add ``predicted_nationality`` and its probability, ``confidence``. The model is not shown the stored one."""
+    """Add ``predicted_nationality`` and its ``confidence``. The model is not shown the stored one.
+
+    Naive Bayes takes related clues for independent evidence, so ``confidence`` ranks predictions but
+    overstates them. The held-out accuracy is the figure to go by.
+    """
     scored = model.transform(_with_clues(users).withColumnRenamed("nationality", "_stored"))
     named = IndexToString(inputCol="prediction", outputCol="predicted_nationality", labels=model.stages[0].labels)
     return (

@@ -16,8 +16,8 @@ from starloom.plans.warehouse.batch import Batch
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, add_locations, fill_calendar, merge_users
 from starloom.plans.warehouse.facts import add_facts
 from starloom.plans.warehouse.lookups import with_address, with_dates
-from starloom.plans.warehouse.star import SKIPPED_RUNS, Warehouse
-from starloom.schemas import ADDRESS, DATE_COLUMNS, LOCATION_LIMITS, USER_LIMITS
+from starloom.plans.warehouse.star import Warehouse
+from starloom.schemas import ADDRESS, DATE_COLUMNS, LOCATION_LIMITS, SKIPPED_RUNS, USER_LIMITS
 from starloom.session import in_parallel
 from starloom.sources.catalog import read_table
 from starloom.sources.literals import literal_frame

@@ -17,8 +17,8 @@ from starloom.plans.quality.gate import batch_faults, failed_checks
 from starloom.plans.warehouse.batch import Batch, steps_by_content
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, add_locations, fill_calendar, merge_users
 from starloom.plans.warehouse.facts import add_facts
-from starloom.plans.warehouse.star import RUN_LEDGER, STAR_TABLES, Warehouse
-from starloom.schemas import LOCATION_LIMITS, USER_LIMITS
+from starloom.plans.warehouse.star import STAR_TABLES, Warehouse
+from starloom.schemas import LOCATION_LIMITS, RUN_LEDGER, USER_LIMITS
 from starloom.session import in_parallel
 from starloom.sources.catalog import read_table
 from starloom.sources.landing import LandingFolder, require_run_date

@@ -13,8 +13,16 @@ from starloom.operators.constraints import Limits
 from starloom.operators.merge import rows_to_insert, upsert
 from starloom.operators.numbering import assign_keys
 from starloom.plans.warehouse.batch import Batch
-from starloom.plans.warehouse.star import REJECTED_RECORDS, Warehouse
-from starloom.schemas import ADDRESS, DATE_COLUMNS, LOCATION_COLUMNS, LOCATION_LIMITS, USER_ATTRIBUTES, USER_LIMITS
+from starloom.plans.warehouse.star import Warehouse
+from starloom.schemas import (
+    ADDRESS,
+    DATE_COLUMNS,
+    LOCATION_COLUMNS,
+    LOCATION_LIMITS,
+    REJECTED_RECORDS,
+    USER_ATTRIBUTES,
+    USER_LIMITS,
+)
 from starloom.session import in_parallel
 from starloom.sources.catalog import EXPORT_DATE, read_table, read_tables
 from starloom.sources.tables import Step, StoredTable

@@ -16,8 +16,8 @@ from starloom.operators.numbering import assign_keys
 from starloom.operators.skew import spread_join
 from starloom.plans.warehouse.batch import Batch
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, location_keys
-from starloom.plans.warehouse.star import REJECTED_RECORDS, Warehouse
-from starloom.schemas import ADDRESS
+from starloom.plans.warehouse.star import Warehouse
+from starloom.schemas import ADDRESS, REJECTED_RECORDS
 from starloom.session import in_parallel
 from starloom.sources.catalog import EXPORT_DATE, read_tables
 from starloom.sources.storage import Workspace, materialize

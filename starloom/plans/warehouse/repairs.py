@@ -15,6 +15,7 @@ from starloom.plans.warehouse.star import Warehouse
 from starloom.schemas import ADDRESS, DIM_USERS, USER_ATTRIBUTES, USER_LIMITS
 from starloom.session import in_parallel
 from starloom.sources.catalog import read_tables
+from starloom.sources.storage import materialize
 
 
 def restore_days(warehouse: Warehouse) -> DataFrame:
@@ -29,7 +30,7 @@ def restore_days(warehouse: Warehouse) -> DataFrame:
 
 
 def restore_users(warehouse: Warehouse, landed: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Append the users that facts point to in vain, each from their last sound landed record, and return them.
+    """Add the users that facts point to in vain, each from their last sound landed record, and return them.
 
     Anyone in ``deletions`` stays out: their fact is what should go.
     """
@@ -45,7 +46,9 @@ def restore_users(warehouse: Warehouse, landed: DataFrame, deletions: DataFrame)
     offered = sound.selectExpr("uuid AS user_uuid", "run_date", "record_id", "username", *USER_ATTRIBUTES)
     wanted = short_list_join(offered, missing, ["user_uuid"], "left_semi", ["record_id"])
     latest = last_per_key(wanted, ["user_uuid"], ["run_date", "record_id"])
-    return warehouse.users.append(latest.withColumn("updated_at", midnight("run_date")).select(DIM_USERS.names))
+    restored = materialize(latest.withColumn("updated_at", midnight("run_date")).select(DIM_USERS.names))
+    warehouse.users.replace(warehouse.users.read().unionByName(restored))
+    return restored
 
 
 def prune_locations(warehouse: Warehouse) -> DataFrame:

@@ -3,12 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from starloom import schemas
-from starloom.schemas import DATE, LONG, TEXT, TIME, schema
 from starloom.session import in_parallel
-from starloom.sources.catalog import table_folders
+from starloom.sources.catalog import DECLARED_SCHEMAS, table_folders
 from starloom.sources.literals import literal_frame
 from starloom.sources.service import CALL_LOG
 from starloom.sources.storage import Workspace
@@ -16,20 +13,6 @@ from starloom.sources.tables import StoredTable
 
 STAR_TABLES = ("dim_users", "dim_locations", "dim_dates", "fact_user_registrations")
 
-REJECTED_RECORDS = schema(run_date=DATE, uuid=TEXT, reasons=TEXT)
-SKIPPED_RUNS = schema(run_date=DATE, records=LONG, reasons=TEXT)
-RUN_LEDGER = schema(
-    run_date=DATE,
-    records=LONG,
-    outcome=TEXT,
-    cause=TEXT,
-    user_rows=LONG,
-    location_rows=LONG,
-    date_rows=LONG,
-    fact_rows=LONG,
-    finished_at=TIME,
-)
-
 
 class Warehouse:
     """The tables under one folder. Making this object creates nothing."""
@@ -37,22 +20,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.staging = self._table("staging_users", schemas.STAGING_USERS)
-        self.users = self._table("dim_users", schemas.DIM_USERS)
-        self.locations = self._table("dim_locations", schemas.DIM_LOCATIONS)
-        self.dates = self._table("dim_dates", schemas.DIM_DATES)
-        self.facts = self._table("fact_user_registrations", schemas.FACT_USER_REGISTRATIONS)
-        self.star = dict(zip(STAR_TABLES, (self.users, self.locations, self.dates, self.facts), strict=True))
+        self.staging = self._table("staging_users")
+        self.star = {name: self._table(name) for name in STAR_TABLES}
+        self.users, self.locations, self.dates, self.facts = self.star.values()
         self.tables = {"staging_users": self.staging, **self.star}
 
-        self.rejected_users = self._table("rejected_users", REJECTED_RECORDS)
-        self.rejected_locations = self._table("rejected_locations", REJECTED_RECORDS)
-        self.rejected_facts = self._table("rejected_facts", REJECTED_RECORDS)
-        self.skipped_runs = self._table("skipped_runs", SKIPPED_RUNS)
-        self.ledger = self._table("run_ledger", RUN_LEDGER)
-        self.call_log = self._table("api_responses", CALL_LOG)
+        self.rejected_users = self._table("rejected_users")
+        self.rejected_locations = self._table("rejected_locations")
+        self.rejected_facts = self._table("rejected_facts")
+        self.skipped_runs = self._table("skipped_runs")
+        self.ledger = self._table("run_ledger")
         self.logs = [self.rejected_users, self.rejected_locations, self.rejected_facts, self.skipped_runs, self.ledger]
 
+        self.call_log = StoredTable(spark, f"{self.path}/api_responses", CALL_LOG)
+
     @classmethod
     def branch_of(cls, spark: SparkSession, data_dir: str, *names: str) -> "Warehouse":
         """A warehouse in a new workspace whose named tables, by default the whole star, start as in ``data_dir``.
@@ -89,8 +70,8 @@ class Warehouse:
         rows = stored.count()
         return [(name, field.name, place, field.dataType.simpleString(), rows) for place, field in enumerate(own, 1)]
 
-    def _table(self, name: str, columns: StructType) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", columns)
+    def _table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{name}", DECLARED_SCHEMAS[name])
 
 
 def ensure_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

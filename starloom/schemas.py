@@ -122,6 +122,21 @@ LANDING_FILES = schema(file_path=TEXT, size_bytes=LONG, modified_at=TIME)
 REVIEWED_PAIRS = schema(pair_id=LONG, left_uuid=TEXT, right_uuid=TEXT, same_person=FLAG)
 QUALITY_RULES = schema(check_name=TEXT, sql_text=TEXT)
 
+# What a warehouse logs about its loads.
+REJECTED_RECORDS = schema(run_date=DATE, uuid=TEXT, reasons=TEXT)
+SKIPPED_RUNS = schema(run_date=DATE, records=LONG, reasons=TEXT)
+RUN_LEDGER = schema(
+    run_date=DATE,
+    records=LONG,
+    outcome=TEXT,
+    cause=TEXT,
+    user_rows=LONG,
+    location_rows=LONG,
+    date_rows=LONG,
+    fact_rows=LONG,
+    finished_at=TIME,
+)
+
 LOCATION_COLUMNS = DIM_LOCATIONS.names[1:]
 
 # Column limits of the two dimensions, under the names that the columns have in a flat user record.

@@ -30,6 +30,11 @@ DECLARED_SCHEMAS = {
     "landing_files": schemas.LANDING_FILES,
     "reviewed_pairs": schemas.REVIEWED_PAIRS,
     "quality_rules": schemas.QUALITY_RULES,
+    "rejected_users": schemas.REJECTED_RECORDS,
+    "rejected_locations": schemas.REJECTED_RECORDS,
+    "rejected_facts": schemas.REJECTED_RECORDS,
+    "skipped_runs": schemas.SKIPPED_RUNS,
+    "run_ledger": schemas.RUN_LEDGER,
 }
 
 
@@ -56,5 +61,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def create_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table of the data model that the folder holds a temporary view, for use in SQL."""
+    present = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()}
+    for name in present & DECLARED_SCHEMAS.keys():
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def _is_live(root: Folder, name: str) -> bool:
     return name in DECLARED_SCHEMAS and not root.holds(f"{name}.parquet") and root.holds(name)

@@ -7,12 +7,14 @@ only once a small file under ``versions/`` lists that folder. A table has one wr
 
 import json
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.sources.buckets import Buckets
 from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Folder
 
@@ -31,8 +33,9 @@ class _Version(NamedTuple):
     number: int
     folders: list[str]
     steps: dict[str, str]
+    buckets: tuple[str, int] | None = None
 
-    def has_applied(self, steps: tuple[Step, ...]) -> bool:
+    def has_applied(self, steps: Sequence[Step]) -> bool:
         return bool(steps) and all(self.steps.get(writer) == token for writer, token in steps)
 
 
@@ -55,13 +58,16 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, for tools that read it without this library."""
-        return [f"{self.path}/{name}" if name.startswith("data/") else name for name in self._current().folders]
+        return self._folders_of(self._current())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change what this DataFrame holds."""
-        folders = self.folders()
+        version = self._current()
+        folders = self._folders_of(version)
         if not folders:
             return literal_frame(self.spark, [], self.schema)
+        if version.buckets:
+            return Buckets(*version.buckets).read(self.spark, folders[0], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def count(self) -> int:
@@ -80,8 +86,8 @@ class StoredTable:
         self._publish(_Version(1, [Folder(self.spark, path).absolute() for path in parquet_paths], {}))
 
     def append(self, rows: DataFrame, *steps: Step) -> DataFrame:
-        """Add rows. See :meth:`replace` for ``steps`` and the result."""
-        return self._write(rows, steps, keep=True)
+        """Add rows. See :meth:`replace` for ``steps`` and the result. The table is not bucketed afterwards."""
+        return self._write(rows, steps, keep=True, buckets=None)
 
     def replace(self, rows: DataFrame, *steps: Step) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content.
@@ -90,11 +96,22 @@ class StoredTable:
         storage. That includes any columns beyond the table's own, which serve as notes on the
         write and are not shown by :meth:`read`.
         """
-        return self._write(rows, steps, keep=False)
+        return self._write(rows, steps, keep=False, buckets=self._current().buckets)
+
+    def bucket(self, key: str, number: int) -> None:
+        """Rewrite the table in buckets, after which joins on ``key`` do not shuffle it.
+
+        :meth:`replace` keeps the layout. Rows derived from the table are still together by bucket,
+        so that takes no shuffle either.
+        """
+        self._write(self.read().repartition(number, key), (), keep=False, buckets=(key, number))
 
     def compact(self) -> None:
-        """Rewrite a table that has grown by appends into one folder of larger files."""
-        if len(self.folders()) > 1:
+        """Rewrite a table that has grown by appends into larger files, and a bucketed one into a file per bucket."""
+        version = self._current()
+        if version.buckets:
+            self.bucket(*version.buckets)
+        elif len(version.folders) > 1:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
@@ -102,15 +119,18 @@ class StoredTable:
         data = Folder(self.spark, f"{self.path}/data")
         return sorted({data / name for name in data.names()} - set(self.folders()))
 
-    def _write(self, rows: DataFrame, steps: tuple[Step, ...], keep: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, steps: Sequence[Step], keep: bool, buckets: tuple[str, int] | None) -> DataFrame:
         self._require_columns(rows.schema)
         before = self._current()
         if before.has_applied(steps):
             return literal_frame(self.spark, [], rows.schema)
         folder = f"data/{before.number + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        if buckets:
+            Buckets(*buckets).write(rows, f"{self.path}/{folder}")
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
         folders = [*before.folders, folder] if keep else [folder]
-        self._publish(_Version(before.number + 1, folders, before.steps | dict(steps)))
+        self._publish(_Version(before.number + 1, folders, before.steps | dict(steps), buckets))
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
     def _require_columns(self, offered: StructType) -> None:
@@ -118,6 +138,9 @@ class StoredTable:
         if lacking:
             raise TypeError(f"rows for {self.path} lack {', '.join(sorted(lacking))}")
 
+    def _folders_of(self, version: _Version) -> list[str]:
+        return [f"{self.path}/{name}" if name.startswith("data/") else name for name in version.folders]
+
     @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")

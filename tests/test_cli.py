@@ -1,5 +1,6 @@
 """The command line, through a warehouse's life: load, report, erase, export and tidy."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,13 +20,14 @@ def starloom(*arguments) -> int:
 def test_a_warehouse_from_its_first_fetch_to_an_erasure(spark, warehouse, tmp_path, monkeypatch, capsys):
     # A made-up service that always delivers the same two users.
     body = body_of(user("stays"), user("leaves"))
-    monkeypatch.setattr(cli, "Client", lambda: Client(lambda *_: Answer(200, body)))
+    monkeypatch.setattr(cli, "Client", partial(Client, lambda *_: Answer(200, body)))
     here = ("--warehouse", warehouse.path)
     assert starloom("daily", *here, "--run-date", DAY_1, "--url", "https://users.example/api") == 0
 
     starloom("run", "load_reconciliation", "--data-dir", warehouse.path, "--output", tmp_path / "report")
     assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [(DAY_1, 2, 2, 2, 2, 2, 2)]
 
+    starloom("bucket", *here)
     write_parquet(tmp_path / "requests.parquet", [{"user_uuid": "leaves"}], USER_DELETIONS)
     holding_both = warehouse.users.folders()
     starloom("erase", *here, "--requests", tmp_path / "requests.parquet")
@@ -44,11 +46,13 @@ def test_a_warehouse_from_its_first_fetch_to_an_erasure(spark, warehouse, tmp_pa
     assert not set(unused) & {folder for table in warehouse.tables.values() for folder in table.folders()}
 
 
-def test_an_unsuccessful_day_fails_the_command(warehouse, tmp_path, capsys):
+def test_an_unsuccessful_day_fails_the_command_and_shows_in_the_ledger(warehouse, tmp_path, capsys):
     write_parquet(tmp_path / "log.parquet", [response(1, body_of(user(None)))], API_RESPONSES)
     days = ("--run-date", DAY_1, "--through", DAY_2)
     assert starloom("daily", "--warehouse", warehouse.path, *days, "--responses", tmp_path / "log.parquet") == 1
     assert [line.split("\t")[1] for line in capsys.readouterr().out.splitlines()] == ["blocked", "empty"]
+    starloom("sql", "SELECT cause FROM run_ledger WHERE outcome = 'blocked'", "--data-dir", warehouse.path)
+    assert "dq_no_null_uuid" in capsys.readouterr().out
 
 
 def test_a_backfill_loads_the_sound_runs(spark, warehouse, landing, capsys):

@@ -77,5 +77,6 @@ def test_an_assertion_passes_only_on_a_true_first_cell(spark, tmp_path):
 
 
 def test_the_assertions_pass_together_and_leave_no_views(spark, tmp_path):
-    assert verdicts(spark, tmp_path, ["SELECT 1"]) == [("SELECT 1", "passed", True)]
-    assert not spark.catalog.tableExists("staging_users")
+    session = spark.newSession()
+    assert verdicts(session, tmp_path, ["SELECT 1"]) == [("SELECT 1", "passed", True)]
+    assert not session.catalog.tableExists("staging_users")

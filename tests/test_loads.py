@@ -85,7 +85,10 @@ def test_the_calendar_covers_21_years(loaded):
     assert days[0] == (1136073600, date(2006, 1, 1), 2006, 1, 1, 1, "Sunday   ", True)
 
 
-def test_a_returning_user_keeps_their_username_and_their_fact(spark, as_if_large, loaded, branch):
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_a_returning_user_keeps_their_username_and_their_fact(spark, as_if_large, loaded, branch, buckets):
+    if buckets:
+        branch.users.bucket("user_uuid", buckets)
     load_batch(branch, Batch.of_run(frame(spark, SECOND_BATCH), DAY_2))
     before, after = snapshot(loaded), snapshot(branch)
     changed = branch.users.read().where(F.col("updated_at").cast("date") == DAY_2)

@@ -12,6 +12,7 @@ from starloom.session import child_session, in_parallel
 from starloom.sources.database import embedded_database
 from starloom.sources.storage import Folder, Workspace, shared_scratch
 from starloom.sources.tables import Step, StoredTable
+from tests.comparing import plan_of
 
 NUMBERS = schema(id=LONG)
 
@@ -61,6 +62,18 @@ def test_compacting_keeps_rows_and_steps_and_deletes_nothing(spark, table):
     assert table.unused_folders() == earlier and all(Path(folder).exists() for folder in earlier)
 
 
+def test_a_bucketed_table_is_merged_into_without_being_shuffled(spark, as_if_large, table):
+    table.append(spark.range(100))
+    table.bucket("id", 5)
+    for last in (150, 200):
+        merged = StoredTable(spark, table.path, NUMBERS).read().join(spark.range(50, last), "id", "full")
+        assert plan_of(merged).count("Exchange") == 1
+        table.replace(merged)
+        assert ids(table.read()) == list(range(last))
+        assert len(table.read().inputFiles()) == 5
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
 def test_adopted_data_is_never_changed(spark, table, tmp_path):
     source = str(tmp_path / "source")
     spark.range(2).write.parquet(source)
