@@ -13,6 +13,10 @@ class MissingBatch(LoadError):
     """The landing folder holds no batch for the requested run date."""
 
 
+class MissingTable(LoadError):
+    """The data folder lacks a table that the job reads."""
+
+
 class GateFailed(LoadError):
     """A batch failed quality checks; ``checks`` names them."""
 

@@ -72,7 +72,10 @@ class DailyLoad:
         return self.catch_up([run_date], responses)[0]
 
     def catch_up(self, run_dates: Iterable[date], responses: DataFrame) -> list[RunResult]:
-        """Run several dates, with the result of running each in turn but only one write per table of the star."""
+        """Run several dates, with the result of running each in turn but only one write per table of the star.
+
+        If an earlier attempt crashed after writing a table, the ledger shows that table's final size for every date.
+        """
         run_dates = sorted(set(map(require_run_date, run_dates)))
         if self.assertions and len(run_dates) > 1:
             # An assertion may look at the users that the run before has loaded.

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
+from starloom.errors import MissingTable
 from starloom.sources.landing import LandingFolder
 from starloom.sources.storage import Folder
 from starloom.sources.tables import StoredTable
@@ -69,4 +70,9 @@ def create_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def _is_live(root: Folder, name: str) -> bool:
-    return name in DECLARED_SCHEMAS and not root.holds(f"{name}.parquet") and root.holds(name)
+    """Whether the table is part of a warehouse rather than an export. It must be one of the two."""
+    if root.holds(f"{name}.parquet"):
+        return False
+    if name in DECLARED_SCHEMAS and root.holds(name):
+        return True
+    raise MissingTable(f"{root.path} holds no table {name}")
