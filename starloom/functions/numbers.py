@@ -37,6 +37,7 @@ def to_decimal(text: Column | str, kind: DecimalType) -> Column:
 
 def overflows(text: Column | str, kind: DecimalType) -> Column:
     """Whether the text is a number too large for the type, once rounded to its scale."""
-    # Only values near or beyond the limit pay for the exact conversion.
-    near_limit = F.abs(as_column(text).try_cast("double")) >= 10.0 ** (kind.precision - kind.scale) / 2
-    return F.when(near_limit, is_number(text) & to_decimal(text, kind).isNull()).otherwise(False)
+    text, limit = as_column(text), 10.0 ** (kind.precision - kind.scale)
+    size = F.abs(text.try_cast("double"))
+    # Only values near the limit pay for the exact conversion.
+    return F.when(size >= limit / 2, is_number(text) & ((size > limit) | text.try_cast(kind).isNull())).otherwise(False)

@@ -51,7 +51,7 @@ class Limits:
 
     def violations(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per value that breaks a limit: the ``keep`` columns, ``column_name`` and ``rule``."""
-        broken = self.misfits(rows).select(*keep, F.explode(F.split("reasons", ",")).alias("reason"))
+        broken = rows.select(*keep, F.explode(F.split(self.reasons, ",")).alias("reason"))
         return broken.select(
             *keep,
             F.substring_index("reason", ":", 1).alias("column_name"),

@@ -27,6 +27,7 @@ MAX_MODEL_ROWS = 200_000
 ORDINARY_BITS = 5.0
 
 _IDENTITY = ["record_id", "run_date", "uuid"]
+_SHAPED = ["first_name", "last_name", "username", "email", "nationality"]
 
 
 def describe_records(records: DataFrame) -> DataFrame:
@@ -34,7 +35,9 @@ def describe_records(records: DataFrame) -> DataFrame:
 
     A cell is a number whose upper half is a hash of the trait and its context, and whose lower half one of the value.
     """
-    prepared = records.withColumns({"born": real_date("dob_date"), "registered": real_date("registered_date")})
+    dated = records.withColumns({"born": real_date("dob_date"), "registered": real_date("registered_date")})
+    # One loop over the texts. Spelt out for each, the generated code is too long for the JVM to compile.
+    prepared = dated.withColumn("shapes", F.transform(F.array(*_SHAPED), _shape))
     cells = {
         name: F.shiftleft(F.hash(F.lit(name), context).cast("long"), 32) + F.pmod(F.hash(value), F.lit(2**32))
         for name, (context, value) in _traits().items()
@@ -82,7 +85,7 @@ def suspicious_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait's name, with the context that it is judged in and its value."""
     anywhere, country = F.lit(0), F.col("country")
-    traits = {f"{name}_shape": (anywhere, _shape(name)) for name in ("first_name", "last_name", "username", "email")}
+    traits = {f"{name}_shape": (anywhere, F.get("shapes", place)) for place, name in enumerate(_SHAPED)}
     for name in ("phone", "cell"):
         traits[f"{name}_shape"] = (anywhere, F.concat(F.translate(name, "123456789", "000000000"), _is_filler(name)))
     longest = F.greatest(*map(F.length, ("first_name", "last_name", "username", "email", "street_name", "city")))
@@ -97,15 +100,14 @@ def _traits() -> dict[str, tuple[Column, Column]]:
         "age_at_registration": (anywhere, F.floor(completed_years("born", "registered") / 10)),
         "registered_in_future": (anywhere, (F.col("registered") > F.col("run_date")).eqNullSafe(True)),
         "reported_age": (anywhere, (age_gap > 1).eqNullSafe(True)),
-        "nationality_shape": (anywhere, _shape("nationality")),
         "position_for_country": (country, area),
         "time_zone_for_country": (country, F.col("timezone_offset")),
     }
 
 
-def _shape(name: str) -> Column:
+def _shape(text: Column) -> Column:
     """The kinds of characters in a text, in order: ``Ann-Marie 2`` gives ``Aa-Aa 9``."""
-    shape = F.col(name)
+    shape = text
     for run, mark in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), ("[0-9]+", "9")):
         shape = F.regexp_replace(shape, run, mark)
     return shape

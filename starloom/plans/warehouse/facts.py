@@ -37,12 +37,10 @@ def add_facts(warehouse: Warehouse, batch: Batch, calendar: DataFrame, limits: L
     for day, key in (("born", "dob_date_key"), ("registered", "reg_date_key")):
         factless = with_date_key(factless, day, calendar, key)
     obstacle = _obstacle(F.isnull("dob_date_key"), F.isnull("reg_date_key"))
-    judged = materialize(
-        factless.select(
-            *("run_date", "uuid", *ADDRESS, "born", "registered", "dob_date_key", "reg_date_key"),
-            (F.coalesce(limits.reasons, obstacle) if limits else obstacle).alias("reasons"),
-        )
-    )
+    if limits:
+        obstacle = F.coalesce(limits.reasons, obstacle)
+    needed = ["run_date", "uuid", *ADDRESS, "born", "registered", "dob_date_key", "reg_date_key"]
+    judged = materialize(factless.select(*needed, obstacle.alias("reasons")))
     rejected = judged.where(F.isnotnull("reasons")).select(REJECTED_RECORDS.names)
     facts, _ = in_parallel(
         warehouse.spark,

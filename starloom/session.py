@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A load generates more classes than the default cache of 100 holds, and would compile each of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a longer method, so such a stage is better run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

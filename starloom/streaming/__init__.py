@@ -1,9 +1,10 @@
 """Structured Streaming jobs.
 
-Each job is a function that takes streaming DataFrames and returns a ``DataStreamWriter``, to be
-given a checkpoint and a trigger and started. The ``(spark, data_dir)`` function beside it replays
-exported tables through the job, stopping and resuming it between increments.
+Each job takes streaming DataFrames and returns a ``DataStreamWriter``, to be given a checkpoint
+and a trigger and started. The ``(spark, data_dir)`` function beside it replays stored tables
+through the job, stopping and resuming it between increments.
 
 The service and its log deliver arbitrarily late, so no job sets a watermark and no row is dropped.
-State therefore grows with the number of keys; start the jobs from ``streaming_session``, which keeps it on disk.
+What a job remembers therefore grows with the number of keys. Start the jobs from
+``streaming_session``, which keeps their state on disk.
 """

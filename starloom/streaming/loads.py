@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from starloom.functions.logic import all_labels
+from starloom.functions.logic import all_labels, any_of
 from starloom.operators.broadcasts import KeySet
 from starloom.operators.merge import first_per_key
 from starloom.plans.quality.gate import record_faults
@@ -55,7 +55,9 @@ def upsert_users(records: DataFrame, warehouse: Warehouse, quarantine: StoredTab
     """
     users = StoredTable(warehouse.spark, warehouse.users.path, ORDERED_USERS)
     faults = record_faults()
-    blanks = all_labels({"blank_uuid": faults["blank_uuids"], "missing_required": faults["missing_required"]})
+    blanks = {"blank_uuid": faults["blank_uuids"], "missing_required": faults["missing_required"]}
+    rejected = any_of([*blanks.values(), USER_LIMITS.broken])
+    reasons = F.concat_ws(",", all_labels(blanks), USER_LIMITS.reasons)
 
     def accept(accepted: DataFrame, at_most: int, step: Step) -> None:
         stored, delivered = users.read(), KeySet(accepted.selectExpr("uuid AS user_uuid"), at_most)
@@ -63,11 +65,10 @@ def upsert_users(records: DataFrame, warehouse: Warehouse, quarantine: StoredTab
         users.replace(merged.unionByName(delivered.untouched(stored)), step)
 
     def merge(increment: DataFrame, step: Step) -> None:
-        judged = increment.withColumn("reasons", F.concat_ws(",", blanks, USER_LIMITS.reasons))
         in_parallel(
             warehouse.spark,
-            lambda: accept(judged.where(F.col("reasons") == ""), increment.count(), step),
-            lambda: quarantine.append(judged.where(F.col("reasons") != ""), step),
+            lambda: accept(increment.where(~rejected), increment.count(), step),
+            lambda: quarantine.append(increment.where(rejected).withColumn("reasons", reasons), step),
         )
 
     return for_each_increment(records.select(USER_RECORDS.names), merge)

@@ -1,4 +1,4 @@
-"""Jobs that watch the stream of landed records: its quality, its new addresses and users who should be gone."""
+"""Jobs that watch the stream of landed records: its quality, and the addresses that it brings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.functions.logic import all_of, none_null
 from starloom.operators.broadcasts import KeySet
 from starloom.plans.quality.gate import REQUIRED_FIELDS, record_faults
-from starloom.schemas import ADDRESS, DATE, DATE_COLUMNS, FLAG, INT, LONG, TEXT, TIME, schema
+from starloom.schemas import ADDRESS, DATE, DATE_COLUMNS, FLAG, INT, LONG, TEXT, schema
 from starloom.sources.catalog import read_table, read_tables
 from starloom.sources.storage import materialize
 from starloom.sources.tables import Step, StoredTable
 from starloom.streaming.replay import Replay
-from starloom.streaming.runtime import first_delivery, for_each_increment, keep_current
-
-ALERT_DAYS = 7
+from starloom.streaming.runtime import for_each_increment, keep_current
 
 QUALITY_COUNTERS = schema(
     run_date=DATE, whole_run=FLAG, uuid=TEXT, records=LONG, blank_uuids=LONG, missing_required=LONG, bad_dates=LONG
@@ -29,7 +27,6 @@ RUN_QUALITY = schema(
     passed=FLAG,
 )
 NEW_ADDRESSES = schema(street_number=INT, street_name=TEXT, postcode=TEXT, record_id=LONG)
-ALERTS = schema(deletion_id=LONG, record_id=LONG, user_uuid=TEXT, requested_at=TIME, run_date=DATE, extracted_at=TIME)
 
 
 def watch_quality(records: DataFrame, counters: StoredTable, report: StoredTable) -> DataStreamWriter:
@@ -65,22 +62,6 @@ def announce_addresses(records: DataFrame, locations: DataFrame, announced: Stor
     return for_each_increment(records.where(none_null(ADDRESS)).select(NEW_ADDRESSES.names), announce)
 
 
-def alert_on_erased_users(records: DataFrame, deletions: DataFrame, path: str, slices: int = 16) -> DataStreamWriter:
-    """Append an alert to ``path`` for each record delivered within a week of its user's request to be removed.
-
-    A user's records are spread over ``slices`` tasks, at the price of as many copies of each request.
-    The number must stay the same for as long as a checkpoint is used.
-    """
-    requests = first_delivery(deletions.where(F.isnotnull("user_uuid")), "deletion_id").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-    )
-    deliveries = records.withColumnRenamed("uuid", "user_uuid").withColumn("slice", F.pmod(F.hash("record_id"), slices))
-    asked = F.col("requested_at")
-    soon_after = F.col("extracted_at").between(asked, asked + F.expr(f"INTERVAL {ALERT_DAYS} DAYS"))
-    alerts = deliveries.join(requests, ["user_uuid", "slice"]).where(soon_after)
-    return alerts.select(ALERTS.names).writeStream.format("parquet").option("path", path)
-
-
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived records through :func:`watch_quality`, and return the last report."""
     checked = read_table(spark, data_dir, "landed_users").select("run_date", "uuid", *REQUIRED_FIELDS, *DATE_COLUMNS)
@@ -100,16 +81,6 @@ def stream_new_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return announced.read()
 
 
-def stream_erased_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived records and the removal requests against each other, and return the alerts."""
-    landed, deletions = read_tables(spark, data_dir, "landed_users", "user_deletions")
-    deliveries = landed.select("record_id", "run_date", "extracted_at", "uuid")
-    replay = Replay(spark, "stream-alerts").feed(deliveries).feed(deletions)
-    path = replay.workspace / "alerts"
-    replay.run(lambda records, requests: alert_on_erased_users(records, requests, path))
-    return spark.read.schema(ALERTS).parquet(path)
-
-
 def _run_quality(counters: DataFrame) -> DataFrame:
     whole_run = F.col("whole_run")
     runs = counters.groupBy("run_date").agg(

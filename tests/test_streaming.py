@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starloom.functions.duckdb_sql import ADDRESS
-from starloom.schemas import API_RESPONSES, DIM_LOCATIONS, EXTRACTED_USERS, LANDED_USERS
+from starloom.schemas import API_RESPONSES, DIM_LOCATIONS, EXTRACTED_USERS, LANDED_USERS, USER_DELETIONS
 from starloom.sources.tables import StoredTable
-from starloom.streaming import loads, monitors, responses
+from starloom.streaming import erasures, loads, monitors, responses
 from starloom.streaming.duckdb_sql import UNKNOWN_ADDRESSES
 from starloom.streaming.runtime import streaming_session
 from tests.builders import DAY_1, DAY_2, DAY_3, body_of, frame, landed, response, user, write_parquet
@@ -118,6 +118,24 @@ def test_an_address_is_announced_by_the_increment_that_first_brings_it(spark, as
     assert rows_of(announced.read(), "street_number", "record_id") == [(1, 2), (2, 5)]
 
 
+def test_an_alert_is_raised_once_whichever_half_comes_first(spark, as_if_large, tmp_path):
+    watch = erasures.ErasureWatch(spark, tmp_path / "erasures")
+
+    def job(events):
+        return watch.watch(events.where("record_id IS NOT NULL"), events.where("deletion_id IS NOT NULL"))
+
+    stream = Rehearsal(spark, tmp_path, StructType([*LANDED_USERS, *USER_DELETIONS]), job)
+    early_record, late_record = landed({DAY_2: [user("a"), user("b")]})
+    late_request, early_request = (
+        {"deletion_id": number, "user_uuid": uuid, "requested_at": datetime(2026, 6, 8)}
+        for number, uuid in enumerate("ab", 1)
+    )
+    stream.deliver(early_record, early_request)
+    stream.deliver(late_record, late_request, late_request, early_request)
+    stream.replay_last()
+    assert rows_of(watch.alerts.read(), "deletion_id", "record_id") == [(1, 1), (2, 2)]
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_every_unknown_address_of_the_archive_is_announced_once(spark, data_dirs, tables):
     announced = monitors.stream_new_addresses(spark, data_dirs[tables])
