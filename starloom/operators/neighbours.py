@@ -6,33 +6,41 @@ and so on. Those that find nobody there stand apart from each other, so few of t
 and every place is compared with a bounded number of searchers.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import EARTH_RADIUS_M, unit_vector
 from starloom.operators.broadcasts import short_list_join
 from starloom.operators.skew import spread_join
-from starloom.sources.storage import materialize
+from starloom.sources.storage import Workspace, materialize
+from starloom.sources.tables import store
 
 MAX_SEARCHERS_PER_CUBE = 64
 
 _AXES = ("x", "y", "z")
 # A cube's edge in search radii. Larger cubes mean fewer copies of each searcher but more comparisons.
 _RADII_PER_EDGE = 4
+# Distance and key are compared as one number, with the key in the last 20 digits. The least of
+# a struct would have Spark sort all candidates, whereas the least of a number takes a hash table.
+_KEY_DIGITS = Decimal(10**20)
 
 
 def nearest_neighbours(places: DataFrame, key: str, radius_m: int) -> DataFrame:
     """For each place (``key``, ``latitude``, ``longitude``), the ``nearest_key`` within the radius and ``distance_m``.
 
     Distances are rounded to whole metres before they are compared, and ties go to the smallest key.
-    Both columns are null for a place without a neighbour.
+    Keys are integers. Both columns are null for a place without a neighbour.
     """
     at_pole = F.abs("latitude") == 90
     places = places.select(key, "latitude", F.when(at_pole, 0).otherwise(F.col("longitude")).alias("longitude"))
     position = ["latitude", "longitude"]
 
     # Places at one position search as a single point, which goes by the smallest of their keys.
-    points = materialize(places.groupBy(position).agg(F.min(key).alias("point")).withColumns(unit_vector(*position)))
+    points = places.groupBy(position).agg(F.min(key).alias("point")).withColumns(unit_vector(*position))
+    # A checkpoint would keep Spark's estimate of the size, which is far too low, and invite a huge broadcast.
+    points = store(points, Workspace(places.sparkSession, "points").path)
     members = spread_join(places, points.select(*position, "point"), position, "inner", [key]).select(key, "point")
     members = materialize(members)
 
@@ -69,12 +77,15 @@ def _compare(searchers: DataFrame, points: DataFrame, radius_m: int) -> DataFram
     dx, dy, dz = (F.col(axis) - F.col(f"other_{axis}") for axis in _AXES)
     chord = F.sqrt(dx * dx + dy * dy + dz * dz)
     distance = F.floor(2 * EARTH_RADIUS_M * F.asin(chord / 2) + 0.5).cast("int")
+    least_distance = F.round(F.col("least") / _KEY_DIGITS).cast("int")
+    least_key = (F.col("least") - least_distance * _KEY_DIGITS).cast(points.schema["point"].dataType)
     return (
         spread_join(others, searchers, ["cube"], "inner", ["other"])
         .where((chord <= reach) & (F.col("other") != F.col("point")))
         .groupBy("point")
-        .agg(F.min(_neighbour(distance, F.col("other"))).alias("nearest"))
-        .where(F.col("nearest.distance_m") <= radius_m)
+        .agg(F.min(distance * _KEY_DIGITS + F.col("other")).alias("least"))
+        .where(least_distance <= radius_m)
+        .select("point", _neighbour(least_distance, least_key).alias("nearest"))
     )
 
 

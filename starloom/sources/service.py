@@ -76,7 +76,8 @@ class Client:
         result calls the service again, so store it before using it.
         """
         if self.tasks:
-            requests = requests.repartition(self.tasks, "request_id")
+            # By the id itself, Spark would reuse an earlier shuffle and coalesce these tiny rows into one task.
+            requests = requests.repartition(self.tasks, F.xxhash64("request_id"))
         own_id = F.try_add(F.try_multiply("request_id", F.lit(MAX_ATTEMPTS + 1)), "attempt")
         calls = requests.mapInArrow(self._call_all, CALL_LOG)
         return calls.withColumn("response_id", F.coalesce("response_id", own_id))

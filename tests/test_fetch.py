@@ -5,7 +5,9 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 
+from starloom.operators.sizes import shuffle_partitions
 from starloom.plans.ingest.fetch import api_live_fetch, daily_requests, fetch, request_outcomes, with_page_size
 from starloom.sources.literals import literal_frame
 from starloom.sources.service import Answer, Client, http_get
@@ -60,6 +62,13 @@ def test_the_live_fetch_asks_once_per_request_for_a_full_page(spark, data_dirs):
     assert all(call.url.endswith("?results=1000") and call.records == 2 for call in calls)
 
 
+def test_calls_are_spread_over_the_tasks_however_small_the_requests(spark):
+    tasks = shuffle_partitions(spark)
+    client = Client(lambda *_: Answer(200, str(TaskContext.get().partitionId())), retries=0, tasks=tasks)
+    requests = daily_requests(spark, "https://a.example", DAY_1, 100).repartition(2).dropDuplicates(["request_id"])
+    assert len({call.body for call in client.call(requests).collect()}) == tasks
+
+
 def test_the_page_size_replaces_any_other(spark):
     urls = {
         "https://a.example/api": "https://a.example/api?results=1000",

@@ -63,11 +63,12 @@ def test_nearest_neighbours_in_a_crowd_at_the_pole_and_across_longitude_180(spar
     places = scatter(300, 48.0, 11.0, 0.002) + scatter(100, 48.1, 10.9, 0.2) + [(5.0, 5.0)] * 4
     places += [(10.0, 179.999), (10.0, -179.999), (90.0, 0.0), (90.0, 77.0), (89.999, -120.0), (5.000001, 5.0)]
     random.shuffle(places)
+    keyed = dict(zip([-(2**63), 2**63 - 1, *range(-200, len(places) - 202)], places, strict=True))
     expected = []
-    for key, place in enumerate(places):
-        distance, nearest = min((whole_metres(place, to), other) for other, to in enumerate(places) if other != key)
+    for key, place in sorted(keyed.items()):
+        distance, nearest = min((whole_metres(place, to), other) for other, to in keyed.items() if other != key)
         expected.append((key, nearest, distance) if distance <= 1_000 else (key, None, None))
 
-    rows = [(key, *place) for key, place in enumerate(places)]
+    rows = [(key, *place) for key, place in keyed.items()]
     table = literal_frame(spark, rows, "key long, latitude double, longitude double")
     assert rows_of(nearest_neighbours(table, "key", 1_000)) == expected
