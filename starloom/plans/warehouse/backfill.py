@@ -7,7 +7,6 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.functions.dates import real_date
 from starloom.functions.logic import any_of
@@ -64,7 +63,7 @@ def load_runs(warehouse: Warehouse, sound: Batch) -> DataFrame:
         lambda: add_locations(warehouse, sound),
         lambda: fill_calendar(warehouse.dates, FIRST_DAY, LAST_DAY),
     )
-    return add_facts(warehouse, sound, warehouse.dates.read().where(F.col("full_date").between(FIRST_DAY, LAST_DAY)))
+    return add_facts(warehouse, sound, within=(FIRST_DAY, LAST_DAY))
 
 
 def dim_users_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

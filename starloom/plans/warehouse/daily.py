@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 _LIMITS = {"dim_users": USER_LIMITS, "dim_locations": LOCATION_LIMITS}
 
+_Loader = Callable[[Warehouse, Batch], DataFrame]
 # For each table of the star, in order: how many rows each run added.
 _Growth = list[Counter[date]]
 
@@ -95,7 +96,7 @@ class DailyLoad:
 
         faults = batch_faults(staged, "run_date", also={name: limits.broken for name, limits in _LIMITS.items()})
         counted, steps = in_parallel(spark, faults.collect, lambda: steps_by_content(staged))
-        judged = {run.run_date: self._judge(run) for run in counted}
+        judged = {run.run_date: self._result_of(run) for run in counted}
         results = [judged.get(day) or RunResult(day, 0, "empty", "no response holds a user") for day in run_dates]
 
         admitted = [result for result in results if result.outcome in ("loaded", "failed")]
@@ -103,7 +104,7 @@ class DailyLoad:
         self._enter_in_ledger(results, list(sizes.values()), growth)
         return results
 
-    def _judge(self, faults: Row) -> RunResult:
+    def _result_of(self, faults: Row) -> RunResult:
         if failed := failed_checks(faults) + self._unmet_assertions():
             return RunResult(faults.run_date, faults.records, "blocked", ", ".join(failed))
         if unfit := tuple(name for name in _LIMITS if faults[name]):
@@ -124,28 +125,24 @@ class DailyLoad:
     def _merge(self, staged: DataFrame, admitted: list[RunResult], steps: Mapping[date, Step]) -> _Growth:
         warehouse = self.warehouse
 
-        def load(table: StoredTable, must_fit: set[str], write: Callable[..., DataFrame]) -> Counter[date]:
-            due = {
-                run.run_date: run.records
-                for run in admitted
-                if must_fit.isdisjoint(run.unfit) and not table.has_applied(steps[run.run_date])
-            }
+        def load(table: StoredTable, loader: _Loader, must_fit: set[str], setting: str = "") -> Counter[date]:
+            sizes = {run.run_date: run.records for run in admitted if must_fit.isdisjoint(run.unfit)}
+            named = {day: Step(steps[day].writer, steps[day].token + setting) for day in sizes}
+            due = {day: size for day, size in sizes.items() if not table.has_applied(named[day])}
             if not due:
                 return Counter()
-            written = write(warehouse, Batch.of_runs(staged, due, *(steps[run_date] for run_date in due)))
+            written = loader(warehouse, Batch.of_runs(staged, due, *(named[day] for day in due)))
             return Counter(dict(written.groupBy("loaded_on").count().collect()))
 
-        def write_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
-            return add_facts(warehouse, batch, warehouse.dates.read()).selectExpr("date(created_at) AS loaded_on")
-
         warehouse.ensure()
         users, locations, days = in_parallel(
             warehouse.spark,
-            lambda: load(warehouse.users, {"dim_users"}, merge_users),
-            lambda: load(warehouse.locations, {"dim_locations"}, add_locations),
+            lambda: load(warehouse.users, merge_users, {"dim_users"}),
+            lambda: load(warehouse.locations, add_locations, {"dim_locations"}),
             lambda: fill_calendar(warehouse.dates, self.first_day, self.last_day).count(),
         )
-        facts = load(warehouse.facts, set(_LIMITS), write_facts)
+        # With another calendar, a batch that was loaded before can give further facts.
+        facts = load(warehouse.facts, add_facts, set(_LIMITS), setting=f" for {self.first_day}/{self.last_day}")
         return [users, locations, Counter({admitted[0].run_date: days}), facts]
 
     def _enter_in_ledger(self, results: list[RunResult], sizes: list[int], growth: _Growth) -> None:

@@ -24,14 +24,19 @@ from starloom.sources.storage import Workspace, materialize
 from starloom.sources.tables import store
 
 
-def add_facts(warehouse: Warehouse, batch: Batch, calendar: DataFrame, limits: Limits | None = None) -> DataFrame:
-    """Append a fact for each user who has none, from their earliest record that allows one; returns the added facts.
-
-    The dimensions must have been loaded from the same batch. ``calendar`` is the date dimension,
-    or the part of it that facts may point to. Records that break ``limits``, lack part of their
-    address or have a date outside the calendar go to the warehouse's ``rejected_facts``. A fact
-    is written once: its location and ages stay those of the run that created it.
+def add_facts(
+    warehouse: Warehouse, batch: Batch, limits: Limits | None = None, within: tuple[date, date] | None = None
+) -> DataFrame:
+    """Append a fact for each user who has none, from their earliest record that allows one.
+
+    The dimensions must have been loaded from the same batch. Records that break ``limits``, lack part
+    of their address, or have a date that is not in the calendar or not ``within`` the two days go to
+    the warehouse's ``rejected_facts``. A fact is written once: its location and ages stay those of
+    the run that it was ``loaded_on``. Returns the added facts, with that column.
     """
+    calendar = warehouse.dates.read()
+    if within:
+        calendar = calendar.where(F.col("full_date").between(*within))
     known = batch.keys("user_uuid").touched(warehouse.facts.read())
     factless = _with_real_dates(batch.records.join(_users_with_fact(known), "uuid", "left_anti"))
     for day, key in (("born", "dob_date_key"), ("registered", "reg_date_key")):
@@ -105,6 +110,7 @@ def _new_facts(warehouse: Warehouse, batch: Batch, qualified: DataFrame) -> Data
         # Stored facts hold the age at registration here too. fact_age_refresh turns it into years of membership.
         age_at_registration.alias("registered_years"),
         midnight("run_date").alias("created_at"),
+        F.col("run_date").alias("loaded_on"),
     )
     return assign_keys(facts, warehouse.facts.read(), "registration_id", ["created_at", "user_uuid"])
 

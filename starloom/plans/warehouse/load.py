@@ -51,7 +51,7 @@ def load_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Add the facts, and return them. The dimensions must be done."""
     if warehouse.facts.has_applied(*batch.steps):
         return warehouse.facts.read().limit(0)
-    return add_facts(warehouse, batch, warehouse.dates.read(), STAR_LIMITS)
+    return add_facts(warehouse, batch, STAR_LIMITS)
 
 
 def fact_registrations_load(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:

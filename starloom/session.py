@@ -26,7 +26,10 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
+    """Start a session with the recommended settings, or ``settings`` where they differ.
+
+    Both take precedence over those of ``spark-submit``, under which ``master`` should be left unset.
+    """
     conf = SparkConf().setAppName("starloom").setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

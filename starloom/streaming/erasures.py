@@ -34,7 +34,7 @@ class ErasureWatch:
 
     def watch(self, records: DataFrame, deletions: DataFrame) -> DataStreamWriter:
         """The job on a stream of landed records and one of removal requests."""
-        deliveries = records.withColumnRenamed("uuid", "user_uuid").select(DELIVERIES.names)
+        deliveries = records.withColumn("user_uuid", F.col("uuid")).select(DELIVERIES.names)
         both = deliveries.unionByName(deletions.select(USER_DELETIONS.names), allowMissingColumns=True)
         return for_each_increment(both.where(F.isnotnull("user_uuid")), self._take)
 

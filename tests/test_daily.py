@@ -1,6 +1,8 @@
 """The daily job from responses to ledger."""
 
 import os
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -65,6 +67,14 @@ def test_a_rerun_loads_a_corrected_delivery_but_not_a_repeated_one(spark, tmp_pa
     assert rows_of(job.warehouse.ledger.read(), "user_rows", "location_rows") == [(0, 1), (0, 1), (1, 2)]
 
 
+def test_a_rerun_with_a_wider_calendar_adds_the_facts_that_were_dropped(spark, tmp_path):
+    responses = responses_of(spark, {DAY_1: [user("elder", dob_date="2005-12-31"), user("nomad", street_name=None)]})
+    job = daily_load(spark, tmp_path)
+    job.run(DAY_1, responses)
+    replace(job, first_day=date(2005, 1, 1)).run(DAY_1, responses)
+    assert rows_of(job.warehouse.ledger.read(), "fact_rows", "location_rows") == [(0, 2), (1, 2)]
+
+
 def test_an_unmet_assertion_blocks_the_run_before_any_star_table_exists(spark, tmp_path):
     assertions = {"has_phones": "SELECT COUNT(phone) > 0 FROM staging_users", "is_large": "SELECT false"}
     job = daily_load(spark, tmp_path, assertions=assertions)

@@ -108,7 +108,8 @@ def test_a_replayed_run_adds_no_rows_to_the_star(spark, tmp_path, warehouse):
 
 
 def test_an_address_is_announced_by_the_increment_that_first_brings_it(spark, as_if_large, tmp_path, table):
-    announced, locations = table("announced", monitors.NEW_ADDRESSES), frame(spark, [user("stored")], DIM_LOCATIONS)
+    announced = table("announced", monitors.NEW_ADDRESSES)
+    locations = frame(spark, [user("stored", latitude=None, longitude=None)], DIM_LOCATIONS)
     stream = Rehearsal(spark, tmp_path, LANDED_USERS, monitors.announce_addresses, locations, announced)
     records = landed({DAY_1: [user("a", street_number=number) for number in (12, 1, None, 1, 2)]})
     stream.deliver(*records[:3])
