@@ -21,10 +21,15 @@ from starloom.sources.storage import materialize
 
 
 def delete_users(warehouse: Warehouse, deletions: DataFrame) -> None:
-    """Remove the users named in ``user_uuid`` with their facts and staged rows. Locations may be shared, and stay."""
+    """Remove the users named in ``user_uuid`` from the star, staging and the logs of rejected records.
+
+    Locations may be shared, and stay.
+    """
     doomed = deletions.select("user_uuid").distinct()
-    for table, key in ((warehouse.facts, "user_uuid"), (warehouse.users, "user_uuid"), (warehouse.staging, "uuid")):
+    rejects = (warehouse.rejected_users, warehouse.rejected_locations, warehouse.rejected_facts)
+    for table in (warehouse.facts, warehouse.users, warehouse.staging, *rejects):
         if table.exists():
+            key = "uuid" if "uuid" in table.schema.names else "user_uuid"
             remaining = short_list_join(table.read(), doomed.toDF(key), [key], "left_anti", table.schema.names)
             table.replace(remaining.select(table.schema.names))
 

@@ -156,6 +156,13 @@ def test_a_deletion_that_stops_midway_leaves_no_orphan(spark, branch, monkeypatc
     assert foreign_key_orphans(spark, branch.path).isEmpty()
 
 
+def test_a_deleted_user_is_gone_from_the_logs_too(spark, loaded, branch):
+    branch.rejected_facts.adopt(*loaded.rejected_facts.folders())
+    delete_users(branch, spark.sql("SELECT 'elder' AS user_uuid"))
+    assert rows_of(branch.rejected_facts.read(), "uuid") == [("impossible",), ("lost",), ("nameless",), ("nomad",)]
+    assert branch.sizes() == loaded.sizes() | {"dim_users": 5}
+
+
 def test_merging_and_pruning_locations_loses_no_fact_and_orphans_none(spark, data_dirs):
     warehouse = Warehouse.branch_of(spark, data_dirs["awkward"])
     sizes, orphans = warehouse.sizes(), rows_of(foreign_key_orphans(spark, warehouse.path))
