@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +95,26 @@ class Workspace(Folder):
         return self._files.delete(self._hadoop_path(path), True)
 
 
+class Scratch(Workspace):
+    """The intermediate tables of one computation, which are removed when its ``with`` block ends.
+
+    Unlike a checkpoint, such a table is stored by column and Spark knows its true size. What must
+    outlive the block has to pass through :func:`materialize` inside it.
+    """
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, into a table that outlives any executor."""
+        path = self / uuid.uuid4().hex
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove(self / "")
+
+
 def shared_scratch(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
