@@ -1,97 +1,51 @@
 """Connected components of a graph held as a table of edges.
 
-Each pass shuffles the edges by node, lets every task merge the nodes that its own edges connect,
-and goes on with the much smaller graph between the merged groups. Groups are named after their
-member with the least hash. That random order shrinks even a long chain by a constant factor per
-pass, so the number of passes grows with the logarithm of the graph's size, not with its diameter.
+Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014) until every component is a star around its least node. Neither step adds edges, and
+the number of passes grows with the logarithm of a chain's length. A node's neighbours are never
+gathered: their minimum is aggregated, and hubs are split for the join that hands it out.
 """
 
-import math
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import spread_by, spread_join
-from starloom.sources.storage import materialize
-
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from starloom.operators.skew import spread_join
+from starloom.sources.storage import Scratch, materialize
 
-MAX_EDGES_PER_TASK = 1_000_000
-# Below this share of edges, one more task costs more in extra passes than it saves.
-MIN_EDGES_PER_TASK = 50_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per ``node`` that an edge (``source``, ``target``) links to another.
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """One row per ``node`` of the edges (``source``, ``target``), with a ``component`` named after some member."""
-    edges = materialize(edges.select("source", "target"))
-    passes = []
-    while True:
-        tasks = _task_count(edges, max_edges_per_task)
-        rooted = _merge_within_tasks(edges, tasks)
-        if tasks == 1:
-            labels = materialize(rooted.toDF("node", "component"))
-            break
-        # A node has at most one root per task, which bounds the set.
-        merged = materialize(
-            rooted.groupBy("node").agg(
-                F.collect_set("root").alias("roots"), F.min_by("root", F.xxhash64("root")).alias("root")
-            )
-        )
-        passes.append(merged.select("node", "root"))
-        between_roots = merged.select(F.explode("roots").alias("source"), F.col("root").alias("target"))
-        edges = materialize(between_roots.where(F.col("source") != F.col("target")).distinct())
-    for roots in reversed(passes):
-        resolved = spread_join(roots, labels.toDF("root", "component"), ["root"], "left", ["node"])
-        labels = materialize(resolved.select("node", F.coalesce("component", "root").alias("component")))
-    return labels
+    Its ``component`` is the least node that it reaches, itself included.
+    """
+    links = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
+    with Scratch(edges.sparkSession, "components") as scratch:
+        links = scratch.keep(links.where(F.col("high") != F.col("low")).distinct())
+        while not _are_stars(links):
+            links = scratch.keep(_small_star(scratch.keep(_large_star(links))))
+        centres = links.select("low").distinct().select("low", "low")
+        return materialize(links.union(centres).toDF("node", "component"))
 
 
-def _task_count(edges: DataFrame, max_edges_per_task: int) -> int:
-    count = edges.count()
-    worthwhile = min(edges.sparkSession.sparkContext.defaultParallelism, count // MIN_EDGES_PER_TASK)
-    return max(1, worthwhile, math.ceil(count / max_edges_per_task))
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's greater neighbours over to its least neighbour."""
+    least = _least_neighbours(links).withColumnRenamed("high", "low")
+    return spread_join(links, least, ["low"], "left", ["high"]).select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _merge_within_tasks(edges: DataFrame, tasks: int) -> DataFrame:
-    """``node`` and ``root`` for each node and each task that sees it."""
-    if tasks > 1:
-        edges = edges.union(edges.select("target", "source"))
-    kind = edges.schema["source"].dataType.simpleString()
-    return (
-        spread_by(edges, tasks, ["source"], ["target"])
-        .withColumns({"source_hash": F.xxhash64("source"), "target_hash": F.xxhash64("target")})
-        .mapInArrow(_roots_of_task, f"node {kind}, root {kind}")
-    )
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of them."""
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    joined = spread_join(links, _least_neighbours(links), ["high"], "inner", ["low"])
+    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _roots_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks).dictionary_encode()
-    codes = ends.indices.to_numpy()
-    hashes = np.empty(len(ends.dictionary), np.int64)
-    hashes[codes] = np.concatenate([edges["source_hash"].to_numpy(), edges["target_hash"].to_numpy()])
-    by_hash = np.argsort(hashes)
-    nodes, numbers = ends.dictionary.take(by_hash), np.argsort(by_hash)
-    roots = _least_connected(len(nodes), *np.split(numbers[codes], 2))
-    yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes numbered below ``size``, the least number that each is connected to."""
-    parent = np.arange(size)
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
-    return parent
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a lesser neighbour has no other neighbour."""
+    ends = links.select("high", F.lit(True)).union(links.select("low", F.lit(False))).toDF("node", "has_lesser")
+    unsettled = F.bool_or("has_lesser") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").count() == 0

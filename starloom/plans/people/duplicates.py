@@ -63,11 +63,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = short_list_join(contacts, shared.drop("holders"), ["contact"], "inner", ["source"])
     links = holders.where(F.col("source") != F.col("target"))
 
-    members = connected_components(links).withColumnRenamed("node", "user_uuid")
-    clusters = members.groupBy("component").agg(
-        F.min("user_uuid").alias("cluster_uuid"), F.count("*").alias("cluster_size")
-    )
-    linked = spread_join(members, clusters, ["component"], "inner", ["user_uuid"])
+    members = connected_components(links).toDF("user_uuid", "cluster_uuid")
+    clusters = members.groupBy("cluster_uuid").agg(F.count("*").alias("cluster_size"))
+    linked = spread_join(members, clusters, ["cluster_uuid"], "inner", ["user_uuid"])
     return users.join(linked, "user_uuid", "left").select(
         "user_uuid",
         F.coalesce("cluster_uuid", "user_uuid").alias("cluster_uuid"),

@@ -33,7 +33,7 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     pairs = list(zip(loose[::2], loose[1::2], strict=True))
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs]
 
-    labels = connected_components(literal_frame(spark, edges, "source long, target long"), max_edges_per_task=100)
+    labels = connected_components(literal_frame(spark, edges, "source long, target long"))
     found = {}
     for node, component in labels.collect():
         found.setdefault(component, []).append(node)
