@@ -8,7 +8,7 @@ interval of the array holds all occurrences of a run. The one that comes first i
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import distinct_documents, texts_of, with_edits
+from starloom.llm.corpus import distinct_documents, with_edits
 from starloom.llm.suffix_array import lcp_intervals, suffix_array
 from starloom.operators.skew import spread_join
 from starloom.sources.storage import Scratch, materialize
@@ -17,25 +17,29 @@ from starloom.sources.storage import Scratch, materialize
 _DIGEST = ["hash", "second_hash"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 30) -> DataFrame:
-    """The documents without the lines that repeat earlier ones, and with ``removed_runs``.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, long_line: int = 30, runs_column: str | None = None
+) -> DataFrame:
+    """The documents, with all their columns, without the lines that repeat earlier ones.
 
     A line goes if it is part of a run of at least ``min_lines`` lines that also starts earlier, or if it
     has at least ``long_line`` bytes and occurs earlier by itself. Earlier means in a document with a
     smaller id, or higher up in the same one. Lines are compared exactly, and on the input. Blank
     lines stay and do not interrupt a run.
 
-    ``removed_runs`` lists the maximal runs of deleted lines as ``start`` (from 0) and ``lines``, and replaces
-    a column of that name. All other columns are kept. Null and empty texts stay as they are. Rows
-    without an id take no part, a repeated id counts once, and an empty table gives no rows.
+    If a ``runs_column`` is named, it lists the maximal runs of deleted lines as ``start`` (from 0) and
+    ``lines``. Null and empty texts stay as they are. Rows without an id take no part, a repeated id
+    counts once, and an empty table gives no rows.
     """
-    docs = distinct_documents(docs).drop("removed_runs")
+    docs = distinct_documents(docs)
     with Scratch(docs.sparkSession, "lines") as scratch:
         edits = materialize(_as_runs(_later_copies(_stretches(docs, long_line, scratch), min_lines, scratch)))
     edited = with_edits(docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")), edits)
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("runs")))
-    columns = [(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
-    return edited.select(*columns, F.coalesce("runs", F.array()).alias("removed_runs"))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": text}
+    if runs_column:
+        columns[runs_column] = F.coalesce("runs", F.array())
+    return edited.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _stretches(docs: DataFrame, long_line: int, scratch: Scratch) -> DataFrame:
@@ -45,7 +49,7 @@ def _stretches(docs: DataFrame, long_line: int, scratch: Scratch) -> DataFrame:
     """
     line, holder = F.col("line"), ["doc_id", "number"]
     lines = scratch.keep(
-        texts_of(docs)
+        docs.select(F.col("doc_id").cast("long"), "text")
         .select("doc_id", F.posexplode(F.filter(_numbered_lines(), lambda entry: entry["line"].rlike(r"\S"))))
         .select("doc_id", F.col("pos").alias("position"), "col.*")
         .select(

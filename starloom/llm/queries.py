@@ -1,14 +1,44 @@
 """Each operator applied to the whole of its table in a data folder, with the parameters used in production."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.corpus import is_held_out, texts_of
+from starloom.llm.decontamination import benchmark_matches
+from starloom.llm.language_model import corpus_scores
 from starloom.llm.lines import remove_repeated_lines
 from starloom.llm.packing import cut_pieces, pack_pieces
+from starloom.llm.pii import pseudonymise
+from starloom.llm.quality import quality_scores
 from starloom.llm.search import quantized, top_inner_products
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.substrings import remove_repeated_strings
-from starloom.sources.catalog import read_table
+from starloom.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_scores
+from starloom.llm.unigram import unigram_scores
+from starloom.sources.catalog import read_table, read_tables
+
+log = logging.getLogger(__name__)
+
+# One in so many documents is held out from the classifiers, and from the language model.
+LABEL_FOLDS, TEXT_FOLDS = 5, 10
+
+# The Spark setting that holds the key of the surrogates. Spark hides settings with such names in its logs.
+SURROGATE_KEY_SETTING = "spark.starloom.surrogates.secret"
+_TRIAL_KEY = "for trial runs only"
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """``doc_id`` and ``label`` from a column of the table of labels, without the held-out documents."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(LABEL_FOLDS)).select("doc_id", F.col(column).alias("label"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and whether to keep it, with its source as the host and its language as the path."""
+    docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality")
+    scores = quality_scores(docs, labels, host=F.col("source"), path=F.col("lang"))
+    return scores.withColumns({"keep": F.col("score") >= 0.5, "held_out": is_held_out(LABEL_FOLDS)})
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +52,50 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and which of them most completely."""
+    docs, benchmark = read_tables(spark, data_dir, "documents", "benchmark")
+    best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), F.struct(-F.col("coverage"), "item_id"))
+    found = benchmark_matches(docs, benchmark).groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
+    return (
+        texts_of(docs)
+        .join(found, "doc_id", "left")
+        .select("doc_id", F.col("best").isNotNull().alias("contaminated"), "n_items", "best.*")
+        .fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, drawn with the key in ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        log.warning("%s is not set, so anyone can test guesses against these surrogates", SURROGATE_KEY_SETTING)
+    replaced = pseudonymise(read_table(spark, data_dir, "documents"), key.encode())
+    return replaced.withColumn("n_replaced", F.size("replacements"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with which it has the greatest inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a self-attention model and a unigram model, both of nine tenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(TEXT_FOLDS)
+    scores = unigram_scores(docs, ~held_out).join(corpus_scores(docs, ~held_out), "doc_id")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that has not seen the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_scores(docs, fit_toxicity(docs, training_labels(spark, data_dir, "toxic")))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", is_held_out(LABEL_FOLDS).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"))
@@ -36,7 +104,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that repeat earlier ones, and which lines those were."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_lines(docs, runs_column="removed_runs")
     return cleaned.withColumn("n_removed_lines", _total(F.col("removed_runs.lines")))
 
 

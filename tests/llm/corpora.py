@@ -64,3 +64,8 @@ def by_id(result: DataFrame) -> dict:
 def sample_texts(spark: SparkSession, data_dir: str) -> dict[int, str | None]:
     """The texts of a folder of sample tables."""
     return dict(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect())
+
+
+def labels_of(spark: SparkSession, labels: dict[int | None, int | None]) -> DataFrame:
+    """A table of labels."""
+    return literal_frame(spark, labels.items(), "doc_id long, label int")

@@ -47,7 +47,7 @@ def test_the_suffix_array_is_sorted_and_has_the_true_common_prefixes(spark):
 def test_later_runs_and_long_lines_go_and_short_single_lines_stay(spark):
     notice = "All rights reserved by the makers of this page"
     texts = [f"Home\nAbout\nfirst\n{notice}\n}}", f"second\nHome\n\nAbout\nthird\n}}\nfourth\n{notice}", "About\nHome"]
-    rows = by_id(remove_repeated_lines(documents(spark, texts)))
+    rows = by_id(remove_repeated_lines(documents(spark, texts), runs_column="removed_runs"))
     assert [rows[doc_id].text for doc_id in range(3)] == [texts[0], "second\n\nthird\n}\nfourth", texts[2]]
     assert list(map(tuple, rows[1].removed_runs)) == [(1, 1), (3, 1), (7, 1)]
 
@@ -63,7 +63,7 @@ def test_tangled_runs_match_brute_force(spark, min_lines):
 def test_odd_rows_keep_their_other_columns(odd_docs, as_if_large):
     cleaned = remove_repeated_lines(odd_docs)
     assert texts_in(cleaned) == brute_force(ODD_TEXTS)
-    assert cleaned.columns == [*odd_docs.columns, "removed_runs"] and cleaned.first()["runs"] == "other"
+    assert cleaned.columns == odd_docs.columns and cleaned.first()["runs"] == "other"
 
 
 def test_no_documents(no_docs):
