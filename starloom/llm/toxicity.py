@@ -73,8 +73,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         running = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
         fitting = sizes.where(F.col("size") <= training.bytes_per_class).select("doc_id", running.alias("size"))
         examples = sample.join(F.broadcast(fitting.where(F.col("size") <= training.bytes_per_class)), "doc_id").toArrow()
-    examples = examples.sort_by("doc_id")
-    return train_network(examples["text"].combine_chunks(), examples["label"].to_numpy(), training)
+    order = pc.sort_indices(examples["doc_id"])
+    words = split_bare_words(examples["text"].take(order).combine_chunks())
+    # Arrow would hold on to the memory that splitting took, several times the size of the sample.
+    pa.default_memory_pool().release_unused()
+    return train_network(words, examples["label"].take(order).to_numpy(), training)
 
 
 def toxicity_scores(docs: DataFrame, model: Weights) -> DataFrame:
@@ -91,9 +94,9 @@ def drop_toxic(docs: DataFrame, model: Weights, threshold: float = THRESHOLD) ->
     return distinct_documents(docs).where(_score(docs.sparkSession, model, whole_text()) < threshold)
 
 
-def train_network(texts: pa.Array, labels: np.ndarray, training: Training) -> Weights:
+def train_network(words: Words, labels: np.ndarray, training: Training) -> Weights:
     """The model for a sample of texts that fits into memory."""
-    words, chance = split_bare_words(texts), np.random.default_rng(training.seed)
+    chance = np.random.default_rng(training.seed)
     by_class = [np.flatnonzero((labels == kind) & (np.diff(words.offsets) > 0)) for kind in (0, 1)]
     if not all(map(len, by_class)):
         return {}
@@ -201,8 +204,9 @@ def _initial_embeddings(words: Words, labels: np.ndarray, chance: np.random.Gene
     The first component of an embedding starts as the evidence that its owner marks toxic documents.
     From there the network finds the few telling words in a few hundred steps.
     """
-    parts = [_keys(words.vocabulary[part])[:2] for part in text_slices(words.vocabulary, _VOCABULARY_BYTES_AT_ONCE)]
-    keys = {kind: _distinct(found) for kind, found in zip(("word", "gram"), zip(*parts), strict=True)}
+    keys = dict.fromkeys(("word", "gram"), np.empty(0, np.uint64))
+    for part in text_slices(words.vocabulary, 4 * _VOCABULARY_BYTES_AT_ONCE):
+        keys = {kind: _union(keys[kind], found) for kind, found in zip(keys, _keys(words.vocabulary[part]))}
     spelling = _spell(_table("word", keys["word"]) | _table("gram", keys["gram"]), words.vocabulary)
     holders = {kind: np.zeros((2, len(found) + 1)) for kind, found in keys.items()}
     for label, codes in zip(labels, np.split(words.codes, words.offsets[1:-1]), strict=True):
@@ -222,8 +226,9 @@ def _initial_embeddings(words: Words, labels: np.ndarray, chance: np.random.Gene
     return model
 
 
-def _distinct(parts: tuple[np.ndarray, ...]) -> np.ndarray:
-    return pa.chunked_array(parts).unique().to_numpy()
+def _union(known: np.ndarray, more: np.ndarray) -> np.ndarray:
+    merged = np.sort(np.append(known, more))
+    return merged[changes(merged)]
 
 
 def _toxic_evidence(clean: np.ndarray, toxic: np.ndarray, z: float = 3.0) -> np.ndarray:
