@@ -4,14 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.schemas import USER_ORIGINS
 from starloom.session import in_parallel
-from starloom.sources.catalog import DECLARED_SCHEMAS, table_folders
+from starloom.sources.catalog import DECLARED_SCHEMAS, branch_table
 from starloom.sources.literals import literal_frame
 from starloom.sources.service import CALL_LOG
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import StoredTable
 
 STAR_TABLES = ("dim_users", "dim_locations", "dim_dates", "fact_user_registrations")
+# The logs that name single users, by a column ``uuid``.
+RECORD_LOGS = ("rejected_users", "rejected_locations", "rejected_facts", "unsound_records", "unpublished_rows")
 
 
 class Warehouse:
@@ -25,12 +28,13 @@ class Warehouse:
         self.users, self.locations, self.dates, self.facts = self.star.values()
         self.tables = {"staging_users": self.staging, **self.star}
 
-        self.rejected_users = self._table("rejected_users")
-        self.rejected_locations = self._table("rejected_locations")
-        self.rejected_facts = self._table("rejected_facts")
+        self.record_logs = [self._table(name) for name in RECORD_LOGS]
+        self.rejected_users, self.rejected_locations, self.rejected_facts = self.record_logs[:3]
+        self.unsound_records, self.unpublished_rows = self.record_logs[3:]
         self.skipped_runs = self._table("skipped_runs")
+        self.recovered_runs = self._table("recovered_runs")
         self.ledger = self._table("run_ledger")
-        self.logs = [self.rejected_users, self.rejected_locations, self.rejected_facts, self.skipped_runs, self.ledger]
+        self.logs = [*self.record_logs, self.skipped_runs, self.recovered_runs, self.ledger]
 
         self.call_log = StoredTable(spark, f"{self.path}/api_responses", CALL_LOG)
 
@@ -42,7 +46,7 @@ class Warehouse:
         """
         warehouse = cls(spark, Workspace(spark, "warehouse").path)
         for name in names or STAR_TABLES:
-            warehouse.tables[name].adopt(*table_folders(spark, data_dir, name))
+            branch_table(warehouse.tables[name], data_dir, name)
         return warehouse
 
     def ensure(self) -> None:
@@ -71,7 +75,8 @@ class Warehouse:
         return [(name, field.name, place, field.dataType.simpleString(), rows) for place, field in enumerate(own, 1)]
 
     def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", DECLARED_SCHEMAS[name])
+        hidden = USER_ORIGINS if name == "dim_users" else None
+        return StoredTable(self.spark, f"{self.path}/{name}", DECLARED_SCHEMAS[name], hidden)
 
 
 def ensure_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

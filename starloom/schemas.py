@@ -90,6 +90,10 @@ LANDED_USERS = schema(record_id=LONG, run_date=DATE, extracted_at=TIME, **USER_T
 LANDING_BATCH = schema(record_id=LONG, run_date=DATE, extracted_at=TIME, response_id=LONG, position=INT, **USER_TYPES)
 STAGING_USERS = schema(**USER_TYPES)
 DIM_USERS = schema(user_uuid=TEXT, username=TEXT, **dict.fromkeys(USER_ATTRIBUTES, TEXT), updated_at=TIME)
+# Hidden columns of the user dimension: the records that a row's username and its other values came from, so that
+# older data never overwrites newer. Null comes before every record. A batch load gives no record id.
+RECORD_PLACE = schema(run_date=DATE, record_id=LONG)
+USER_ORIGINS = schema(username_from=RECORD_PLACE, values_from=RECORD_PLACE)
 DIM_LOCATIONS = schema(
     location_key=LONG,
     street_number=INT,
@@ -124,6 +128,9 @@ QUALITY_RULES = schema(check_name=TEXT, sql_text=TEXT)
 
 # What a warehouse logs about its loads.
 REJECTED_RECORDS = schema(run_date=DATE, uuid=TEXT, reasons=TEXT)
+UNSOUND_RECORDS = schema(run_date=DATE, record_id=LONG, uuid=TEXT, reasons=TEXT)
+RECOVERED_RUNS = schema(run_date=DATE, records=LONG, loaded_at=TIME)
+UNPUBLISHED_ROWS = schema(table_name=TEXT, row_key=TEXT, uuid=TEXT, outcome=TEXT, reasons=TEXT, content=TEXT)
 SKIPPED_RUNS = schema(run_date=DATE, records=LONG, reasons=TEXT)
 RUN_LEDGER = schema(
     run_date=DATE,
@@ -135,6 +142,7 @@ RUN_LEDGER = schema(
     date_rows=LONG,
     fact_rows=LONG,
     finished_at=TIME,
+    undeleted_batches=TEXT,
 )
 
 LOCATION_COLUMNS = DIM_LOCATIONS.names[1:]

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed and display: results are the same in any session.
+# These only affect speed, disk use and display: results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets a longer method, so such a stage is better run operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -34,29 +34,38 @@ DECLARED_SCHEMAS = {
     "rejected_users": schemas.REJECTED_RECORDS,
     "rejected_locations": schemas.REJECTED_RECORDS,
     "rejected_facts": schemas.REJECTED_RECORDS,
+    "unsound_records": schemas.UNSOUND_RECORDS,
+    "recovered_runs": schemas.RECOVERED_RUNS,
+    "unpublished_rows": schemas.UNPUBLISHED_ROWS,
     "skipped_runs": schemas.SKIPPED_RUNS,
     "run_ledger": schemas.RUN_LEDGER,
 }
 
 
-def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The Parquet paths that make up a table: its export, or else the current version of the stored table."""
-    root = Folder(spark, data_dir)
+def branch_table(table: StoredTable, data_dir: str, name: str) -> None:
+    """Start a new table as the named one of the data folder, which is neither copied nor ever changed."""
+    root = Folder(table.spark, data_dir)
     if _is_live(root, name):
-        return StoredTable(spark, root / name, DECLARED_SCHEMAS[name]).folders()
-    return [root / f"{name}.parquet"]
+        table.branch_from(StoredTable(table.spark, root / name, DECLARED_SCHEMAS[name]))
+    else:
+        table.adopt(root / f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, with its declared schema if the data model has one."""
+def read_table(spark: SparkSession, data_dir: str, name: str, retired: bool = False) -> DataFrame:
+    """Read a table, with its declared schema if it has one. ``retired`` adds a landing folder's retired files."""
     root, declared = Folder(spark, data_dir), DECLARED_SCHEMAS.get(name)
     if not _is_live(root, name):
         return (spark.read.schema(declared) if declared else spark.read).parquet(root / f"{name}.parquet")
     if name == LANDING_TABLE:
-        return LandingFolder(spark, root / name).read(declared)
+        return LandingFolder(spark, root / name).read(declared, retired=retired)
     return StoredTable(spark, root / name, declared).read()
 
 
+def table_names(spark: SparkSession, data_dir: str) -> set[str]:
+    """The tables of the data model that the folder holds."""
+    return {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()} & DECLARED_SCHEMAS.keys()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -64,8 +73,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def create_views(spark: SparkSession, data_dir: str) -> None:
     """Make each table of the data model that the folder holds a temporary view, for use in SQL."""
-    present = {name.removesuffix(".parquet") for name in Folder(spark, data_dir).names()}
-    for name in present & DECLARED_SCHEMAS.keys():
+    for name in table_names(spark, data_dir):
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 

@@ -1,13 +1,14 @@
 """The landing folder: one batch of Snappy Parquet per run date, under ``run_date=YYYY-MM-DD/``."""
 
 import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 
 _BATCH_PREFIX = "run_date="
 _RETIRED_MARK = "_RETIRED"
-_STREAM_LOG = "_spark_metadata"
+_INCOMING, _DRAFT = "_incoming", ".draft"
 
 
 def require_run_date(run_date: date | None) -> date:
@@ -53,9 +54,24 @@ class LandingFolder:
 
         Each of their dates loses its earlier batch once the write has succeeded. Other dates are not touched.
         """
-        dated = records.withColumn("run_date", F.coalesce("run_date", F.raise_error("every record needs a run date")))
-        writer = dated.write.partitionBy("run_date").options(partitionOverwriteMode="dynamic", compression="snappy")
-        writer.mode("overwrite").parquet(self.folder.path)
+        _by_run_date(records).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
+
+    def append(self, records: DataFrame, delivery: str) -> None:
+        """Add records to their dates' batches, once, however often a delivery of that name is tried.
+
+        They are written aside, where taking the delivery's name commits them, and then moved in file
+        by file. A further try finds that name and moves whatever is left.
+        """
+        aside = f"{_INCOMING}/{delivery}"
+        if not self.folder.holds(aside):
+            draft = f"{_INCOMING}/{uuid.uuid4().hex}{_DRAFT}"
+            _by_run_date(records).parquet(self.folder / draft)
+            self.folder.move(draft, aside)
+        waiting = LandingFolder(self.spark, self.folder / aside)
+        for day in waiting._stored_dates():
+            self._batch(day).create()
+            for name in filter(_is_data, waiting._batch(day).names()):
+                self.folder.move(f"{aside}/{batch_name(day)}/{name}", f"{batch_name(day)}/{name}")
 
     def land_run(self, run_date: date, records: DataFrame) -> None:
         """Make the records the batch of one date. An empty extract is refused, and the earlier batch stays."""
@@ -66,24 +82,22 @@ class LandingFolder:
 
     def run_dates(self) -> list[date]:
         """The dates that have a readable batch, ascending."""
-        return [day for day in self._stored_dates() if not self._is_retired(day)]
+        return [day for day in self._stored_dates() if self._live_paths(day)]
 
-    def read(self, schema: StructType, run_dates: Iterable[date] | None = None) -> DataFrame:
-        """The given batches, or all, under a declared schema that may include ``run_date``."""
-        run_dates = self.run_dates() if run_dates is None else list(run_dates)
-        if not run_dates:
+    def read(self, schema: StructType, run_dates: Iterable[date] | None = None, retired: bool = False) -> DataFrame:
+        """The given batches, or all, under a declared schema that may include ``run_date``.
+
+        With ``retired``, this is all that the storage holds of them, and not only what loads may use.
+        """
+        run_dates = self._stored_dates() if run_dates is None else run_dates
+        paths = [path for day in run_dates for path in ([self.batch_path(day)] if retired else self._live_paths(day))]
+        if not paths:
             return literal_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema)
-        if self.folder.holds(_STREAM_LOG):
-            # Only a read of the whole folder heeds a stream's log, which hides the files of failed tasks.
-            records = reader.parquet(self.folder.path).where(F.col("run_date").isin(run_dates))
-        else:
-            records = reader.option("basePath", self.folder.path).parquet(*map(self.batch_path, run_dates))
-        return records.select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
     def read_run(self, run_date: date, schema: StructType) -> DataFrame:
         """The batch of one date, which must exist."""
-        if self.stamp(require_run_date(run_date)) is None or self._is_retired(run_date):
+        if self.stamp(require_run_date(run_date)) is None or not self._live_paths(run_date):
             raise MissingBatch(f"{self.folder.path} holds no batch for {run_date}")
         return self.read(schema, [run_date])
 
@@ -103,7 +117,7 @@ class LandingFolder:
 
     def stamp(self, run_date: date) -> str | None:
         """A value that changes whenever the date is landed, since Spark names files after the write; None if absent."""
-        return Folder(self.spark, self.batch_path(run_date)).first_file()
+        return self._batch(run_date).first_file()
 
     def modification_times(self) -> dict[date, datetime]:
         """When each batch's newest file was modified, in UTC. No file is opened."""
@@ -127,12 +141,24 @@ class LandingFolder:
                 return True
         except Py4JJavaError as error:
             log.warning("could not delete %s: %s", path, error.java_exception)
-        self.folder.publish_text(f"{batch_name(run_date)}/{_RETIRED_MARK}", "")
+        # The mark names the files, so that records which a stream adds to the date later are still read.
+        batch = self._batch(run_date)
+        mark = _RETIRED_MARK + (f"-{uuid.uuid4().hex}" if batch.holds(_RETIRED_MARK) else "")
+        batch.publish_text(mark, "\n".join(filter(_is_data, batch.names())))
         return False
 
     def retired_paths(self) -> list[str]:
-        """Retired batches whose files are still there, for the owner of the storage to delete."""
-        return [self.batch_path(day) for day in self._stored_dates() if self._is_retired(day)]
+        """Retired batches, or their files if more have come since, for the owner of the storage to delete."""
+        paths = []
+        for day in self._stored_dates():
+            if names := sorted(self._retired_files(day)):
+                paths += [self._batch(day) / name for name in names] if self._live_paths(day) else [self.batch_path(day)]
+        return paths
+
+    def abandoned_paths(self) -> list[str]:
+        """What failed appends have left behind, which can be deleted while no stream is running."""
+        incoming = Folder(self.spark, self.folder / _INCOMING)
+        return [incoming / name for name in incoming.names() if name.endswith(_DRAFT)]
 
     def batch_path(self, run_date: date) -> str:
         """Where the batch of a date lies."""
@@ -149,13 +175,36 @@ class LandingFolder:
                 days.append(day)
         return days
 
-    def _is_retired(self, run_date: date) -> bool:
-        return self.folder.holds(f"{batch_name(run_date)}/{_RETIRED_MARK}")
+    def _batch(self, run_date: date) -> Folder:
+        return Folder(self.spark, self.batch_path(run_date))
+
+    def _retired_files(self, run_date: date) -> set[str]:
+        """A mark that names no file stands for all."""
+        if not self.folder.holds(f"{batch_name(run_date)}/{_RETIRED_MARK}"):
+            return set()
+        batch = self._batch(run_date)
+        marks = [batch.read_text(name) for name in batch.names() if name.startswith(_RETIRED_MARK)]
+        return {name for mark in marks for name in mark.splitlines() or filter(_is_data, batch.names())}
+
+    def _live_paths(self, run_date: date) -> list[str]:
+        if not (retired := self._retired_files(run_date)):
+            return [self.batch_path(run_date)]
+        batch = self._batch(run_date)
+        return [batch / name for name in filter(_is_data, batch.names()) if name not in retired]
 
     def _stored_schema(self, run_date: date) -> StructType:
         return self.spark.read.parquet(self.batch_path(run_date)).schema
 
 
+def _by_run_date(records: DataFrame) -> DataFrameWriter:
+    dated = records.withColumn("run_date", F.coalesce("run_date", F.raise_error("every record needs a run date")))
+    return dated.write.partitionBy("run_date").option("compression", "snappy")
+
+
+def _is_data(name: str) -> bool:
+    return not name.startswith(("_", "."))
+
+
 def _conform(records: DataFrame, schema: StructType) -> DataFrame:
     lacking = {name: F.lit(None) for name in schema.names if name not in records.columns}
     casts = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]

@@ -3,21 +3,28 @@
 Plain Parquet cannot be overwritten while it is being read, and an append that stops halfway
 leaves some of its rows behind. So every write goes to a new folder under ``data/``, and counts
 only once a small file under ``versions/`` lists that folder. A table has one writer at a time.
+
+A few rows of a large table are changed by a *patch*: a folder of rows that take the place of those
+with the same key when the table is read, until the next rewrite folds them in.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from starloom.operators.merge import last_per_key
 from starloom.sources.buckets import Buckets
 from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Folder
 
+_PATCH_NUMBER = StructField("_patch", IntegerType())
+
 
 class Step(NamedTuple):
     """Names a write, so that it is applied once however often it is tried.
@@ -34,18 +41,24 @@ class _Version(NamedTuple):
     folders: list[str]
     steps: dict[str, str]
     buckets: tuple[str, int] | None = None
+    patches: Sequence[str] = ()
+    patch_key: Sequence[str] = ()
 
     def has_applied(self, steps: Sequence[Step]) -> bool:
         return bool(steps) and all(self.steps.get(writer) == token for writer, token in steps)
 
 
 class StoredTable:
-    """A table at ``path``. Until its first write it reads as empty."""
+    """A table at ``path``. Until its first write it reads as empty.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    ``hidden`` columns are for its writers' bookkeeping. They are read only on request, but every write must have them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, hidden: StructType | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
+        self._whole_schema = StructType([*schema, *(hidden or ())])
         self._last_seen = _Version(0, [], {})
 
     def exists(self) -> bool:
@@ -56,19 +69,30 @@ class StoredTable:
         """Whether writes under all these names have finished. False if none is given."""
         return self._current().has_applied(steps)
 
+    def applied_steps(self) -> list[Step]:
+        """The last step of each writer."""
+        return [Step(*step) for step in self._current().steps.items()]
+
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for tools that read it without this library."""
-        return self._folders_of(self._current())
+        """The Parquet folders that make up the table now. Other tools can read them as they are once it is compact."""
+        version = self._current()
+        return self._located([*version.folders, *version.patches])
 
-    def read(self) -> DataFrame:
+    def read(self, hidden: bool = False) -> DataFrame:
         """The rows as they are now. Later writes do not change what this DataFrame holds."""
-        version = self._current()
-        folders = self._folders_of(version)
-        if not folders:
-            return literal_frame(self.spark, [], self.schema)
-        if version.buckets:
-            return Buckets(*version.buckets).read(self.spark, folders[0], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        version, schema = self._current(), self._whole_schema if hidden else self.schema
+        if not version.folders:
+            rows = literal_frame(self.spark, [], schema)
+        elif version.buckets:
+            rows = Buckets(*version.buckets).read(self.spark, self._located(version.folders)[0], schema)
+        else:
+            rows = self.spark.read.schema(schema).parquet(*self._located(version.folders))
+        if not version.patches:
+            return rows
+        patches = self.spark.read.schema(StructType([*schema, _PATCH_NUMBER])).parquet(*self._located(version.patches))
+        latest, key = last_per_key(patches, version.patch_key, [_PATCH_NUMBER.name]), F.struct(*version.patch_key)
+        unchanged = rows.join(patches.select(key.alias("_patched")), key == F.col("_patched"), "left_anti")
+        return unchanged.union(latest.select(schema.names))
 
     def count(self) -> int:
         """The number of rows."""
@@ -77,17 +101,30 @@ class StoredTable:
     def create(self) -> None:
         """Create the table, empty and typed, unless it exists."""
         if not self.exists():
-            self.replace(self.read())
+            self.replace(self.read(hidden=True))
 
     def adopt(self, *parquet_paths: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        if self.exists():
-            raise FileExistsError(f"the table at {self.path} exists already")
-        self._publish(_Version(1, [Folder(self.spark, path).absolute() for path in parquet_paths], {}))
+        self._start_from(parquet_paths)
+
+    def branch_from(self, other: "StoredTable") -> None:
+        """Start the table as the other one is now. No data is copied, and the other table never changes."""
+        version = other._current()
+        self._start_from(other._located(version.folders), other._located(version.patches), version.patch_key)
 
     def append(self, rows: DataFrame, *steps: Step) -> DataFrame:
         """Add rows. See :meth:`replace` for ``steps`` and the result. The table is not bucketed afterwards."""
-        return self._write(rows, steps, keep=True, buckets=None)
+        return self._write(rows, steps, lambda old, new: old._replace(folders=[*old.folders, new], buckets=None))
+
+    def patch(self, rows: DataFrame, key: Sequence[str], *steps: Step) -> None:
+        """Insert or replace rows by their ``key``, in which null equals null, and write nothing but them."""
+        numbered = rows.withColumn(_PATCH_NUMBER.name, F.lit(self._current().number))
+        self._write(numbered, steps, lambda old, new: old._replace(patches=[*old.patches, new], patch_key=list(key)))
+
+    def note(self, *steps: Step) -> None:
+        """Record steps as applied without changing a row."""
+        before = self._current()
+        self._publish(before._replace(number=before.number + 1, steps=before.steps | dict(steps)))
 
     def replace(self, rows: DataFrame, *steps: Step) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content.
@@ -96,7 +133,7 @@ class StoredTable:
         storage. That includes any columns beyond the table's own, which serve as notes on the
         write and are not shown by :meth:`read`.
         """
-        return self._write(rows, steps, keep=False, buckets=self._current().buckets)
+        return self._rewrite(rows, steps, self._current().buckets)
 
     def bucket(self, key: str, number: int) -> None:
         """Rewrite the table in buckets, after which joins on ``key`` do not shuffle it.
@@ -104,22 +141,37 @@ class StoredTable:
         :meth:`replace` keeps the layout. Rows derived from the table are still together by bucket,
         so that takes no shuffle either.
         """
-        self._write(self.read().repartition(number, key), (), keep=False, buckets=(key, number))
+        self._rewrite(self.read(hidden=True).repartition(number, key), (), (key, number))
 
     def compact(self) -> None:
-        """Rewrite a table that has grown by appends into larger files, and a bucketed one into a file per bucket."""
+        """Fold appends and patches into larger files, or into a file per bucket."""
         version = self._current()
         if version.buckets:
             self.bucket(*version.buckets)
-        elif len(version.folders) > 1:
-            self.replace(self.read())
+        elif len(version.folders) > 1 or version.patches:
+            self.replace(self.read(hidden=True))
 
     def unused_folders(self) -> list[str]:
         """Data of replaced versions and unfinished writes, which can be deleted while no job is running."""
         data = Folder(self.spark, f"{self.path}/data")
         return sorted({data / name for name in data.names()} - set(self.folders()))
 
-    def _write(self, rows: DataFrame, steps: Sequence[Step], keep: bool, buckets: tuple[str, int] | None) -> DataFrame:
+    def _start_from(self, folders: Sequence[str], patches: Sequence[str] = (), patch_key: Sequence[str] = ()) -> None:
+        if self.exists():
+            raise FileExistsError(f"the table at {self.path} exists already")
+        folders, patches = ([Folder(self.spark, path).absolute() for path in paths] for paths in (folders, patches))
+        self._publish(_Version(1, folders, {}, None, patches, patch_key))
+
+    def _rewrite(self, rows: DataFrame, steps: Sequence[Step], buckets: tuple[str, int] | None) -> DataFrame:
+        return self._write(rows, steps, lambda old, new: _Version(old.number, [new], old.steps, buckets), buckets)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        steps: Sequence[Step],
+        with_folder: Callable[[_Version, str], _Version],
+        buckets: tuple[str, int] | None = None,
+    ) -> DataFrame:
         self._require_columns(rows.schema)
         before = self._current()
         if before.has_applied(steps):
@@ -129,17 +181,16 @@ class StoredTable:
             Buckets(*buckets).write(rows, f"{self.path}/{folder}")
         else:
             rows.write.parquet(f"{self.path}/{folder}")
-        folders = [*before.folders, folder] if keep else [folder]
-        self._publish(_Version(before.number + 1, folders, before.steps | dict(steps), buckets))
+        self._publish(with_folder(before, folder)._replace(number=before.number + 1, steps=before.steps | dict(steps)))
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
     def _require_columns(self, offered: StructType) -> None:
-        lacking = {field.simpleString() for field in self.schema} - {field.simpleString() for field in offered}
-        if lacking:
+        needed = {field.simpleString() for field in self._whole_schema}
+        if lacking := needed - {field.simpleString() for field in offered}:
             raise TypeError(f"rows for {self.path} lack {', '.join(sorted(lacking))}")
 
-    def _folders_of(self, version: _Version) -> list[str]:
-        return [f"{self.path}/{name}" if name.startswith("data/") else name for name in version.folders]
+    def _located(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{name}" if name.startswith("data/") else name for name in folders]
 
     @cached_property
     def _versions(self) -> Folder:

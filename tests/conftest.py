@@ -33,18 +33,23 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of tables by name. Only the tests that ask for sample tables need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The sample tables in three sizes, a generated set full of awkward values, and a set without any rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
     awkward = awkward_tables()
-    return {
-        "small": str(samples / "sf0.001"),
-        "sample": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward, [])),
-    }
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward, [])),
+    )
 
 
 @pytest.fixture

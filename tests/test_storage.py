@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starloom.schemas import LONG, schema
 from starloom.session import child_session, in_parallel
 from starloom.sources.database import embedded_database
-from starloom.sources.storage import Folder, Workspace, shared_scratch
+from starloom.sources.storage import Folder, Scratch, Workspace, materialize, shared_scratch
 from starloom.sources.tables import Step, StoredTable
-from tests.comparing import plan_of
+from tests.comparing import plan_of, rows_of
 
 NUMBERS = schema(id=LONG)
 
@@ -62,6 +62,24 @@ def test_compacting_keeps_rows_and_steps_and_deletes_nothing(spark, table):
     assert table.unused_folders() == earlier and all(Path(folder).exists() for folder in earlier)
 
 
+def test_patches_replace_rows_by_key_in_branches_and_after_compacting_too(spark, tmp_path):
+    table, branch = (StoredTable(spark, tmp_path / name, schema(id=LONG, value=LONG)) for name in ("table", "branch"))
+    table.append(spark.sql("FROM VALUES (1L, 10L), (2L, 20L), (null, 30L) AS rows (id, value)"))
+    table.patch(spark.sql("FROM VALUES (2L, 21L), (3L, 31L) AS rows (id, value)"), ["id"])
+    table.patch(spark.sql("FROM VALUES (2L, null), (null, 32L) AS rows (id, value)"), ["id"])
+    branch.branch_from(table)
+    table.compact()
+    assert rows_of(branch.read()) == rows_of(table.read()) == [(None, 32), (1, 10), (2, None), (3, 31)]
+    assert len(table.folders()) == 1
+
+
+def test_scratch_tables_are_removed_and_what_was_materialized_stays(spark):
+    with Scratch(spark, "test") as scratch:
+        result = materialize(scratch.keep(spark.range(2)))
+        assert scratch.names()
+    assert not scratch.holds("") and ids(result) == [0, 1]
+
+
 def test_a_bucketed_table_is_merged_into_without_being_shuffled(spark, as_if_large, table):
     table.append(spark.range(100))
     table.bucket("id", 5)
