@@ -1,11 +1,12 @@
 """Repeatable k-means on the globe.
 
-Spark first reduces the places to a bounded grid of weighted cells, on which several starts are
-tried so that no distant cluster is missed. The best start is then refined over all the places.
+Spark first sums all places into a grid of weighted cells, on which several starts are tried so that
+no distant cluster is missed. The best start is then refined over the places until it converges.
 Sums are decimal, so the centres do not depend on how the rows are partitioned.
 """
 
 import math
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.geo import unit_vector
 from starloom.sources.literals import literal_frame
+from starloom.sources.storage import materialize
 
 CENTRES = "centre_id int, centre_latitude double, centre_longitude double"
 
-MAX_SEED_CELLS = 8_192
+# The grid is made as fine as it can be with this many occupied cells. Every place counts in one of them.
+GRID_CELLS = 8_192
 STARTS = 8
-MAX_PASSES = 20
 # Refining stops when a pass lowers the sum of squared distances by less than this share.
 MIN_GAIN = 0.01
 
@@ -32,7 +34,7 @@ def fit_centres(places: DataFrame, k: int) -> DataFrame:
     if not cells:
         return literal_frame(places.sparkSession, [], CENTRES)
     centres = _best_start(*_as_arrays(cells), k)
-    for _ in range(MAX_PASSES):
+    while True:
         clusters = sorted(vectors.groupBy(_nearest(centres).alias("centre")).agg(*_totals()).collect())
         sizes, sums = _as_arrays(clusters)
         before, centres = centres[[cluster.centre for cluster in clusters]], _directions(sums)
@@ -68,11 +70,12 @@ def _weighted_cells(vectors: DataFrame) -> list[Row]:
         return []
     spread = 2.0 ** round(math.log2(max(overall.variance, 1e-20)) / 2)
     grid = [F.floor(F.col(axis) / (spread / 16)).alias(f"cell_{axis}") for axis in _AXES]
-    cells = vectors.groupBy(grid).agg(*_totals())
-    # Only the start is taken from the cells. Should there be too many, the heavy and the remote ones matter most.
-    remoteness = sum((F.col(axis) / F.col("size") - float(overall[axis] / overall.size)) ** 2 for axis in _AXES)
-    importance = F.col("size") * (1 + remoteness / spread**2)
-    return cells.orderBy(importance.desc(), *_AXES).limit(MAX_SEED_CELLS).collect()
+    finest = materialize(vectors.groupBy(grid).agg(*_totals()))
+    for halvings in count():
+        coarser = [F.shiftright(f"cell_{axis}", halvings) for axis in _AXES]
+        cells = finest.groupBy(coarser).agg(*(F.sum(name).alias(name) for name in ("size", *_AXES)))
+        if cells.count() <= GRID_CELLS:
+            return sorted(cells.collect())
 
 
 def _best_start(sizes: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
@@ -95,13 +98,13 @@ def _spread_out(points: np.ndarray, sizes: np.ndarray, k: int, random: np.random
 
 
 def _settle(centres: np.ndarray, points: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_PASSES):
+    fit = -np.inf
+    while True:
         nearest = _squared_distances(points, centres).argmin(axis=1)
-        moved = _directions(np.array([sums[nearest == centre].sum(axis=0) for centre in np.unique(nearest)]))
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+        totals = np.array([sums[nearest == centre].sum(axis=0) for centre in np.unique(nearest)])
+        centres, before, fit = _directions(totals), fit, np.linalg.norm(totals, axis=1).sum()
+        if fit <= before:
+            return centres
 
 
 def _nearest(centres: np.ndarray) -> Column:

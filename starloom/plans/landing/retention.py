@@ -68,10 +68,14 @@ def plan_expiry(listing: DataFrame, listed_on: date, plan_path: str, days_to_kee
     )
 
 
-def landing_expiry_plan(spark: SparkSession, data_dir: str, listed_on: date = EXPORT_DATE) -> DataFrame:
-    """Tell, per folder of the storage listing, how many files and bytes retention would free and keep."""
-    listing = read_table(spark, data_dir, "landing_files")
-    return plan_expiry(listing, listed_on, Workspace(spark, "expiry") / "expired_paths")
+def landing_expiry_plan(
+    spark: SparkSession, data_dir: str, listed_on: date = EXPORT_DATE, path: str | None = None
+) -> DataFrame:
+    """Tell, per folder of the storage listing, how many files and bytes retention would free and keep.
+
+    The list of expired files goes to ``path``, or else to the scratch space.
+    """
+    return plan_expiry(read_table(spark, data_dir, "landing_files"), listed_on, path or Workspace(spark, "expiry").path)
 
 
 def _try_to_retire(landing: LandingFolder, run_date: date) -> bool:

@@ -8,21 +8,19 @@ the usual ones, and the most surprising trait says where to look.
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import completed_years, real_date
-from starloom.functions.logic import any_of, first_label, none_null
+from starloom.functions.logic import any_of, none_null
 from starloom.functions.numbers import to_double
+from starloom.operators.broadcasts import short_list_join
 from starloom.operators.numbering import number_rows
 from starloom.plans.quality.gate import record_faults
 from starloom.sources.catalog import read_table
 from starloom.sources.storage import Workspace, materialize
 from starloom.sources.tables import store
 
-# The model lists only the commonest values, which bounds it so that it can be broadcast. All others count as rare.
-MAX_MODEL_ROWS = 200_000
-
 # A value counts as unusual once it is this many bits (32 times) rarer than the commonest.
 ORDINARY_BITS = 5.0
 
@@ -47,37 +45,38 @@ def describe_records(records: DataFrame) -> DataFrame:
 
 def fit_histograms(described: DataFrame) -> DataFrame:
     """Per ``cell``: its ``count``, and how many ``bits`` rarer it is than the commonest of its trait and context."""
-    counts = described.select(F.explode(F.array(*_traits())).alias("cell")).groupBy("cell").count()
-    kept = counts.orderBy(F.desc("count"), "cell").limit(MAX_MODEL_ROWS)
-    commonest = F.max("count").over(Window.partitionBy(F.shiftright("cell", 32)))
-    return kept.withColumn("bits", F.log2(commonest / F.col("count")))
+    cells = described.select(F.explode(F.array(*_traits())).alias("cell"))
+    counts = materialize(cells.groupBy("cell").count().withColumn("context", F.shiftright("cell", 32)))
+    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
+    compared = short_list_join(counts, commonest, ["context"], "inner", ["cell"])
+    return compared.select("cell", "count", F.log2(F.col("commonest") / F.col("count")).alias("bits"))
 
 
 def score_records(described: DataFrame, histograms: DataFrame) -> DataFrame:
     """Each record's ``score`` and the trait that adds most to it, ``main_reason``, which is null if nothing is unusual.
 
-    A value that the model does not hold is taken to be as rare as a value can be. All traits are
-    looked up in the same broadcast, so scoring shuffles nothing.
+    A value that the histograms have never seen is taken to be as rare as a value can be.
     """
     rarest = histograms.agg(F.log2(F.max("count"))).first()[0] or 0.0
-    model = F.broadcast(histograms.select("cell", "bits"))
-    excess = F.greatest(F.coalesce("bits", F.lit(rarest)) - ORDINARY_BITS, F.lit(0.0))
-    for name in _traits():
-        looked_up = described.withColumnRenamed(name, "cell").join(model, "cell", "left")
-        described = looked_up.withColumn(name, excess).drop("cell", "bits")
-    worst = F.col("_worst")
-    return described.withColumn("_worst", F.greatest(*_traits())).select(
-        *_IDENTITY,
-        (F.rint(1_000 * sum(map(F.col, _traits()))) / 1_000).alias("score"),
-        F.when(worst > 0, first_label({name: F.col(name) == worst for name in _traits()})).alias("main_reason"),
+    cells = described.select(*_IDENTITY, F.posexplode(F.array(*_traits())).alias("trait", "cell"))
+    looked_up = short_list_join(cells, histograms.select("cell", "bits"), ["cell"], "left", ["record_id"])
+    # In whole thousandths of a bit, sums do not depend on their order, and the trait's number fits in below them.
+    excess = F.rint(1_000 * F.greatest(F.coalesce("bits", F.lit(rarest)) - ORDINARY_BITS, F.lit(0.0))).cast("long")
+    worst_trait = F.pmod(F.min(F.col("trait") - excess * len(_traits())), len(_traits())).cast("int")
+    return looked_up.groupBy(*_IDENTITY).agg(
+        (F.sum(excess) / 1_000).alias("score"),
+        F.when(F.sum(excess) > 0, F.get(F.lit(list(_traits())), worst_trait)).alias("main_reason"),
     )
 
 
-def suspicious_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store what the archived records that pass the checks look like, and rank them, oddest first."""
+def suspicious_record_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Learn what the archived records that pass the checks look like, and rank them, oddest first.
+
+    The histograms are stored at ``path``, or else in the scratch space.
+    """
     passing = read_table(spark, data_dir, "landed_users").where(~any_of(record_faults().values()))
     described = materialize(describe_records(passing))
-    histograms = store(fit_histograms(described), Workspace(spark, "anomalies") / "histograms")
+    histograms = store(fit_histograms(described), path or Workspace(spark, "anomalies").path)
     return number_rows(score_records(described, histograms), [F.desc("score"), "record_id"], "rank")
 
 

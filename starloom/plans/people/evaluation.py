@@ -1,22 +1,20 @@
 """Reporting how a model does on data that it has not seen."""
 
-import json
 import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.storage import Folder
+from starloom.sources.tables import store
 
 log = logging.getLogger(__name__)
 
-REPORT_NAME = "held_out_quality.json"
+REPORT_NAME = "held_out_quality"
 
 
-def report_quality(folder: Folder, held_out: DataFrame, **measures: Column) -> dict:
+def report_quality(folder: str, held_out: DataFrame, **measures: Column) -> dict:
     """Aggregate the measures over the held-out rows, log them and store them in the model's folder."""
     named = [measure.alias(name) for name, measure in measures.items()]
-    quality = held_out.agg(F.count("*").alias("held_out"), *named).first().asDict()
-    folder.publish_text(REPORT_NAME, json.dumps(quality))
-    log.info("held-out quality of the model in %s: %s", folder.path, quality)
+    quality = store(held_out.agg(F.count("*").alias("held_out"), *named), f"{folder}/{REPORT_NAME}").first().asDict()
+    log.info("held-out quality of the model in %s: %s", folder, quality)
     return quality

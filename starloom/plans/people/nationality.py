@@ -1,68 +1,75 @@
 """Predicting a missing nationality from what a user's name, numbers and email look like."""
 
 import logging
-from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import dialled_number, fold, is_blank
+from starloom.operators.broadcasts import short_list_join
 from starloom.plans.people.evaluation import report_quality
-from starloom.session import in_parallel
+from starloom.schemas import DOUBLE, TEXT, schema
 from starloom.sources.catalog import read_table
-from starloom.sources.storage import Workspace
+from starloom.sources.storage import Workspace, materialize
 from starloom.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 # Users whose uuid ends in one of these are kept from the model, to measure it.
 HELD_OUT_ENDINGS = ("0", "1", "2")
-
-# Clues are hashed into this many features, so the model's size does not grow with the number of users.
-FEATURES = 2**13
-# Far more than there are countries. Only the commonest values are learnt, so that junk cannot swell the model.
-MAX_NATIONALITIES = 500
-
-
-def fit_nationalities(users: DataFrame) -> PipelineModel:
-    """Naive Bayes over hashed clues, which takes a single aggregation of the users."""
-    counts = users.groupBy("nationality").count().orderBy(F.desc("count"), "nationality")
-    labels = [row.nationality for row in counts.take(MAX_NATIONALITIES)]
-    stages = [
-        StringIndexerModel.from_labels(labels, inputCol="nationality", outputCol="label"),
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True),
-        NaiveBayes(smoothing=0.02),
-    ]
-    return Pipeline(stages=stages).fit(_with_clues(users.where(F.col("nationality").isin(labels))))
+SMOOTHING = 0.02
+
+# In natural logarithms: a nationality's prior, what any clue costs it, and what a clue that it has seen gains on that.
+NATIONALITY_MODEL = schema(clue=TEXT, predicted_nationality=TEXT, prior=DOUBLE, cost=DOUBLE, gain=DOUBLE)
+# Every user has this clue. It leads to the commonest nationality, in case no other clue is known.
+_ANYONE = ""
+
+
+def fit_nationalities(users: DataFrame) -> DataFrame:
+    """Naive Bayes as a table of ``NATIONALITY_MODEL``, with a row for each clue and nationality that occur together."""
+    clues = _with_clues(users).select("nationality", F.explode(F.array_append("clues", _ANYONE)).alias("clue"))
+    counts, is_anyone = materialize(clues.groupBy("nationality", "clue").count()), F.col("clue") == _ANYONE
+    vocabulary, commonest = counts.agg(
+        F.count_distinct("clue"), F.min_by("nationality", F.struct(~is_anyone, -F.col("count"), "nationality"))
+    ).first()
+    classes = counts.groupBy("nationality").agg(
+        F.log(F.max("count")).alias("prior"), F.log(F.sum("count") / SMOOTHING + vocabulary).alias("cost")
+    )
+    telling = counts.where(~is_anyone | (F.col("nationality") == commonest))
+    gain = F.when(is_anyone, 0.0).otherwise(F.log1p(F.col("count") / SMOOTHING))
+    model = short_list_join(telling, classes, ["nationality"], "inner", ["clue"])
+    return model.select("clue", "nationality", "prior", "cost", gain).toDF(*NATIONALITY_MODEL.names)
 
 
-def predict_nationalities(model: PipelineModel, users: DataFrame) -> DataFrame:
-    """Add ``predicted_nationality`` and its ``confidence``. The model is not shown the stored one.
+def predict_nationalities(model: DataFrame, users: DataFrame) -> DataFrame:
+    """``user_uuid``, the likeliest ``predicted_nationality`` of those that share a clue with the user, and ``confidence``.
 
     Naive Bayes takes related clues for independent evidence, so ``confidence`` ranks predictions but
     overstates them. The held-out accuracy is the figure to go by.
     """
-    scored = model.transform(_with_clues(users).withColumnRenamed("nationality", "_stored"))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_nationality", labels=model.stages[0].labels)
+    clues = _with_clues(users).select(
+        "user_uuid", F.size("clues").alias("clues"), F.explode(F.array_append("clues", _ANYONE)).alias("clue")
+    )
+    # Rounded, so that the order in which gains are added cannot decide a tie.
+    score = F.round(F.max(F.col("prior") - F.col("clues") * F.col("cost")) + F.sum("gain"), 6)
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("user_uuid")))
+    best = F.min_by("predicted_nationality", F.struct(-F.col("score"), "predicted_nationality"))
     return (
-        named.transform(scored)
-        .withColumnRenamed("_stored", "nationality")
-        .withColumn("confidence", F.array_max(vector_to_array("probability")))
-        .select(*users.columns, "predicted_nationality", "confidence")
+        short_list_join(clues, model, ["clue"], "inner", ["user_uuid"])
+        .groupBy("user_uuid", "predicted_nationality")
+        .agg(score.alias("score"))
+        .withColumn("odds", odds)
+        .groupBy("user_uuid")
+        .agg(best.alias("predicted_nationality"), F.round(1 / F.sum("odds"), 9).alias("confidence"))
     )
 
 
-def nationality_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a model, and predict the users without a nationality and the held-out ones.
+def nationality_imputation(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Train a model, and predict the users without a nationality and the held-out ones.
 
-    The accuracy on the held-out users is logged and stored beside the model.
+    The model and its accuracy on the held-out users are stored under ``path``, or else in the scratch space.
     """
-    workspace = Workspace(spark, "nationality")
-    known = ~is_blank("nationality")
+    folder, known = path or Workspace(spark, "nationality").path, ~is_blank("nationality")
     users = read_table(spark, data_dir, "dim_users").withColumn(
         "held_out", known & F.substring("user_uuid", -1, 1).isin(*HELD_OUT_ENDINGS)
     )
@@ -71,15 +78,11 @@ def nationality_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("no user has a nationality to learn from")
         return users.selectExpr("user_uuid", "held_out", "string(null) AS predicted_nationality", "0d AS confidence")
 
-    model = fit_nationalities(users.where(for_training))
-    predicted = predict_nationalities(model, users.where(~for_training)).select(
-        "user_uuid", "held_out", "predicted_nationality", "confidence", "nationality"
-    )
-    predicted, _ = in_parallel(
-        spark, partial(store, predicted, workspace / "predictions"), partial(model.save, workspace / "model")
-    )
+    model, others = store(fit_nationalities(users.where(for_training)), f"{folder}/model"), users.where(~for_training)
+    truth = others.select("user_uuid", "held_out", "nationality")
+    predicted = materialize(truth.join(predict_nationalities(model, others), "user_uuid"))
     right = F.col("predicted_nationality") == F.col("nationality")
-    report_quality(workspace, predicted.where("held_out"), accuracy=F.avg(right.cast("double")))
+    report_quality(folder, predicted.where("held_out"), accuracy=F.avg(right.cast("double")))
     return predicted.drop("nationality")
 
 
@@ -97,4 +100,4 @@ def _with_clues(users: DataFrame) -> DataFrame:
     clues["mailbox end"] = F.regexp_extract(fold("email"), r"(\p{L}{1,3})[^\p{L}@]*@", 1)
     labelled = F.array(*(F.concat(F.lit(f"{kind}:"), clue) for kind, clue in clues.items()))
     letters = F.regexp_extract_all(F.concat_ws("", "_first", "_last"), F.lit(r"[^\x00-\x7f]"), 0)
-    return prepared.select(*users.columns, F.concat(F.array_compact(labelled), letters).alias("clues"))
+    return prepared.select(*users.columns, F.array_union(F.array_compact(labelled), letters).alias("clues"))

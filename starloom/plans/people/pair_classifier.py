@@ -67,12 +67,13 @@ def score_pairs(model: PipelineModel, compared: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_same", F.col("score") >= 0.5)
 
 
-def duplicate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a model, and score the pairs without a verdict and the held-out ones.
+def duplicate_pair_classifier(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Train a model, and score the pairs without a verdict and the held-out ones.
 
-    Accuracy, precision and recall on the held-out pairs are logged and stored beside the model.
+    The model, and its accuracy, precision and recall on the held-out pairs, are stored under the new
+    folder ``path``, or else in the scratch space.
     """
-    workspace = Workspace(spark, "pairs")
+    folder = path or Workspace(spark, "pairs").path
     compared = materialize(compare_accounts(*read_tables(spark, data_dir, "reviewed_pairs", "dim_users")))
     labelled = F.isnotnull("same_person")
     for_training = labelled & (F.col("pair_id") % HOLD_OUT_EVERY != 0)
@@ -87,8 +88,8 @@ def duplicate_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     in_parallel(
         spark,
-        lambda: model.save(workspace / "model"),
-        lambda: report_quality(workspace, scored.where(labelled), **measures),
+        lambda: model.save(f"{folder}/model"),
+        lambda: report_quality(folder, scored.where(labelled), **measures),
     )
     return scored.select("pair_id", labelled.alias("held_out"), "score", "predicted_same")
 

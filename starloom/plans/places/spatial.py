@@ -47,10 +47,15 @@ def location_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def location_market_centres(spark: SparkSession, data_dir: str, markets: int = 16) -> DataFrame:
-    """Learn and store market centres, and give every location the nearest of them."""
+def location_market_centres(
+    spark: SparkSession, data_dir: str, markets: int = 16, path: str | None = None
+) -> DataFrame:
+    """Learn market centres, and give every location the nearest of them.
+
+    The centres are stored at ``path``, or else in the scratch space.
+    """
     locations = _positioned_locations(spark, data_dir)
-    centres = store(fit_centres(locations, markets).coalesce(1), Workspace(spark, "markets") / "centres")
+    centres = store(fit_centres(locations, markets).coalesce(1), path or Workspace(spark, "markets").path)
     return assign_centres(locations, centres).drop("latitude", "longitude")
 
 

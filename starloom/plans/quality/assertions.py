@@ -14,18 +14,12 @@ log = logging.getLogger(__name__)
 
 VISIBLE_TABLES = ("staging_users", "dim_users")
 
-# Every rule is a Spark query of its own, so a table with more than this is taken to be a mistake.
-MAX_RULES = 10_000
-
 _STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
 
 def assertions_of(rules: DataFrame) -> dict[str, str]:
     """A table of rules as a mapping from ``check_name`` to ``sql_text``."""
-    listed = rules.select("check_name", "sql_text").take(MAX_RULES + 1)
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"refusing to run more than {MAX_RULES} rules")
-    return dict(listed)
+    return dict(rules.select("check_name", "sql_text").toLocalIterator())
 
 
 def check_assertions(

@@ -44,10 +44,13 @@ def distinct_users(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of each archived run, which can outlive the landed files, and count users from those."""
+def approx_distinct_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store a summary of each archived run, which can outlive the landed files, and count users from those.
+
+    The summaries go to ``path``, or else to the scratch space.
+    """
     summaries = summarise_runs(read_table(spark, data_dir, "landed_users"))
-    return distinct_users(store(summaries, Workspace(spark, "sketches") / "run_summaries"))
+    return distinct_users(store(summaries, path or Workspace(spark, "run-summaries").path))
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +71,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.005) ->
     return frequent_values(read_table(spark, data_dir, "landed_users"), LOOKUP_COLUMNS, share, error=share / 6)
 
 
-def approx_known_user_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the user dimension, and use it to tell which archived uuids may be known."""
+def approx_known_user_filter(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store a Bloom filter of the user dimension, and use it to tell which archived uuids may be known.
+
+    The filter goes to ``path``, or else to the scratch space.
+    """
     landed, users = read_tables(spark, data_dir, "landed_users", "dim_users")
-    known = store(build_key_filter(users, "user_uuid"), Workspace(spark, "sketches") / "known_users")
+    known = store(build_key_filter(users, "user_uuid"), path or Workspace(spark, "known-users").path)
     delivered = landed.where(F.isnotnull("uuid")).groupBy("uuid").agg(F.count("*").alias("records"))
     return probe_key_filter(delivered, "uuid", known, "maybe_known")

@@ -5,12 +5,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-
-from starloom.plans.people.anomalies import suspicious_record_scores
-from starloom.plans.people.nationality import nationality_imputation
-from starloom.plans.people.pair_classifier import duplicate_pair_classifier
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starloom.operators.clustering import CENTRES, assign_centres, fit_centres
+from starloom.plans.people.anomalies import describe_records, fit_histograms, suspicious_record_scores
+from starloom.plans.people.nationality import NATIONALITY_MODEL, nationality_imputation, predict_nationalities
+from starloom.plans.people.pair_classifier import compare_accounts, duplicate_pair_classifier, score_pairs
 from starloom.plans.places.spatial import location_market_centres
-from tests.builders import write_tables
+from starloom.schemas import DOUBLE, LANDED_USERS, LONG, schema
+from starloom.sources.catalog import read_table, read_tables
+from starloom.sources.tables import StoredTable
+from tests.builders import DAY_1, frame, landed, user, write_tables
 from tests.comparing import ask, rows_of
 
 
@@ -103,3 +110,50 @@ def test_planted_fakes_rank_among_the_oddest_records(spark, data_dirs, tmp_path)
     assert list(ranks.values()) == list(range(1, len(ranked) + 1)) and blocked["record_id"] not in ranks
     assert [score for *_, score in ranked] == sorted((score for *_, score in ranked), reverse=True)
     assert max(ranks[fake["record_id"]] for fake in fakes) <= 0.01 * len(ranked)
+
+
+def quality_report(spark, folder: Path) -> tuple:
+    return tuple(StoredTable(spark, folder / "held_out_quality", schema(held_out=LONG, accuracy=DOUBLE)).read().first())
+
+
+def test_every_nationality_is_learnt_and_the_stored_model_predicts_alike(spark, tmp_path):
+    users = [
+        {"user_uuid": f"{number}-{ending}", "email": f"a@land{number}.example", "nationality": f"N{number}"}
+        for number in range(501)
+        for ending in "0f"
+    ]
+    data_dir = write_tables(tmp_path, dim_users=users)
+    predicted = rows_of(nationality_imputation(spark, data_dir, str(tmp_path)).drop("held_out"))
+    assert [row[:2] for row in predicted] == sorted((f"{number}-0", f"N{number}") for number in range(501))
+    assert quality_report(spark, tmp_path) == (501, 1.0)
+    model = StoredTable(spark, tmp_path / "model", NATIONALITY_MODEL).read()
+    assert set(rows_of(predict_nationalities(model, read_table(spark, data_dir, "dim_users")))) > set(predicted)
+
+
+def test_the_stored_pair_model_scores_alike_and_its_report_is_true(spark, data_dirs, tmp_path):
+    scored = duplicate_pair_classifier(spark, data_dirs["sample"], str(tmp_path)).collect()
+    compared = compare_accounts(*read_tables(spark, data_dirs["sample"], "reviewed_pairs", "dim_users"))
+    again = {row.pair_id: row for row in score_pairs(PipelineModel.load(str(tmp_path / "model")), compared).collect()}
+    assert all(row.score == again[row.pair_id].score for row in scored)
+    right = [row.predicted_same == again[row.pair_id].same_person for row in scored if row.held_out]
+    assert quality_report(spark, tmp_path) == pytest.approx((len(right), np.mean(right)))
+
+
+def test_stored_centres_assign_locations_alike(spark, data_dirs, tmp_path):
+    assigned = location_market_centres(spark, data_dirs["small"], path=str(tmp_path))
+    centres = StoredTable(spark, tmp_path, StructType.fromDDL(CENTRES)).read()
+    again = assign_centres(read_table(spark, data_dirs["small"], "dim_locations"), centres)
+    assert set(rows_of(assigned)) <= set(rows_of(again, *assigned.columns))
+
+
+def test_a_lone_place_gets_its_centre_among_more_cells_than_the_grid_holds(spark, monkeypatch):
+    monkeypatch.setattr("starloom.operators.clustering.GRID_CELLS", 20)
+    crowd = spark.range(400).selectExpr("id % 20 / 10 AS latitude", "id div 20 / 10 AS longitude")
+    centres = rows_of(fit_centres(crowd.union(spark.sql("SELECT -60, 150")), 2), "centre_latitude", "centre_longitude")
+    assert np.allclose(centres, [(-60, 150), (0.95, 0.95)], atol=0.01)
+
+
+def test_histograms_keep_every_cell(spark):
+    records = frame(spark, landed({DAY_1: [user("a")]}), LANDED_USERS)
+    described = describe_records(records).withColumn("gender", F.explode(F.sequence(F.lit(1), F.lit(200_001))))
+    assert fit_histograms(described).where("count = 1 AND bits = 0").count() == 200_001
