@@ -1,20 +1,21 @@
 """Fetching: requests go to the service, and its answers into a response log that later steps read."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.numbering import number_rows
 from starloom.sources.catalog import read_table
 from starloom.sources.landing import require_run_date
 from starloom.sources.service import CALL_LOG, Client
 from starloom.sources.storage import Workspace
 from starloom.sources.tables import StoredTable
 
-RECORDS_PER_CALL = 1_000
+log = logging.getLogger(__name__)
 
-# Few enough that the ids of responses and landed records, which are derived from a request's, fit in 64 bits.
-MAX_CALLS_PER_DAY = 10**7
+RECORDS_PER_CALL = 1_000
 
 
 def with_page_size(url: Column | str, records: int = RECORDS_PER_CALL) -> Column:
@@ -25,10 +26,11 @@ def with_page_size(url: Column | str, records: int = RECORDS_PER_CALL) -> Column
 
 def daily_requests(spark: SparkSession, url: str, run_date: date, calls: int) -> DataFrame:
     """A day's table of requests to one address. Their ids are the same whenever the day is planned again."""
-    if not 0 < calls <= MAX_CALLS_PER_DAY:
-        raise ValueError(f"a day has between 1 and {MAX_CALLS_PER_DAY} calls")
-    first_id = require_run_date(run_date).toordinal() * MAX_CALLS_PER_DAY
-    return spark.range(first_id, first_id + calls).select(
+    if calls < 1:
+        raise ValueError("a day has at least one call")
+    # Stepping by the number of days that exist, no two days can ever share an id.
+    day, days = require_run_date(run_date).toordinal(), date.max.toordinal()
+    return spark.range(day, day + calls * days, days).select(
         F.col("id").alias("request_id"), F.lit(run_date).alias("run_date"), with_page_size(F.lit(url)).alias("url")
     )
 
@@ -41,7 +43,16 @@ def fetch(requests: DataFrame, client: Client, call_log: StoredTable) -> DataFra
     """
     earlier = request_outcomes(call_log.read()).selectExpr("request_id", "attempts AS attempts_made", "succeeded")
     pending = requests.join(earlier, "request_id", "left").where(~F.equal_null("succeeded", F.lit(True)))
-    call_log.append(client.call(pending))
+    if client.give_up_after:
+        hopeless = F.coalesce("attempts_made", F.lit(0)) >= client.give_up_after
+        if given_up := pending.where(hopeless).count():
+            log.warning("giving up on %d request(s) that have failed %d times", given_up, client.give_up_after)
+        pending = pending.where(~hopeless)
+    # Each request reserves an id for every attempt that it may make, after the last id in the log.
+    last_id = call_log.read().agg(F.max("response_id")).first()[0] or 0
+    first_id = last_id + 1 + (F.col("first_response_id") - 1) * (client.retries + 1)
+    numbered = number_rows(pending, ["request_id"], "first_response_id").withColumn("first_response_id", first_id)
+    call_log.append(client.call(numbered))
     return call_log.read()
 
 

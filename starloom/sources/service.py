@@ -26,16 +26,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST_ERROR_STATUS = 400
 
-# A request is given up for good after this many attempts, over all fetches.
-MAX_ATTEMPTS = 99
-
 # The response log, with the number of user records that each call brought.
 CALL_LOG = StructType([*API_RESPONSES, StructField("records", LONG)])
 
 
 @dataclass(frozen=True)
 class Answer:
-    """What came back from one call. Without a ``response_id``, one is derived from the request and the attempt."""
+    """What came back from one call. Without a ``response_id``, it gets the next of those reserved for its request."""
 
     http_status: int | None
     body: str | None = None
@@ -60,7 +57,11 @@ def http_get(request: Mapping[str, Any], attempt: int, timeout_s: float) -> Answ
 
 @dataclass(frozen=True)
 class Client:
-    """How to call the service. At most ``tasks`` times ``calls_per_task`` calls are in flight."""
+    """How to call the service. At most ``tasks`` times ``calls_per_task`` calls are in flight.
+
+    Each fetch tries a request up to ``retries`` more times. With ``give_up_after``, a fetch passes over
+    the requests that have failed at least that often in earlier ones, and logs how many they are.
+    """
 
     transport: Transport = http_get
     timeout_s: float = 10.0
@@ -68,19 +69,19 @@ class Client:
     first_pause_s: float = 1.0
     tasks: int | None = None
     calls_per_task: int = 8
+    give_up_after: int | None = None
 
     def call(self, requests: DataFrame) -> DataFrame:
         """One ``CALL_LOG`` row per attempt for requests with ``request_id``, ``run_date`` and ``url``.
 
-        A request may say in ``attempts_made`` how often it was tried before. Every action on the
-        result calls the service again, so store it before using it.
+        A request may say in ``attempts_made`` how often it was tried before, and in ``first_response_id`` how
+        its answers are to be numbered. Every action on the result calls the service again, so store
+        it before using it.
         """
         if self.tasks:
             # By the id itself, Spark would reuse an earlier shuffle and coalesce these tiny rows into one task.
             requests = requests.repartition(self.tasks, F.xxhash64("request_id"))
-        own_id = F.try_add(F.try_multiply("request_id", F.lit(MAX_ATTEMPTS + 1)), "attempt")
-        calls = requests.mapInArrow(self._call_all, CALL_LOG)
-        return calls.withColumn("response_id", F.coalesce("response_id", own_id))
+        return requests.mapInArrow(self._call_all, CALL_LOG)
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Bodies are far larger than requests, so only a slice of a batch is answered at a time.
@@ -95,10 +96,12 @@ class Client:
     def _call_until_served(self, request: dict) -> list[dict]:
         first = (request.get("attempts_made") or 0) + 1
         calls = []
-        for attempt in range(first, min(first + self.retries, MAX_ATTEMPTS) + 1):
+        for attempt in range(first, first + self.retries + 1):
             if calls:
                 time.sleep(self.first_pause_s * 2 ** (len(calls) - 1))
             calls.append(self._call_once(request, attempt))
+            if calls[-1]["response_id"] is None and "first_response_id" in request:
+                calls[-1]["response_id"] = request["first_response_id"] + attempt - first
             if calls[-1]["records"]:
                 break
         return calls

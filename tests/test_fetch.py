@@ -3,6 +3,7 @@
 import io
 import urllib.error
 import urllib.request
+from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
@@ -11,7 +12,7 @@ from starloom.operators.sizes import shuffle_partitions
 from starloom.plans.ingest.fetch import api_live_fetch, daily_requests, fetch, request_outcomes, with_page_size
 from starloom.sources.literals import literal_frame
 from starloom.sources.service import Answer, Client, http_get
-from tests.builders import DAY_1
+from tests.builders import DAY_1, DAY_2
 from tests.comparing import ask, rows_of
 
 NO_USERS = '{"results": []}'
@@ -54,6 +55,20 @@ def test_fetching_again_repeats_only_the_failed_requests(spark, warehouse):
     assert len(set(rows_of(calls, "response_id"))) == 6
 
 
+def test_a_request_is_tried_any_number_of_times_unless_told_otherwise(spark, warehouse, caplog):
+    requests = literal_frame(spark, [(2**63 - 1, DAY_1, "down")], "request_id long, run_date date, url string")
+    client = replace(scripted({"down": []}), retries=59)
+    for patience in (None, None, 120):
+        calls = fetch(requests, replace(client, give_up_after=patience), warehouse.call_log)
+    assert rows_of(calls, "attempt", "response_id") == [(number, number) for number in range(1, 121)]
+    assert "giving up on 1 request(s)" in caplog.text
+
+
+def test_days_share_no_request_id_however_many_calls_they_have(spark):
+    many, few = (daily_requests(spark, "https://a.example", *day) for day in ((DAY_1, 10**7 + 5), (DAY_2, 10)))
+    assert many.count() == 10**7 + 5 and many.join(few, "request_id").isEmpty()
+
+
 def test_the_live_fetch_asks_once_per_request_for_a_full_page(spark, data_dirs):
     client = Client(lambda request, attempt, timeout_s: Answer(200, TWO_USERS))
     calls = api_live_fetch(spark, data_dirs["small"], client).collect()
