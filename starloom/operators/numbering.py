@@ -1,8 +1,9 @@
-"""Gap-free row numbers and surrogate keys, without passing the rows through one task."""
+"""Gap-free row numbers, running totals and surrogate keys, without passing the rows through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.storage import materialize
@@ -29,6 +30,16 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     return ranged.select(place.alias(name), *rows.columns)
 
 
+def total_before(rows: DataFrame, order_by: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the rows that come earlier in the order. Only each range's sum is collected."""
+    ranged = materialize(rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    sums = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    shifts = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
+    so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(amount).over(so_far) - F.col(amount) + F.expr(f"array({', '.join(map(str, shifts))})[_range]")
+    return ranged.select(*rows.columns, total.alias(name))
+
+
 def assign_keys(new_rows: DataFrame, stored: DataFrame, key: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Give the new rows surrogate keys that continue, in the given order, after the greatest ``key`` stored."""
     greatest = F.coalesce(stored.agg(F.max(key)).scalar(), F.lit(0))

@@ -15,6 +15,9 @@ def once_per_key(rows: DataFrame, key: str, prefer: Column | None = None) -> Dat
     number = repeated.count()
     if not number:
         return rows
-    keys, whole = KeySet(repeated, number), F.struct("*")
-    chosen = F.first(whole) if prefer is None else F.max_by(whole, prefer)
-    return keys.untouched(rows).union(keys.touched(rows).groupBy(key).agg(chosen.alias("row")).select("row.*"))
+    keys = KeySet(repeated, number)
+    suspects = keys.touched(rows)
+    if prefer is None:
+        return keys.untouched(rows).union(suspects.dropDuplicates([key]))
+    chosen = suspects.groupBy(key).agg(F.max_by(F.struct("*"), prefer).alias("row"))
+    return keys.untouched(rows).union(chosen.select("row.*"))

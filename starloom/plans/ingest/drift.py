@@ -25,18 +25,20 @@ def path_inventory(records: DataFrame) -> DataFrame:
     pending = (
         records.groupBy("run_date", outline.alias("object"))
         .agg(F.count("*").alias("records"))
-        .select("run_date", F.lit(None).cast("string").alias("path"), "object", "records")
+        .withColumns({"outline": F.unhex(F.md5("object")), "path": F.lit(None).cast("string")})
     )
     found = []
     while True:
         nodes = pending.withColumn("json_type", F.lit(None).cast("string"))
         for _ in range(_LEVELS_PER_PASS):
             nodes = _open_objects(nodes)
-        counted = materialize(_add_up(nodes.where(F.isnotnull("json_type")), "object"))
-        found.append(counted)
-        pending = counted.where(F.isnotnull("object"))
+        found.append(materialize(nodes.where(F.isnotnull("json_type"))))
+        pending = found[-1].where(F.isnotnull("object"))
         if pending.isEmpty():
-            return _add_up(reduce(DataFrame.unionByName, found))
+            break
+    # A record may reach one path in several ways, by a repeated key or by a key with a dot in it.
+    held = reduce(DataFrame.unionByName, found).drop("object").distinct()
+    return held.groupBy("run_date", "path", "json_type").agg(F.sum("records").alias("records"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,7 @@ def _open_objects(nodes: DataFrame) -> DataFrame:
     itself, value = F.isnull("member"), F.col("member.value")
     return nodes.withColumn("member", F.explode(F.array_prepend(members, F.lit(None)))).select(
         "run_date",
+        "outline",
         F.when(itself, F.col("path")).otherwise(F.concat_ws(".", "path", "member.key")).alias("path"),
         F.when(itself, F.col("json_type")).otherwise(_json_type(value)).alias("json_type"),
         F.when(value.startswith("{"), value).alias("object"),
@@ -72,7 +75,3 @@ def _json_type(outline: Column) -> Column:
         "boolean": outline.isin("true", "false"),
     }
     return first_label(types, otherwise="number")
-
-
-def _add_up(nodes: DataFrame, *also_by: str) -> DataFrame:
-    return nodes.groupBy("run_date", "path", "json_type", *also_by).agg(F.sum("records").alias("records"))

@@ -58,18 +58,18 @@ WHERE CASE WHEN column_name LIKE '%date' THEN {_leading_date("raw_value")} IS NU
 """
 
 PAYLOAD_PATHS = f"""
-WITH RECURSIVE nodes (run_date, path, node) AS (
-    SELECT run_date, NULL::VARCHAR, record FROM ({_RECORDS})
+WITH RECURSIVE nodes (run_date, holder, path, node) AS (
+    SELECT run_date, concat(response_id, '/', position), NULL::VARCHAR, record FROM ({_RECORDS})
     UNION ALL
-    SELECT run_date, concat_ws('.', nodes.path, member.key), member.value
+    SELECT run_date, holder, concat_ws('.', nodes.path, member.key), member.value
     FROM nodes, json_each(node) AS member WHERE json_type(node) = 'OBJECT'
 ), typed AS (
-    SELECT run_date, path,
+    SELECT run_date, holder, path,
            CASE WHEN json_type(node) IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(json_type(node))
                 WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type
     FROM nodes WHERE path IS NOT NULL
 )
-SELECT run_date, path, json_type, count(*) AS records,
+SELECT run_date, path, json_type, count(DISTINCT holder) AS records,
        min(run_date) OVER (PARTITION BY path, json_type) AS first_run_date,
        path IN {tuple(USER_PATHS.values())} AS mapped
 FROM typed GROUP BY run_date, path, json_type
@@ -91,3 +91,24 @@ SELECT run_date, host, requests, attempts, served_at_once, served_at_all - serve
        requests - served_at_all AS never_served, wasted_ms
 FROM counted
 """
+
+# Without the bodies, whose layout is open.
+PURGED_RESPONSES = """
+WITH responses AS (
+    SELECT response_id, run_date, body, count(*) AS copies,
+           coalesce(CASE WHEN json_valid(body) THEN json_type(body, '$.results') = 'ARRAY' END, false) AS readable
+    FROM api_responses GROUP BY response_id, run_date, body
+), hits AS (
+    SELECT response_id, count(*) AS found
+    FROM (
+        SELECT response_id, unnest(
+            CASE WHEN readable THEN json_extract_string(body, '$.results[*].login.uuid') ELSE split(body, '"')[2:-2] END
+        ) AS user_uuid FROM responses
+    ) SEMI JOIN user_deletions USING (user_uuid) GROUP BY response_id
+)
+SELECT response_id, run_date, copies,
+       CASE WHEN found IS NULL THEN 'kept' WHEN readable THEN 'purged' ELSE 'cleared' END AS action,
+       CASE WHEN readable THEN coalesce(found, 0) END AS records_removed,
+       CASE WHEN readable THEN json_array_length(body, '$.results')::BIGINT - records_removed END AS records_left
+FROM responses LEFT JOIN hits USING (response_id)
+"""

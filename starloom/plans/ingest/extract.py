@@ -1,14 +1,15 @@
 """The extract: service responses become flat user records in the landing folder."""
 
 import logging
+from collections.abc import Container
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import EmptyExtract
-from starloom.plans.ingest.payload import landed_users, successful_responses
-from starloom.schemas import EXTRACTED_USERS
+from starloom.plans.ingest.payload import landed_users
+from starloom.schemas import EXTRACTED_USERS, LANDED_USERS
 from starloom.sources.catalog import read_table
 from starloom.sources.landing import LandingFolder, require_run_date
 from starloom.sources.storage import Workspace
@@ -25,13 +26,21 @@ def extract_run(responses: DataFrame, run_date: date, landing: LandingFolder) ->
 def extract_runs(responses: DataFrame, run_dates: list[date], landing: LandingFolder) -> list[date]:
     """Land several dates in one pass, and return those that had records. The others have failed."""
     before = {run_date: landing.stamp(require_run_date(run_date)) for run_date in run_dates}
-    landing.land(landed_users(successful_responses(responses.where(F.col("run_date").isin(run_dates)))))
+    first_id = next_record_id(landing, replacing=run_dates)
+    landing.land(landed_users(responses.where(F.col("run_date").isin(run_dates)), first_id))
     landed = [run_date for run_date, stamp in before.items() if landing.stamp(run_date) != stamp]
     for run_date in sorted(before.keys() - landed):
         log.warning("the extract of %s failed: its responses hold no user records", run_date)
     return landed
 
 
+def next_record_id(landing: LandingFolder, replacing: Container[date] = ()) -> int:
+    """The id after those of all records that stay in the folder."""
+    staying = [day for day in landing.run_dates() if day not in replacing]
+    last = landing.read(LANDED_USERS, staying).agg(F.max("record_id")).first()[0] if staying else None
+    return (last or 0) + 1
+
+
 def run_dates_of(rows: DataFrame) -> list[date]:
     """The run dates that occur, ascending. There is at most one per calendar day, and none may be missing."""
     return sorted(require_run_date(row.run_date) for row in rows.select("run_date").distinct().collect())

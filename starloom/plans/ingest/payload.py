@@ -10,17 +10,24 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.dates import leading_date
 from starloom.functions.numbers import to_integer
+from starloom.operators.broadcasts import short_list_join
+from starloom.operators.numbering import total_before
+from starloom.operators.repeats import once_per_key
 from starloom.schemas import DATE_COLUMNS, INTEGER_COLUMNS, NO_POSTCODE, TEXT, USER_PATHS, schema
 from starloom.sources.service import FIRST_ERROR_STATUS
 
-# A landed record's id is its response's id times this, plus its position.
-RECORD_IDS_PER_RESPONSE = 10_000
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The opening quote of an array element that is a string but starts like an object.
 _QUOTED_OBJECT = r'([\[,]\s*+")(?=\{(?:[^"\\]++|\\.)*+"\s*+[,\]])'
 
+# A member whose value has a fraction or an exponent; and all up to the next such number outside a string, with it.
+_HAS_FRACTION = r'"\s*+:\s*+-?[0-9]++[.eE]'
+_NEXT_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
 
 def _nested_schema(paths: Iterable[str]) -> StructType:
     fields = {}
@@ -63,21 +70,28 @@ def successful_calls(log: DataFrame) -> DataFrame:
 
 
 def successful_responses(log: DataFrame) -> DataFrame:
-    """Each successful response once, however often the log holds it."""
-    return successful_calls(log).dropDuplicates(["response_id"])
+    """Each successful response once, however often the log holds it. Only the bodies of repeated ones are shuffled."""
+    return once_per_key(successful_calls(log), "response_id")
 
 
-def unnest(responses: DataFrame) -> DataFrame:
-    """One row per element of each response's results: its ``position`` and its JSON text, ``record``, for ``body``."""
-    # Spark hands out a string element without its quotes. A mark in front keeps it from passing for a record.
+def with_marked_strings(responses: DataFrame) -> DataFrame:
+    """Spark hands out a string element without its quotes. A mark in front keeps it from passing for a record."""
     body = F.col("body")
     marked = F.when(body.contains('"{'), F.regexp_replace(body, _QUOTED_OBJECT, "$1~")).otherwise(body)
-    elements = F.posexplode(results()).alias("position", "record")
-    return responses.withColumn("body", marked).select("*", elements).drop("body")
+    return responses.withColumn("body", marked)
 
 
-def raw_users(records: DataFrame) -> DataFrame:
-    """The user columns in place of ``record``, all still the text that was delivered."""
+def unnest(responses: DataFrame) -> DataFrame:
+    """One row per element of each response's results: its ``position`` and its JSON text, ``record``, for ``body``."""
+    return with_marked_strings(responses).select("*", F.posexplode(results()).alias("position", "record")).drop("body")
+
+
+def raw_users(responses: DataFrame) -> DataFrame:
+    """``position`` and the user columns in place of ``body``, all still the text that was delivered."""
+    # Spark would spell 12.50 or 1e3 anew as a double. In quotes such numbers stay as they are.
+    body = F.col("body")
+    quoted = F.when(body.rlike(_HAS_FRACTION), F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')).otherwise(body)
+    records = unnest(responses.withColumn("body", quoted))
     others = [name for name in records.columns if name != "record"]
     return records.withColumn("user", F.from_json("record", USER_RECORD)).selectExpr(
         *others, *(f"user.{path} AS {name}" for name, path in USER_PATHS.items())
@@ -87,14 +101,21 @@ def raw_users(records: DataFrame) -> DataFrame:
 def flat_users(responses: DataFrame) -> DataFrame:
     """``position`` and the typed user columns in place of ``body``, for every record. Works on streams too."""
     postcode = F.coalesce("postcode", F.lit(NO_POSTCODE))
-    return raw_users(unnest(responses)).withColumns({**coercions(), "postcode": postcode})
+    return raw_users(responses).withColumns({**coercions(), "postcode": postcode})
 
 
-def landed_users(responses: DataFrame) -> DataFrame:
-    """Flat users as the landing folder keeps them: with ``extracted_at``, and a ``record_id`` in order of arrival."""
-    position = F.when(F.col("position") < RECORD_IDS_PER_RESPONSE, F.col("position"))
-    record_id = F.try_add(F.try_multiply("response_id", F.lit(RECORD_IDS_PER_RESPONSE)), position)
-    return flat_users(responses).withColumn("record_id", record_id).withColumnRenamed("requested_at", "extracted_at")
+def landed_users(log: DataFrame, first_id: int = 1) -> DataFrame:
+    """The users of each successful response as the landing folder keeps them, with ``extracted_at`` and ``record_id``.
+
+    Ids ascend from ``first_id`` in order of arrival. A response reserves one for every two bytes of its
+    body, which is known without parsing it and is more than it can have records.
+    """
+    reserved = F.max(F.expr("coalesce(octet_length(body), 0) div 2")).alias("reserved")
+    sizes = successful_calls(log).groupBy("response_id").agg(F.min("requested_at").alias("arrival"), reserved)
+    offsets = total_before(sizes, ["arrival", "response_id"], "reserved", "offset").select("response_id", "offset")
+    responses = short_list_join(successful_responses(log), offsets, ["response_id"], "inner", ["response_id"])
+    records = flat_users(responses).withColumn("record_id", F.col("offset") + F.col("position") + first_id)
+    return records.withColumnRenamed("requested_at", "extracted_at").drop("offset")
 
 
 @cache

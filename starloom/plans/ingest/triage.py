@@ -49,7 +49,7 @@ def lost_values(responses: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("column_name"), F.when(coerced.isNull(), F.col(name)).alias("raw_value"))
         for name, coerced in payload.coercions().items()
     ]
-    users = payload.raw_users(payload.unnest(payload.successful_responses(responses)))
+    users = payload.raw_users(payload.successful_responses(responses))
     listed = users.select("run_date", "response_id", "position", F.inline(F.array(*losses)))
     return listed.where(F.isnotnull("raw_value"))
 

@@ -34,6 +34,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame, carrying: str) -> int:
+    """Compute the result, and count the rows that crossed a shuffle with a column or field of that name."""
+
+    def below(node) -> int:
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        counts = node.nodeName() == "Exchange" and f"{carrying}:" in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Names, types and the multiset of rows must agree. Floating-point values may differ in the last digits."""
     connection = connect(data_dir)

@@ -2,8 +2,9 @@
 
 import json
 
-from starloom.plans.ingest.payload import flat_users, landed_users, successful_responses
-from starloom.plans.ingest.triage import triage
+from starloom.plans.ingest.drift import path_inventory
+from starloom.plans.ingest.payload import flat_users, landed_users, unnest
+from starloom.plans.ingest.triage import lost_values, triage
 from starloom.schemas import API_RESPONSES, LANDING_BATCH, TEXT, USER_COLUMNS, schema
 from starloom.sources.tables import StoredTable
 from tests.builders import body_of, frame, nested, response, user
@@ -41,11 +42,33 @@ def test_text_that_looks_like_json_stays_text(spark):
 def test_copies_and_failed_calls_are_not_landed(spark):
     good, later = response(1, body_of(user("a"), user("b"))), response(3, body_of(user("a")))
     log = frame(spark, [later, good, good, response(2, body_of(user("c")), http_status=500)], API_RESPONSES)
-    records = landed_users(successful_responses(log))
+    records = landed_users(log)
     assert sorted(records.dtypes) == sorted((field.name, field.dataType.simpleString()) for field in LANDING_BATCH)
     assert [uuid for _, uuid in rows_of(records, "record_id", "uuid")] == ["a", "b", "a"]
 
 
+def test_record_ids_ascend_whatever_the_ids_and_sizes_of_responses(spark, as_if_large):
+    sizes = {-(2**63): 2, 7: 10_005, 10**15: 3, 2**63 - 1: 1}
+    log = [response(number, json.dumps({"results": [0] * size}, separators=",:")) for number, size in sizes.items()]
+    records = rows_of(landed_users(frame(spark, log, API_RESPONSES), 50), "record_id", "response_id", "position")
+    assert [record[1:] for record in records] == [(number, at) for number, size in sizes.items() for at in range(size)]
+    assert records[0][0] == 50 and len({record[0] for record in records}) == len(records)
+
+
+def test_numbers_keep_their_spelling(spark):
+    record = r'{"email": "\": 1.50,", "location": {"postcode": 12345678.0, "street": {"number": 12.50}}, "dob": {"age": 1e3}}'
+    bodies = [f'{{"results": [{record}]}}', '{"results": [{"dob": {"age": 1.}}]}', '{"results": [{"dob": {"age": 01.5}}]}']
+    log = frame(spark, [response(*numbered) for numbered in enumerate(bodies)], API_RESPONSES)
+    assert rows_of(flat_users(log), "postcode", "email") == [("12345678.0", '": 1.50,')]
+    assert rows_of(lost_values(log), "column_name", "raw_value") == [("dob_age", "1e3"), ("street_number", "12.50")]
+
+
+def test_a_record_counts_once_for_a_path_that_it_has_twice(spark):
+    body = '{"results": [{"a.b": 1, "a": {"b": 2}}, {"c": 1, "c": 2}]}'
+    inventory = path_inventory(unnest(frame(spark, [response(1, body)], API_RESPONSES)))
+    assert rows_of(inventory, "path", "records") == [("a", 1), ("a.b", 1), ("c", 1)]
+
+
 def test_unusable_responses_are_quarantined_with_their_bodies(spark, tmp_path):
     unusable = {"empty": '{"results": []}', "malformed": '{"results": [{}]} cut', "no_results": '{"error": "busy"}'}
     bodies = [body_of(user("a")), *unusable.values()]
