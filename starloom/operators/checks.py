@@ -29,18 +29,25 @@ class Verdict(NamedTuple):
         return self.outcome == "passed"
 
 
-def count_faults(rows: DataFrame, batch: Sequence[str], key: str, rules: Mapping[str, Column]) -> DataFrame:
+def count_faults(
+    rows: DataFrame, batch: Sequence[str], key: str, rules: Mapping[str, Column], row_hash: Column | None = None
+) -> DataFrame:
     """Per batch: its ``records``, its ``repeated_keys`` and, under each rule's name, the rows for which it is true.
 
-    Null counts as one key value. One scan serves all the counts, so no check can hide another.
+    Null counts as one key value. One scan serves all the counts, so no check can hide another. Given a
+    ``row_hash``, it also gives a ``checksum`` that does not depend on the order of the rows.
     """
+    hashes = {} if row_hash is None else {"checksum": row_hash}
     per_key = rows.groupBy(*batch, key).agg(
-        F.count("*").alias("_holders"), *(F.count_if(rule).alias(name) for name, rule in rules.items())
+        F.count("*").alias("_holders"),
+        *(F.count_if(rule).alias(name) for name, rule in rules.items()),
+        *(F.bit_xor(value).alias(name) for name, value in hashes.items()),
     )
     return per_key.groupBy(*batch).agg(
         F.coalesce(F.sum("_holders"), F.lit(0)).alias("records"),
         F.count_if(F.col("_holders") > 1).alias("repeated_keys"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rules),
+        *(F.bit_xor(name).alias(name) for name in hashes),
     )
 
 

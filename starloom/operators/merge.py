@@ -18,17 +18,22 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -
     return _pick_per_key(rows, key, order_by, F.max_by)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], overwrite: Sequence[str], version: str | None = None
+) -> DataFrame:
     """The stored rows with the batch merged in, each with an ``action``: inserted, updated or kept.
 
     Both sides have the same columns and one row per key. A matched row takes the ``overwrite``
-    columns from the batch, nulls included, and keeps the rest.
+    columns from the batch, nulls included, and keeps the rest. It is kept as it is if its ``version``
+    column is greater than that of the batch's row.
     """
     values = [name for name in stored.columns if name not in key]
     paired = stored.select(*key, F.struct(*values).alias("old")).join(
         batch.select(*key, F.struct(*values).alias("new")), list(key), "full"
     )
     is_new, in_batch = F.isnull("old"), F.isnotnull("new")
+    if version:
+        in_batch &= ~F.coalesce(F.col(f"old.{version}") > F.col(f"new.{version}"), F.lit(False))
     merged = {
         name: F.when(in_batch if name in overwrite else is_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
         for name in values

@@ -39,12 +39,14 @@ def record_faults() -> dict[str, Column]:
     }
 
 
-def batch_faults(records: DataFrame, *batch: str, also: Mapping[str, Column] | None = None) -> DataFrame:
+def batch_faults(
+    records: DataFrame, *batch: str, also: Mapping[str, Column] | None = None, row_hash: Column | None = None
+) -> DataFrame:
     """The counts behind the checks for each value of the ``batch`` columns, or for all records if none is named.
 
-    Further record rules in ``also`` are counted in the same scan.
+    The same scan counts the further record rules in ``also``, and sums a ``row_hash`` up as ``checksum``.
     """
-    counted = count_faults(records, batch, "uuid", {**record_faults(), **(also or {})})
+    counted = count_faults(records, batch, "uuid", {**record_faults(), **(also or {})}, row_hash)
     return counted.withColumnRenamed("repeated_keys", "repeated_uuids").withColumn(
         "empty", (F.col("records") == 0).cast("long")
     )
@@ -77,12 +79,10 @@ def gate_report(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_records(records: DataFrame, path: str) -> DataFrame:
-    """Apply the checks record by record, so that one bad record need not hold back its run.
+def judge_records(records: DataFrame) -> DataFrame:
+    """Add the ``reasons`` for which each record fails the checks, or null.
 
-    Of the records that share a uuid in a run, the first is the one that counts. A single write to
-    the new folder ``path`` makes two tables by run date, so no record can end up in both or neither:
-    ``verdict=accepted`` and ``verdict=quarantined``. Returns both, with ``reasons`` and ``verdict``.
+    Of the records that share a uuid in a run, the first is the one that counts.
     """
     faults = record_faults()
     repeated = (
@@ -97,11 +97,18 @@ def quarantine_records(records: DataFrame, path: str) -> DataFrame:
         "missing_required": faults["missing_required"],
         "bad_date": faults["bad_dates"],
     }
-    judged = (
-        short_list_join(records, repeated, ["run_date", "uuid"], "left", ["record_id"])
-        .select(*records.columns, all_labels(reasons).alias("reasons"))
-        .withColumn("verdict", F.when(F.isnull("reasons"), "accepted").otherwise("quarantined"))
-    )
+    marked = short_list_join(records, repeated, ["run_date", "uuid"], "left", ["record_id"])
+    return marked.select(*records.columns, all_labels(reasons).alias("reasons"))
+
+
+def quarantine_records(records: DataFrame, path: str) -> DataFrame:
+    """Apply the checks record by record, so that one bad record need not hold back its run.
+
+    A single write to the new folder ``path`` makes two tables by run date, so no record can end up in both
+    or neither: ``verdict=accepted`` and ``verdict=quarantined``. Returns both, with ``reasons`` and ``verdict``.
+    """
+    verdict = F.when(F.isnull("reasons"), "accepted").otherwise("quarantined")
+    judged = judge_records(records).withColumn("verdict", verdict)
     judged.write.partitionBy("verdict", "run_date").parquet(path)
     return records.sparkSession.read.schema(judged.schema).parquet(path)
 

@@ -1,75 +1,84 @@
 """Backfills: many archived runs applied at once, with the result of loading each on its own day.
 
 Nothing loops over the runs. One scan gates them all, and one merge per table applies those admitted.
+A table passes over the runs that it has taken before, so a backfill can be repeated.
 """
 
 import logging
 from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.functions.dates import real_date
 from starloom.functions.logic import any_of
 from starloom.plans.quality.gate import batch_faults, failed_checks
-from starloom.plans.warehouse.batch import Batch
+from starloom.plans.warehouse.batch import Batch, row_hash, run_step
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, add_locations, fill_calendar, merge_users
 from starloom.plans.warehouse.facts import add_facts
 from starloom.plans.warehouse.lookups import with_address, with_dates
 from starloom.plans.warehouse.star import Warehouse
-from starloom.schemas import ADDRESS, DATE_COLUMNS, LOCATION_LIMITS, SKIPPED_RUNS, USER_LIMITS
+from starloom.schemas import ADDRESS, DATE_COLUMNS, LOCATION_COLUMNS, LOCATION_LIMITS, SKIPPED_RUNS, USER_LIMITS
 from starloom.session import in_parallel
 from starloom.sources.catalog import read_table
 from starloom.sources.literals import literal_frame
-from starloom.sources.tables import Step
 
 log = logging.getLogger(__name__)
 
 
-def admit_runs(warehouse: Warehouse, records: DataFrame, also: Mapping[str, Column], *steps: Step) -> Batch:
+def admit_runs(
+    warehouse: Warehouse, records: DataFrame, also: Mapping[str, Column], as_of: datetime | None = None
+) -> Batch:
     """The runs that pass the gate and in which no rule of ``also`` is true for any record.
 
-    The other runs are skipped whole, and logged with their reasons in the warehouse's ``skipped_runs``.
+    The other runs are skipped whole, and logged once with their reasons in the warehouse's ``skipped_runs``.
     """
-    admitted, skipped = {}, []
-    for run in sorted(batch_faults(records, "run_date", also=also).collect()):
+    admitted, skipped = [], {}
+    for run in sorted(batch_faults(records, "run_date", also=also, row_hash=row_hash(records)).collect()):
         if reasons := ",".join(failed_checks(run) + [rule for rule in also if run[rule]]):
             log.warning("skipping the run of %s: %s", run.run_date, reasons)
-            skipped.append((run.run_date, run.records, reasons))
+            if not warehouse.skipped_runs.has_applied(run_step(run)):
+                skipped[run_step(run)] = (run.run_date, run.records, reasons)
         else:
-            admitted[run.run_date] = run.records
+            admitted.append(run)
     if skipped:
-        warehouse.skipped_runs.append(literal_frame(warehouse.spark, skipped, SKIPPED_RUNS).coalesce(1), *steps)
-    return Batch.of_runs(records, admitted, *steps)
+        entries = literal_frame(warehouse.spark, skipped.values(), SKIPPED_RUNS)
+        warehouse.skipped_runs.append(entries.coalesce(1), *skipped)
+    return Batch.of_runs(records, admitted, as_of)
 
 
-def sound_runs(warehouse: Warehouse, records: DataFrame, *steps: Step) -> Batch:
-    """The runs that the whole star can take: they pass the gate, have only real dates and fit both dimensions."""
-    also = {
+def star_rules() -> dict[str, Column]:
+    """What, besides the gate's checks, keeps a record from the star. Each is true where it does."""
+    return {
         "impossible_dates": any_of(real_date(name).isNull() for name in DATE_COLUMNS),
         "user_limits": USER_LIMITS.broken,
         "location_limits": LOCATION_LIMITS.broken,
     }
-    return admit_runs(warehouse, records, also, *steps)
+
+
+def sound_runs(warehouse: Warehouse, records: DataFrame, as_of: datetime | None = None) -> Batch:
+    """The runs that the whole star can take: they pass the gate, have only real dates and fit both dimensions."""
+    return admit_runs(warehouse, records, star_rules(), as_of)
 
 
 def load_runs(warehouse: Warehouse, sound: Batch) -> DataFrame:
-    """Apply :func:`sound_runs` to the whole star, dimensions first, and return the facts added."""
+    """Give each table of the star the :func:`sound_runs` that it lacks, dimensions first. Returns the facts added."""
     warehouse.ensure()
-    if not sound.run_sizes:
+    if sound.run_sizes:
+        due = {merge_users: sound.due_for(warehouse.users), add_locations: sound.due_for(warehouse.locations)}
+        loads = [partial(loader, warehouse, batch) for loader, batch in due.items() if batch.run_sizes]
+        in_parallel(warehouse.spark, *loads, partial(fill_calendar, warehouse.dates, FIRST_DAY, LAST_DAY))
+    factless = sound.for_calendar(FIRST_DAY, LAST_DAY).due_for(warehouse.facts)
+    if not factless.run_sizes:
         return warehouse.facts.read().limit(0)
-    in_parallel(
-        warehouse.spark,
-        lambda: merge_users(warehouse, sound),
-        lambda: add_locations(warehouse, sound),
-        lambda: fill_calendar(warehouse.dates, FIRST_DAY, LAST_DAY),
-    )
-    return add_facts(warehouse, sound, within=(FIRST_DAY, LAST_DAY))
+    return add_facts(warehouse, factless, within=(FIRST_DAY, LAST_DAY))
 
 
 def dim_users_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the archived runs that the user dimension can take, and return that dimension."""
     warehouse = Warehouse.branch_of(spark, data_dir, "dim_users")
-    landed = read_table(spark, data_dir, "landed_users")
+    landed = read_table(spark, data_dir, "landed_users").drop(*LOCATION_COLUMNS)
     merge_users(warehouse, admit_runs(warehouse, landed, {"user_limits": USER_LIMITS.broken}))
     return warehouse.users.read()
 

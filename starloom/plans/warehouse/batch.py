@@ -1,51 +1,80 @@
 """The unit that the loaders take."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import midnight
 from starloom.operators.broadcasts import KeySet
 from starloom.operators.constraints import Limits, require_unique
 from starloom.schemas import USER_COLUMNS
 from starloom.session import in_parallel
 from starloom.sources.landing import require_run_date
-from starloom.sources.tables import Step
+from starloom.sources.tables import Step, StoredTable
 
 
 @dataclass(frozen=True)
 class Batch:
     """Flat user records with a ``run_date``: one run, or many at once. A uuid occurs at most once per run.
 
-    ``run_sizes`` says how many records each run has at most, as counted when it was checked. Each
-    table notes the ``steps`` in the same atomic write that takes the batch, and does not take it twice.
+    ``run_sizes`` says how many records each run has at most, as counted when it was checked, and
+    ``run_tokens`` stands for its content. Each table notes the tokens in the same atomic write that takes
+    the runs, so that a repeated delivery is skipped and a corrected one loaded. ``as_of`` is the time of
+    the load (UTC), by default each run's midnight.
     """
 
     records: DataFrame
     run_sizes: Mapping[date, int]
-    steps: tuple[Step, ...] = ()
+    run_tokens: Mapping[date, str]
+    as_of: datetime | None = None
 
     @classmethod
-    def of_run(cls, staged: DataFrame, run_date: date) -> "Batch":
+    def of_run(cls, staged: DataFrame, run_date: date, as_of: datetime | None = None) -> "Batch":
         """Staged records as the run of one date. A repeated uuid is refused."""
         records = staged.withColumn("run_date", F.lit(require_run_date(run_date)))
-        size, steps = in_parallel(
-            staged.sparkSession, lambda: require_unique(staged, ["uuid"]), lambda: steps_by_content(records)
+        size, (checksum,) = in_parallel(
+            staged.sparkSession, lambda: require_unique(staged, ["uuid"]), staged.agg(F.bit_xor(row_hash(staged))).first
         )
-        return cls(records, {run_date: size}, tuple(steps.values()))
+        return cls(records, {run_date: size}, {run_date: f"{size}:{checksum}"}, as_of)
 
     @classmethod
-    def of_runs(cls, records: DataFrame, run_sizes: Mapping[date, int], *steps: Step) -> "Batch":
-        """Those of the records that belong to the given runs, which must have passed the gate."""
-        return cls(records.where(F.col("run_date").isin(list(run_sizes))), run_sizes, steps)
+    def of_runs(cls, records: DataFrame, runs: list[Row], as_of: datetime | None = None) -> "Batch":
+        """The records of runs that have passed the gate, each given by its ``run_date``, ``records`` and ``checksum``."""
+        sizes = {run.run_date: run.records for run in runs}
+        return cls(records, sizes, {run.run_date: run_step(run).token for run in runs}, as_of).only(sizes)
+
+    @property
+    def steps(self) -> list[Step]:
+        """The names under which a table takes the runs."""
+        return [Step(day.isoformat(), token) for day, token in self.run_tokens.items()]
 
     @property
     def spans_runs(self) -> bool:
         """Whether a user can have several records."""
         return len(self.run_sizes) > 1
 
+    @property
+    def load_time(self) -> Column:
+        """The stamp for the audit columns of a record."""
+        return F.lit(self.as_of.isoformat()).cast("timestamp_ntz") if self.as_of else midnight("run_date")
+
+    def only(self, run_dates: Iterable[date]) -> "Batch":
+        """Some of the runs."""
+        sizes = {day: self.run_sizes[day] for day in run_dates}
+        tokens = {day: self.run_tokens[day] for day in sizes}
+        return Batch(self.records.where(F.col("run_date").isin(list(sizes))), sizes, tokens, self.as_of)
+
+    def due_for(self, table: StoredTable) -> "Batch":
+        """The runs that the table has not taken yet."""
+        return self.only(day for day, step in zip(self.run_tokens, self.steps) if not table.has_applied(step))
+
+    def for_calendar(self, first: date, last: date) -> "Batch":
+        """The batch as the facts take it: with another calendar, a run that was loaded before can give further facts."""
+        return replace(self, run_tokens={day: f"{token} for {first}/{last}" for day, token in self.run_tokens.items()})
+
     def fitting(self, limits: Limits) -> "Batch":
         """The batch without the records that break the limits."""
         return replace(self, records=limits.fitting(self.records))
@@ -56,9 +85,13 @@ class Batch:
         return KeySet(keys, at_most=sum(self.run_sizes.values()))
 
 
-def steps_by_content(records: DataFrame) -> dict[date, Step]:
-    """Name each run by its date and a checksum, so that a repeated delivery is skipped and a corrected one loaded."""
+def row_hash(records: DataFrame) -> Column:
+    """A hash of the user columns that the records have."""
     # A hash skips nulls, so the columns' names go in too: a value that moves to another column changes it.
     labelled = ", ".join(f"'{name}', {name}" for name in USER_COLUMNS if name in records.columns)
-    runs = records.groupBy("run_date").agg(F.count("*"), F.expr(f"bit_xor(xxhash64({labelled}))")).collect()
-    return {run_date: Step(run_date.isoformat(), f"{size}:{checksum}") for run_date, size, checksum in runs}
+    return F.expr(f"xxhash64({labelled})")
+
+
+def run_step(run: Row) -> Step:
+    """Name a run by its ``run_date``, its number of ``records`` and the ``checksum`` of their hashes."""
+    return Step(run.run_date.isoformat(), f"{run.records}:{run.checksum}")

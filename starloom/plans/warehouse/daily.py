@@ -14,7 +14,7 @@ from starloom.plans.landing.retention import DAYS_TO_KEEP, sweep
 from starloom.plans.landing.staging import stage_runs
 from starloom.plans.quality.assertions import check_assertions
 from starloom.plans.quality.gate import batch_faults, failed_checks
-from starloom.plans.warehouse.batch import Batch, steps_by_content
+from starloom.plans.warehouse.batch import Batch, row_hash
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY, add_locations, fill_calendar, merge_users
 from starloom.plans.warehouse.facts import add_facts
 from starloom.plans.warehouse.star import STAR_TABLES, Warehouse
@@ -24,7 +24,7 @@ from starloom.sources.catalog import read_table
 from starloom.sources.landing import LandingFolder, require_run_date
 from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Workspace
-from starloom.sources.tables import Step, StoredTable
+from starloom.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,8 @@ class RunResult(NamedTuple):
 
     An ``empty`` run had no records and a ``blocked`` one failed the gate; neither changes the star.
     A ``failed`` run has a record that a dimension cannot hold: the dimensions in ``unfit`` and the
-    facts stay as they were, and the rest is loaded.
+    facts stay as they were, and the rest is loaded. ``undeleted`` lists the expired landing batches whose
+    files are still there, for the owner of the storage to delete.
     """
 
     run_date: date
@@ -48,6 +49,7 @@ class RunResult(NamedTuple):
     outcome: str
     cause: str | None = None
     unfit: tuple[str, ...] = ()
+    undeleted: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,7 @@ class DailyLoad:
     """The daily job on one landing folder and one warehouse.
 
     ``assertions`` adds checks to the gate: named SELECT statements over ``staging_users`` and ``dim_users``.
+    ``as_of`` is the time (UTC) for the audit columns, by default each run's midnight.
     """
 
     landing: LandingFolder
@@ -63,12 +66,14 @@ class DailyLoad:
     last_day: date = LAST_DAY
     days_to_keep: int = DAYS_TO_KEEP
     assertions: Mapping[str, str] = field(default_factory=dict)
+    as_of: datetime | None = None
 
     def run(self, run_date: date, responses: DataFrame) -> RunResult:
         """Load the logged responses of one date, and enter the result in the warehouse's ledger.
 
-        Running a date again is safe: tables that took the very same batch before are skipped.
-        Old landing data expires however the run ends, and an unexpected error is still raised.
+        Running a date again is safe: tables that took the very same batch before are skipped, and
+        users that a later run has written are not turned back. Old landing data expires however the
+        run ends, and an unexpected error is still raised.
         """
         return self.catch_up([run_date], responses)[0]
 
@@ -82,27 +87,30 @@ class DailyLoad:
             # An assertion may look at the users that the run before has loaded.
             return [self.run(run_date, responses) for run_date in run_dates]
         try:
-            return self._run(run_dates, responses)
+            results, sizes, growth = self._run(run_dates, responses)
         except Exception:
             log.exception("the load of %s stopped", ", ".join(map(str, run_dates)))
             raise
         finally:
             sweep(self.landing, _now(), self.days_to_keep)
+        undeleted = tuple(self.landing.retired_paths())
+        results = [result._replace(undeleted=undeleted) for result in results]
+        self._enter_in_ledger(results, sizes, growth)
+        return results
 
-    def _run(self, run_dates: list[date], responses: DataFrame) -> list[RunResult]:
+    def _run(self, run_dates: list[date], responses: DataFrame) -> tuple[list[RunResult], list[int], _Growth]:
         spark, warehouse = self.warehouse.spark, self.warehouse
         landed, sizes = in_parallel(spark, lambda: extract_runs(responses, run_dates, self.landing), warehouse.sizes)
         staged = stage_runs(self.landing, landed, warehouse.staging)
 
-        faults = batch_faults(staged, "run_date", also={name: limits.broken for name, limits in _LIMITS.items()})
-        counted, steps = in_parallel(spark, faults.collect, lambda: steps_by_content(staged))
+        limits = {name: limits.broken for name, limits in _LIMITS.items()}
+        counted = batch_faults(staged, "run_date", also=limits, row_hash=row_hash(staged)).collect()
         judged = {run.run_date: self._result_of(run) for run in counted}
         results = [judged.get(day) or RunResult(day, 0, "empty", "no response holds a user") for day in run_dates]
 
-        admitted = [result for result in results if result.outcome in ("loaded", "failed")]
-        growth = self._merge(staged, admitted, steps) if admitted else [Counter() for _ in STAR_TABLES]
-        self._enter_in_ledger(results, list(sizes.values()), growth)
-        return results
+        admitted = sorted(run for run in counted if judged[run.run_date].outcome != "blocked")
+        growth = self._merge(staged, admitted) if admitted else [Counter() for _ in STAR_TABLES]
+        return results, list(sizes.values()), growth
 
     def _result_of(self, faults: Row) -> RunResult:
         if failed := failed_checks(faults) + self._unmet_assertions():
@@ -122,36 +130,38 @@ class DailyLoad:
         verdicts = check_assertions(self.warehouse.spark, self.assertions, read)
         return [verdict.check_name for verdict in verdicts if not verdict.passed]
 
-    def _merge(self, staged: DataFrame, admitted: list[RunResult], steps: Mapping[date, Step]) -> _Growth:
+    def _merge(self, staged: DataFrame, admitted: list[Row]) -> _Growth:
         warehouse = self.warehouse
 
-        def load(table: StoredTable, loader: _Loader, must_fit: set[str], setting: str = "") -> Counter[date]:
-            sizes = {run.run_date: run.records for run in admitted if must_fit.isdisjoint(run.unfit)}
-            named = {day: Step(steps[day].writer, steps[day].token + setting) for day in sizes}
-            due = {day: size for day, size in sizes.items() if not table.has_applied(named[day])}
-            if not due:
+        def fitting(*dimensions: str) -> Batch:
+            runs = [run for run in admitted if not any(run[name] for name in dimensions)]
+            return Batch.of_runs(staged, runs, self.as_of)
+
+        def load(table: StoredTable, loader: _Loader, batch: Batch) -> Counter[date]:
+            due = batch.due_for(table)
+            if not due.run_sizes:
                 return Counter()
-            written = loader(warehouse, Batch.of_runs(staged, due, *(named[day] for day in due)))
-            return Counter(dict(written.groupBy("loaded_on").count().collect()))
+            # By their statistics, the scan skips the files that hold none of the added rows.
+            added = loader(warehouse, due).where("loaded_on IS NOT NULL")
+            return Counter(dict(added.groupBy("loaded_on").count().collect()))
 
         warehouse.ensure()
         users, locations, days = in_parallel(
             warehouse.spark,
-            lambda: load(warehouse.users, merge_users, {"dim_users"}),
-            lambda: load(warehouse.locations, add_locations, {"dim_locations"}),
+            lambda: load(warehouse.users, merge_users, fitting("dim_users")),
+            lambda: load(warehouse.locations, add_locations, fitting("dim_locations")),
             lambda: fill_calendar(warehouse.dates, self.first_day, self.last_day).count(),
         )
-        # With another calendar, a batch that was loaded before can give further facts.
-        facts = load(warehouse.facts, add_facts, set(_LIMITS), setting=f" for {self.first_day}/{self.last_day}")
+        facts = load(warehouse.facts, add_facts, fitting(*_LIMITS).for_calendar(self.first_day, self.last_day))
         return [users, locations, Counter({admitted[0].run_date: days}), facts]
 
     def _enter_in_ledger(self, results: list[RunResult], sizes: list[int], growth: _Growth) -> None:
         entries = []
-        for run_date, records, outcome, cause, _ in results:
+        for run_date, records, outcome, cause, _, undeleted in results:
             if cause:
                 log.warning("the run of %s is %s: %s", run_date, outcome, cause)
             sizes = [size + added[run_date] for size, added in zip(sizes, growth, strict=True)]
-            entries.append((run_date, records, outcome, cause, *sizes, _now()))
+            entries.append((run_date, records, outcome, cause, *sizes, _now(), ",".join(undeleted) or None))
         self.warehouse.ledger.append(literal_frame(self.warehouse.spark, entries, RUN_LEDGER).coalesce(1))
 
 
@@ -160,7 +170,7 @@ def daily_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "api_responses")
     job = DailyLoad(LandingFolder.inside(spark, Workspace(spark, "daily")), Warehouse.branch_of(spark, data_dir))
     job.catch_up(run_dates_of(responses), responses)
-    return job.warehouse.ledger.read().drop("cause", "finished_at")
+    return job.warehouse.ledger.read().drop("cause", "finished_at", "undeleted_batches")
 
 
 def _now() -> datetime:

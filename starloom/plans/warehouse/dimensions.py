@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import midnight, real_date
+from starloom.functions.dates import real_date
 from starloom.functions.logic import none_null
 from starloom.functions.numbers import to_decimal
 from starloom.operators.calendar import missing_days
@@ -19,9 +19,11 @@ from starloom.schemas import (
     DATE_COLUMNS,
     LOCATION_COLUMNS,
     LOCATION_LIMITS,
+    RECORD_PLACE,
     REJECTED_RECORDS,
     USER_ATTRIBUTES,
     USER_LIMITS,
+    USER_ORIGINS,
 )
 from starloom.session import in_parallel
 from starloom.sources.catalog import EXPORT_DATE, read_table, read_tables
@@ -37,14 +39,16 @@ _ARRIVAL = ["run_date", "uuid"]
 def merge_users(warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Insert new users and overwrite the attributes of known ones.
 
-    The latest run's values win, nulls included, and stamp ``updated_at``. A username is set once and
-    then kept. Returns the dimension with each row's ``action``, and the run that a new user was ``loaded_on``.
+    The latest run's values win, nulls included, and stamp ``updated_at``, so a row that a later run has
+    written is spared. A username is set once and then kept. Returns the dimension with each row's
+    ``action``, and the run that a new user was ``loaded_on``.
     """
-    stored = warehouse.users.read().withColumn("loaded_on", F.lit(None).cast("date"))
-    delivered, overwritten = batch.keys("user_uuid"), [*USER_ATTRIBUTES, "updated_at"]
-    merged = upsert(delivered.touched(stored), _one_row_per_user(batch), ["user_uuid"], overwritten)
+    stored = warehouse.users.read(hidden=True).withColumn("loaded_on", F.lit(None).cast("date"))
+    delivered, overwritten = batch.keys("user_uuid"), [*USER_ATTRIBUTES, "updated_at", "values_from"]
+    offered = _one_row_per_user(batch)
+    merged = upsert(delivered.touched(stored), offered, ["user_uuid"], overwritten, version="values_from.run_date")
     kept = delivered.untouched(stored).withColumn("action", F.lit("kept"))
-    return warehouse.users.replace(merged.unionByName(kept), *batch.steps)
+    return warehouse.users.replace(merged.unionByName(kept), *batch.steps).drop(*USER_ORIGINS.names)
 
 
 def add_locations(warehouse: Warehouse, batch: Batch) -> DataFrame:
@@ -136,4 +140,11 @@ def _one_row_per_user(batch: Batch) -> DataFrame:
         earliest = F.min_by(F.struct("username", "loaded_on"), "run_date").alias("earliest")
         latest = F.max_by(F.struct(*USER_ATTRIBUTES, "run_date"), "run_date").alias("latest")
         users = users.groupBy("uuid").agg(earliest, latest).select("uuid", "earliest.*", "latest.*")
-    return users.withColumns({"user_uuid": F.col("uuid"), "updated_at": midnight("run_date")})
+    return users.withColumns(
+        {
+            "user_uuid": F.col("uuid"),
+            "updated_at": batch.load_time,
+            "username_from": F.lit(None).cast(RECORD_PLACE),
+            "values_from": F.struct("run_date", F.lit(None)).cast(RECORD_PLACE),
+        }
+    )

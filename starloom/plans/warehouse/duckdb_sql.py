@@ -9,6 +9,7 @@ from starloom.functions.duckdb_sql import (
     HAS_ADDRESS,
     HAS_BAD_DATE,
     LACKS_REQUIRED,
+    LOCATION_RULES,
     REGISTERED,
     blank,
     folded,
@@ -303,6 +304,9 @@ LEFT JOIN (
     SELECT uuid FROM landed_users WHERE {FITS_USERS} AND NOT {blank("uuid")} AND NOT {LACKS_REQUIRED}
     EXCEPT SELECT user_uuid FROM user_deletions
 ) ON uuid = user_uuid
+UNION ALL
+SELECT 'location_key', count(location_key), 0, 0
+FROM fact_user_registrations ANTI JOIN dim_locations USING (location_key)
 UNION ALL {_mended_days("dob_date_key")}
 UNION ALL {_mended_days("reg_date_key")}
 """
@@ -316,3 +320,65 @@ WITH dim_locations AS (FROM main.dim_locations LIMIT 0), dim_dates AS (FROM main
 fact_user_registrations AS (FROM main.fact_user_registrations LIMIT 0)
 SELECT * EXCLUDE ({ADDRESS}, is_new) FROM ({FACTS_AFTER_LOAD})
 """
+
+RECOVERED_USERS = f"""
+WITH judged AS (
+    SELECT *, {BORN} AS born, {REGISTERED} AS registered,
+           NOT ({blank("uuid")} OR {LACKS_REQUIRED}) AND {FITS_USERS} AND {FITS_LOCATIONS}
+               AND born IS NOT NULL AND registered IS NOT NULL
+               AND record_id = min(record_id) OVER (PARTITION BY run_date, uuid) AS sound
+    FROM landed_users
+), loaded AS (
+    SELECT *, bool_or(NOT sound) OVER (PARTITION BY run_date) AS late,
+           CASE WHEN late THEN TIMESTAMP '2026-07-01 09:30:00' ELSE run_date::TIMESTAMP END AS loaded_at
+    FROM judged QUALIFY sound
+), users AS (
+    SELECT uuid AS user_uuid, first(username ORDER BY late, run_date) AS username,
+           last(email ORDER BY run_date) AS email, last(loaded_at ORDER BY run_date) AS updated_at
+    FROM loaded GROUP BY uuid HAVING bool_or(late)
+), facts AS (
+    FROM (
+        SELECT user_uuid, created_at, current_age, 0 AS pass, registration_id AS place FROM fact_user_registrations
+        UNION ALL
+        SELECT uuid, loaded_at, {years_between("born", "loaded_at::DATE")}, 1 + late::INT, epoch(run_date)::BIGINT
+        FROM loaded WHERE {HAS_ADDRESS} AND born {_IN_RANGE} AND registered {_IN_RANGE}
+    ) QUALIFY row_number() OVER (PARTITION BY user_uuid ORDER BY pass, place) = 1
+)
+SELECT user_uuid, coalesce(dim_users.username, users.username) AS username, users.email, users.updated_at,
+       created_at AS fact_created_at, current_age
+FROM users LEFT JOIN dim_users USING (user_uuid) LEFT JOIN facts USING (user_uuid)
+"""
+
+_LOCATION_FITS = f"(({' OR '.join(test for _, rule, test in LOCATION_RULES if rule == 'too_long')}) IS NOT TRUE)"
+
+PUBLISHED_ROWS = f"""
+WITH users AS (
+    SELECT uuid AS id, CASE WHEN {FITS_USERS} THEN 'published' ELSE 'breaks_limit' END AS outcome
+    FROM (SELECT *, user_uuid AS uuid FROM dim_users)
+), locations AS (
+    SELECT location_key AS id,
+           CASE WHEN NOT fits THEN 'breaks_limit'
+                WHEN {HAS_ADDRESS} AND id > min(id) OVER (PARTITION BY {ADDRESS}, fits) THEN 'duplicate'
+                ELSE 'published' END AS outcome
+    FROM (SELECT *, {_LOCATION_FITS} AS fits FROM dim_locations)
+), days AS (
+    SELECT date_key AS id, if(id > min(id) OVER (PARTITION BY full_date), 'duplicate', 'published') AS outcome
+    FROM dim_dates
+), facts AS (
+    SELECT registration_id AS id,
+           CASE WHEN NOT linked THEN 'orphan'
+                WHEN id > min(id) OVER (PARTITION BY user_uuid, linked) THEN 'duplicate'
+                ELSE 'published' END AS outcome
+    FROM (
+        SELECT *, user_uuid IN (SELECT id FROM users WHERE outcome = 'published')
+            AND (location_key IS NULL OR location_key IN (SELECT id FROM locations WHERE outcome = 'published'))
+            AND (dob_date_key IS NULL OR dob_date_key IN (SELECT id FROM days WHERE outcome = 'published'))
+            AND (reg_date_key IS NULL OR reg_date_key IN (SELECT id FROM days WHERE outcome = 'published')) AS linked
+        FROM fact_user_registrations
+    )
+)
+SELECT 'dim_users' AS table_name, id AS row_key, outcome FROM users
+UNION ALL SELECT 'dim_locations', id::VARCHAR, outcome FROM locations
+UNION ALL SELECT 'dim_dates', id::VARCHAR, outcome FROM days
+UNION ALL SELECT 'fact_user_registrations', id::VARCHAR, outcome FROM facts
+"""

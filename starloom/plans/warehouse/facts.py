@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import completed_years, midnight, real_date
+from starloom.functions.dates import completed_years, real_date
 from starloom.functions.logic import first_label, none_null
 from starloom.functions.text import is_blank
 from starloom.operators.calendar import with_date_key
@@ -106,13 +106,13 @@ def _new_facts(warehouse: Warehouse, batch: Batch, qualified: DataFrame) -> Data
     facts = resolved.select(
         *(_required(key) for key in ("user_uuid", "location_key", "dob_date_key", "reg_date_key")),
         age_at_registration.alias("age_at_registration"),
-        completed_years("born", "run_date").alias("current_age"),
+        completed_years("born", batch.load_time.cast("date")).alias("current_age"),
         # Stored facts hold the age at registration here too. fact_age_refresh turns it into years of membership.
         age_at_registration.alias("registered_years"),
-        midnight("run_date").alias("created_at"),
+        batch.load_time.alias("created_at"),
         F.col("run_date").alias("loaded_on"),
     )
-    return assign_keys(facts, warehouse.facts.read(), "registration_id", ["created_at", "user_uuid"])
+    return assign_keys(facts, warehouse.facts.read(), "registration_id", ["loaded_on", "user_uuid"])
 
 
 def _required(key: str) -> Column:

@@ -26,12 +26,11 @@ def delete_users(warehouse: Warehouse, deletions: DataFrame) -> None:
     Locations may be shared, and stay.
     """
     doomed = deletions.select("user_uuid").distinct()
-    rejects = (warehouse.rejected_users, warehouse.rejected_locations, warehouse.rejected_facts)
-    for table in (warehouse.facts, warehouse.users, warehouse.staging, *rejects):
+    for table in (warehouse.facts, warehouse.users, warehouse.staging, *warehouse.record_logs):
         if table.exists():
-            key = "uuid" if "uuid" in table.schema.names else "user_uuid"
-            remaining = short_list_join(table.read(), doomed.toDF(key), [key], "left_anti", table.schema.names)
-            table.replace(remaining.select(table.schema.names))
+            rows, key = table.read(hidden=True), "uuid" if "uuid" in table.schema.names else "user_uuid"
+            remaining = short_list_join(rows, doomed.toDF(key), [key], "left_anti", table.schema.names)
+            table.replace(remaining.select(rows.columns))
 
 
 def refresh_ages(warehouse: Warehouse, as_of: date) -> DataFrame:

@@ -46,9 +46,10 @@ def restore_users(warehouse: Warehouse, landed: DataFrame, deletions: DataFrame)
     offered = sound.selectExpr("uuid AS user_uuid", "run_date", "record_id", "username", *USER_ATTRIBUTES)
     wanted = short_list_join(offered, missing, ["user_uuid"], "left_semi", ["record_id"])
     latest = last_per_key(wanted, ["user_uuid"], ["run_date", "record_id"])
-    restored = materialize(latest.withColumn("updated_at", midnight("run_date")).select(DIM_USERS.names))
-    warehouse.users.replace(warehouse.users.read().unionByName(restored))
-    return restored
+    stamps = {"updated_at": midnight("run_date"), "values_from": F.struct("run_date", "record_id")}
+    restored = materialize(latest.withColumns(stamps).select(*DIM_USERS.names, "values_from"))
+    warehouse.users.replace(warehouse.users.read(hidden=True).unionByName(restored, allowMissingColumns=True))
+    return restored.select(DIM_USERS.names)
 
 
 def prune_locations(warehouse: Warehouse) -> DataFrame:
@@ -73,8 +74,11 @@ def orphan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: restore_users(warehouse, *read_tables(spark, data_dir, "landed_users", "user_deletions")),
         lambda: restore_days(warehouse),
     )
+    places = warehouse.locations.read().select("location_key")
     tallies = [
         _tally(facts, "user_uuid", users.select("user_uuid"), new_users.select("user_uuid")),
+        # Nothing tells which address a lost location had, so these orphans can only be reported.
+        _tally(facts, "location_key", places, places.limit(0)),
         _tally(facts, "dob_date_key", days.select("date_key"), new_days.select("date_key")),
         _tally(facts, "reg_date_key", days.select("date_key"), new_days.select("date_key")),
     ]

@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -43,7 +43,7 @@ def caught_up(spark, tmp_path_factory) -> DailyLoad:
 
 
 def test_the_ledger_tells_how_each_run_ended(caught_up):
-    assert rows_of(caught_up.warehouse.ledger.read().drop("finished_at")) == [
+    assert rows_of(caught_up.warehouse.ledger.read().drop("finished_at", "undeleted_batches")) == [
         (DAY_1, 2, "blocked", "dq_no_duplicate_uuid", 0, 0, 0, 0),
         (DAY_2, 2, "loaded", None, 2, 2, 7_670, 1),
         (DAY_3, 0, "empty", "no response holds a user", 2, 2, 7_670, 1),
@@ -75,6 +75,21 @@ def test_a_rerun_with_a_wider_calendar_adds_the_facts_that_were_dropped(spark, t
     assert rows_of(job.warehouse.ledger.read(), "fact_rows", "location_rows") == [(0, 2), (1, 2)]
 
 
+def test_an_older_day_that_is_loaded_late_turns_no_user_back(spark, tmp_path):
+    responses = responses_of(spark, {DAY_1: [user("a", phone="1"), user("b", phone="1")], DAY_2: [user("a", phone="2")]})
+    job, late = daily_load(spark, tmp_path), datetime(2027, 3, 1, 9, 30)
+    job.run(DAY_2, responses)
+    for path in Path(job.landing.batch_path(DAY_2)).iterdir():
+        os.utime(path, (0, 0))
+    result = replace(job, as_of=late).run(DAY_1, responses)
+
+    users, facts = job.warehouse.users.read(), job.warehouse.facts.read()
+    assert rows_of(users, "user_uuid", "phone", "updated_at") == [("a", "2", datetime(2026, 6, 9)), ("b", "1", late)]
+    assert rows_of(facts, "user_uuid", "current_age", "created_at") == [("a", 18, datetime(2026, 6, 9)), ("b", 19, late)]
+    assert result.undeleted == (job.landing.batch_path(DAY_2),)
+    assert rows_of(job.warehouse.ledger.read(), "undeleted_batches") == [(None,), result.undeleted]
+
+
 def test_an_unmet_assertion_blocks_the_run_before_any_star_table_exists(spark, tmp_path):
     assertions = {"has_phones": "SELECT COUNT(phone) > 0 FROM staging_users", "is_large": "SELECT false"}
     job = daily_load(spark, tmp_path, assertions=assertions)
