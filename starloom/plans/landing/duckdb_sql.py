@@ -28,11 +28,18 @@ GROUP BY run_date
 """
 
 PENDING_ERASURES = """
+WITH logged AS (
+    SELECT DISTINCT unnest(
+        CASE WHEN CASE WHEN json_valid(body) THEN json_type(body, '$.results') = 'ARRAY' END
+             THEN json_extract_string(body, '$.results[*].login.uuid') ELSE split(body, '"')[2:-2] END
+    ) AS uuid FROM api_responses
+)
 SELECT user_uuid, first_requested_at, requests,
        EXISTS (FROM dim_users u WHERE u.user_uuid = d.user_uuid) AS in_dim_users,
        EXISTS (FROM fact_user_registrations f WHERE f.user_uuid = d.user_uuid) AS has_fact,
        EXISTS (FROM staging_users WHERE uuid = d.user_uuid) AS in_staging,
        (SELECT count(*) FROM landed_users WHERE uuid = d.user_uuid) AS landed_records,
+       false AS in_rejected_records, EXISTS (FROM logged WHERE uuid = d.user_uuid) AS in_response_log,
        (DATE '2026-07-01' - first_requested_at::DATE)::INT AS days_waiting
 FROM (
     SELECT user_uuid, min(requested_at) AS first_requested_at, count(DISTINCT deletion_id) AS requests
@@ -40,6 +47,6 @@ FROM (
 ) d
 WHERE user_uuid IN (
     SELECT user_uuid FROM dim_users UNION SELECT user_uuid FROM fact_user_registrations
-    UNION SELECT uuid FROM staging_users UNION SELECT uuid FROM landed_users
+    UNION SELECT uuid FROM staging_users UNION SELECT uuid FROM landed_users UNION FROM logged
 )
 """

@@ -1,6 +1,5 @@
 """Erasing users from the landing archive, so that a backfill cannot bring them back into the star."""
 
-import logging
 from datetime import date
 from functools import reduce
 
@@ -8,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.broadcasts import short_list_join
+from starloom.operators.broadcasts import KeySet, short_list_join
+from starloom.plans.ingest.purge import named_users
+from starloom.plans.warehouse.star import RECORD_LOGS
 from starloom.schemas import LANDED_USERS
-from starloom.sources.catalog import EXPORT_DATE, read_table, read_tables
+from starloom.sources.catalog import EXPORT_DATE, read_table, read_tables, table_names
 from starloom.sources.landing import LandingFolder
-from starloom.sources.literals import literal_frame
-from starloom.sources.storage import Workspace
-
-log = logging.getLogger(__name__)
+from starloom.sources.storage import Workspace, materialize
 
 # The tables that hold flat data on single users, with the column that says whose it is.
 PERSONAL_TABLES = {
@@ -23,6 +21,7 @@ PERSONAL_TABLES = {
     "fact_user_registrations": "user_uuid",
     "staging_users": "uuid",
     "landed_users": "uuid",
+    **dict.fromkeys(RECORD_LOGS, "uuid"),
 }
 
 
@@ -30,26 +29,42 @@ def erase_users(landing: LandingFolder, schema: StructType, deletions: DataFrame
     """Remove every record of the users in ``deletions``, and return the counts per run from before and after.
 
     ``schema`` must name all landed columns, ``record_id`` among them. A scan of the uuids finds the
-    affected batches, and only those are written again, which starts their retention time anew. A
-    batch with nothing left is retired.
+    affected batches, and only those are written again, which starts their retention time anew.
+
+    A batch with nothing left is retired, and a retired one is not rewritten. Where its files cannot
+    be deleted, the users' records count as ``rows_still_held`` and not as removed: all counts are of
+    what the storage holds.
     """
     erased = deletions.selectExpr("user_uuid AS uuid", "true AS erased").distinct()
-    marked = short_list_join(landing.read(schema), erased, ["uuid"], "left", ["record_id"])
-    tally = marked.groupBy("run_date").agg(
-        F.count("*").alias("rows_before"),
-        F.count("erased").alias("rows_removed"),
-        F.count_distinct(F.when(F.col("erased"), F.col("uuid"))).alias("users_removed"),
-    )
-    runs = tally.collect()
 
-    if thinned := [run.run_date for run in runs if 0 < run.rows_removed < run.rows_before]:
-        landing.land(marked.where(F.col("run_date").isin(thinned) & F.isnull("erased")).select(schema.names))
+    def marked(retired: bool) -> DataFrame:
+        return short_list_join(landing.read(schema, retired=retired), erased, ["uuid"], "left", ["record_id"])
+
+    def tally(records: DataFrame) -> DataFrame:
+        users = F.count_distinct(F.when(F.col("erased"), F.col("uuid"))).alias("users")
+        return materialize(records.groupBy("run_date").agg(F.count("*").alias("rows"), F.count("erased").alias("hits"), users))
+
+    live = marked(retired=False)
+    before = tally(live)
+    runs = before.collect()
+    if landing.retired_paths():
+        before = tally(marked(retired=True))
+
+    if thinned := [run.run_date for run in runs if 0 < run.hits < run.rows]:
+        landing.land(live.where(F.col("run_date").isin(thinned) & F.isnull("erased")).select(schema.names))
     for run in runs:
-        if run.rows_removed == run.rows_before and not landing.retire(run.run_date):
-            log.warning("erasure is complete only once %s is deleted", landing.batch_path(run.run_date))
+        if run.hits == run.rows:
+            landing.retire(run.run_date)
 
-    after = landing.read(schema).groupBy("run_date").agg(F.count("*").alias("rows_after"))
-    return literal_frame(landing.spark, runs, tally.schema).join(after, "run_date", "left").fillna({"rows_after": 0})
+    after = tally(marked(retired=True)).toDF("run_date", "rows_after", "rows_still_held", "users_still_held")
+    return before.join(after, "run_date", "left").fillna(0).select(
+        "run_date",
+        F.col("rows").alias("rows_before"),
+        (F.col("hits") - F.col("rows_still_held")).alias("rows_removed"),
+        (F.col("users") - F.col("users_still_held")).alias("users_removed"),
+        "rows_after",
+        "rows_still_held",
+    )
 
 
 def landing_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,28 +72,39 @@ def landing_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, deletions = read_tables(spark, data_dir, "landed_users", "user_deletions")
     landing = LandingFolder.inside(spark, Workspace(spark, "erasure"))
     landing.land(landed)
-    return erase_users(landing, LANDED_USERS, deletions)
+    return erase_users(landing, LANDED_USERS, deletions).drop("rows_still_held")
 
 
 def erasure_backlog(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """List the users who asked to be removed and are still held, with where they are and how long they have waited."""
+    """List the users who asked to be removed and are still held, with where they are and how long they have waited.
+
+    Retired landing batches, the logs of rejected records and the bodies of the response log count too.
+    """
     deletions = read_table(spark, data_dir, "user_deletions").distinct()
     asked = deletions.groupBy("user_uuid").agg(
         F.min("requested_at").alias("first_requested_at"), F.count("*").alias("requests")
     )
+    present = table_names(spark, data_dir)
     holdings = [
-        read_table(spark, data_dir, table).select(F.col(key).alias("user_uuid"), F.lit(table).alias("held_in"))
+        read_table(spark, data_dir, table, retired=True).select(key, F.lit(table))
         for table, key in PERSONAL_TABLES.items()
+        if table in present or table not in RECORD_LOGS
     ]
-    held_in = F.col("held_in")
+    if "api_responses" in present:
+        named = named_users(read_table(spark, data_dir, "api_responses"))
+        holdings.append(named.select("user_uuid", F.lit("api_responses")))
+    holdings, held_in = reduce(DataFrame.union, holdings).toDF("user_uuid", "held_in"), F.col("held_in")
     held = (
-        reduce(DataFrame.unionByName, holdings)
+        KeySet(deletions.select("user_uuid"), deletions.count())
+        .touched(holdings)
         .groupBy("user_uuid")
         .agg(
             F.bool_or(held_in == "dim_users").alias("in_dim_users"),
             F.bool_or(held_in == "fact_user_registrations").alias("has_fact"),
             F.bool_or(held_in == "staging_users").alias("in_staging"),
             F.count_if(held_in == "landed_users").alias("landed_records"),
+            F.bool_or(held_in.isin(*RECORD_LOGS)).alias("in_rejected_records"),
+            F.bool_or(held_in == "api_responses").alias("in_response_log"),
         )
     )
     waiting = F.datediff(F.lit(as_of), F.col("first_requested_at").cast("date"))

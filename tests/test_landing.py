@@ -52,6 +52,29 @@ def test_a_rerun_replaces_its_date_and_leaves_the_files_of_others(spark, landing
     assert files_of(landing, DAY_2) == others and others[0].name.endswith(".snappy.parquet")
 
 
+def test_record_ids_continue_after_those_of_other_batches(spark, landing):
+    land(landing, {DAY_1: "ab"})
+    for _ in range(2):
+        extract_run(frame(spark, [response(1, body_of(user("c")), DAY_2)], API_RESPONSES), DAY_2, landing)
+        assert rows_of(landing.read(LANDED_USERS), "record_id", "uuid") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_an_append_that_stopped_midway_is_completed_and_not_repeated(spark, landing, monkeypatch):
+    records, move = frame(spark, landed({DAY_1: [user("a")], DAY_2: [user("b")]}), LANDED_USERS), landing.folder.move
+
+    def fail_on_the_second_day(name: str, new_name: str) -> None:
+        if str(DAY_2) in new_name:
+            raise OSError("made to fail")
+        move(name, new_name)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(landing.folder, "move", fail_on_the_second_day)
+        landing.append(records, "first")
+    assert contents(landing) == [(DAY_1, "a")]
+    landing.append(records, "first")
+    assert contents(landing) == [(DAY_1, "a"), (DAY_2, "b")]
+
+
 def test_an_empty_extract_is_refused_and_the_earlier_batch_stays(spark, landing):
     land(landing, {DAY_1: "a"})
     with pytest.raises(EmptyExtract):
@@ -122,6 +145,6 @@ def test_erasure_rewrites_only_the_batches_that_hold_an_erased_user(spark, own_l
     unaffected = files_of(own_landing, DAY_2)
     deletions = frame(spark, [{"user_uuid": uuid} for uuid in ("a", "a", None)], schema(user_uuid=TEXT))
     report = rows_of(erase_users(own_landing, LANDED_USERS, deletions))
-    assert report == [(DAY_1, 4, 2, 1, 2), (DAY_2, 1, 0, 0, 1), (DAY_3, 1, 1, 1, 0)]
+    assert report == [(DAY_1, 4, 2, 1, 2, 0), (DAY_2, 1, 0, 0, 1, 0), (DAY_3, 1, 1, 1, 0, 0)]
     assert contents(own_landing) == [(DAY_1, None), (DAY_1, "A"), (DAY_2, "b")]
     assert files_of(own_landing, DAY_2) == unaffected and not files_of(own_landing, DAY_3)
