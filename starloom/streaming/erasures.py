@@ -1,6 +1,6 @@
 """Matching landed records against removal requests, to notice when the service delivers an erased user again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -70,5 +70,12 @@ def stream_erased_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _match(deliveries: DataFrame, requests: DataFrame) -> DataFrame:
     asked = F.col("requested_at")
     soon_after = F.col("extracted_at").between(asked, asked + F.expr(f"INTERVAL {ALERT_DAYS} DAYS"))
-    same_user = short_list_join(deliveries, requests, ["user_uuid"], "inner", ["record_id"])
-    return same_user.where(soon_after).select(ALERTS.names)
+    # A request reaches into its own week and the next, so a user's other weeks need not meet it.
+    in_weeks = requests.withColumn("week", F.explode(F.array(_week("requested_at"), _week("requested_at") + 1)))
+    deliveries = deliveries.withColumn("week", _week("extracted_at"))
+    same_week = short_list_join(deliveries, in_weeks, ["user_uuid", "week"], "inner", ["record_id"])
+    return same_week.where(soon_after).select(ALERTS.names)
+
+
+def _week(time: str) -> Column:
+    return F.floor(F.unix_date(F.col(time).cast("date")) / ALERT_DAYS)

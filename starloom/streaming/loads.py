@@ -1,6 +1,6 @@
 """Keeping the warehouse current from a stream: run by run, or record by record in any order."""
 
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +10,17 @@ from pyspark.sql.types import StructField, StructType
 from starloom.functions.logic import all_labels, any_of
 from starloom.operators.broadcasts import KeySet
 from starloom.operators.merge import first_per_key
+from starloom.plans.ingest.extract import run_dates_of
 from starloom.plans.quality.gate import record_faults
-from starloom.plans.warehouse.backfill import load_runs, sound_runs
+from starloom.plans.warehouse.backfill import admit_runs, load_runs, star_rules
 from starloom.plans.warehouse.star import Warehouse
-from starloom.schemas import DATE, DIM_USERS, LONG, TEXT, TIME, USER_ATTRIBUTES, USER_COLUMNS, USER_LIMITS, schema
+from starloom.schemas import DATE, LONG, TEXT, TIME, USER_ATTRIBUTES, USER_COLUMNS, USER_LIMITS, schema
 from starloom.session import in_parallel
 from starloom.sources.catalog import read_table
 from starloom.sources.tables import Step, StoredTable
 from starloom.streaming.replay import Replay
 from starloom.streaming.runtime import for_each_increment
 
-_PLACE_IN_ORDER = schema(run_date=DATE, record_id=LONG)
-
-# The user dimension with the records that its username and its other values came from. Both are
-# null on a row that a batch load wrote: its username is final, and any streamed record is newer.
-ORDERED_USERS = StructType(
-    [*DIM_USERS, StructField("username_from", _PLACE_IN_ORDER), StructField("values_from", _PLACE_IN_ORDER)]
-)
 # The part of a landed record that concerns the user dimension.
 USER_RECORDS = schema(
     record_id=LONG, run_date=DATE, extracted_at=TIME, uuid=TEXT, username=TEXT, **dict.fromkeys(USER_ATTRIBUTES, TEXT)
@@ -35,15 +29,22 @@ QUARANTINED_RECORDS = StructType([*USER_RECORDS, StructField("reasons", TEXT)])
 
 
 def load_star(runs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Gate and load each run of a stream over the landing folder. An increment must hold whole runs, in date order."""
+    """Gate and load each run of a stream over the landing folder. An increment must hold whole runs.
+
+    The gate can only judge a run as a whole. So records of a date that an earlier increment has
+    brought are refused, and logged in ``skipped_runs``, from where they can be recovered.
+    """
 
     def load(increment: DataFrame, step: Step) -> None:
-        if warehouse.facts.has_applied(step):
+        if warehouse.staging.has_applied(step):
             return
-        sound = sound_runs(warehouse, increment, step)
+        prefix = f"{step.writer} took "
+        writers = [noted.writer for noted in warehouse.staging.applied_steps() if noted.writer.startswith(prefix)]
+        taken = F.col("run_date").isin([date.fromisoformat(writer.removeprefix(prefix)) for writer in writers])
         # Spark reads an increment anew, with all its columns, for each use. From staging each loader reads its own.
-        staged = warehouse.staging.replace(sound.records.select("run_date", *USER_COLUMNS))
-        load_runs(warehouse, replace(sound, records=staged))
+        staged = warehouse.staging.replace(increment.select("run_date", *USER_COLUMNS))
+        load_runs(warehouse, admit_runs(warehouse, staged, {**star_rules(), "run_already_taken": taken}))
+        warehouse.staging.note(step, *(Step(f"{prefix}{day}") for day in run_dates_of(staged)))
 
     return for_each_increment(runs, load)
 
@@ -52,17 +53,17 @@ def upsert_users(records: DataFrame, warehouse: Warehouse, quarantine: StoredTab
     """Merge single records into the user dimension, with the same result in whatever order they arrive.
 
     Records that lack a required value or break a limit go to ``quarantine``, a table of ``QUARANTINED_RECORDS``.
+    An increment writes only the users that it brings, as a patch.
     """
-    users = StoredTable(warehouse.spark, warehouse.users.path, ORDERED_USERS)
     faults = record_faults()
     blanks = {"blank_uuid": faults["blank_uuids"], "missing_required": faults["missing_required"]}
     rejected = any_of([*blanks.values(), USER_LIMITS.broken])
     reasons = F.concat_ws(",", all_labels(blanks), USER_LIMITS.reasons)
 
     def accept(accepted: DataFrame, at_most: int, step: Step) -> None:
-        stored, delivered = users.read(), KeySet(accepted.selectExpr("uuid AS user_uuid"), at_most)
-        merged = _merge_by_order(delivered.touched(stored), accepted)
-        users.replace(merged.unionByName(delivered.untouched(stored)), step)
+        delivered = KeySet(accepted.selectExpr("uuid AS user_uuid"), at_most)
+        merged = _merge_by_order(delivered.touched(warehouse.users.read(hidden=True)), accepted)
+        warehouse.users.patch(merged, ["user_uuid"], step)
 
     def merge(increment: DataFrame, step: Step) -> None:
         in_parallel(
@@ -98,18 +99,21 @@ def stream_dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_by_order(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The earliest username and the latest values of each user. Nulls sort first, which favours a stored username."""
+    """The earliest username and latest values of each delivered user. Nulls sort first, so a loaded username stays."""
     place = F.struct("run_date", "record_id")
     offered = records.withColumns(
         {"user_uuid": F.col("uuid"), "updated_at": F.col("extracted_at"), "username_from": place, "values_from": place}
     )
     return (
-        stored.unionByName(offered.select(ORDERED_USERS.names))
+        stored.withColumn("delivered", F.lit(False))
+        .union(offered.select(*stored.columns, F.lit(True)))
         .groupBy("user_uuid")
         .agg(
             F.min(F.struct("username_from", "username")).alias("earliest"),
             F.max(F.struct("values_from", *USER_ATTRIBUTES, "updated_at")).alias("latest"),
+            F.bool_or("delivered").alias("delivered"),
         )
+        .where("delivered")
         .select("user_uuid", "earliest.*", "latest.*")
-        .select(ORDERED_USERS.names)
+        .select(stored.columns)
     )

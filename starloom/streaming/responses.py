@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.text import url_host
-from starloom.plans.ingest.payload import call_succeeded, landed_users, successful_calls
+from starloom.operators.broadcasts import KeySet, short_list_join
+from starloom.plans.ingest.extract import next_record_id
+from starloom.plans.ingest.payload import call_succeeded, landed_users
 from starloom.schemas import DOUBLE, EXTRACTED_USERS, INT, LONG, TEXT, TIME, schema
 from starloom.sources.catalog import read_table
 from starloom.sources.landing import LandingFolder
-from starloom.sources.tables import StoredTable
+from starloom.sources.storage import Scratch
+from starloom.sources.tables import Step, StoredTable
 from starloom.streaming.replay import Replay
-from starloom.streaming.runtime import first_delivery, keep_current
+from starloom.streaming.runtime import first_delivery, for_each_increment, keep_current
 
 WINDOW_LENGTH = "15 minutes"
 WINDOW_STEP = "5 minutes"
@@ -31,10 +34,26 @@ FAILURE_SLOTS = schema(host=TEXT, slot=TIME, started_at=TIME, ended_at=TIME, fai
 
 
 def land_responses(responses: DataFrame, landing: LandingFolder) -> DataStreamWriter:
-    """Append the users of each response to the landing folder, once. The folder must have no other writer."""
-    fresh = first_delivery(successful_calls(responses), "response_id")
-    writer = landed_users(fresh).writeStream.format("parquet").partitionBy("run_date")
-    return writer.options(path=landing.folder.path, compression="snappy")
+    """Append the users of each response to the landing folder, once. Other writers must wait until the stream stops.
+
+    The ids of the landed responses are kept in a table within the folder, so bodies never enter a state store.
+    """
+    seen = StoredTable(landing.spark, landing.folder / "_responses", schema(response_id=LONG))
+
+    def land(increment: DataFrame, step: Step) -> None:
+        if seen.has_applied(step):
+            return
+        with Scratch(landing.spark, "increment") as scratch:
+            # Spark reads an increment anew, with its bodies, for each use. From a copy most steps read the ids alone.
+            calls = scratch.keep(increment)
+            if seen.exists():
+                known = KeySet(calls.select("response_id"), calls.count()).touched(seen.read())
+                calls = short_list_join(calls, known, ["response_id"], "left_anti", ["response_id"])
+            # The ids go last: once they are stored, a replay could not tell which responses were new.
+            landing.append(landed_users(calls, next_record_id(landing)), "-".join(step).replace(" ", "-"))
+            seen.append(calls.select("response_id").distinct(), step)
+
+    return for_each_increment(responses.where(call_succeeded()), land)
 
 
 def watch_error_rates(responses: DataFrame, windows: StoredTable) -> DataStreamWriter:

@@ -1,15 +1,12 @@
 """What the streaming jobs share: their session, deduplication and exactly-once writes to stored tables."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.session import child_session
-from starloom.sources.storage import materialize
 from starloom.sources.tables import Step, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,17 +24,13 @@ def streaming_session(spark: SparkSession) -> SparkSession:
 
 
 def first_delivery(stream: DataFrame, key: str) -> DataFrame:
-    """Each row once, where rows with the same integer ``key`` are copies, however far apart they arrive.
+    """Each row once, where rows with the same ``key`` are copies, however far apart they arrive. For narrow rows.
 
-    Spark's streaming deduplication sends all copies of a key to one task, so each task first drops
-    the copies within its own Arrow batches.
+    Spark's streaming deduplication sends all copies of a key to one task. So the copies from each
+    input partition are first dropped in a task of their own.
     """
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
+    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
+    return thinned.drop("_origin").dropDuplicates([key])
 
 
 def for_each_increment(stream: DataFrame, apply: Callable[[DataFrame, Step], None]) -> DataStreamWriter:
@@ -54,17 +47,17 @@ def for_each_increment(stream: DataFrame, apply: Callable[[DataFrame, Step], Non
 def keep_current(
     aggregate: DataFrame, key: Sequence[str], table: StoredTable, then: Callable[[Step], None] | None = None
 ) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation by merging in the groups that each increment changes.
+    """Keep a table equal to a streaming aggregation by patching in the groups that each increment changes.
 
     ``then`` runs after each merge, to publish what is derived from the table.
     """
 
     def merge(increment: DataFrame, step: Step) -> None:
-        # Computed even on a replay, because that is what commits the aggregation's state.
-        changed = materialize(increment)
-        stored, group = table.read(), F.struct(*key).alias("_group")
-        kept = stored.select(group, "*").join(changed.select(group), "_group", "left_anti").select(stored.columns)
-        table.replace(kept.unionByName(changed), step)
+        if table.has_applied(step):
+            # Computed even on a replay, because that is what commits the aggregation's state.
+            increment.write.format("noop").mode("overwrite").save()
+        else:
+            table.patch(increment, key, step)
         if then:
             then(step)
 

@@ -8,7 +8,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starloom.functions.duckdb_sql import ADDRESS
-from starloom.schemas import API_RESPONSES, DIM_LOCATIONS, EXTRACTED_USERS, LANDED_USERS, USER_DELETIONS
+from starloom.plans.landing.erasure import erase_users
+from starloom.plans.warehouse.batch import Batch
+from starloom.plans.warehouse.dimensions import merge_users
+from starloom.plans.warehouse.maintenance import delete_users
+from starloom.schemas import API_RESPONSES, DIM_LOCATIONS, EXTRACTED_USERS, LANDED_USERS, LANDING_BATCH, USER_DELETIONS
 from starloom.sources.tables import StoredTable
 from starloom.streaming import erasures, loads, monitors, responses
 from starloom.streaming.duckdb_sql import UNKNOWN_ADDRESSES
@@ -58,6 +62,35 @@ def test_a_response_is_landed_once_however_late_its_copy_comes(spark, tmp_path,
     assert rows_of(landing.read(EXTRACTED_USERS), "run_date", "uuid") == [(DAY_1, "a"), (DAY_2, "a")]
 
 
+def test_users_can_be_erased_from_a_folder_that_a_stream_goes_on_landing_in(spark, tmp_path, landing):
+    stream = Rehearsal(spark, tmp_path, API_RESPONSES, responses.land_responses, landing)
+    shared, alone = response(1, body_of(user("a"), user("b"))), response(2, body_of(user("a")), DAY_2)
+    stream.deliver(shared, alone)
+    report = erase_users(landing, LANDING_BATCH, spark.sql("SELECT 'a' AS user_uuid"))
+    assert rows_of(report, "run_date", "rows_removed", "rows_still_held") == [(DAY_1, 1, 0), (DAY_2, 0, 1)]
+    stream.deliver(shared, response(3, body_of(user("c"))), response(4, body_of(user("d")), DAY_2))
+    assert rows_of(landing.read(EXTRACTED_USERS), "run_date", "uuid") == [(DAY_1, "b"), (DAY_1, "c"), (DAY_2, "d")]
+    assert rows_of(spark.read.parquet(*landing.retired_paths()), "uuid") == [("a",)]
+
+
+def test_error_windows_count_each_response_once_and_only_changed_ones_are_written(spark, tmp_path, table):
+    def call(minute: int, status: int) -> dict:
+        return response(minute, None, http_status=status, elapsed_ms=minute, requested_at=datetime(2026, 6, 8, 1, minute))
+
+    windows = table("windows", responses.ERROR_WINDOWS)
+    stream = Rehearsal(spark, tmp_path, API_RESPONSES, responses.watch_error_rates, windows)
+    stream.deliver(call(10, 200), call(10, 200))
+    earlier = windows.folders()
+    stream.deliver(call(20, 500), call(10, 200))
+    stream.replay_last()
+    assert [(start.minute, *rest) for _, start, *rest in rows_of(windows.read())] == [
+        *((minute, 1, 0, 0.0, 10.0, 10) for minute in (0, 5)),
+        (10, 2, 1, 0.5, 15.0, 20),
+        *((minute, 1, 1, 1.0, 20.0, 20) for minute in (15, 20)),
+    ]
+    assert windows.folders()[:-1] == earlier and spark.read.parquet(windows.folders()[-1]).count() == 3
+
+
 def test_a_late_failure_joins_two_outages(spark, tmp_path, table):
     def failure(minute: int) -> dict:
         return response(minute, None, http_status=None, requested_at=datetime(2026, 6, 8) + timedelta(minutes=minute))
@@ -99,6 +132,28 @@ def test_a_late_record_gives_the_username_but_overwrites_nothing(spark, as_if_la
     assert rows_of(quarantine.read(), "record_id", "reasons") == [(4, "missing_required")]
 
 
+def test_the_order_of_records_outlasts_every_rewrite_of_the_users(spark, tmp_path, warehouse, table):
+    quarantine = table("quarantine", loads.QUARANTINED_RECORDS)
+    stream = Rehearsal(spark, tmp_path, LANDED_USERS, loads.upsert_users, warehouse, quarantine)
+    older, newer, other = landed({DAY_1: [user("a", phone="1")], DAY_2: [user("a", phone="2"), user("b")]})
+    stream.deliver(newer, other)
+    delete_users(warehouse, spark.sql("SELECT 'b' AS user_uuid"))
+    merge_users(warehouse, Batch.of_run(frame(spark, [user("c", phone="3")]), DAY_3))
+    warehouse.users.bucket("user_uuid", 2)
+    earlier = warehouse.users.folders()
+    stream.deliver(older)
+    assert rows_of(warehouse.users.read(), "user_uuid", "phone") == [("a", "2"), ("c", "3")]
+    assert warehouse.users.folders()[:-1] == earlier and spark.read.parquet(warehouse.users.folders()[-1]).count() == 1
+
+
+def test_the_rest_of_a_run_that_was_split_is_refused(spark, tmp_path, warehouse):
+    stream = Rehearsal(spark, tmp_path, LANDED_USERS, loads.load_star, warehouse)
+    for record in landed({DAY_1: [user("a", phone="1"), user("a", phone="2")]}):
+        stream.deliver(record)
+    assert rows_of(warehouse.users.read(), "phone") == [("1",)]
+    assert rows_of(warehouse.skipped_runs.read()) == [(DAY_1, 1, "run_already_taken")]
+
+
 def test_a_replayed_run_adds_no_rows_to_the_star(spark, tmp_path, warehouse):
     stream = Rehearsal(spark, tmp_path, LANDED_USERS, loads.load_star, warehouse)
     stream.deliver(*landed({DAY_1: [user("a"), user("b", street_name=None)], DAY_2: [user(None)]}))
