@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from starloom.errors import LoadError
 from starloom.jobs import Job, all_jobs, summary
 from starloom.operators.sizes import shuffle_partitions
 from starloom.plans.ingest.fetch import daily_requests, fetch
+from starloom.plans.ingest.purge import purge_log
 from starloom.plans.landing.erasure import erase_users
 from starloom.plans.landing.retention import DAYS_TO_KEEP
 from starloom.plans.quality.assertions import assertions_of
@@ -21,7 +22,9 @@ from starloom.plans.warehouse.backfill import load_runs, sound_runs
 from starloom.plans.warehouse.daily import DailyLoad
 from starloom.plans.warehouse.dimensions import FIRST_DAY, LAST_DAY
 from starloom.plans.warehouse.maintenance import delete_users
-from starloom.plans.warehouse.star import STAR_TABLES, Warehouse
+from starloom.plans.warehouse.publishing import publish_star
+from starloom.plans.warehouse.recovery import recover_runs
+from starloom.plans.warehouse.star import Warehouse
 from starloom.schemas import LANDING_BATCH
 from starloom.session import build_session
 from starloom.sources.catalog import LANDING_TABLE, create_views
@@ -32,7 +35,14 @@ from starloom.sources.service import Client
 log = logging.getLogger(__name__)
 
 # How the value of a job's setting is read, by the type of the parameter.
-_SETTING_TYPES = {date: date.fromisoformat, int: int, float: float, str: str, str | None: str}
+_SETTING_TYPES = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+}
 
 
 class UsageError(Exception):
@@ -62,46 +72,63 @@ def daily(options: argparse.Namespace) -> int:
     run_dates = [options.run_date + timedelta(days=offset) for offset in range(days)]
     spark, warehouse, landing = _open(options)
     assertions = assertions_of(spark.read.parquet(options.rules)) if options.rules else {}
-    job = DailyLoad(landing, warehouse, options.first_day, options.last_day, options.days_to_keep, assertions)
+    calendar = options.first_day, options.last_day
+    job = DailyLoad(landing, warehouse, *calendar, options.days_to_keep, assertions, options.as_of)
     results = job.catch_up(run_dates, _responses(options, warehouse, run_dates))
     for result in results:
         print(result.run_date, result.outcome, f"{result.records} records", result.cause or "", sep="\t")
+    for path in results[-1].undeleted:
+        log.warning("%s has expired and should be deleted", path)
     return int(any(result.outcome != "loaded" for result in results))
 
 
 def backfill(options: argparse.Namespace) -> None:
-    """Load all sound runs of the landing folder into the star."""
+    """Load the sound runs of the landing folder that the star has not taken yet."""
     _, warehouse, landing = _open(options)
-    sound = sound_runs(warehouse, landing.read(LANDING_BATCH))
+    sound = sound_runs(warehouse, landing.read(LANDING_BATCH), options.as_of)
     print(f"{load_runs(warehouse, sound).count()} facts added from {len(sound.run_sizes)} runs")
 
 
-def erase(options: argparse.Namespace) -> None:
-    """Remove users from the star, from staging and from the landing folder."""
+def recover(options: argparse.Namespace) -> None:
+    """Load the sound records of the landed runs that a backfill or a stream has skipped."""
+    _, warehouse, landing = _open(options, must_exist=True)
+    recovered = recover_runs(warehouse, landing.read(LANDING_BATCH), options.as_of)
+    print(f"{sum(recovered.run_sizes.values())} sound records in {len(recovered.run_sizes)} skipped runs")
+
+
+def erase(options: argparse.Namespace) -> int:
+    """Remove users from the star, staging, the logs and the landing folder. Fails if retired batches still hold them."""
     spark, warehouse, landing = _open(options, must_exist=True)
     requests = spark.read.parquet(options.requests)
     delete_users(warehouse, requests)
-    for run in sorted(erase_users(landing, LANDING_BATCH, requests).collect()):
-        print(run.run_date, f"{run.rows_removed} of {run.rows_before} landed records removed", sep="\t")
-    log.warning("replaced table versions still hold these users until the paths that 'tidy' lists are deleted")
+    purge_log(warehouse.call_log, requests)
+    runs = sorted(erase_users(landing, LANDING_BATCH, requests).collect())
+    for run in runs:
+        counts = f"{run.rows_removed} of {run.rows_before} landed records removed, {run.rows_still_held} still held"
+        print(run.run_date, counts, sep="\t")
+    log.warning("the erasure is complete only once the paths that 'tidy' lists are deleted")
+    return int(any(run.rows_still_held for run in runs))
 
 
 def export(options: argparse.Namespace) -> None:
-    """Replace tables of a relational database with those of the warehouse."""
+    """Publish the star to a relational database, which enforces its keys, widths and references."""
     _, warehouse, _ = _open(options, must_exist=True)
     database = Database(options.jdbc_url, json.loads(options.properties.read_text()) if options.properties else {})
-    for name in options.tables:
-        database.replace_table(name, warehouse.tables[name].read())
+    if options.staging:
+        database.replace_table("staging_users", warehouse.staging.read())
+    else:
+        publish_star(warehouse, database)
+        print(f"{warehouse.unpublished_rows.count()} rows set aside in unpublished_rows")
 
 
 def tidy(options: argparse.Namespace) -> None:
     """Compact the tables that grow by appends, and list the paths that nothing reads any more. Deletes nothing."""
     _, warehouse, landing = _open(options, must_exist=True)
-    unused = landing.retired_paths()
+    unused = landing.retired_paths() + landing.abandoned_paths()
     for table in (*warehouse.tables.values(), *warehouse.logs):
         table.compact()
         unused += table.unused_folders()
-    for path in unused:
+    for path in unused + warehouse.call_log.unused_folders():
         print(path)
 
 
@@ -154,7 +181,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    as_of = {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the time (UTC) for the audit columns"}
     command = add(daily)
+    command.add_argument("--as-of", **as_of)
     command.add_argument("--run-date", required=True, help="the day to load", **day)
     command.add_argument("--through", help="the last day, when catching up", **day)
     source = command.add_mutually_exclusive_group(required=True)
@@ -162,17 +191,19 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--responses", help="Parquet log of responses that were fetched earlier")
     command.add_argument("--calls", type=int, default=1, help="calls to the service per day, for 1,000 users each")
     command.add_argument("--fetch-tasks", type=int, default=8, help="tasks that call the service, 8 calls at a time")
+    command.add_argument("--give-up-after", type=int, help="failed attempts after which a request is passed over")
     command.add_argument("--rules", help="Parquet table of further checks: check_name and sql_text")
     command.add_argument("--first-day", default=FIRST_DAY, help="first day of the calendar", **day)
     command.add_argument("--last-day", default=LAST_DAY, help="last day of the calendar", **day)
     command.add_argument("--days-to-keep", type=int, default=DAYS_TO_KEEP, help="how long landed batches stay readable")
 
-    add(backfill)
+    add(backfill).add_argument("--as-of", **as_of)
+    add(recover).add_argument("--as-of", required=True, **as_of)
     add(erase).add_argument("--requests", required=True, help="Parquet table with a user_uuid column")
     command = add(export)
     command.add_argument("--jdbc-url", required=True)
     command.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
-    command.add_argument("--tables", nargs="+", choices=["staging_users", *STAR_TABLES], default=STAR_TABLES)
+    command.add_argument("--staging", action="store_true", help="replace the staging table instead")
     add(tidy)
     add(bucket).add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
 
@@ -203,7 +234,7 @@ def _open(options: argparse.Namespace, must_exist: bool = False) -> tuple[SparkS
 def _responses(options: argparse.Namespace, warehouse: Warehouse, run_dates: list[date]) -> DataFrame:
     if options.responses:
         return warehouse.spark.read.parquet(options.responses)
-    client = Client(tasks=options.fetch_tasks)
+    client = Client(tasks=options.fetch_tasks, give_up_after=options.give_up_after)
     for run_date in run_dates:
         fetch(daily_requests(warehouse.spark, options.url, run_date, options.calls), client, warehouse.call_log)
     return warehouse.call_log.read()

@@ -30,12 +30,13 @@ def test_a_warehouse_from_its_first_fetch_to_an_erasure(spark, warehouse, tmp_pa
     starloom("bucket", *here)
     write_parquet(tmp_path / "requests.parquet", [{"user_uuid": "leaves"}], USER_DELETIONS)
     holding_both = warehouse.users.folders()
-    starloom("erase", *here, "--requests", tmp_path / "requests.parquet")
+    assert starloom("erase", *here, "--requests", tmp_path / "requests.parquet") == 0
+    assert "leaves" not in warehouse.call_log.read().first().body
     assert rows_of(warehouse.users.read(), "user_uuid") == rows_of(warehouse.staging.read(), "uuid") == [("stays",)]
     assert rows_of(spark.read.parquet(f"{warehouse.path}/landed_users").dropna(), "uuid") == [("stays",)]
 
     with embedded_database(spark) as database:
-        starloom("export", *here, "--jdbc-url", database.url, "--tables", "fact_user_registrations")
+        starloom("export", *here, "--jdbc-url", database.url)
         exported = database.read_table(spark, "fact_user_registrations", split_by="registration_id")
         assert rows_of(exported, "user_uuid") == [("stays",)]
 
@@ -55,10 +56,25 @@ def test_an_unsuccessful_day_fails_the_command_and_shows_in_the_ledger(warehouse
     assert "dq_no_null_uuid" in capsys.readouterr().out
 
 
-def test_a_backfill_loads_the_sound_runs(spark, warehouse, landing, capsys):
-    landing.land(frame(spark, landed({DAY_1: [user("a")], DAY_2: [user("b", email=None)]}), LANDED_USERS))
-    starloom("backfill", "--warehouse", warehouse.path, "--landing", landing.folder.path)
-    assert capsys.readouterr().out == "1 facts added from 1 runs\n"
+def test_a_backfill_takes_each_run_once_and_a_recovery_the_rest(spark, warehouse, landing, capsys):
+    runs = {DAY_1: [user("a"), user("nomad", street_name=None)], DAY_2: [user("b", email=None), user("c")]}
+    landing.land(frame(spark, landed(runs), LANDED_USERS))
+    here = ("--warehouse", warehouse.path, "--landing", landing.folder.path)
+    for _ in range(2):
+        starloom("backfill", *here)
+    assert capsys.readouterr().out == "1 facts added from 1 runs\n0 facts added from 1 runs\n"
+    assert [table.count() for table in (warehouse.locations, warehouse.rejected_facts, warehouse.skipped_runs)] == [2, 1, 1]
+    starloom("recover", *here, "--as-of", "2026-06-20T08:00")
+    assert capsys.readouterr().out == "1 sound records in 1 skipped runs\n"
+
+
+def test_an_erasure_fails_while_a_retired_batch_holds_the_user(spark, warehouse, landing, tmp_path, capsys):
+    warehouse.users.create()
+    landing.land(frame(spark, landed({DAY_1: [user("a")]}), LANDED_USERS))
+    write_parquet(tmp_path / "requests.parquet", [{"user_uuid": "a"}], USER_DELETIONS)
+    here = ("--warehouse", warehouse.path, "--landing", landing.folder.path)
+    assert starloom("erase", *here, "--requests", tmp_path / "requests.parquet") == 1
+    assert "0 of 1 landed records removed, 1 still held" in capsys.readouterr().out
 
 
 def test_settings_reach_the_job(spark, data_dirs, tmp_path):
