@@ -1,7 +1,5 @@
 """Run-by-run monitors: is each delivery on time and of the usual size and mix, and did it reach the star?"""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,26 +119,29 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "landed_users", "dim_users", "dim_locations", "fact_user_registrations"
     )
     locations = locations.where(none_null(ADDRESS))
-    values, uuid = F.struct(*USER_ATTRIBUTES), F.col("user_uuid").alias("uuid")
-
-    known_users = (
-        spread_join(landed, users.select(uuid, values.alias("stored")), ["uuid"], "inner", ["record_id"])
+    values, address = F.struct(*USER_ATTRIBUTES), F.struct(*ADDRESS)
+
+    # A user has one fact. Should there be more, a record is still counted once.
+    homes = with_address(facts, locations).groupBy("user_uuid").agg(F.collect_set(address).alias("homes"))
+    people = users.select("user_uuid", values.alias("stored")).join(homes, "user_uuid", "full")
+    places = locations.select(ADDRESS).distinct().withColumn("is_place", F.lit(True))
+    found = spread_join(landed, people.withColumnRenamed("user_uuid", "uuid"), ["uuid"], "left", ["record_id"]).select(
+        "run_date",
+        "record_id",
+        *ADDRESS,
+        (F.col("stored") == values).alias("is_current"),
+        F.isnotnull("homes").alias("has_fact"),
+        F.array_contains("homes", address).alias("is_home"),
+    )
+    return (
+        spread_join(found, places, ADDRESS, "left", ["record_id"], count_in=landed)
         .groupBy("run_date")
-        .agg(F.count("*").alias("known_user"), F.count_if(F.col("stored") == values).alias("current_user_values"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count("is_current").alias("known_user"),
+            F.count_if("is_current").alias("current_user_values"),
+            F.count("is_place").alias("known_address"),
+            F.count_if("has_fact").alias("with_fact"),
+            F.count_if(F.col("is_home") & F.col("is_place")).alias("fact_at_same_address"),
+        )
     )
-    # Should a user have several facts, a record is still counted once.
-    fact_addresses = with_address(facts, locations).select(uuid, *ADDRESS).distinct()
-    counts = [
-        landed.groupBy("run_date").agg(F.count("*").alias("records")),
-        known_users,
-        _count_found(landed, locations.select(ADDRESS).distinct(), "known_address"),
-        _count_found(landed, facts.select(uuid).distinct(), "with_fact"),
-        _count_found(landed, fact_addresses, "fact_at_same_address"),
-    ]
-    return reduce(lambda left, right: left.join(right, "run_date", "left"), counts).fillna(0)
-
-
-def _count_found(records: DataFrame, known: DataFrame, name: str) -> DataFrame:
-    """Per run, the records that equal one of the distinct ``known`` rows in its columns."""
-    delivered = records.groupBy("run_date", *known.columns).count()
-    return delivered.join(known, known.columns, "left_semi").groupBy("run_date").agg(F.sum("count").alias(name))

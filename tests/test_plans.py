@@ -5,7 +5,9 @@ import re
 import pytest
 
 from starloom.jobs import all_jobs
-from tests.comparing import plan_of
+from starloom.plans.ingest.payload import landed_users
+from starloom.sources.catalog import read_table
+from tests.comparing import ask, plan_of, shuffled_rows
 
 
 @pytest.fixture
@@ -37,6 +39,22 @@ def test_failed_calls_are_filtered_in_the_scan_and_bodies_stay_in_the_jvm(plan):
     assert "LessThan(http_status,400)" in extract and not re.search("Python|Arrow", extract)
 
 
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, data_dirs, as_if_large):
+    records = landed_users(read_table(spark, data_dirs["large"], "api_responses"))
+    repeated = "SELECT response_id FROM api_responses WHERE http_status < 400 GROUP BY 1 HAVING count(*) > 1"
+    assert shuffled_rows(records, carrying="body") == len(ask(data_dirs["large"], repeated)) > 0
+    assert not re.search("Python|Arrow", plan_of(records))
+
+
+def test_reconciliation_scans_the_archive_once(plan):
+    assert len(re.findall("FileScan.*landed_users", plan("load_reconciliation"))) == 1
+
+
+def test_the_backlog_shuffles_only_the_users_who_asked(spark, data_dirs, as_if_large):
+    ((requests,),) = ask(data_dirs["sample"], "SELECT count(*) FROM user_deletions")
+    assert shuffled_rows(all_jobs()["erasure_backlog"](spark, data_dirs["sample"]), carrying="user_uuid") < 7 * requests
+
+
 @pytest.mark.parametrize("job", ["constraint_precheck", "date_plausibility_audit"])
 def test_audits_of_single_records_shuffle_nothing(plan, job):
     assert "Exchange" not in plan(job)
