@@ -31,6 +31,7 @@ class Shape:
 class _Pass(NamedTuple):
     inputs: np.ndarray
     queries: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
     mixed: np.ndarray
@@ -60,7 +61,7 @@ def log_probabilities(weights: Weights, rows: np.ndarray, targets: np.ndarray) -
 
 def gradients(weights: Weights, rows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
     """The gradients of the mean cross-entropy over the ``counted`` positions."""
-    inputs, queries, attention, gathered, mixed, hidden, by_logits = _forward(weights, rows)
+    inputs, queries, keys, attention, gathered, mixed, hidden, by_logits = _forward(weights, rows)
     shares = counted.ravel().astype(by_logits.dtype) / int(np.count_nonzero(counted))
     by_logits *= shares / by_logits.sum(0)
     by_logits.ravel()[_cells(targets)] -= shares
@@ -69,7 +70,7 @@ def gradients(weights: Weights, rows: np.ndarray, targets: np.ndarray, counted:
     by_mixed = by_hidden @ weights["hidden"].T
     by_gathered = by_mixed @ weights["value"].T
 
-    by_scores = by_gathered.reshape(inputs.shape) @ inputs.mT
+    by_scores = by_gathered.reshape(inputs.shape) @ keys
     by_scores -= _row_sums(by_gathered * gathered).reshape(*rows.shape, 1)
     by_scores *= attention
     by_queries = _flat(by_scores @ inputs)
@@ -91,7 +92,8 @@ def _forward(weights: Weights, rows: np.ndarray) -> _Pass:
     inputs = weights["subwords"].take(rows, 0)
     inputs += weights["positions"]
     queries = (_flat(inputs) @ weights["query_key"]).reshape(inputs.shape)
-    attention = _exponentiate(queries @ inputs.mT)
+    keys = np.ascontiguousarray(inputs.mT)
+    attention = _exponentiate(queries @ keys)
     attention *= np.tri(rows.shape[1], dtype=attention.dtype)
     attention /= _row_sums(attention)
     gathered = _flat(attention @ inputs)
@@ -101,7 +103,7 @@ def _forward(weights: Weights, rows: np.ndarray) -> _Pass:
     hidden.clip(0, np.inf, out=hidden)
     logits = weights["output"].T @ hidden.T
     logits += weights["bias"]
-    return _Pass(inputs, queries, attention, gathered, mixed, hidden, _exponentiate(logits))
+    return _Pass(inputs, queries, keys, attention, gathered, mixed, hidden, _exponentiate(logits))
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:

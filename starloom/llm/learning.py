@@ -32,7 +32,9 @@ def random_matrix(chance: np.random.Generator, *shape: int) -> np.ndarray:
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """A table of ``size`` rows, to which each of the ``values`` is added in its row."""
-    return np.stack([np.bincount(rows, column, size) for column in values.T], 1, dtype=values.dtype)
+    table = np.zeros((size, values.shape[1]), values.dtype)
+    np.add.at(table.ravel(), np.arange(table.size).reshape(table.shape).take(rows, 0).ravel(), values.ravel())
+    return table
 
 
 class Adam:
