@@ -38,6 +38,7 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     for node, component in labels.collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
+    assert all(component == min(members) for component, members in found.items())
 
 
 def test_similar_pairs_in_a_crowded_block(spark):
