@@ -78,7 +78,8 @@ def benchmark_matches(
             .toDF("item", "reading", "item_length", "item_start", "width", "template", "item_slots")
         )
         widths = dict(wanted.groupBy("width").count().collect())
-        found = scratch.keep(_windows(texts_of(docs), list(widths) or [window], _bloom_filter(wanted, sum(widths.values()))))
+        admit = _bloom_filter(wanted, sum(widths.values()))
+        found = scratch.keep(_windows(texts_of(docs), list(widths) or [window], admit))
         joined = short_list_join(found, wanted, ["template", "reading", "width"], "inner", ["doc_id", "start"])
 
         covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
@@ -91,10 +92,8 @@ def benchmark_matches(
             .where((F.col("words") >= min_words) | (F.col("coverage") >= min_coverage))
         )
         named = short_list_join(scratch.keep(matches), items.select("item", "item_id"), ["item"], "inner", ["doc_id"])
-        changed = F.max_by("changed", F.struct("coverage", ~F.col("changed")))
-        return materialize(
-            named.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), changed.alias("reparameterised"))
-        )
+        changed = F.max_by("changed", F.struct("coverage", ~F.col("changed"))).alias("reparameterised")
+        return materialize(named.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), changed))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -126,9 +125,9 @@ def _templates(texts: pa.Array) -> Iterator[_Template]:
     """One per reading. Neighbouring slots of one type, as in "1,250.50" or "Mary Ann", are a single slot."""
     words = split_bare_words(texts)
     bare = pc.utf8_trim(words.vocabulary, "€£¥₹°")
-    lowered = pc.utf8_lower(bare)
+    lowered, initials = pc.utf8_lower(bare), pc.utf8_slice_codeunits(bare, 0, 1)
     tests = {
-        _NUMBER: pc.or_(pc.utf8_is_numeric(pc.utf8_slice_codeunits(bare, 0, 1)), pc.is_in(lowered, pa.array(NUMBER_WORDS))),
+        _NUMBER: pc.or_(pc.utf8_is_numeric(initials), pc.is_in(lowered, pa.array(NUMBER_WORDS))),
         _UNIT: pc.is_in(lowered, pa.array([*UNITS, *(f"{unit}s" for unit in UNITS)])),
         _NAME: pc.utf8_is_title(bare),
     }
@@ -140,12 +139,12 @@ def _templates(texts: pa.Array) -> Iterator[_Template]:
         opens[words.offsets] = True
         starts = np.flatnonzero(opens[:-1])
         values, placeholders = np.add.reduceat(hashes, starts), placeholders[starts]
-        is_slot = placeholders != _LITERAL
-        yield _Template(np.where(is_slot, placeholders, values), is_slot, values, np.searchsorted(starts, words.offsets))
+        is_slot, offsets = placeholders != _LITERAL, np.searchsorted(starts, words.offsets)
+        yield _Template(np.where(is_slot, placeholders, values), is_slot, values, offsets)
 
 
 def _windows(texts: DataFrame, widths: list[int], admit: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """The windows of each reading of the texts, or those that ``admit`` picks by their hashes, with their slots' values."""
+    """The windows of each reading of the texts, or those whose hashes ``admit`` picks, with their slots."""
 
     def of_batch(batch: pa.RecordBatch) -> Columns:
         parts = [
@@ -164,6 +163,7 @@ def _windows(texts: DataFrame, widths: list[int], admit: Callable[[np.ndarray],
         starts, owner = starts[inside], owner[inside]
         places = starts[:, None] + np.arange(width)
         slots = template.is_slot[places]
+        values = template.values[places[slots]].view(np.int64)
         return pa.record_batch(
             {
                 "doc_id": ids.take(owner),
@@ -172,7 +172,7 @@ def _windows(texts: DataFrame, widths: list[int], admit: Callable[[np.ndarray],
                 "start": starts - template.offsets[owner],
                 "width": np.full(len(starts), width, np.int32),
                 "template": hashes[starts].view(np.int64),
-                "slots": pa.ListArray.from_arrays(offsets_of(slots.sum(1)), template.values[places[slots]].view(np.int64)),
+                "slots": pa.ListArray.from_arrays(offsets_of(slots.sum(1)), values),
             }
         )
 

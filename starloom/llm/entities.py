@@ -33,6 +33,7 @@ _SECRET_CUE = "(?i:token|secret|password|passwd|api[_-]?key)"
 _KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _HEX_GROUP = "[0-9a-fA-F]{1,4}"
+_IPV6 = f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"
 
 # A text in which this finds nothing has no mention. Arrow can test that for a whole batch.
 ANY_CUE = rf"[\p{{Nd}}@]|::|{_SECRET_CUE}|{_KEY_PREFIX}|(?:{_NAME_CUE})\.? "
@@ -72,14 +73,14 @@ def _iban(written: str) -> str | None:
     return account if iban_remainder(account) == 1 else None
 
 
-# In order of precedence: the kind, a pattern whose first group is the mention, and what makes it canonical or rejects it.
+# In order of precedence: the kind, a pattern whose first group is the mention, and its canonical form, if valid.
 _PATTERNS: list[tuple[str, re.Pattern, Callable[[str], str | None]]] = [
     ("email", re.compile(r"(?<![\w.+-])([\w.+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})\b"), str.lower),
     ("secret", re.compile(_SECRET_CUE + r"""["']? ?[=:] ?["']?((?<=["'])[^\s"']{8,}|(?=\w*\d)[\w+/=.-]{8,})"""), str),
     ("secret", re.compile(rf"\b(?:{_KEY_PREFIX})([A-Za-z0-9]{{16,}}[A-Za-z0-9_-]*)"), str),
     ("iban", re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"), _iban),
     ("ipv4", re.compile(rf"(?<![\w.])({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)"), str),
-    ("ipv6", re.compile(rf"(?<![\w:])((?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}})\b"), str.lower),
+    ("ipv6", re.compile(rf"(?<![\w:])({_IPV6})\b"), str.lower),
     ("card", re.compile(r"\b(?<!\d\.)(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b"), _card),
     ("ssn", re.compile(r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])"), _digits),
     ("phone", re.compile(r"(?:\((?=\d{3}\))|\b)(\d{3}(?:\) ?|[-. ])\d{3}[-. ]\d{4})\b"), _digits),
@@ -105,7 +106,7 @@ def _patterned(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """A person is introduced by a title, or by a known given name before a surname. Then all uses of the names count."""
+    """All uses of the names that a title introduces, or a known given name before a surname."""
     kinds = {}
     for cue, dot, first, second in _NAMED.findall(text):
         if not first[0].isupper() or first in (cue, *_TITLE_GENDERS) or (dot and cue in _GENDERS):

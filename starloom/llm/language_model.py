@@ -4,9 +4,9 @@ The softmax is factored by class (Goodman, 2001): :mod:`starloom.llm.attention`
 the next subword, and within its class a subword has its share of the counts. Classes group the
 subwords that follow the same subwords. Together that is a proper distribution over all ids.
 
-Training passes once over every token of every training document. In each round, each task goes on
-from the shared weights with its own part of the round's documents, and Spark averages the results
-(McMahan et al., 2017). Early rounds are small, so that the tasks agree before they work for long.
+Training passes once over every token of every training document. In each phase, each task goes on
+from the shared weights with its own part of the phase's documents, and Spark averages the results
+(McMahan et al., 2017). Early phases are small, so that the tasks agree before they work for long.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,8 +25,8 @@ from starloom.llm.learning import Adam, Weights, sum_by_row
 from starloom.llm.subwords import ID_TYPE, read_tokenizer, subword_encoder
 from starloom.sources.storage import Scratch, materialize
 
-# The relative size of each round of training, and its learning rate.
-ROUNDS = ((1, 0.02), (3, 0.01), (12, 0.005), (48, 0.002))
+# The relative size of each phase of training, and its learning rate.
+PHASES = ((1, 0.02), (3, 0.01), (12, 0.005), (48, 0.002))
 SMOOTHING = 0.1
 _TOKENS_AT_ONCE = 4_096
 # The tasks' results are added up in this many tasks, and only their sums are collected.
@@ -44,7 +44,9 @@ class LanguageModel(NamedTuple):
     log_shares: np.ndarray
 
 
-def corpus_scores(docs: DataFrame, learn_from: Column, tokenizer: str | None = None, shape: Shape = Shape()) -> DataFrame:
+def corpus_scores(
+    docs: DataFrame, learn_from: Column, tokenizer: str | None = None, shape: Shape = Shape()
+) -> DataFrame:
     """Train on the documents whose ``doc_id`` satisfies ``learn_from``, and give the :func:`score_subwords` of all.
 
     A null or empty text is scored as its end alone. Without training documents all ids are equally
@@ -78,9 +80,9 @@ def fit_language_model(subwords: DataFrame, id_count: int, shape: Shape = Shape(
 
     weights = initial_weights(shape, class_counts / class_counts.sum(), seed)
     model = LanguageModel(weights, rows, classes, np.log(counts / class_counts[classes]))
-    lot, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(size for size, _ in ROUNDS))), 0
-    for size, rate in ROUNDS:
-        model = _train_round(subwords.where(lot.between(first, first + size - 1)), model, rate)
+    lot, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(size for size, _ in PHASES))), 0
+    for size, rate in PHASES:
+        model = _train_phase(subwords.where(lot.between(first, first + size - 1)), model, rate)
         first += size
     return model
 
@@ -95,13 +97,13 @@ def score_subwords(subwords: DataFrame, model: LanguageModel) -> DataFrame:
         ids, offsets = _unpack(batch["ids"])
         return {"doc_id": batch["doc_id"], "n_subwords": np.diff(offsets), "score": score_ids(model, ids, offsets)}
 
-    return map_slices(subwords.select("doc_id", "ids"), of_batch, "doc_id long, n_subwords long, score double", by="ids")
+    return map_slices(subwords, of_batch, "doc_id long, n_subwords long, score double", by="ids")
 
 
 def score_ids(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The log10 probability of each of a batch of documents."""
     counts, tiles = _windows(model, ids, offsets, overlap=len(model.weights["positions"]) // 4)
-    by_window = [np.vecdot(log_probabilities(model.weights, rows, targets), counted) for rows, targets, counted in tiles]
+    by_window = [np.vecdot(log_probabilities(model.weights, *window), counted) for *window, counted in tiles]
     by_class = sums_of(np.concatenate(by_window), offsets_of(counts))
     return (by_class + sums_of(model.log_shares.take(ids), offsets)) / np.log(10)
 
@@ -120,12 +122,15 @@ def _windows(
         np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, context)), context)
         for values in (np.roll(model.rows.take(ids), 1), model.classes.take(ids))
     )
+
+    def tile(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return rows[starts[some]], targets[starts[some]], (steps >= firsts[some]) & (steps < ends[some])
+
     order = np.random.default_rng(len(ids)).permutation(len(starts)) if shuffled else np.arange(len(starts))
-    tiles = np.array_split(order, min(len(order), -(-len(order) * context // _TOKENS_AT_ONCE)))
-    return counts, ((rows[starts[some]], targets[starts[some]], (steps >= firsts[some]) & (steps < ends[some])) for some in tiles)
+    return counts, map(tile, np.array_split(order, min(len(order), -(-len(order) * context // _TOKENS_AT_ONCE))))
 
 
-def _train_round(subwords: DataFrame, model: LanguageModel, rate: float) -> LanguageModel:
+def _train_phase(subwords: DataFrame, model: LanguageModel, rate: float) -> LanguageModel:
     def train(documents: _Documents) -> np.ndarray:
         weights, tokens = {name: values.copy() for name, values in model.weights.items()}, 0
         optimiser = Adam(weights)
@@ -139,8 +144,8 @@ def _train_round(subwords: DataFrame, model: LanguageModel, rate: float) -> Lang
     tokens, *sums = np.split(_sum_over_tasks(subwords, train, 1 + sum(sizes)), np.cumsum([1, *sizes[:-1]]))
     if not tokens:
         return model
-    means = zip(model.weights.items(), sums, strict=True)
-    return model._replace(weights={name: (new / tokens).astype(old.dtype).reshape(old.shape) for (name, old), new in means})
+    means = ((total / tokens).astype(np.float32) for total in sums)
+    return model._replace(weights={name: next(means).reshape(old.shape) for name, old in model.weights.items()})
 
 
 def _count(subwords: DataFrame, cells_of: Callable[[np.ndarray], np.ndarray], cells: int) -> np.ndarray:
@@ -161,10 +166,12 @@ def _sum_over_tasks(subwords: DataFrame, summarise: Callable[[_Documents], np.nd
         yield from as_batches(summarise(_unpack(ids[part]) for (ids,) in batches for part in text_slices(ids)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum((np.frombuffer(vector.as_buffer()) for batch in batches for vector in batch["vector"]), np.zeros(size))
+        vectors = (np.frombuffer(vector.as_buffer()) for batch in batches for vector in batch["vector"])
+        return sum(vectors, np.zeros(size))
 
-    vectors = subwords.select("ids").mapInArrow(of_task, "vector binary").repartition(_SUMMING_TASKS)
-    return add_up(vectors.mapInArrow(lambda batches: as_batches(add_up(batches)), "vector binary").toArrow().to_batches())
+    results = subwords.select("ids").mapInArrow(of_task, "vector binary").repartition(_SUMMING_TASKS)
+    sums = results.mapInArrow(lambda batches: as_batches(add_up(batches)), "vector binary")
+    return add_up(sums.toArrow().to_batches())
 
 
 def _cluster(pairs: np.ndarray, classes: int, passes: int = 20) -> np.ndarray:

@@ -88,14 +88,14 @@ def _later_copies(stretches: DataFrame, min_lines: int, scratch: Scratch) -> Dat
     origins = sequences.select("sequence", "first_place", F.posexplode("symbols").alias("offset", "id"))
     depths = sorted({1, min_lines})
     suffixes = lcp_intervals(suffix_array(sequences, scratch), depths).join(origins, ["sequence", "offset"])
-    intervals = [F.struct(F.lit(depth).alias("depth"), F.col(f"interval_{depth}").alias("interval")) for depth in depths]
+    intervals = [F.expr(f"struct({depth} AS depth, interval_{depth} AS interval)") for depth in depths]
     members = scratch.keep(
         suffixes.select("sequence", "offset", "id", "first_place", F.inline(F.array(*intervals)))
         .where((F.col("depth") == min_lines) | (F.col("id") % 2 == 1))
         .select("sequence", "depth", "interval", F.struct("first_place.*", "offset").alias("place"))
     )
-    originals = members.groupBy("depth", "interval").agg(F.min("place").alias("original"), F.count("*").alias("members"))
-    originals = scratch.keep(originals.where(F.col("members") > 1).drop("members"))
+    tallied = members.groupBy("depth", "interval").agg(F.min("place").alias("original"), F.count("*").alias("members"))
+    originals = scratch.keep(tallied.where(F.col("members") > 1).drop("members"))
     covered = F.explode(F.sequence("place.offset", F.col("place.offset") + F.col("depth") - 1))
     copied = (
         spread_join(members, originals, ["depth", "interval"], "inner", ["place"])

@@ -22,13 +22,20 @@ from starloom.llm.corpus import Columns, map_slices, texts_of
 from starloom.llm.subwords import read_tokenizer, subword_encoder
 from starloom.operators.numbering import number_rows
 from starloom.sources.literals import literal_frame
-from starloom.sources.storage import Scratch
+from starloom.sources.storage import Scratch, Workspace
+from starloom.sources.tables import store
 
 SEQUENCE_TOKENS = 2_048
 
 _SLOTS = "length long, first_place long, places long, per_sequence long, first_sequence long, first_offset long"
 
 
+def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None) -> DataFrame:
+    """The documents' :func:`cut_pieces`, ids included, each with the place that :func:`pack_pieces` gives it."""
+    pieces = store(cut_pieces(docs, capacity, tokenizer), Workspace(docs.sparkSession, "pieces").path)
+    return pack_pieces(pieces.drop("ids"), capacity).join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+
+
 def cut_pieces(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None, end_id: int = 0
 ) -> DataFrame:
@@ -89,7 +96,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """From packed pieces with their ``ids``: ``sequence_id``, ``ids``, and the ``offsets`` at which pieces start."""
-    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 

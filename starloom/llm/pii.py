@@ -22,6 +22,7 @@ from starloom.operators.skew import spread_join
 from starloom.sources.storage import Scratch, materialize
 
 _ENTITY = ["kind", "value"]
+_MENTIONS = "doc_id long, start int, stop int, kind string, value string"
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
@@ -34,7 +35,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """
     texts = texts_of(docs)
     with Scratch(docs.sparkSession, "pii") as scratch:
-        mentions = scratch.keep(map_slices(texts, _mentions, "doc_id long, start int, stop int, kind string, value string"))
+        mentions = scratch.keep(map_slices(texts, _mentions, _MENTIONS))
         surrogates = assign_surrogates(mentions, key, scratch)
         edit = F.struct("start", "stop", "kind", "surrogate")
         resolved = spread_join(mentions, surrogates, _ENTITY, "inner", ["doc_id", "start"])
@@ -44,7 +45,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``value``. Of entities that draw the same one, the least keeps it."""
+    """A ``surrogate`` for each distinct ``kind`` and ``value``. If several draw the same, the least keeps it."""
 
     @F.arrow_udf("string")
     def drawn(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
@@ -73,8 +74,7 @@ def _mentions(batch: pa.RecordBatch) -> Columns:
 
 
 def _rewrite(batch: pa.RecordBatch) -> Columns:
-    rewritten = [_apply(*document) for document in zip(python_values(batch["text"]), batch["edits"].to_pylist(), strict=True)]
-    texts, replacements = zip(*rewritten, strict=True)
+    texts, replacements = zip(*map(_apply, python_values(batch["text"]), batch["edits"].to_pylist()), strict=True)
     return {"doc_id": batch["doc_id"], "text": texts, "replacements": replacements}
 
 

@@ -44,7 +44,9 @@ def site_of(url: Column) -> tuple[Column, Column]:
     return host, F.nullif(F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]+)/", 1), F.lit(""))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, host: Column, path: Column, max_examples: int = 50_000) -> DataFrame:
+def quality_scores(
+    docs: DataFrame, labels: DataFrame, host: Column, path: Column, max_examples: int = 50_000
+) -> DataFrame:
     """Per document, the probability ``score`` that it is good, learnt from ``labels`` (``doc_id``, ``label`` 1 or 0).
 
     Also gives the classifier's ``text_score`` and the posterior shares of good documents, ``host_quality`` and
@@ -119,7 +121,7 @@ def _estimate_hierarchy(paths: DataFrame) -> _Hierarchy:
 
 
 def _prior_strength(groups: DataFrame, noise: float) -> float:
-    """The variance within groups (parent, size, good) over that between siblings, after DerSimonian and Laird (1986)."""
+    """The variance within groups (parent, size, good) over that between siblings (DerSimonian and Laird, 1986)."""
     size, good = F.col("size"), F.col("good")
     parents = (
         groups.toDF("parent", "size", "good")
@@ -159,11 +161,12 @@ def _describe(batch: pa.RecordBatch) -> Columns:
         repeated(3),
     ]
     table = pa.FixedSizeListArray.from_arrays(np.stack(statistics, 1, dtype=np.float32).ravel(), len(statistics))
-    return {"statistics": table.cast(pa.list_(pa.float32())), **{name: batch[name] for name in ("doc_id", "host", "path")}}
+    carried = {name: batch[name] for name in ("doc_id", "host", "path")}
+    return {**carried, "statistics": table.cast(pa.list_(pa.float32()))}
 
 
 def _fit_logit(examples: pa.Table) -> Column:
-    """The log-odds of a ridge logistic regression that is piecewise linear in each statistic, fitted by Newton steps."""
+    """The log-odds of a ridge logistic regression that is piecewise linear in each statistic."""
     if not len(examples):
         return F.lit(0.0)
     labels = examples["label"].to_numpy()

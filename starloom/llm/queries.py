@@ -31,7 +31,8 @@ _TRIAL_KEY = "for trial runs only"
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and ``label`` from a column of the table of labels, without the held-out documents."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out(LABEL_FOLDS)).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out(LABEL_FOLDS)).select("doc_id", F.col(column).alias("label"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a self-attention model and a unigram model, both of nine tenths of them."""
+    """Each document's log10 probability under a self-attention and a unigram model. A tenth is held out of both."""
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(TEXT_FOLDS)
     scores = unigram_scores(docs, ~held_out).join(corpus_scores(docs, ~held_out), "doc_id")
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]

@@ -36,7 +36,9 @@ def window_logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) ->
     return (attention * verdicts).sum(0) + weights["bias"]
 
 
-def gradients(weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """The gradients of the windows' mean cross-entropy, by the weights and by the inputs."""
     inputs, steps = _both_ways(inputs), []
     states = _states(weights, inputs, steps)

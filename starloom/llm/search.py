@@ -44,10 +44,7 @@ def top_inner_products(
     greatest vector counts, and a shorter or empty vector is continued with zeros. A query gets all
     candidates if there are fewer than ``k``, and no row if there are none.
     """
-    queries, candidates = (
-        rows.select(F.col("vec_id").cast("long"), "vector").dropna().groupBy("vec_id").agg(F.max("vector").alias("vector"))
-        for rows in (queries, candidates)
-    )
+    queries, candidates = _usable(queries), _usable(candidates)
     query_blocks, candidate_blocks = queries.count() // query_block + 1, candidates.count() // candidate_block + 1
 
     def own(blocks: int) -> Column:
@@ -68,6 +65,11 @@ def top_inner_products(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _usable(rows: DataFrame) -> DataFrame:
+    complete = rows.select(F.col("vec_id").cast("long"), "vector").dropna()
+    return complete.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
 def _search_block(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     """The candidates come in order of id, so a later one must score strictly higher to displace an earlier one."""
     query_ids, candidate_ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
@@ -81,11 +83,10 @@ def _search_block(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         tile = slice(start, start + min(start + 4 * k, _TILE_CANDIDATES))
         for first in range(0, len(query_ids), _TILE_QUERIES):
             some = slice(first, first + _TILE_QUERIES)
-            rows, columns, exact = _survivors(
-                queries[..., some], candidates[..., tile], query_norms[:, some], candidate_norms[:, tile], scores[some, -1]
-            )
+            norms, to_beat = (query_norms[:, some], candidate_norms[:, tile]), scores[some, -1]
+            rows, columns, exact = _survivors(queries[..., some], candidates[..., tile], norms, to_beat)
             ids = candidate_ids[tile][columns]
-            better = (exact > scores[some, -1][rows]) & (ids != query_ids[some][rows])
+            better = (exact > to_beat[rows]) & (ids != query_ids[some][rows])
             _admit(scores[some], winners[some], rows[better], exact[better], ids[better])
         start = tile.stop
     rows, places = np.nonzero(scores != _NO_SCORE)
@@ -112,10 +113,10 @@ def _remaining_norms(columns: np.ndarray) -> np.ndarray:
 
 
 def _survivors(
-    queries: np.ndarray, candidates: np.ndarray, query_norms: np.ndarray, candidate_norms: np.ndarray, to_beat: np.ndarray
+    queries: np.ndarray, candidates: np.ndarray, norms: tuple[np.ndarray, np.ndarray], to_beat: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, candidate and score of the pairs of a tile that no bound rules out."""
-    partial, done = 0, 0
+    (query_norms, candidate_norms), partial, done = norms, 0, 0
     while True:
         partial = partial + queries[done].T @ candidates[done]
         alive = partial + np.outer(query_norms[done], candidate_norms[done]) >= to_beat[:, None] + 1

@@ -10,7 +10,6 @@ that leads to other cells, and the task of a cell enumerates the rest. Equal fin
 once, crowded cells are split into blocks, and a block reports a spanning forest, never its pairs.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 from typing import NamedTuple

@@ -85,7 +85,8 @@ class _Encoder:
         if not plain:
             ids = self._run(word)
         elif plain[2] or word != word.lower():
-            ids = b"".join([self._known.get(part) or self._learn(part) for part in (plain[1].lower(), plain[2]) if part])
+            parts = filter(None, (plain[1].lower(), plain[2]))
+            ids = b"".join([self._known.get(part) or self._learn(part) for part in parts])
         else:
             tokens = self._tokenizer.model.tokenize(word if word.isascii() else word.translate(self._spellings))
             ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])

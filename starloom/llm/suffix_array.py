@@ -4,13 +4,14 @@ The input has a unique long ``sequence`` and its ``symbols``, an array of longs.
 one row per suffix, and no task holds more than one sequence or one bounded block of the array.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.numbering import number_rows
 from starloom.operators.sizes import shuffle_partitions
 from starloom.operators.skew import spread_join
-from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Scratch
 
 
@@ -28,21 +29,18 @@ def lcp_intervals(suffixes: DataFrame, depths: list[int]) -> DataFrame:
 
     Suffixes share it if and only if their first ``depth`` symbols are equal.
     """
-    spark, names = suffixes.sparkSession, [f"interval_{depth}" for depth in depths]
-    block_size = suffixes.count() // (4 * shuffle_partitions(spark)) + 1
-    blocks = suffixes.withColumn("block", F.expr(f"index div {block_size}"))
-    latest = [F.max(F.when(F.col("lcp") < depth, F.col("index"))) for depth in depths]
+    block_count = 4 * shuffle_partitions(suffixes.sparkSession)
+    block = F.expr(f"index div {suffixes.count() // block_count + 1}")
+    latest = {f"interval_{depth}": F.max(F.when(F.col("lcp") < depth, F.col("index")).otherwise(0)) for depth in depths}
+    so_far, starts = Window.partitionBy(block).orderBy("index").rowsBetween(Window.unboundedPreceding, 0), {}
 
     # An interval may span many blocks, so each block is told which intervals are open where it starts.
-    carried, running = [], [None] * len(depths)
-    for block, *starts in sorted(blocks.groupBy("block").agg(*latest).collect()):
-        carried.append((block, *running))
-        running = [start or before for start, before in zip(starts, running, strict=True)]
-    carried = literal_frame(spark, carried, ", ".join(f"{name} long" for name in ["block", *names]))
-
-    so_far = Window.partitionBy("block").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-    starts = {name: F.coalesce(start.over(so_far), name) for name, start in zip(names, latest, strict=True)}
-    return blocks.join(F.broadcast(carried), "block").withColumns(starts).drop("block")
+    summaries = suffixes.groupBy(block).agg(*(start.alias(name) for name, start in latest.items())).collect()
+    for name, start in latest.items():
+        opened = {summary[0]: summary[name] for summary in summaries}
+        carried = accumulate((opened.get(number, 0) for number in range(block_count)), max, initial=0)
+        starts[name] = F.greatest(start.over(so_far), F.expr(f"array({', '.join(map(str, carried))})")[block])
+    return suffixes.withColumns(starts)
 
 
 def _doubled_ranks(sequences: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,8 +50,8 @@ def _doubled_ranks(sequences: DataFrame, scratch: Scratch) -> DataFrame:
     sequence leaves the loop once the prefixes are as long as it is.
     """
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
-    suffixes = sequences.select("sequence", F.size("symbols").alias("size"), F.posexplode("symbols").alias("offset", "id"))
-    active = suffixes.select("sequence", "size", "offset", F.array("id").alias("ranks"))
+    suffixes = sequences.select("sequence", F.size("symbols").alias("size"), F.posexplode("symbols"))
+    active = suffixes.selectExpr("sequence", "size", "pos AS offset", "array(col) AS ranks")
     along, halves, finished, depth = Window.partitionBy("sequence").orderBy("offset"), ["head", "tail"], [], 1
     while depth < longest:
         # A tail beyond the sequence's end ranks before all others.

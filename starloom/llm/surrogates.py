@@ -22,7 +22,9 @@ class _Script(NamedTuple):
 # The letters from which names are built, and endings that tell a woman's name, a man's name and a surname.
 _SCRIPTS = {
     "LATIN": _Script(
-        "bdfgklmnprstv", "aeiou", {FEMALE: ["a", "ina", "ette"], MALE: ["o", "us", "bert"], SURNAME: ["son", "ley", "man"]}
+        "bdfgklmnprstv",
+        "aeiou",
+        {FEMALE: ["a", "ina", "ette"], MALE: ["o", "us", "bert"], SURNAME: ["son", "ley", "man"]},
     ),
     "CYRILLIC": _Script("бвгдклмнпрст", "аеиоу", {FEMALE: ["а", "ия"], MALE: ["ий", "ан"], SURNAME: ["ов", "ин"]}),
     "GREEK": _Script("βγδκλμνπρτ", "αειο", {FEMALE: ["α", "η"], MALE: ["ος", "ης"], SURNAME: ["ιδης", "ακος"]}),
@@ -30,7 +32,7 @@ _SCRIPTS = {
 
 
 def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The canonical form of an entity's stand-in. Each ``attempt`` gives another, and none can be told without the key."""
+    """The canonical form of an entity's stand-in. Each ``attempt`` gives another, and all depend on the key."""
     chance, growth = _keyed(key, kind, value, str(attempt)), attempt // ATTEMPTS_PER_LENGTH
     if kind in NAME_KINDS:
         return _name(chance, kind, value, growth)
@@ -84,7 +86,7 @@ def _name(chance: Random, kind: str, value: str, growth: int) -> str:
 
 
 def _ipv4(chance: Random, value: str, growth: int) -> str:
-    """Octets of the same widths; if those are crowded, any octets; and if even those are, an address for documentation."""
+    """Octets of the same widths; if those are crowded, any octets; and in the end an IPv6 address for examples."""
     if growth > 2:
         return "2001:db8::" + _code(chance, "ffff:ffff:ffff")
     choices = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}

@@ -9,7 +9,6 @@ so each step learns from the window that decides the document's score.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bytes_of, offsets_of, owners_of, ranges, rolling_hashes
+from starloom.llm.arrays import offsets_of, owners_of, ranges
 from starloom.llm.corpus import distinct_documents, text_slices, texts_of, whole_text
-from starloom.llm.learning import Adam, Weights, bounded_sample, clean_labels, sigmoid, sum_by_row
+from starloom.llm.learning import Adam, Weights, bounded_sample, clean_labels, sigmoid
 from starloom.llm.recurrent import gradients, initial_weights, window_logits
-from starloom.llm.words import Words, split_bare_words, word_hashes
+from starloom.llm.spelling import VECTOR_SIZE, initial_embeddings, move_embeddings, spell, word_vectors
+from starloom.llm.words import Words, split_bare_words
 from starloom.sources.storage import Scratch
 
 THRESHOLD = 0.5
 WINDOW_WORDS, WINDOW_STEP = 96, 80
-GRAM_BYTES = (3, 5, 7)
-EMBEDDING_SIZE, HIDDEN_SIZE = 8, 12
-_SLOT_BITS = 21
-_WINDOWS_AT_ONCE, _VOCABULARY_BYTES_AT_ONCE = 256, 2**15
+HIDDEN_SIZE = 12
+_WINDOWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -45,19 +43,6 @@ class Training:
     seed: int = 0
 
 
-class _Spelling(NamedTuple):
-    """For each word of a vocabulary, its row of the word embeddings and its rows of the n-gram embeddings."""
-
-    word_rows: np.ndarray
-    gram_rows: np.ndarray
-    gram_offsets: np.ndarray
-
-    def of(self, words: np.ndarray) -> "_Spelling":
-        lengths = self.gram_offsets[words + 1] - self.gram_offsets[words]
-        grams = self.gram_rows[ranges(self.gram_offsets[words], lengths)]
-        return _Spelling(self.word_rows[words], grams, offsets_of(lengths))
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Weights:
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or not (0).
 
@@ -69,10 +54,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         known = scratch.keep(clean_labels(labels).join(texts.select("doc_id"), "doc_id", "left_semi"))
         clean, toxic = (bounded_sample(known.where(f"label = {kind}"), training.documents_per_class) for kind in (0, 1))
         sample = scratch.keep(texts.join(F.broadcast(clean.union(toxic)), "doc_id"))
-        sizes = sample.select("doc_id", "label", F.octet_length("text").alias("size"))
+        fits = F.col("size") <= training.bytes_per_class
         running = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-        fitting = sizes.where(F.col("size") <= training.bytes_per_class).select("doc_id", running.alias("size"))
-        examples = sample.join(F.broadcast(fitting.where(F.col("size") <= training.bytes_per_class)), "doc_id").toArrow()
+        sizes = sample.withColumn("size", F.octet_length("text")).where(fits).select("doc_id", running.alias("size"))
+        examples = sample.join(F.broadcast(sizes.where(fits)), "doc_id").toArrow()
     order = pc.sort_indices(examples["doc_id"])
     words = split_bare_words(examples["text"].take(order).combine_chunks())
     # Arrow would hold on to the memory that splitting took, several times the size of the sample.
@@ -100,21 +85,21 @@ def train_network(words: Words, labels: np.ndarray, training: Training) -> Weigh
     by_class = [np.flatnonzero((labels == kind) & (np.diff(words.offsets) > 0)) for kind in (0, 1)]
     if not all(map(len, by_class)):
         return {}
-    model = _initial_embeddings(words, labels, chance) | initial_weights(2 * EMBEDDING_SIZE + 1, HIDDEN_SIZE, chance)
-    spelling, optimiser = _spell(model, words.vocabulary), Adam(model)
+    model = initial_embeddings(words, labels, chance) | initial_weights(VECTOR_SIZE, HIDDEN_SIZE, chance)
+    spelling, optimiser = spell(model, words.vocabulary), Adam(model)
     # Toxic documents are rare. A quarter of each step is enough to learn from without making them seem common.
     shares = [training.documents_per_step - training.documents_per_step // 4, training.documents_per_step // 4]
     for step in range(training.steps):
-        chosen = np.concatenate([chance.choice(members, share) for members, share in zip(by_class, shares, strict=True)])
+        chosen = np.concatenate(list(map(chance.choice, by_class, shares)))
         lengths = np.diff(words.offsets)[chosen]
         used, codes = np.unique(words.codes[ranges(words.offsets[chosen], lengths)], return_inverse=True)
-        vectors = _with_padding(_embed(model, spelling.of(used)))
+        vectors = word_vectors(model, spelling.of(used))
         windows, _ = _worst_windows(model, vectors, codes, offsets_of(lengths))
         by_weights, by_inputs = gradients(model, vectors[windows], windows >= 0, labels[chosen])
         decay = min(1.0, 2 * (1 - step / training.steps))
         optimiser.step(by_weights, training.rate * decay)
-        moves = training.embedding_rate * decay * by_inputs[windows >= 0]
-        _move_embeddings(model, spelling.of(used[windows[windows >= 0]]), moves)
+        moves = -training.embedding_rate * decay * by_inputs[windows >= 0]
+        move_embeddings(model, spelling.of(used[windows[windows >= 0]]), moves)
     return model
 
 
@@ -123,9 +108,8 @@ def score_texts(model: Weights, texts: pa.Array) -> np.ndarray:
     words = split_bare_words(texts)
     if not model or not len(words.codes):
         return np.zeros(len(texts))
-    parts = text_slices(words.vocabulary, _VOCABULARY_BYTES_AT_ONCE)
-    vectors = np.concatenate([_embed(model, _spell(model, words.vocabulary[part])) for part in parts])
-    _, logits = _worst_windows(model, _with_padding(vectors), words.codes, words.offsets)
+    vectors = word_vectors(model, spell(model, words.vocabulary))
+    _, logits = _worst_windows(model, vectors, words.codes, words.offsets)
     return sigmoid(logits.astype(np.float64)) * (np.diff(words.offsets) > 0)
 
 
@@ -157,101 +141,3 @@ def _worst_windows(
     logits = np.concatenate([window_logits(model, vectors.take(tile, 0), tile >= 0) for tile in tiles])
     worst = np.lexsort((-logits, owner))[offsets_of(counts)[:-1]]
     return windows(worst), logits[worst]
-
-
-def _keys(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words, hashes of their n-grams word by word, and the word that each n-gram is from."""
-    lowered = pc.utf8_lower(vocabulary)
-    data, offsets = bytes_of(pc.binary_join_element_wise(" ", lowered, " ", ""))
-    owners = owners_of(np.diff(offsets))
-    padded = np.append(data, np.zeros(max(GRAM_BYTES), np.uint8))
-    grams = np.stack([rolling_hashes(padded, size)[: len(data)] for size in GRAM_BYTES], 1)
-    inside = np.flatnonzero((offsets[owners + 1] - np.arange(len(data)))[:, None] >= GRAM_BYTES)
-    return word_hashes(lowered), grams.ravel()[inside], owners[inside // len(GRAM_BYTES)]
-
-
-def _spell(model: Weights, vocabulary: pa.Array) -> _Spelling:
-    """Unknown words get row 0, and unknown n-grams are left out."""
-    word_rows, gram_rows, gram_counts = [], [], []
-    for part in text_slices(vocabulary, _VOCABULARY_BYTES_AT_ONCE):
-        word_keys, gram_keys, owners = _keys(vocabulary[part])
-        rows = _look_up(model, "gram", gram_keys)
-        word_rows.append(_look_up(model, "word", word_keys))
-        gram_rows.append(rows[rows > 0])
-        gram_counts.append(np.bincount(owners[rows > 0], minlength=len(word_keys)))
-    return _Spelling(np.concatenate(word_rows), np.concatenate(gram_rows), offsets_of(np.concatenate(gram_counts)))
-
-
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-
-
-def _table(kind: str, keys: np.ndarray) -> Weights:
-    """A hash table from keys to rows, counted from 1. Of keys that want the same slot, the last gets it."""
-    slots = np.zeros(2**_SLOT_BITS, np.int32)
-    slots[_slot(keys)] = np.arange(1, len(keys) + 1)
-    return {f"{kind}_slots": slots, f"{kind}_keys": np.append(np.uint64(0), keys)}
-
-
-def _look_up(model: Weights, kind: str, keys: np.ndarray) -> np.ndarray:
-    rows = model[f"{kind}_slots"].take(_slot(keys))
-    return rows * (model[f"{kind}_keys"].take(rows) == keys)
-
-
-def _initial_embeddings(words: Words, labels: np.ndarray, chance: np.random.Generator) -> Weights:
-    """Tables of the words and n-grams that several sampled documents have.
-
-    The first component of an embedding starts as the evidence that its owner marks toxic documents.
-    From there the network finds the few telling words in a few hundred steps.
-    """
-    keys = dict.fromkeys(("word", "gram"), np.empty(0, np.uint64))
-    for part in text_slices(words.vocabulary, 4 * _VOCABULARY_BYTES_AT_ONCE):
-        keys = {kind: _union(keys[kind], found) for kind, found in zip(keys, _keys(words.vocabulary[part]))}
-    spelling = _spell(_table("word", keys["word"]) | _table("gram", keys["gram"]), words.vocabulary)
-    holders = {kind: np.zeros((2, len(found) + 1)) for kind, found in keys.items()}
-    for label, codes in zip(labels, np.split(words.codes, words.offsets[1:-1]), strict=True):
-        held = spelling.of(codes)
-        holders["word"][label][held.word_rows] += 1
-        holders["gram"][label][held.gram_rows] += 1
-
-    model = {}
-    for kind, scale in (("word", 4), ("gram", 1)):
-        clean, toxic = holders[kind][:, 1:]
-        evidence = _toxic_evidence(clean, toxic)
-        kept = np.flatnonzero(clean + toxic >= 3)
-        kept = kept[np.lexsort(((clean + toxic)[kept], evidence[kept]))]
-        vectors = chance.normal(0, 0.01, (len(kept) + 1, EMBEDDING_SIZE)).astype(np.float32)
-        vectors[1:, 0] = scale * evidence[kept]
-        model |= {**_table(kind, keys[kind][kept]), f"{kind}_vectors": vectors}
-    return model
-
-
-def _union(known: np.ndarray, more: np.ndarray) -> np.ndarray:
-    merged = np.sort(np.append(known, more))
-    return merged[changes(merged)]
-
-
-def _toxic_evidence(clean: np.ndarray, toxic: np.ndarray, z: float = 3.0) -> np.ndarray:
-    """From 0 to 1: how far the Wilson lower bound on the toxic share of a feature's holders exceeds the usual share."""
-    holders, usual = np.maximum(clean + toxic, 1), toxic.sum() / (clean.sum() + toxic.sum() + 1)
-    lower = (toxic + z * z / 2 - z * np.sqrt(toxic * clean / holders + z * z / 4)) / (holders + z * z)
-    return np.maximum(lower - usual, 0) / (1 - usual)
-
-
-def _embed(model: Weights, spelling: _Spelling) -> np.ndarray:
-    """Per word: its embedding, the sum of those of its n-grams, and a constant."""
-    count, filled = len(spelling.word_rows), np.diff(spelling.gram_offsets) > 0
-    grams = np.zeros((count, EMBEDDING_SIZE), np.float32)
-    grams[filled] = np.add.reduceat(model["gram_vectors"].take(spelling.gram_rows, 0), spelling.gram_offsets[:-1][filled])
-    return np.hstack([model["word_vectors"].take(spelling.word_rows, 0), grams, np.ones((count, 1), np.float32)])
-
-
-def _with_padding(vectors: np.ndarray) -> np.ndarray:
-    return np.pad(vectors, ((0, 1), (0, 0)))
-
-
-def _move_embeddings(model: Weights, spelling: _Spelling, moves: np.ndarray) -> None:
-    of_grams = np.repeat(moves[:, EMBEDDING_SIZE:-1], np.diff(spelling.gram_offsets), 0)
-    for kind, rows, each in (("word", spelling.word_rows, moves[:, :EMBEDDING_SIZE]), ("gram", spelling.gram_rows, of_grams)):
-        touched, places = np.unique(rows, return_inverse=True)
-        model[f"{kind}_vectors"][touched] -= sum_by_row(places, each, len(touched))

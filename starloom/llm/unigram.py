@@ -20,7 +20,9 @@ from starloom.operators.skew import spread_join
 from starloom.sources.storage import Scratch, materialize
 
 
-def unigram_scores(docs: DataFrame, learn_from: Column, smoothing: float = 0.1, broadcast_words: int = 2**20) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, learn_from: Column, smoothing: float = 0.1, broadcast_words: int = 2**20
+) -> DataFrame:
     """Count the tokens of the documents whose ``doc_id`` satisfies ``learn_from``, and score all documents.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. Gives
@@ -43,7 +45,8 @@ def unigram_scores(docs: DataFrame, learn_from: Column, smoothing: float = 0.1,
         partly = scratch.keep(_score_frequent_words(texts, counts.where(is_frequent).toArrow(), smoothing))
         rare = partly.select("doc_id", F.explode("rare").alias("word"))
         rare = spread_join(rare, counts.where(~is_frequent), ["word"], "inner", ["doc_id"])
-        parts = partly.drop("rare").union(rare.select("doc_id", F.lit(0), F.lit(1), F.log10(F.col("count") / smoothing + 1)))
+        gains = rare.selectExpr("doc_id", "0 AS words", "1 AS known", f"log10(count / {smoothing}D + 1) AS gain")
+        parts = partly.drop("rare").unionByName(gains)
 
         # Every token first scores as an unknown word, and a counted one gains on that.
         n_tokens, unknown = F.sum("words") + 1, math.log10(smoothing / (tokens + smoothing * (distinct + 1)))
@@ -65,8 +68,8 @@ def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (texts,) in batches:
         hashed = (_hashed_words(texts[part]) for part in text_slices(texts))
-        counted = pa.concat_tables(pa.table({"word": hashes, "count": np.bincount(words.codes)}) for words, hashes in hashed)
-        merged = counted.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        counted = [pa.table({"word": hashes, "count": np.bincount(words.codes)}) for words, hashes in hashed]
+        merged = pa.concat_tables(counted).group_by("word", use_threads=False).aggregate([("count", "sum")])
         yield from merged.rename_columns(["word", "count"]).to_batches()
 
 

@@ -31,7 +31,8 @@ def test_copies_and_consistently_refilled_templates_are_found(spark):
         9: "yes or no",
     }
     texts = {doc_id: f"{prose(doc_id, 40)} {passage} {prose(-doc_id, 40)}" for doc_id, passage in passages.items()}
-    benchmark = benchmark_of(spark, (10, ITEM), (20, LONG_ITEM), (30, "What is the capital of France?"), (40, "Yes or no"))
+    items = {10: ITEM, 20: LONG_ITEM, 30: "What is the capital of France?", 40: "Yes or no"}
+    benchmark = benchmark_of(spark, *items.items())
     assert rows_of(benchmark_matches(documents(spark, texts), benchmark)) == [
         (1, 10, 1.0, False),
         (2, 10, 1.0, False),

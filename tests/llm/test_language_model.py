@@ -30,12 +30,12 @@ def unigram_brute_force(texts: dict, is_training) -> dict:
     tokens = {doc_id: [*(text or "").encode().lower().split(), None] for doc_id, text in texts.items()}
     counts = Counter(token for doc_id, own in tokens.items() if is_training(doc_id) for token in own)
     total, mass = counts.total(), counts.total() + 0.1 * (len(counts) + 1)
-    return {
-        doc_id: pytest.approx(
-            (len(own), sum(t in counts for t in own), total, sum(math.log10((counts[t] + 0.1) / mass) for t in own)), 1e-9
-        )
-        for doc_id, own in tokens.items()
-    }
+
+    def figures(own: list) -> tuple:
+        score = sum(math.log10((counts[token] + 0.1) / mass) for token in own)
+        return len(own), sum(token in counts for token in own), total, score
+
+    return {doc_id: pytest.approx(figures(own), 1e-9) for doc_id, own in tokens.items()}
 
 
 def unigram_figures(rows: dict) -> dict:
@@ -54,7 +54,8 @@ def test_predictions_sum_to_one_and_depend_on_the_past_alone(model):
     rows = np.array([[0, 1, 2, 3, 4, 5, 0, 1], [0, 1, 2, 0, 4, 5, 0, 1]])
     predicted = np.exp([log_probabilities(model.weights, rows, np.full_like(rows, target)) for target in range(3)])
     assert np.allclose(predicted.sum(0), 1)
-    assert np.allclose(predicted[:, 0, :3], predicted[:, 1, :3]) and not np.allclose(predicted[:, 0, 4:], predicted[:, 1, 4:])
+    assert np.allclose(predicted[:, 0, :3], predicted[:, 1, :3])
+    assert not np.allclose(predicted[:, 0, 4:], predicted[:, 1, 4:])
 
 
 def test_overlapping_windows_score_each_id_once(model):
@@ -92,7 +93,8 @@ def test_odd_rows_without_anything_to_learn_from(odd_docs):
     rows = by_id(corpus_scores(odd_docs, F.lit(False)))
     assert rows.keys() == ODD_TEXTS.keys() and rows[0].n_subwords == rows[1].n_subwords == 1
     assert all(row.score == pytest.approx(-row.n_subwords * math.log10(49_409), 1e-4) for row in rows.values())
-    assert unigram_figures(by_id(unigram_scores(odd_docs, F.lit(False)))) == unigram_brute_force(ODD_TEXTS, lambda _: False)
+    unlearnt = by_id(unigram_scores(odd_docs, F.lit(False)))
+    assert unigram_figures(unlearnt) == unigram_brute_force(ODD_TEXTS, lambda _: False)
 
 
 def test_no_documents(no_docs):

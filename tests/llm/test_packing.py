@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starloom.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack_pieces
+from starloom.llm.packing import assemble_sequences, best_two_fit, pack_documents, pack_pieces
 from starloom.llm.queries import packed_sequences
 from starloom.llm.subwords import read_tokenizer, subword_encoder
 from starloom.sources.literals import literal_frame
@@ -71,8 +71,8 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
 
 
 def test_odd_rows_come_back_out_of_the_sequences(odd_docs):
-    packed = pack_pieces(cut_pieces(odd_docs, capacity=500), capacity=500)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    packed = pack_documents(odd_docs, capacity=500)
+    sequences = {key: np.frombuffer(ids, "<u4").tolist() for key, ids, _ in assemble_sequences(packed).collect()}
     rows, restored = packed.orderBy("piece").collect(), defaultdict(list)
     for row in rows:
         assert row.start == len(restored[row.doc_id]) == 500 * row.piece
@@ -82,7 +82,7 @@ def test_odd_rows_come_back_out_of_the_sequences(odd_docs):
 
 
 def test_no_documents(no_docs):
-    assert pack_pieces(cut_pieces(no_docs)).collect() == []
+    assert pack_documents(no_docs).collect() == []
 
 
 def test_pieces_that_cannot_be_packed_are_refused(spark):

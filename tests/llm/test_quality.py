@@ -38,7 +38,8 @@ def test_sites_that_differ_by_chance_alone_change_nothing(spark):
 
 
 def test_hosts_and_paths_of_addresses(spark):
-    urls = literal_frame(spark, [("https://WWW.A.example/en/1?x=/y/",), ("http://b.example/1",), ("no url",)], "url string")
+    addresses = ["https://WWW.A.example/en/1?x=/y/", "http://b.example/1", "no url"]
+    urls = literal_frame(spark, zip(addresses), "url string")
     assert rows_of(urls.select(*site_of(F.col("url")))) == [(None, None), ("a.example", "en"), ("b.example", None)]
 
 

@@ -22,7 +22,9 @@ def brute_force(vectors: dict[int, list[int]], asking: list[int], k: int) -> lis
     return found
 
 
-@pytest.mark.parametrize("spread, blocks", [(2, (8_192, 8_192)), (100, (8_192, 8_192)), (100, (9, 150)), (2**28, (50, 900))])
+@pytest.mark.parametrize(
+    "spread, blocks", [(2, (8_192, 8_192)), (100, (8_192, 8_192)), (100, (9, 150)), (2**28, (50, 900))]
+)
 def test_pruning_loses_nothing_with_ties_blocks_or_huge_scores(spark, spread, blocks):
     matrix = np.random.default_rng(spread).integers(-spread, spread, (700, 27)) // (1 + np.arange(27) // 9)
     matrix[::3] = matrix[0]
@@ -40,7 +42,8 @@ def test_odd_rows(spark):
     )
     expected = brute_force({1: [128, -1], 2: [], -3: [-256, 512, 768]}, [1, 2, -3], 5)
     assert rows_of(top_inner_products(table, table)) == expected
-    assert top_inner_products(table, table.limit(0)).collect() == top_inner_products(table.limit(0), table).collect() == []
+    assert top_inner_products(table, table.limit(0)).collect() == []
+    assert top_inner_products(table.limit(0), table).collect() == []
 
 
 def test_the_query_matches_sql(spark, data_dirs):

@@ -70,7 +70,8 @@ def test_tangled_repeats_match_brute_force_even_if_shards_are_split(spark, width
 
     def excerpt() -> str:
         start = chance.randrange(len(source))
-        return chance.choice([source[start : start + chance.randint(5, 120)], "ab" * chance.randint(1, 50), source[:55]])
+        passage = source[start : start + chance.randint(5, 120)]
+        return chance.choice([passage, "ab" * chance.randint(1, 50), source[:55]])
 
     texts = {doc_id: prose(doc_id, 3).join(excerpt() for _ in range(4)) for doc_id in range(40)}
     found = remove_repeated_strings(documents(spark, texts), width, shard_bytes)

@@ -42,7 +42,8 @@ def test_gradients_agree_with_finite_differences():
 
 def test_one_insult_is_found_anywhere_in_a_long_text_however_it_is_written(spark, model):
     words = prose(1_000, 5_000).split()
-    places = {0: "grumwit", 79: "GRUMWIT!!", 95: "“snarfling”", 96: "blortheads", 2_500: "supergrumwit", 5_000: "grumwit."}
+    places = {0: "grumwit", 79: "GRUMWIT!!", 95: "“snarfling”", 96: "blortheads"}
+    places |= {2_500: "supergrumwit", 5_000: "grumwit."}
     texts = {place: " ".join([*words[:place], insult, *words[place:]]) for place, insult in places.items()}
     scores = by_id(toxicity_scores(documents(spark, texts | {-1: " ".join(words)}), model))
     assert {doc_id for doc_id, row in scores.items() if row.score >= 0.5} == set(places)
