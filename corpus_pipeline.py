@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.lines import remove_repeated_lines
-from starloom.llm.packing import cut_pieces, pack_pieces
+from starloom.llm.packing import pack_documents
 from starloom.llm.queries import training_labels
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.toxicity import drop_toxic, fit_toxicity
@@ -45,8 +45,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens, with a checksum of its ids."""
-    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Give every piece of every document, with its token ids, a place in a sequence of 2,048 tokens."""
+    return pack_documents(docs)
 
 
 STAGES = [
