@@ -97,7 +97,7 @@ def recover(options: argparse.Namespace) -> None:
 
 
 def erase(options: argparse.Namespace) -> int:
-    """Remove users from the star, staging, the logs and the landing folder. Fails if retired batches still hold them."""
+    """Remove users from the star, staging, the logs and the landing folder. Fails if a retired batch holds one."""
     spark, warehouse, landing = _open(options, must_exist=True)
     requests = spark.read.parquet(options.requests)
     delete_users(warehouse, requests)

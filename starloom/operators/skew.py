@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.sizes import is_small, shuffle_partitions
-from starloom.sources.literals import literal_frame
 
 # Bounds the broadcast list of heavy keys. A key that misses the list holds under a 2000th of the rows.
 MAX_HEAVY_KEYS = 2_000
@@ -79,8 +78,8 @@ def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if not heaviest:
         return None
     most = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    slices = [(key_hash, min(most, math.ceil(count / MIN_ROWS_PER_SLICE))) for key_hash, count in heaviest]
-    return literal_frame(rows.sparkSession, slices, f"{_KEY_HASH} bigint, {_SLICES} int")
+    slices = (f"({key_hash}L, {min(most, math.ceil(count / MIN_ROWS_PER_SLICE))})" for key_hash, count in heaviest)
+    return rows.sparkSession.sql(f"VALUES {', '.join(slices)}").toDF(_KEY_HASH, _SLICES)
 
 
 def _with_salt(rows: DataFrame, keys: Sequence[str], heavy: DataFrame, salt: Column) -> DataFrame:

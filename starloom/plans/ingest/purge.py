@@ -1,4 +1,4 @@
-"""Purging removed users from the bodies of the response log, from which a rerun of the extract would bring them back."""
+"""Purging removed users from the response log, from which a rerun of the extract would bring them back."""
 
 import json
 import re
@@ -33,8 +33,8 @@ def named_users(log: DataFrame) -> DataFrame:
     records = with_marked_strings(log).select("response_id", "body", results().alias("records"))
     uuids = F.transform("records", lambda record: F.from_json(record, "login struct<uuid: string>")["login"]["uuid"])
     quoted = F.regexp_extract_all("body", F.lit('"([^"]*+)(?=")'))
-    named = records.select("response_id", F.isnotnull("records").alias("readable"), F.posexplode(F.coalesce(uuids, quoted)))
-    return named.selectExpr("response_id", "col AS user_uuid", "CASE WHEN readable THEN pos END AS position")
+    named = records.select("response_id", F.isnull("records").alias("raw"), F.posexplode(F.coalesce(uuids, quoted)))
+    return named.selectExpr("response_id", "col AS user_uuid", "CASE WHEN NOT raw THEN pos END AS position")
 
 
 def purge_log(log: StoredTable, deletions: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _without_records(body: str, positions: set[int]) -> str:
     """Cut the text rather than parse and print it, which would spell numbers anew."""
     members = list(_values_within(body, body.index("{")))
     start, stop = {json.loads(body[slice(*key)]): value for key, value in zip(members[::2], members[1::2])}["results"]
-    kept = [body[slice(*span)] for position, span in enumerate(_values_within(body, start)) if position not in positions]
+    kept = [body[slice(*span)] for place, span in enumerate(_values_within(body, start)) if place not in positions]
     return f"{body[:start]}[{','.join(kept)}]{body[stop:]}"
 
 

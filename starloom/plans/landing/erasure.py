@@ -42,7 +42,8 @@ def erase_users(landing: LandingFolder, schema: StructType, deletions: DataFrame
 
     def tally(records: DataFrame) -> DataFrame:
         users = F.count_distinct(F.when(F.col("erased"), F.col("uuid"))).alias("users")
-        return materialize(records.groupBy("run_date").agg(F.count("*").alias("rows"), F.count("erased").alias("hits"), users))
+        counts = F.count("*").alias("rows"), F.count("erased").alias("hits")
+        return materialize(records.groupBy("run_date").agg(*counts, users))
 
     live = marked(retired=False)
     before = tally(live)
@@ -57,7 +58,8 @@ def erase_users(landing: LandingFolder, schema: StructType, deletions: DataFrame
             landing.retire(run.run_date)
 
     after = tally(marked(retired=True)).toDF("run_date", "rows_after", "rows_still_held", "users_still_held")
-    return before.join(after, "run_date", "left").fillna(0).select(
+    compared = before.join(after, "run_date", "left").fillna(0)
+    return compared.select(
         "run_date",
         F.col("rows").alias("rows_before"),
         (F.col("hits") - F.col("rows_still_held")).alias("rows_removed"),

@@ -42,7 +42,7 @@ def fit_nationalities(users: DataFrame) -> DataFrame:
 
 
 def predict_nationalities(model: DataFrame, users: DataFrame) -> DataFrame:
-    """``user_uuid``, the likeliest ``predicted_nationality`` of those that share a clue with the user, and ``confidence``.
+    """``user_uuid``, the likeliest ``predicted_nationality`` that shares a clue with the user, and ``confidence``.
 
     Naive Bayes takes related clues for independent evidence, so ``confidence`` ranks predictions but
     overstates them. The held-out accuracy is the figure to go by.

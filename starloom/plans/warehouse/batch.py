@@ -42,7 +42,7 @@ class Batch:
 
     @classmethod
     def of_runs(cls, records: DataFrame, runs: list[Row], as_of: datetime | None = None) -> "Batch":
-        """The records of runs that have passed the gate, each given by its ``run_date``, ``records`` and ``checksum``."""
+        """The records of runs that have passed the gate, given by ``run_date``, ``records`` and ``checksum``."""
         sizes = {run.run_date: run.records for run in runs}
         return cls(records, sizes, {run.run_date: run_step(run).token for run in runs}, as_of).only(sizes)
 
@@ -72,7 +72,7 @@ class Batch:
         return self.only(day for day, step in zip(self.run_tokens, self.steps) if not table.has_applied(step))
 
     def for_calendar(self, first: date, last: date) -> "Batch":
-        """The batch as the facts take it: with another calendar, a run that was loaded before can give further facts."""
+        """The batch as the facts take it: with another calendar, a loaded run can give further facts."""
         return replace(self, run_tokens={day: f"{token} for {first}/{last}" for day, token in self.run_tokens.items()})
 
     def fitting(self, limits: Limits) -> "Batch":

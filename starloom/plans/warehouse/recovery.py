@@ -22,7 +22,7 @@ RECOVERY_TIME = datetime(2026, 7, 1, 9, 30)
 
 
 def recover_runs(warehouse: Warehouse, landed: DataFrame, as_of: datetime) -> Batch:
-    """Load the sound ones of the landed records of the warehouse's ``skipped_runs`` at the time ``as_of``, and return them.
+    """Load the sound landed records of the warehouse's ``skipped_runs`` at the time ``as_of``, and return them.
 
     The others go to ``unsound_records`` with their reasons, and each run is entered in ``recovered_runs``.
     Recovering a run again changes no table.
@@ -52,7 +52,9 @@ def blocked_run_recovery(spark: SparkSession, data_dir: str, as_of: datetime = R
     warehouse, landed = Warehouse.branch_of(spark, data_dir), read_table(spark, data_dir, "landed_users")
     load_runs(warehouse, sound_runs(warehouse, landed))
     recovered = recover_runs(warehouse, landed, as_of).records.selectExpr("uuid AS user_uuid").distinct()
-    facts = warehouse.facts.read().selectExpr("user_uuid", "registration_id", "created_at AS fact_created_at", "current_age")
+    facts = warehouse.facts.read().selectExpr(
+        "user_uuid", "registration_id", "created_at AS fact_created_at", "current_age"
+    )
     return (
         warehouse.users.read()
         .select("user_uuid", "username", "email", "updated_at")

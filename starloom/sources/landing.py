@@ -151,8 +151,8 @@ class LandingFolder:
         """Retired batches, or their files if more have come since, for the owner of the storage to delete."""
         paths = []
         for day in self._stored_dates():
-            if names := sorted(self._retired_files(day)):
-                paths += [self._batch(day) / name for name in names] if self._live_paths(day) else [self.batch_path(day)]
+            if files := [self._batch(day) / name for name in sorted(self._retired_files(day))]:
+                paths += files if self._live_paths(day) else [self.batch_path(day)]
         return paths
 
     def abandoned_paths(self) -> list[str]:

@@ -21,7 +21,9 @@ from tests.comparing import rows_of
 
 
 def test_accounts_are_clustered_along_a_long_chain_and_around_a_hub(spark, tmp_path):
-    chain = [{"user_uuid": f"chain{n * 37 % 300:03}", "phone": f"555{n:04}", "cell": f"555{n + 1:04}"} for n in range(300)]
+    chain = [
+        {"user_uuid": f"chain{n * 37 % 300:03}", "phone": f"555{n:04}", "cell": f"555{n + 1:04}"} for n in range(300)
+    ]
     hub = [{"user_uuid": f"hub{n:04}", "email": "all@mail.example"} for n in range(3_000)]
     clusters = identity_clusters(spark, write_tables(tmp_path, dim_users=[*chain, *hub, {"user_uuid": "alone"}]))
     assert rows_of(clusters.groupBy("cluster_uuid", "cluster_size").count()) == [

@@ -63,7 +63,8 @@ def test_a_backfill_takes_each_run_once_and_a_recovery_the_rest(spark, warehouse
     for _ in range(2):
         starloom("backfill", *here)
     assert capsys.readouterr().out == "1 facts added from 1 runs\n0 facts added from 1 runs\n"
-    assert [table.count() for table in (warehouse.locations, warehouse.rejected_facts, warehouse.skipped_runs)] == [2, 1, 1]
+    appended = warehouse.locations, warehouse.rejected_facts, warehouse.skipped_runs
+    assert [table.count() for table in appended] == [2, 1, 1]
     starloom("recover", *here, "--as-of", "2026-06-20T08:00")
     assert capsys.readouterr().out == "1 sound records in 1 skipped runs\n"
 

@@ -76,16 +76,16 @@ def test_a_rerun_with_a_wider_calendar_adds_the_facts_that_were_dropped(spark, t
 
 
 def test_an_older_day_that_is_loaded_late_turns_no_user_back(spark, tmp_path):
-    responses = responses_of(spark, {DAY_1: [user("a", phone="1"), user("b", phone="1")], DAY_2: [user("a", phone="2")]})
-    job, late = daily_load(spark, tmp_path), datetime(2027, 3, 1, 9, 30)
+    runs = {DAY_1: [user("a", phone="1"), user("b", phone="1")], DAY_2: [user("a", phone="2")]}
+    job, responses, late = daily_load(spark, tmp_path), responses_of(spark, runs), datetime(2027, 3, 1, 9, 30)
     job.run(DAY_2, responses)
     for path in Path(job.landing.batch_path(DAY_2)).iterdir():
         os.utime(path, (0, 0))
     result = replace(job, as_of=late).run(DAY_1, responses)
 
-    users, facts = job.warehouse.users.read(), job.warehouse.facts.read()
-    assert rows_of(users, "user_uuid", "phone", "updated_at") == [("a", "2", datetime(2026, 6, 9)), ("b", "1", late)]
-    assert rows_of(facts, "user_uuid", "current_age", "created_at") == [("a", 18, datetime(2026, 6, 9)), ("b", 19, late)]
+    users, facts, on_time = job.warehouse.users.read(), job.warehouse.facts.read(), datetime(2026, 6, 9)
+    assert rows_of(users, "user_uuid", "phone", "updated_at") == [("a", "2", on_time), ("b", "1", late)]
+    assert rows_of(facts, "user_uuid", "current_age", "created_at") == [("a", 18, on_time), ("b", 19, late)]
     assert result.undeleted == (job.landing.batch_path(DAY_2),)
     assert rows_of(job.warehouse.ledger.read(), "undeleted_batches") == [(None,), result.undeleted]
 

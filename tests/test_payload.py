@@ -56,8 +56,10 @@ def test_record_ids_ascend_whatever_the_ids_and_sizes_of_responses(spark, as_if_
 
 
 def test_numbers_keep_their_spelling(spark):
-    record = r'{"email": "\": 1.50,", "location": {"postcode": 12345678.0, "street": {"number": 12.50}}, "dob": {"age": 1e3}}'
-    bodies = [f'{{"results": [{record}]}}', '{"results": [{"dob": {"age": 1.}}]}', '{"results": [{"dob": {"age": 01.5}}]}']
+    location = '{"postcode": 12345678.0, "street": {"number": 12.50}}'
+    template = r'{"results": [{"email": "\": 1.50,", "location": %s, "dob": {"age": %s}}]}'
+    # Only the first age is a JSON number, so the other bodies are malformed.
+    bodies = [template % (location, age) for age in ("1e3", "1.", "01.5")]
     log = frame(spark, [response(*numbered) for numbered in enumerate(bodies)], API_RESPONSES)
     assert rows_of(flat_users(log), "postcode", "email") == [("12345678.0", '": 1.50,')]
     assert rows_of(lost_values(log), "column_name", "raw_value") == [("dob_age", "1e3"), ("street_number", "12.50")]

@@ -14,8 +14,11 @@ from tests.comparing import ask, assert_matches_sql, rows_of
 GONE = '{"login": {"uuid": "gone"}}'
 STAYS = '{"login": {"uuid": "Gone"}, "note": "gone ]", "n": 1.50e0}'
 BEFORE_AND_AFTER = [
-    (f'{{"info": {{"results": [1]}}, "results": [{GONE}, {STAYS}, 7, {GONE}]}}', f'{{"info": {{"results": [1]}}, "results": [{STAYS},7]}}'),
-    (r' {"results" : [ {"login": {"uuid": "gone"}} ] } ', r' {"results" : [] } '),
+    (
+        f'{{"info": {{"results": [1]}}, "results": [{GONE}, {STAYS}, 7, {GONE}]}}',
+        f'{{"info": {{"results": [1]}}, "results": [{STAYS},7]}}',
+    ),
+    (' {"results" : [ {"login": {"uuid": "g\\u006fne"}} ] } ', ' {"results" : [] } '),
     (f'{{"results": [{GONE}', None),
     (f'{{"other": [{GONE}]}}', None),
     *((body, body) for body in (None, "", '{"results": [{"login": {"uuid": "gone', json.dumps({"results": [GONE]}))),
@@ -27,7 +30,8 @@ def test_only_the_records_of_removed_users_go_and_erasing_again_writes_nothing(s
         frame(spark, [response(number, body, http_status=500) for number, body in enumerate(bodies)] * 2, API_RESPONSES)
         for bodies in zip(*BEFORE_AND_AFTER)
     )
-    log, deletions = StoredTable(spark, tmp_path, API_RESPONSES), spark.sql("FROM VALUES 'gone', null AS rows (user_uuid)")
+    log = StoredTable(spark, tmp_path, API_RESPONSES)
+    deletions = spark.sql("FROM VALUES 'gone', null AS rows (user_uuid)")
     log.append(before)
     earlier = log.folders()
     purge_log(log, deletions)
@@ -39,11 +43,12 @@ def test_only_the_records_of_removed_users_go_and_erasing_again_writes_nothing(s
 def test_the_job_matches_sql_and_leaves_no_removed_user(spark, data_dirs, tables):
     result = response_log_erasure(spark, data_dirs[tables])
     assert_matches_sql(result.drop("body"), data_dirs[tables], PURGED_RESPONSES)
-    removed = {uuid for (uuid,) in ask(data_dirs[tables], "SELECT user_uuid FROM user_deletions WHERE user_uuid NOTNULL")}
+    removed = {uuid for (uuid,) in ask(data_dirs[tables], "SELECT user_uuid FROM user_deletions")} - {None}
     bodies = dict(ask(data_dirs[tables], "SELECT response_id, body FROM api_responses"))
 
     def stays(record) -> bool:
-        return not (isinstance(record, dict) and isinstance(login := record.get("login"), dict) and login.get("uuid") in removed)
+        login = isinstance(record, dict) and record.get("login")
+        return not (isinstance(login, dict) and login.get("uuid") in removed)
 
     for row in result.collect():
         if row.action == "purged":

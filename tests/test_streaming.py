@@ -75,7 +75,8 @@ def test_users_can_be_erased_from_a_folder_that_a_stream_goes_on_landing_in(spar
 
 def test_error_windows_count_each_response_once_and_only_changed_ones_are_written(spark, tmp_path, table):
     def call(minute: int, status: int) -> dict:
-        return response(minute, None, http_status=status, elapsed_ms=minute, requested_at=datetime(2026, 6, 8, 1, minute))
+        made_at = datetime(2026, 6, 8, 1, minute)
+        return response(minute, None, http_status=status, elapsed_ms=minute, requested_at=made_at)
 
     windows = table("windows", responses.ERROR_WINDOWS)
     stream = Rehearsal(spark, tmp_path, API_RESPONSES, responses.watch_error_rates, windows)
