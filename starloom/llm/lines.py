@@ -2,7 +2,8 @@
 
 A line that occurs once is in no repeated run. So only repeated lines get ids, and the *stretches* of
 consecutive such lines are the sequences of the suffix array, each distinct one entered once. An LCP
-interval of the array holds all occurrences of a run. The one that comes first in the corpus stays.
+interval of the array holds all occurrences of a run, and its least LCP tells how far they all go on
+alike. The occurrence that comes first in the corpus stays, and the others are deleted that far.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,20 +91,11 @@ def _later_copies(stretches: DataFrame, min_lines: int, scratch: Scratch) -> Dat
     suffixes = lcp_intervals(suffix_array(sequences, scratch), depths).join(origins, ["sequence", "offset"])
     intervals = [F.expr(f"struct({depth} AS depth, interval_{depth} AS interval)") for depth in depths]
     members = scratch.keep(
-        suffixes.select("sequence", "offset", "id", "first_place", F.inline(F.array(*intervals)))
+        suffixes.select("sequence", "offset", "id", "lcp", "first_place", F.inline(F.array(*intervals)))
         .where((F.col("depth") == min_lines) | (F.col("id") % 2 == 1))
-        .select("sequence", "depth", "interval", F.struct("first_place.*", "offset").alias("place"))
-    )
-    tallied = members.groupBy("depth", "interval").agg(F.min("place").alias("original"), F.count("*").alias("members"))
-    originals = scratch.keep(tallied.where(F.col("members") > 1).drop("members"))
-    covered = F.explode(F.sequence("place.offset", F.col("place.offset") + F.col("depth") - 1))
-    copied = (
-        spread_join(members, originals, ["depth", "interval"], "inner", ["place"])
-        .where(F.col("place") != F.col("original"))
-        .select("sequence", covered.alias("offset"))
-        .groupBy("sequence")
-        .agg(F.collect_set("offset").alias("copied"))
+        .select("sequence", "depth", "interval", "lcp", F.struct("first_place.*", "offset").alias("place"))
     )
+    copied = _copied_offsets(members, min_lines, scratch)
     verdicts = scratch.keep(sequences.join(copied, "sequence", "left").select("digest", "first_place", "copied"))
 
     # Only the first place of a stretch is in the array. At its other places every run has occurred before.
@@ -115,6 +107,26 @@ def _later_copies(stretches: DataFrame, min_lines: int, scratch: Scratch) -> Dat
     )
 
 
+def _copied_offsets(members: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
+    """From the members of the LCP intervals: per ``sequence``, the offsets that a later copy of a run covers."""
+    shared = F.min(F.when(F.col("lcp") >= F.col("depth"), F.col("lcp"))).alias("lines")
+    runs = members.groupBy("depth", "interval").agg(F.min("place").alias("original"), shared)
+    runs = scratch.keep(runs.where(F.col("lines").isNotNull()))
+
+    # The suffixes of a copied run are copied runs too. Each adds only what those before it have not covered.
+    offset = F.col("place.offset")
+    stop = offset + F.when(F.col("lines") >= min_lines, F.col("lines")).otherwise(1)
+    before = Window.partitionBy("sequence").orderBy(offset, "depth").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        spread_join(members, runs, ["depth", "interval"], "inner", ["place"])
+        .where(F.col("place") != F.col("original"))
+        .withColumn("start", F.greatest(offset, F.max(stop).over(before)))
+        .where(F.col("start") < stop)
+        .groupBy("sequence")
+        .agg(F.flatten(F.collect_list(F.sequence("start", stop - 1))).alias("copied"))
+    )
+
+
 def _as_runs(lines: DataFrame) -> DataFrame:
     """Per document, its ``runs`` of consecutive line numbers, in order."""
     return (

@@ -18,10 +18,11 @@ from starloom.llm.corpus import Columns, map_slices, texts_of, with_edits
 from starloom.llm.entities import ANY_CUE, NAME_KINDS, Mention, find_mentions
 from starloom.llm.surrogates import invent, render
 from starloom.llm.words import python_values
+from starloom.operators.broadcasts import KeySet
 from starloom.operators.skew import spread_join
 from starloom.sources.storage import Scratch, materialize
 
-_ENTITY = ["kind", "value"]
+_ENTITY, _CLAIM = ["kind", "value"], ["pool", "surrogate"]
 _MENTIONS = "doc_id long, start int, stop int, kind string, value string"
 
 
@@ -56,14 +57,14 @@ def assign_surrogates(mentions: DataFrame, key: bytes, scratch: Scratch) -> Data
     pending = scratch.keep(mentions.select(*_ENTITY, pool).distinct())
     taken, settled = pending.select("pool", F.col("value").alias("surrogate")), []
     for attempt in count():
-        offers = pending.withColumn("surrogate", drawn("kind", "value", F.lit(attempt)))
-        free = offers.join(taken, ["pool", "surrogate"], "left_anti")
-        winners = free.groupBy("pool", "surrogate").agg(F.min(F.struct(*_ENTITY)).alias("entity"))
-        settled.append(scratch.keep(winners.select("entity.*", "pool", "surrogate")))
-        pending = scratch.keep(pending.join(settled[-1], _ENTITY, "left_anti"))
-        if not pending.count():
+        offers = scratch.keep(pending.withColumn("surrogate", drawn("kind", "value", F.lit(attempt))))
+        offered = offers.count()
+        free = offers.join(KeySet(offers.select(*_CLAIM), offered).touched(taken), _CLAIM, "left_anti")
+        winners = free.groupBy(*_CLAIM).agg(F.min(F.struct(*_ENTITY)).alias("entity"))
+        settled.append(scratch.keep(winners.select("entity.*", *_CLAIM)))
+        if settled[-1].count() == offered:
             return reduce(DataFrame.union, settled).drop("pool")
-        taken = taken.union(settled[-1].select("pool", "surrogate"))
+        pending, taken = offers.join(settled[-1], _ENTITY, "left_anti"), taken.union(settled[-1].select(*_CLAIM))
 
 
 def _mentions(batch: pa.RecordBatch) -> Columns:
