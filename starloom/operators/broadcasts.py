@@ -40,11 +40,13 @@ class KeySet:
     Spark can broadcast neither side of a full join, nor the batch in "batch rows that are not
     stored", and would shuffle years of stored rows to merge one day. :meth:`touched` and
     :meth:`untouched` split the stored table while it is scanned, by 8-byte hashes of the keys. If the
-    batch is too large for that, or the table too small to bother, every row counts as touched.
+    batch is too large for that, or the table too small to bother and ``however_small`` not set, every
+    row counts as touched.
     """
 
-    def __init__(self, keys: DataFrame, at_most: int):
+    def __init__(self, keys: DataFrame, at_most: int, however_small: bool = False):
         self._keys = keys
+        self._however_small = however_small
         self._fits = at_most * BYTES_PER_ROW < _broadcast_limit(keys.sparkSession)
 
     def touched(self, stored: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ class KeySet:
         return self._filter(stored, "left_anti") if self._pays_off(stored) else stored.limit(0)
 
     def _pays_off(self, stored: DataFrame) -> bool:
-        return self._fits and not is_small(stored)
+        return self._fits and (self._however_small or not is_small(stored))
 
     def _filter(self, stored: DataFrame, how: str) -> DataFrame:
         require_same_types(stored, self._keys, self._keys.columns)

@@ -15,7 +15,7 @@ def once_per_key(rows: DataFrame, key: str, prefer: Column | None = None) -> Dat
     number = repeated.count()
     if not number:
         return rows
-    keys = KeySet(repeated, number)
+    keys = KeySet(repeated, number, however_small=True)
     suspects = keys.touched(rows)
     if prefer is None:
         return keys.untouched(rows).union(suspects.dropDuplicates([key]))

@@ -71,7 +71,7 @@ class Warehouse:
     def _columns(self, name: str) -> list[tuple]:
         stored = self.spark.read.parquet(*self.tables[name].folders())
         own = [field for field in stored.schema if field.name in self.tables[name].schema.names]
-        rows = stored.count()
+        rows = self.tables[name].count()
         return [(name, field.name, place, field.dataType.simpleString(), rows) for place, field in enumerate(own, 1)]
 
     def _table(self, name: str) -> StoredTable:

@@ -23,6 +23,9 @@ from starloom.sources.buckets import Buckets
 from starloom.sources.literals import literal_frame
 from starloom.sources.storage import Folder
 
+# So many patches are merged into one, lest a read has to open ever more folders.
+PATCHES_PER_MERGE = 32
+
 _PATCH_NUMBER = StructField("_patch", IntegerType())
 
 
@@ -89,10 +92,9 @@ class StoredTable:
             rows = self.spark.read.schema(schema).parquet(*self._located(version.folders))
         if not version.patches:
             return rows
-        patches = self.spark.read.schema(StructType([*schema, _PATCH_NUMBER])).parquet(*self._located(version.patches))
-        latest, key = last_per_key(patches, version.patch_key, [_PATCH_NUMBER.name]), F.struct(*version.patch_key)
+        patches, key = self._patch_rows(schema), F.struct(*version.patch_key)
         unchanged = rows.join(patches.select(key.alias("_patched")), key == F.col("_patched"), "left_anti")
-        return unchanged.union(latest.select(schema.names))
+        return unchanged.union(last_per_key(patches, version.patch_key, [_PATCH_NUMBER.name]).select(schema.names))
 
     def count(self) -> int:
         """The number of rows."""
@@ -120,6 +122,9 @@ class StoredTable:
         """Insert or replace rows by their ``key``, in which null equals null, and write nothing but them."""
         numbered = rows.withColumn(_PATCH_NUMBER.name, F.lit(self._current().number))
         self._write(numbered, steps, lambda old, new: old._replace(patches=[*old.patches, new], patch_key=list(key)))
+        if len(self._current().patches) >= PATCHES_PER_MERGE:
+            latest = last_per_key(self._patch_rows(self._whole_schema), key, [_PATCH_NUMBER.name])
+            self._write(latest, (), lambda old, new: old._replace(patches=[new]))
 
     def note(self, *steps: Step) -> None:
         """Record steps as applied without changing a row."""
@@ -156,6 +161,10 @@ class StoredTable:
         data = Folder(self.spark, f"{self.path}/data")
         return sorted({data / name for name in data.names()} - set(self.folders()))
 
+    def _patch_rows(self, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema, _PATCH_NUMBER]))
+        return reader.parquet(*self._located(self._current().patches))
+
     def _start_from(self, folders: Sequence[str], patches: Sequence[str] = (), patch_key: Sequence[str] = ()) -> None:
         if self.exists():
             raise FileExistsError(f"the table at {self.path} exists already")

@@ -98,21 +98,9 @@ def watch_failures(responses: DataFrame, slots: StoredTable) -> DataStreamWriter
 
 
 def outages(slots: DataFrame) -> DataFrame:
-    """Join up the failure slots that follow each other closely. A host has at most 240 slots per day."""
-    timeline = Window.partitionBy("host").orderBy("slot")
-    after_a_break = F.col("started_at") > F.lag("ended_at").over(timeline) + F.expr(f"INTERVAL {OUTAGE_GAP}")
-    return (
-        slots.withColumn("after_a_break", after_a_break)
-        .withColumn("outage", F.count_if("after_a_break").over(timeline))
-        .groupBy("host", "outage")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("failures").alias("failures"),
-            F.sum("unanswered").alias("unanswered"),
-        )
-        .drop("outage")
-    )
+    """Join up the failure slots that follow each other closely: first within each day, and then across days."""
+    by_day = _joined_up(slots.withColumn("day", F.col("slot").cast("date")), "host", "day")
+    return _joined_up(by_day, "host")
 
 
 def stream_extract_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +125,20 @@ def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = StoredTable(spark, replay.workspace / "failure_slots", FAILURE_SLOTS)
     replay.run(lambda responses: watch_failures(responses, slots))
     return outages(slots.read())
+
+
+def _joined_up(spells: DataFrame, *within: str) -> DataFrame:
+    timeline = Window.partitionBy(*within).orderBy("started_at")
+    after_a_break = F.col("started_at") > F.lag("ended_at").over(timeline) + F.expr(f"INTERVAL {OUTAGE_GAP}")
+    return (
+        spells.withColumn("after_a_break", after_a_break)
+        .withColumn("outage", F.count_if("after_a_break").over(timeline))
+        .groupBy(*within, "outage")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("failures").alias("failures"),
+            F.sum("unanswered").alias("unanswered"),
+        )
+        .drop("outage")
+    )

@@ -35,12 +35,12 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def shuffled_rows(frame: DataFrame, carrying: str) -> int:
-    """Compute the result, and count the rows that crossed a shuffle with a column or field of that name."""
+    """Compute the result, and count the rows that crossed the shuffles which a column of that name feeds."""
 
     def below(node) -> int:
         if "QueryStage" in node.nodeName():
             return below(node.plan())
-        counts = node.nodeName() == "Exchange" and f"{carrying}:" in node.schema().catalogString()
+        counts = node.nodeName() == "Exchange" and f"{carrying}#" in node.toString()
         own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
         return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
 

@@ -9,6 +9,7 @@ from starloom.plans.landing.retention import landing_expiry_plan
 from starloom.plans.people.duplicates import identity_clusters
 from starloom.plans.places.spatial import location_regions
 from starloom.plans.quality.assertions import assertions_of
+from starloom.plans.quality.monitors import run_timeliness
 from starloom.plans.warehouse.orders import OrderStar
 from starloom.plans.warehouse.repairs import restore_users
 from starloom.schemas import FACT_USER_REGISTRATIONS, LANDED_USERS, REJECTED_RECORDS, TEXT, schema
@@ -108,6 +109,13 @@ def test_what_retries_yield(spark, tmp_path):
     assert rows_of(found) == [(date(2026, 6, 8), "users.example", 3, 5, 1, 1, 1, 300)]
 
 
+def test_runs_are_on_time_overrun_or_late(spark, tmp_path):
+    times = {DAY_1: [(8, 1, 0), (8, 3, 0)], DAY_2: [(9, 1, 0), (9, 3, 1)], DAY_3: [(12, 0, 0)]}
+    records = landed({day: [user("a", extracted_at=datetime(2026, 6, *at)) for at in times[day]] for day in times})
+    found = run_timeliness(spark, write_tables(tmp_path, landed_users=records)).drop("started_at", "finished_at")
+    assert rows_of(found) == [(DAY_1, 2, 0, 0, "on_time"), (DAY_2, 2, 0, 1, "overran"), (DAY_3, 1, 2, 0, "late")]
+
+
 def test_any_number_of_rules_is_read(spark):
     rules = spark.range(10_001).selectExpr("string(id) AS check_name", "'SELECT true' AS sql_text")
     assert len(assertions_of(rules)) == 10_001

@@ -39,7 +39,7 @@ def test_failed_calls_are_filtered_in_the_scan_and_bodies_stay_in_the_jvm(plan):
     assert "LessThan(http_status,400)" in extract and not re.search("Python|Arrow", extract)
 
 
-def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, data_dirs, as_if_large):
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, data_dirs):
     records = landed_users(read_table(spark, data_dirs["large"], "api_responses"))
     repeated = "SELECT response_id FROM api_responses WHERE http_status < 400 GROUP BY 1 HAVING count(*) > 1"
     assert shuffled_rows(records, carrying="body") == len(ask(data_dirs["large"], repeated)) > 0

@@ -62,7 +62,9 @@ def test_compacting_keeps_rows_and_steps_and_deletes_nothing(spark, table):
     assert table.unused_folders() == earlier and all(Path(folder).exists() for folder in earlier)
 
 
-def test_patches_replace_rows_by_key_in_branches_and_after_compacting_too(spark, tmp_path):
+@pytest.mark.parametrize("merged_at", [2, 32])
+def test_patches_replace_rows_by_key_in_branches_and_after_compacting_too(spark, tmp_path, monkeypatch, merged_at):
+    monkeypatch.setattr("starloom.sources.tables.PATCHES_PER_MERGE", merged_at)
     table, branch = (StoredTable(spark, tmp_path / name, schema(id=LONG, value=LONG)) for name in ("table", "branch"))
     table.append(spark.sql("FROM VALUES (1L, 10L), (2L, 20L), (null, 30L) AS rows (id, value)"))
     table.patch(spark.sql("FROM VALUES (2L, 21L), (3L, 31L) AS rows (id, value)"), ["id"])
