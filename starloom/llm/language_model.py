@@ -29,8 +29,8 @@ from starloom.sources.storage import Scratch, materialize
 PHASES = ((1, 0.02), (3, 0.01), (12, 0.005), (48, 0.002))
 SMOOTHING = 0.1
 _TOKENS_AT_ONCE = 4_096
-# The tasks' results are added up in this many tasks, and only their sums are collected.
-_SUMMING_TASKS = 8
+# The tasks' results are added up in a tree. A task sums about this many, and at most as many are collected.
+_FAN_IN = 8
 
 _Documents = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -169,8 +169,10 @@ def _sum_over_tasks(subwords: DataFrame, summarise: Callable[[_Documents], np.nd
         vectors = (np.frombuffer(vector.as_buffer()) for batch in batches for vector in batch["vector"])
         return sum(vectors, np.zeros(size))
 
-    results = subwords.select("ids").mapInArrow(of_task, "vector binary").repartition(_SUMMING_TASKS)
-    sums = results.mapInArrow(lambda batches: as_batches(add_up(batches)), "vector binary")
+    sums, tasks = subwords.select("ids").mapInArrow(of_task, "vector binary"), subwords.rdd.getNumPartitions()
+    while tasks > _FAN_IN:
+        tasks = -(-tasks // _FAN_IN)
+        sums = sums.repartition(tasks).mapInArrow(lambda batches: as_batches(add_up(batches)), "vector binary")
     return add_up(sums.toArrow().to_batches())
 
 
