@@ -1,13 +1,16 @@
 """Exact top-k search by inner product, with branch-and-bound over a vertical layout (de Vries et al., 2002).
 
-Candidates are held dimension by dimension. Scores are accumulated one block of dimensions at a time,
-and what the other dimensions can still add is at most the product of the two vectors' remaining
-norms. A candidate that cannot reach a query's k-th best score so far is dropped, and the survivors
-are compacted, so that later blocks touch only them. Vectors are integers, so all sums are exact.
+Candidates are held dimension by dimension. A query's scores are accumulated one block of dimensions
+at a time, its heaviest first, and what the other dimensions can still add is at most the product of
+the two vectors' remaining norms. After each block the leaders are scored in full, the candidates
+that cannot reach the k-th of them are dropped, and the survivors are compacted, so that later blocks
+touch only them. Vectors are integers, so all sums are exact.
 
 Queries and candidates are both dealt into blocks of bounded size, and each pair of blocks is a task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +19,8 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import owners_of, ranges
 
 BLOCK_DIMENSIONS = 8
-# A tile of this many queries and candidates is scored at once.
-_TILE_QUERIES, _TILE_CANDIDATES = 64, 1_024
-# Below this share of a tile, gathering the surviving pairs is cheaper than multiplying whole matrices.
-_SPARSE_SHARE = 1 / 32
-_NO_SCORE = np.iinfo(np.int64).min
+# For each of the k results, this many leaders are scored in full after a block.
+_LEADERS = 8
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
@@ -54,7 +54,7 @@ def top_inner_products(
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_block(asking, offered.sort_by("vec_id"), k)
+        return _search_block(asking, offered, k)
 
     grid = ["query_block", "candidate_block"]
     asking = queries.select("*", own(query_blocks), every(candidate_blocks)).toDF("vec_id", "vector", *grid)
@@ -70,72 +70,44 @@ def _usable(rows: DataFrame) -> DataFrame:
     return complete.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
+def narrow_down(
+    query: np.ndarray, columns: np.ndarray, masses: np.ndarray, alive: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """After each block of dimensions, those of the ``alive`` candidates that may be among the best, and their sums.
+
+    ``columns`` are dimensions by candidates, and ``masses`` the candidates' squared norms.
+    """
+    # The bounds are floats. This covers their rounding, however large the integers are.
+    slack = 1e-12 * np.sqrt(float(query @ query) * float(masses.max(initial=0)))
+    sums, masses, query_mass, to_reach = np.zeros(len(alive), np.int64), masses[alive], query @ query, -np.inf
+    for block in np.argsort(-np.abs(query)).reshape(-1, BLOCK_DIMENSIONS):
+        values = columns[block].take(alive, 1) if 2 * len(alive) > columns.shape[1] else columns[block[:, None], alive]
+        sums = sums + np.einsum("d,dc->c", query[block], values)
+        masses, query_mass = masses - np.einsum("dc,dc->c", values, values), query_mass - query[block] @ query[block]
+        if len(alive) > k:
+            leaders = np.argpartition(-sums, min(_LEADERS * k, len(alive)) - 1)[: _LEADERS * k]
+            to_reach = max(to_reach, np.sort(query @ columns[:, alive[leaders]])[-k] - slack)
+            kept = np.flatnonzero(sums + np.sqrt(float(query_mass) * masses) >= to_reach)
+            alive, sums, masses = alive[kept], sums[kept], masses[kept]
+        yield alive, sums
+
+
 def _search_block(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    """The candidates come in order of id, so a later one must score strictly higher to displace an earlier one."""
     query_ids, candidate_ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-    queries, candidates = np.split(_vertical(pa.concat_tables([asking, offered])["vector"]), [len(query_ids)], axis=2)
-    query_norms, candidate_norms = _remaining_norms(queries), _remaining_norms(candidates)
-    scores, winners = np.full((len(query_ids), k), _NO_SCORE), np.zeros((len(query_ids), k), np.int64)
-
-    start = 0
-    while start < len(candidate_ids):
-        # The first tiles are small, since nothing can be dropped until there are scores to beat.
-        tile = slice(start, start + min(start + 4 * k, _TILE_CANDIDATES))
-        for first in range(0, len(query_ids), _TILE_QUERIES):
-            some = slice(first, first + _TILE_QUERIES)
-            norms, to_beat = (query_norms[:, some], candidate_norms[:, tile]), scores[some, -1]
-            rows, columns, exact = _survivors(queries[..., some], candidates[..., tile], norms, to_beat)
-            ids = candidate_ids[tile][columns]
-            better = (exact > to_beat[rows]) & (ids != query_ids[some][rows])
-            _admit(scores[some], winners[some], rows[better], exact[better], ids[better])
-        start = tile.stop
-    rows, places = np.nonzero(scores != _NO_SCORE)
-    return pa.table({"query_id": query_ids[rows], "vec_id": winners[rows, places], "score": scores[rows, places]})
+    queries, columns = np.hsplit(_vertical(pa.concat_tables([asking, offered])["vector"]), [len(query_ids)])
+    masses, found = np.einsum("dc,dc->c", columns, columns), [np.empty((3, 0), np.int64)]
+    for query_id, query in zip(query_ids, queries.T, strict=True):
+        *_, (alive, scores) = narrow_down(query, columns, masses, np.flatnonzero(candidate_ids != query_id), k)
+        best = np.lexsort((candidate_ids[alive], -scores))[:k]
+        found.append(np.stack([np.full(len(best), query_id), candidate_ids[alive[best]], scores[best]]))
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
 def _vertical(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Blocks by dimensions by vectors, heaviest dimensions first; as floats wherever these hold every sum exactly."""
+    """Dimensions by vectors, padded with zeros to whole blocks."""
     vectors = vectors.combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
     blocks = max(1, -(-int(lengths.max()) // BLOCK_DIMENSIONS))
     columns = np.zeros((blocks * BLOCK_DIMENSIONS, len(vectors)), np.int64)
     columns[ranges(0, lengths), owners_of(lengths)] = vectors.flatten().to_numpy()
-    mass = np.square(columns, dtype=np.float64)
-    columns = columns[np.argsort(-mass.sum(1))].reshape(blocks, BLOCK_DIMENSIONS, -1)
-    return columns.astype(np.float64) if mass.sum(0).max() < 2**52 else columns
-
-
-def _remaining_norms(columns: np.ndarray) -> np.ndarray:
-    """Per block and vector, the norm of the later blocks, rounded up."""
-    mass = np.square(columns, dtype=np.float64).sum(1)
-    later = np.vstack([np.cumsum(mass[:0:-1], 0)[::-1], np.zeros(mass.shape[1])])
-    return np.sqrt(later + 1e-12 * mass.sum(0))
-
-
-def _survivors(
-    queries: np.ndarray, candidates: np.ndarray, norms: tuple[np.ndarray, np.ndarray], to_beat: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, candidate and score of the pairs of a tile that no bound rules out."""
-    (query_norms, candidate_norms), partial, done = norms, 0, 0
-    while True:
-        partial = partial + queries[done].T @ candidates[done]
-        alive = partial + np.outer(query_norms[done], candidate_norms[done]) >= to_beat[:, None] + 1
-        done += 1
-        if done == len(queries) or np.count_nonzero(alive) <= _SPARSE_SHARE * alive.size:
-            break
-    (rows, columns), partial = np.nonzero(alive), partial[alive]
-    for block in range(done, len(queries)):
-        partial += (queries[block][:, rows] * candidates[block][:, columns]).sum(0)
-        alive = partial + query_norms[block, rows] * candidate_norms[block, columns] >= to_beat[rows] + 1
-        rows, columns, partial = rows[alive], columns[alive], partial[alive]
-    return rows, columns, partial.astype(np.int64)
-
-
-def _admit(scores: np.ndarray, winners: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, ids: np.ndarray) -> None:
-    """Merge new matches into each query's sorted list of the best, in place."""
-    count, k = scores.shape
-    rows = np.append(np.repeat(np.arange(count), k), rows)
-    new_scores, ids = np.append(scores, new_scores), np.append(winners, ids)
-    order = np.lexsort((ids, ~new_scores, rows))
-    best = order[np.searchsorted(rows[order], np.arange(count))[:, None] + np.arange(k)]
-    scores[:], winners[:] = new_scores[best], ids[best]
+    return columns

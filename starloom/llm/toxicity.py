@@ -114,7 +114,7 @@ def score_texts(model: Weights, texts: pa.Array) -> np.ndarray:
 
 
 def _score(spark: SparkSession, model: Weights, text: Column) -> Column:
-    # The tables of a model have a fixed number of slots, which bounds this broadcast.
+    # A model knows only words of its bounded sample, which bounds this broadcast: about 30 MB by default.
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

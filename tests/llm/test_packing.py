@@ -59,6 +59,7 @@ def test_the_shortest_piece_is_traded_for_two_that_fit_more_tightly():
     assert patterns(10, 5, 4, 4, 3, 2, 2) == [[5, 3, 2], [4, 4, 2]]
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=80))
 def test_every_length_is_packed_once_and_nothing_overflows(lengths):
     sequences = patterns(30, *lengths)

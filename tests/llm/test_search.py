@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.duckdb_sql import NEAREST_EMBEDDINGS
 from starloom.llm.queries import nearest_embeddings
-from starloom.llm.search import quantized, top_inner_products
+from starloom.llm.search import narrow_down, quantized, top_inner_products
 from starloom.sources.literals import literal_frame
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -34,6 +34,13 @@ def test_pruning_loses_nothing_with_ties_blocks_or_huge_scores(spark, spread, bl
     assert rows_of(found) == brute_force(vectors, list(range(0, 700, 10)), 4)
 
 
+def test_half_of_the_dimensions_rule_out_most_candidates():
+    query, *others = np.random.default_rng(1).normal(0, 32, (5_001, 64)).astype(np.int64)
+    columns = np.transpose(others)
+    steps = list(narrow_down(query, columns, (columns**2).sum(0), np.arange(5_000), k=5))
+    assert len(steps[3][0]) < 500 and set(steps[-1][0]) == set(np.argsort(-(query @ columns))[:5])
+
+
 def test_odd_rows(spark):
     usable = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (1, [0.1]), (2, []), (-3, [-1.0, 2.0, 3.0])]
     unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
