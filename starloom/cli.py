@@ -90,9 +90,12 @@ def backfill(options: argparse.Namespace) -> None:
 
 
 def recover(options: argparse.Namespace) -> None:
-    """Load the sound records of the landed runs that a backfill or a stream has skipped."""
+    """Load the sound records of the landed runs that cannot be loaded whole."""
     _, warehouse, landing = _open(options, must_exist=True)
-    recovered = recover_runs(warehouse, landing.read(LANDING_BATCH), options.as_of)
+    landed = landing.read(LANDING_BATCH)
+    # Gating enters the runs that the daily job has blocked among the skipped ones.
+    sound_runs(warehouse, landed)
+    recovered = recover_runs(warehouse, landed, options.as_of)
     print(f"{sum(recovered.run_sizes.values())} sound records in {len(recovered.run_sizes)} skipped runs")
 
 

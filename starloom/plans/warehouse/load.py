@@ -49,6 +49,7 @@ def load_dimensions(warehouse: Warehouse, batch: Batch) -> None:
 
 def load_facts(warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Add the facts, and return them. The dimensions must be done."""
+    batch = batch.for_calendar(FIRST_DAY, LAST_DAY)
     if warehouse.facts.has_applied(*batch.steps):
         return warehouse.facts.read().limit(0)
     return add_facts(warehouse, batch, STAR_LIMITS)

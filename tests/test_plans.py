@@ -6,6 +6,9 @@ import pytest
 
 from starloom.jobs import all_jobs
 from starloom.plans.ingest.payload import landed_users
+from starloom.plans.quality.gate import batch_faults
+from starloom.plans.warehouse.backfill import star_rules
+from starloom.plans.warehouse.batch import row_hash
 from starloom.sources.catalog import read_table
 from tests.comparing import ask, plan_of, shuffled_rows
 
@@ -46,6 +49,12 @@ def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, data_dirs):
     assert not re.search("Python|Arrow", plan_of(records))
 
 
+def test_the_gate_the_limits_and_the_checksum_share_one_scan(spark, data_dirs):
+    records = read_table(spark, data_dirs["small"], "landed_users")
+    faults = batch_faults(records, "run_date", also=star_rules(), row_hash=row_hash(records))
+    assert plan_of(faults).count("FileScan") == 1
+
+
 def test_reconciliation_scans_the_archive_once(plan):
     assert len(re.findall("FileScan.*landed_users", plan("load_reconciliation"))) == 1
 
