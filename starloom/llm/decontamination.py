@@ -96,9 +96,9 @@ def benchmark_matches(
         return materialize(named.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), changed))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13) -> DataFrame:
     """The documents that have no :func:`benchmark_matches`, with all their columns."""
-    contaminated = benchmark_matches(docs, benchmark).select("doc_id").distinct()
+    contaminated = benchmark_matches(docs, benchmark, window, min_words).select("doc_id").distinct()
     return short_list_join(distinct_documents(docs), contaminated, ["doc_id"], "left_anti", ["doc_id"])
 
 
