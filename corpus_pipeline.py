@@ -40,8 +40,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark, as it is or with other values filled in."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the benchmark, as it is or with other values filled in.
+
+    Deleting repeated lines may have left only the first and last line of an item, so short fragments count.
+    """
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=6, min_words=8)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
