@@ -1,7 +1,7 @@
 """Reading response bodies: the envelope, the nested user record and its flat form."""
 
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,12 @@ from starloom.operators.broadcasts import short_list_join
 from starloom.operators.numbering import total_before
 from starloom.operators.repeats import once_per_key
 from starloom.schemas import DATE_COLUMNS, INTEGER_COLUMNS, NO_POSTCODE, TEXT, USER_PATHS, schema
+from starloom.session import in_parallel
 from starloom.sources.service import FIRST_ERROR_STATUS
 
+# Responses whose ids differ only in so many low bits reserve their record ids together.
+_BLOCK_BITS = 12
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The opening quote of an array element that is a string but starts like an object.
@@ -107,15 +111,24 @@ def flat_users(responses: DataFrame) -> DataFrame:
 def landed_users(log: DataFrame, first_id: int = 1) -> DataFrame:
     """The users of each successful response as the landing folder keeps them, with ``extracted_at`` and ``record_id``.
 
-    Ids ascend from ``first_id`` in order of arrival. A response reserves one for every two bytes of its
-    body, which is known without parsing it and is more than it can have records.
+    Ids ascend from ``first_id`` by response and position, with gaps. Responses with neighbouring ids form
+    a block, in which each reserves an id for every two bytes of the longest body: more than it can have
+    records, and known without parsing. So only one row per block has to be joined to the bodies.
     """
-    reserved = F.max(F.expr("coalesce(octet_length(body), 0) div 2")).alias("reserved")
-    sizes = successful_calls(log).groupBy("response_id").agg(F.min("requested_at").alias("arrival"), reserved)
-    offsets = total_before(sizes, ["arrival", "response_id"], "reserved", "offset").select("response_id", "offset")
-    responses = short_list_join(successful_responses(log), offsets, ["response_id"], "inner", ["response_id"])
-    records = flat_users(responses).withColumn("record_id", F.col("offset") + F.col("position") + first_id)
-    return records.withColumnRenamed("requested_at", "extracted_at").drop("offset")
+    response_id, block = F.col("response_id"), F.shiftright("response_id", _BLOCK_BITS)
+    stride = F.max(F.expr("coalesce(octet_length(body), 0) div 2"))
+    reserved = (F.max(response_id) - F.min(response_id) + 1) * stride
+    blocks = (
+        successful_calls(log)
+        .groupBy(block.alias("block"))
+        .agg(F.min(response_id).alias("lowest"), stride.alias("stride"), reserved.alias("reserved"))
+    )
+    line_up = partial(total_before, blocks, ["block"], "reserved", "before")
+    blocks, responses = in_parallel(log.sparkSession, line_up, partial(successful_responses, log))
+    placed = short_list_join(responses.withColumn("block", block), blocks, ["block"], "inner", ["response_id"])
+    record_id = first_id + F.col("before") + (response_id - F.col("lowest")) * F.col("stride") + F.col("position")
+    records = flat_users(placed).withColumn("record_id", record_id)
+    return records.withColumnRenamed("requested_at", "extracted_at").drop(*blocks.columns)
 
 
 @cache

@@ -48,7 +48,7 @@ def test_copies_and_failed_calls_are_not_landed(spark):
 
 
 def test_record_ids_ascend_whatever_the_ids_and_sizes_of_responses(spark, as_if_large):
-    sizes = {-(2**63): 2, 7: 10_005, 10**15: 3, 2**63 - 1: 1}
+    sizes = {-(2**63): 2, 7: 10_005, 8: 2, 10**15: 3, 2**63 - 1: 1}
     log = [response(number, json.dumps({"results": [0] * size}, separators=",:")) for number, size in sizes.items()]
     records = rows_of(landed_users(frame(spark, log, API_RESPONSES), 50), "record_id", "response_id", "position")
     assert [record[1:] for record in records] == [(number, at) for number, size in sizes.items() for at in range(size)]
