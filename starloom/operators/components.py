@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
     with Scratch(edges.sparkSession, "components") as scratch:
-        links = scratch.keep(links.where(F.col("high") != F.col("low")).distinct())
-        while not _are_stars(links):
+        links, settled = scratch.keep(links.where(F.col("high") != F.col("low")).distinct()), False
+        while not settled:
             links = scratch.keep(_small_star(scratch.keep(_large_star(links))))
+            settled = _are_stars(links)
         centres = links.select("low").distinct().select("low", "low")
         return materialize(links.union(centres).toDF("node", "component"))
 

@@ -105,7 +105,7 @@ class Scratch(Workspace):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, into a table that outlives any executor."""
         path = self / uuid.uuid4().hex
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
