@@ -3,9 +3,12 @@
 It is one transformer block with one head: embeddings of subwords and positions, masked attention
 with a residual connection, and a feed-forward layer that ends in a softmax over the classes. With a
 single head, the query and key projections only ever act as their product, which is learnt directly.
-``rows`` and ``targets`` are windows by positions.
+
+``rows`` are windows by positions. ``targets`` may have fewer positions, and then belong to the last ones.
+Logits are in bits, since NumPy raises 2 to a power twice as fast as e.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +17,10 @@ import numpy as np
 from starloom.llm.learning import Weights, random_matrix, sum_by_row
 
 # Clipping logits to this keeps their exponentials finite, and is much cheaper than subtracting each row's maximum.
-_LOGIT_LIMIT = 25.0
+_LOGIT_LIMIT = 36.0
+# BLAS multiplies matrices of up to this many rows without first copying them into its own layout.
+_CHUNK_ROWS = 512
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -49,76 +55,87 @@ def initial_weights(shape: Shape, class_shares: np.ndarray, seed: int) -> Weight
         "value": random_matrix(chance, shape.width, shape.width),
         "hidden": random_matrix(chance, shape.width, shape.hidden),
         "output": np.zeros((shape.hidden, shape.classes), np.float32),
-        "bias": np.log(class_shares, dtype=np.float32)[:, None],
+        "bias": np.log2(class_shares, dtype=np.float32),
     }
 
 
 def log_probabilities(weights: Weights, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """At each position, the natural logarithm of the target class's probability, given the rows up to there."""
-    odds = _forward(weights, rows).odds
-    return np.log(odds.take(_cells(targets)) / odds.sum(0)).reshape(rows.shape)
+    """For each target, the natural logarithm of its probability, given the rows up to its position."""
+    odds = _forward(weights, rows, targets.shape[1]).odds
+    return np.log(odds.take(_cells(odds, targets)) / _row_sums(odds))
 
 
 def gradients(weights: Weights, rows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
-    """The gradients of the mean cross-entropy over the ``counted`` positions."""
-    inputs, queries, keys, attention, gathered, mixed, hidden, by_logits = _forward(weights, rows)
-    shares = counted.ravel().astype(by_logits.dtype) / int(np.count_nonzero(counted))
-    by_logits *= shares / by_logits.sum(0)
-    by_logits.ravel()[_cells(targets)] -= shares
-    by_hidden = by_logits.T @ weights["output"].T
+    """The gradients of the mean cross-entropy over the ``counted`` positions. Every position must have a target."""
+    inputs, queries, keys, attention, gathered, mixed, hidden, by_logits = _forward(weights, rows, rows.shape[1])
+    shares = counted.astype(by_logits.dtype) * (_LN_2 / int(np.count_nonzero(counted)))
+    by_logits *= (shares / _row_sums(by_logits))[..., None]
+    by_logits.ravel()[_cells(by_logits, targets)] -= shares
+    by_hidden = _times(by_logits, weights["output"].T)
     by_hidden *= hidden > 0
-    by_mixed = by_hidden @ weights["hidden"].T
-    by_gathered = by_mixed @ weights["value"].T
+    by_mixed = _times(by_hidden, weights["hidden"].T)
+    by_gathered = _times(by_mixed, weights["value"].T)
 
-    by_scores = by_gathered.reshape(inputs.shape) @ keys
-    by_scores -= _row_sums(by_gathered * gathered).reshape(*rows.shape, 1)
+    by_scores = by_gathered @ keys
+    by_scores -= _row_sums(by_gathered * gathered)[..., None]
     by_scores *= attention
-    by_queries = _flat(by_scores @ inputs)
-    by_inputs = attention.mT @ by_gathered.reshape(inputs.shape)
+    by_scores *= _LN_2
+    by_queries = by_scores @ inputs
+    by_inputs = _times(by_queries, weights["query_key"].T)
+    by_inputs += attention.mT @ by_gathered
     by_inputs += by_scores.mT @ queries
-    by_inputs += (by_mixed + by_queries @ weights["query_key"].T).reshape(inputs.shape)
+    by_inputs += by_mixed
     return {
-        "subwords": sum_by_row(rows.ravel(), _flat(by_inputs), len(weights["subwords"])),
+        "subwords": sum_by_row(rows.ravel(), by_inputs.reshape(rows.size, -1), len(weights["subwords"])),
         "positions": by_inputs.sum(0),
-        "query_key": _flat(inputs).T @ by_queries,
-        "value": gathered.T @ by_mixed,
-        "hidden": mixed.T @ by_hidden,
-        "output": (by_logits @ hidden).T,
-        "bias": by_logits.sum(1, keepdims=True),
+        "query_key": _outer_sum(inputs, by_queries),
+        "value": _outer_sum(gathered, by_mixed),
+        "hidden": _outer_sum(mixed, by_hidden),
+        "output": _outer_sum(hidden, by_logits),
+        "bias": by_logits.sum(0).sum(0),
     }
 
 
-def _forward(weights: Weights, rows: np.ndarray) -> _Pass:
+def _forward(weights: Weights, rows: np.ndarray, predictions: int) -> _Pass:
     inputs = weights["subwords"].take(rows, 0)
     inputs += weights["positions"]
-    queries = (_flat(inputs) @ weights["query_key"]).reshape(inputs.shape)
-    keys = np.ascontiguousarray(inputs.mT)
+    asking, keys = np.ascontiguousarray(inputs[:, -predictions:]), np.ascontiguousarray(inputs.mT)
+    queries = _times(asking, weights["query_key"])
     attention = _exponentiate(queries @ keys)
-    attention *= np.tri(rows.shape[1], dtype=attention.dtype)
-    attention /= _row_sums(attention)
-    gathered = _flat(attention @ inputs)
-    mixed = gathered @ weights["value"]
-    mixed += _flat(inputs)
-    hidden = mixed @ weights["hidden"]
+    attention *= np.tri(rows.shape[1], dtype=attention.dtype)[-predictions:]
+    attention /= _row_sums(attention)[..., None]
+    gathered = attention @ inputs
+    mixed = _times(gathered, weights["value"])
+    mixed += asking
+    hidden = _times(mixed, weights["hidden"])
     hidden.clip(0, np.inf, out=hidden)
-    logits = weights["output"].T @ hidden.T
-    logits += weights["bias"]
+    logits = _times(hidden, weights["output"])
+    logits += np.tile(weights["bias"], (predictions, 1))
     return _Pass(inputs, queries, keys, attention, gathered, mixed, hidden, _exponentiate(logits))
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    return np.exp2(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+
+
+def _chunks(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, math.gcd(values.size // values.shape[-1], _CHUNK_ROWS), values.shape[-1])
+
+
+def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_chunks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
 
 
-def _flat(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum, over all positions, of the outer products."""
+    return (_chunks(left).mT @ _chunks(right)).sum(0)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """As a product, since NumPy sums many short rows slowly."""
-    return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
 
 
-def _cells(targets: np.ndarray) -> np.ndarray:
-    """Where each position's target lies in a flattened table of classes by positions."""
-    return targets.ravel() * targets.size + np.arange(targets.size)
+def _cells(odds: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Where each position's target lies in the flattened odds."""
+    return targets + np.arange(0, odds.size, odds.shape[-1]).reshape(targets.shape)

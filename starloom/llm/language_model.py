@@ -14,23 +14,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import as_binary, bytes_of, offsets_of, owners_of, ranges, sums_of
+from starloom.llm.arrays import as_binary, bytes_of, owners_of, ranges, sums_of
 from starloom.llm.attention import Shape, gradients, initial_weights, log_probabilities
 from starloom.llm.corpus import Columns, map_slices, text_slices, texts_of
 from starloom.llm.learning import Adam, Weights, sum_by_row
-from starloom.llm.subwords import ID_TYPE, read_tokenizer, subword_encoder
+from starloom.llm.subwords import read_tokenizer, subword_encoder
 from starloom.sources.storage import Scratch, materialize
 
 # The relative size of each phase of training, and its learning rate.
 PHASES = ((1, 0.02), (3, 0.01), (12, 0.005), (48, 0.002))
 SMOOTHING = 0.1
-_TOKENS_AT_ONCE = 4_096
-# The tasks' results are added up in a tree. A task sums about this many, and at most as many are collected.
-_FAN_IN = 8
+# How many ids the network takes at once, and how many bytes of stored ids are unpacked at once.
+_TOKENS_AT_ONCE, _BYTES_AT_ONCE = 4_096, 2**20
+# The tasks' results are added up in a tree, in which a task sums about this many.
+_FAN_IN = 16
 
 _Documents = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -60,21 +63,22 @@ def corpus_scores(
 
 
 def subword_table(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Per document: ``doc_id`` and its ``ids``, the last of which is ``end_id``."""
+    """Per document: ``doc_id`` and its ``ids``, as narrow as they can be. The last is ``end_id``, the greatest."""
     encode = subword_encoder(docs.sparkSession, definition, end_id)
 
     def of_batch(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "ids": as_binary(*encode(batch["text"]))}
+        ids, offsets = encode(pc.ascii_lower(batch["text"]))
+        return {"doc_id": batch["doc_id"], "ids": as_binary(ids.astype(np.min_scalar_type(end_id)), offsets)}
 
     return map_slices(texts_of(docs), of_batch, "doc_id long, ids binary")
 
 
 def fit_language_model(subwords: DataFrame, id_count: int, shape: Shape = Shape(), seed: int = 0) -> LanguageModel:
     """Learn from all of a stored :func:`subword_table`. The weights depend slightly on how it is partitioned."""
-    counts = _count(subwords, lambda ids: ids, id_count) + SMOOTHING
+    counts = _count(subwords, id_count, lambda ids: ids, id_count) + SMOOTHING
     ranks, shared_rows = np.argsort(np.argsort(-counts, kind="stable")), shape.rows // 8
     rows = np.where(ranks < shape.rows, ranks, shape.rows - 1 - ranks % shared_rows)
-    pairs = _count(subwords, lambda ids: (own := rows.take(ids)) * shape.rows + np.roll(own, 1), shape.rows**2)
+    pairs = _count(subwords, id_count, lambda ids: (own := rows[ids]) * shape.rows + np.roll(own, 1), shape.rows**2)
     classes = _cluster(pairs.reshape(shape.rows, shape.rows), shape.classes)[rows]
     class_counts = np.bincount(classes, counts, shape.classes) + 1e-9
 
@@ -94,40 +98,38 @@ def score_subwords(subwords: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def of_batch(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = _unpack(batch["ids"])
+        ids, offsets = _unpack(batch["ids"], len(model.rows))
         return {"doc_id": batch["doc_id"], "n_subwords": np.diff(offsets), "score": score_ids(model, ids, offsets)}
 
-    return map_slices(subwords, of_batch, "doc_id long, n_subwords long, score double", by="ids")
+    return map_slices(subwords, of_batch, "doc_id long, n_subwords long, score double", "ids", _BYTES_AT_ONCE)
 
 
 def score_ids(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The log10 probability of each of a batch of documents."""
-    counts, tiles = _windows(model, ids, offsets, overlap=len(model.weights["positions"]) // 4)
-    by_window = [np.vecdot(log_probabilities(model.weights, *window), counted) for *window, counted in tiles]
-    by_class = sums_of(np.concatenate(by_window), offsets_of(counts))
-    return (by_class + sums_of(model.log_shares.take(ids), offsets)) / np.log(10)
+    scores = sums_of(model.log_shares.take(ids), offsets)
+    for owners, rows, targets, counted in _windows(model, ids, offsets, overlap=len(model.weights["positions"]) // 4):
+        np.add.at(scores, owners, np.vecdot(log_probabilities(model.weights, rows, targets), counted).astype(float))
+    return scores / np.log(10)
 
 
 def _windows(
     model: LanguageModel, ids: np.ndarray, offsets: np.ndarray, overlap: int, shuffled: bool = False
-) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """Each document's number of windows, and tiles of windows: input rows, target classes, and which of them count."""
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Tiles of windows: their documents, input rows and classes to predict, and which of those are no padding."""
     context = len(model.weights["positions"])
     counts = np.maximum(-(-(np.diff(offsets) - overlap) // (context - overlap)), 1)
-    owner, number, steps = owners_of(counts), ranges(0, counts), np.arange(context)
-    starts = offsets[owner] + number * (context - overlap)
-    firsts, ends = np.where(number > 0, overlap, 0)[:, None], (offsets[owner + 1] - starts)[:, None]
+    owners, number = owners_of(counts), ranges(0, counts)
+    starts, skipped = offsets[owners] + number * (context - overlap), np.where(number > 0, overlap, 0)
+    lengths, filled = np.minimum(offsets[owners + 1] - starts, context), np.tri(context + 1, context, -1, bool)
     # All documents end alike, so the id before a document's first one is the end id, and serves as its start.
-    rows, targets = (
-        np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, context)), context)
-        for values in (np.roll(model.rows.take(ids), 1), model.classes.take(ids))
-    )
-
-    def tile(some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return rows[starts[some]], targets[starts[some]], (steps >= firsts[some]) & (steps < ends[some])
+    padded = np.concatenate([ids[-1:], ids, np.zeros(context, ids.dtype)])
+    rows, targets = (sliding_window_view(table.take(padded), context) for table in (model.rows, model.classes))
 
     order = np.random.default_rng(len(ids)).permutation(len(starts)) if shuffled else np.arange(len(starts))
-    return counts, map(tile, np.array_split(order, min(len(order), -(-len(order) * context // _TOKENS_AT_ONCE))))
+    for first in sorted({0, overlap}):
+        alike, size = order[skipped[order] == first], max(1, _TOKENS_AT_ONCE // context)
+        for some in (alike[start : start + size] for start in range(0, len(alike), size)):
+            yield owners[some], rows[starts[some]], targets[starts[some] + 1, first:], filled[lengths[some], first:]
 
 
 def _train_phase(subwords: DataFrame, model: LanguageModel, rate: float) -> LanguageModel:
@@ -136,26 +138,32 @@ def _train_phase(subwords: DataFrame, model: LanguageModel, rate: float) -> Lang
         optimiser = Adam(weights)
         for ids, offsets in documents:
             tokens += len(ids)
-            for tile in _windows(model, ids, offsets, overlap=0, shuffled=True)[1]:
+            for _, *tile in _windows(model, ids, offsets, overlap=0, shuffled=True):
                 optimiser.step(gradients(weights, *tile), rate)
         return tokens * np.concatenate([[1.0], *map(np.ravel, weights.values())])
 
     sizes = [values.size for values in model.weights.values()]
-    tokens, *sums = np.split(_sum_over_tasks(subwords, train, 1 + sum(sizes)), np.cumsum([1, *sizes[:-1]]))
+    totals = _sum_over_tasks(subwords, len(model.rows), train, 1 + sum(sizes))
+    tokens, *sums = np.split(totals, np.cumsum([1, *sizes[:-1]]))
     if not tokens:
         return model
     means = ((total / tokens).astype(np.float32) for total in sums)
     return model._replace(weights={name: next(means).reshape(old.shape) for name, old in model.weights.items()})
 
 
-def _count(subwords: DataFrame, cells_of: Callable[[np.ndarray], np.ndarray], cells: int) -> np.ndarray:
+def _count(subwords: DataFrame, id_count: int, cells_of: Callable[[np.ndarray], np.ndarray], cells: int) -> np.ndarray:
     def count(documents: _Documents) -> np.ndarray:
-        return sum((np.bincount(cells_of(ids), minlength=cells) for ids, _ in documents), np.zeros(cells))
+        counts = np.zeros(cells)
+        for ids, _ in documents:
+            np.add.at(counts, cells_of(ids), 1.0)
+        return counts
 
-    return _sum_over_tasks(subwords, count, cells)
+    return _sum_over_tasks(subwords, id_count, count, cells)
 
 
-def _sum_over_tasks(subwords: DataFrame, summarise: Callable[[_Documents], np.ndarray], size: int) -> np.ndarray:
+def _sum_over_tasks(
+    subwords: DataFrame, id_count: int, summarise: Callable[[_Documents], np.ndarray], size: int
+) -> np.ndarray:
     """The sum of the vectors of ``size`` doubles into which each task turns its documents."""
 
     def as_batches(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -163,14 +171,15 @@ def _sum_over_tasks(subwords: DataFrame, summarise: Callable[[_Documents], np.nd
             yield pa.record_batch({"vector": [vector.tobytes()]})
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from as_batches(summarise(_unpack(ids[part]) for (ids,) in batches for part in text_slices(ids)))
+        parts = (ids[part] for (ids,) in batches for part in text_slices(ids, _BYTES_AT_ONCE))
+        yield from as_batches(summarise(_unpack(part, id_count) for part in parts))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         vectors = (np.frombuffer(vector.as_buffer()) for batch in batches for vector in batch["vector"])
         return sum(vectors, np.zeros(size))
 
     sums, tasks = subwords.select("ids").mapInArrow(of_task, "vector binary"), subwords.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
+    while tasks > 1:
         tasks = -(-tasks // _FAN_IN)
         sums = sums.repartition(tasks).mapInArrow(lambda batches: as_batches(add_up(batches)), "vector binary")
     return add_up(sums.toArrow().to_batches())
@@ -190,6 +199,6 @@ def _cluster(pairs: np.ndarray, classes: int, passes: int = 20) -> np.ndarray:
     return assigned
 
 
-def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(packed)
-    return data.view(ID_TYPE).astype(np.int64), offsets // ID_TYPE.itemsize
+def _unpack(packed: pa.Array, id_count: int) -> tuple[np.ndarray, np.ndarray]:
+    (data, offsets), stored = bytes_of(packed), np.min_scalar_type(id_count - 1)
+    return data.view(stored).astype(np.int64), offsets // stored.itemsize

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import sums_of
 from starloom.llm.corpus import Columns, map_slices, text_slices, texts_of
-from starloom.llm.words import Words, split_words, word_hashes
+from starloom.llm.words import Words, running_word_hashes
 from starloom.operators.skew import spread_join
 from starloom.sources.storage import Scratch, materialize
 
@@ -61,8 +61,9 @@ def unigram_scores(
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts))
-    return words, word_hashes(words.vocabulary).view(np.int64)
+    hashes, offsets = running_word_hashes(pc.ascii_lower(texts))
+    encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets), encoded.dictionary.to_numpy()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

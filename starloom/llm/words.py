@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from starloom.llm.arrays import as_binary, bytes_of
+from starloom.llm.arrays import HASH_BASE, as_binary, bytes_of, offsets_of, ranges
 
 _ASCII_MARKS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # Typographic quotes, dashes and the like, which may cling to either end of a word.
@@ -52,3 +52,30 @@ def python_values(strings: pa.Array) -> list:
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, python_values(words.cast(pa.binary()))), np.uint64, len(words))
+
+
+def running_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that :func:`split_words` would find, and the texts' offsets, without making strings.
+
+    A word's hash is the sum of the hashes of its pieces of eight bytes.
+    """
+    data, offsets = bytes_of(pc.binary_join_element_wise(texts, " " * 8, ""))
+    edges = np.flatnonzero(np.diff((data == ord(" ")) | (data - ord("\t") < 5), prepend=True))
+    starts, stops = edges[::2], edges[1::2]
+    pieces = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = _piece_hashes(pieces[starts], stops - starts)
+    long = np.flatnonzero(stops - starts > 8)
+    counts = (stops[long] - starts[long] - 1) >> 3
+    places = np.repeat(starts[long], counts) + 8 * ranges(1, counts)
+    further = _piece_hashes(pieces[places], np.repeat(stops[long], counts) - places)
+    hashes[long] += np.add.reduceat(further, offsets_of(counts)[:-1])
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def _piece_hashes(pieces: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+    """The bytes up to the word's end, and how far that end is, mixed by the finaliser of SplitMix64."""
+    remaining = remaining.view(np.uint64)
+    mixed = (pieces << 64 - 8 * np.minimum(remaining, 8)) + remaining * HASH_BASE
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return mixed ^ mixed >> 31

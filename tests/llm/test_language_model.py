@@ -5,7 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of
@@ -13,6 +16,7 @@ from starloom.llm.attention import Shape, gradients, initial_weights, log_probab
 from starloom.llm.language_model import LanguageModel, corpus_scores, score_ids
 from starloom.llm.queries import language_model_scores
 from starloom.llm.unigram import unigram_scores
+from starloom.llm.words import running_word_hashes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_texts
 from tests.llm.numerics import assert_gradient
 
@@ -83,6 +87,15 @@ def test_training_learns_what_only_attention_can_see(spark):
     assert scores[-1].score > 100 * math.log10(0.5) and scores[-2].score < 5 * scores[-1].score
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"aé\0\b \t\r\x0e", "12345678", "87654321"])).map("".join), min_size=1))
+def test_words_have_the_same_hash_exactly_if_they_are_the_same(texts):
+    hashes, offsets = running_word_hashes(pa.array(texts))
+    words = [text.encode().split() for text in texts]
+    assert np.diff(offsets).tolist() == list(map(len, words))
+    assert len(set(zip(sum(words, []), hashes))) == len(set(hashes)) == len(set(sum(words, [])))
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 100])
 def test_odd_rows_under_the_unigram_model(odd_docs, broadcast_words):
     found = by_id(unigram_scores(odd_docs, F.col("doc_id") % 2 != 0, broadcast_words=broadcast_words))
