@@ -12,11 +12,13 @@ A shard that is too large for a task, as around a passage that very many documen
 sharded again with a longer anchor, in the end as long as the strings themselves.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,6 +34,17 @@ _BLOCK = 2**14
 _SORTED_BYTES = 2**17
 
 
+class _Segment(NamedTuple):
+    """Bytes of a text. Without a ``digest`` they are an echo: segments that the same text has had before."""
+
+    start: int
+    size: int
+    digest: bytes | None = None
+    copies: int = 0
+    shard: int = 0
+    anchors: int = 0
+
+
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**21) -> DataFrame:
     """Remove each byte that a string of ``min_bytes`` covers which also starts elsewhere, in any or the same document.
 
@@ -42,7 +55,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, shard_bytes:
     what a task sorts at once and does not affect the result.
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("content")
-    texts = distinct_documents(docs).select(F.col("doc_id").cast("long"), content, F.lit(1).cast("long").alias("copies"))
+    texts = distinct_documents(docs).select(F.col("doc_id").cast("long"), content, F.lit(1).alias("copies"))
+    # A longer anchor makes smaller shards but more segments. For 400 bytes these are 128, 368 and 400.
     anchors = sorted({max(1, min_bytes * 8 // 25), max(1, min_bytes * 23 // 25), min_bytes})
     with Scratch(docs.sparkSession, "substrings") as scratch:
         found = _repeated_runs(texts, min_bytes, anchors, shard_bytes, scratch)
@@ -53,10 +67,12 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, shard_bytes:
 
 
 def _repeated_runs(texts: DataFrame, width: int, anchors: list[int], shard_bytes: int, scratch: Scratch) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of runs of places where repeated strings start. A text has ``copies``."""
-    segments = scratch.keep(_segments(texts, width, anchors[0]))
-    shared = segments.groupBy("shard").agg(F.sum(F.col("copies") * F.col("anchors")).alias("seen")).where("seen > 1")
-    segments = scratch.keep(spread_join(segments, scratch.keep(shared.select("shard")), ["shard"], "left_semi", ["doc_id"]))
+    """``doc_id``, ``start`` and ``stop`` of the maximal runs of places where repeated strings start."""
+    cut = scratch.keep(_segments(texts, width, anchors[0]))
+    segments, echoes = cut.where(F.col("digest").isNotNull()), cut.where(F.col("digest").isNull())
+    seen = segments.groupBy("shard").agg(F.sum(F.col("copies") * F.col("anchors")).alias("times"))
+    shared = scratch.keep(seen.where(F.col("times") > 1).select("shard"))
+    segments = scratch.keep(spread_join(segments, shared, ["shard"], "left_semi", ["doc_id"]))
 
     variants = scratch.keep(
         segments.groupBy("shard", "digest", "size")
@@ -76,31 +92,50 @@ def _repeated_runs(texts: DataFrame, width: int, anchors: list[int], shard_bytes
 
     places = segments.select("digest", "doc_id", F.col("start").alias("base"))
     placed = spread_join(places, scratch.keep(runs), ["digest"], "inner", ["doc_id", "base"])
-    return placed.select("doc_id", *((F.col("base") + F.col(end)).alias(end) for end in ("start", "stop")))
+    placed = placed.selectExpr("doc_id", "base + start AS start", "base + stop AS stop")
+    return _joined_up(placed.union(echoes.selectExpr("doc_id", "start", f"start + size - {width - 1}")))
+
+
+def _joined_up(runs: DataFrame) -> DataFrame:
+    """Runs that go on from one segment of a text into the next become one."""
+    along = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    skipped = F.col("stop") - F.sum(F.col("stop") - F.col("start")).over(along)
+    joined = runs.withColumn("skipped", skipped).groupBy("doc_id", "skipped")
+    return joined.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("skipped")
 
 
 def _segments(texts: DataFrame, width: int, anchor: int) -> DataFrame:
-    """Every string of ``width`` bytes lies in exactly one of these segments, whose anchor occurs ``anchors`` times."""
+    """A row of ``doc_id`` and a :class:`_Segment` such that every string of ``width`` bytes lies in exactly one."""
 
     def of_batch(batch: pa.RecordBatch) -> Columns:
-        found = [(row, *segment) for row, text in enumerate(python_values(batch["content"])) for segment in cut(text)]
-        rows, *columns = zip(*found) if found else [()] * 6
-        owners = batch.select(["doc_id", "copies"]).take(np.array(rows, np.int64))
-        described = dict(zip(["shard", "anchors", "start", "size", "digest"], columns, strict=True))
-        return {"doc_id": owners["doc_id"], "copies": owners["copies"], **described}
-
-    def cut(text: bytes) -> Iterator[tuple]:
-        for base in range(0, len(text) - width + 1, _BLOCK):
-            block = text[base : base + _BLOCK + width - 1]
-            shards, anchors, starts = _anchor_runs(np.frombuffer(block, np.uint8), width, anchor)
-            ends = [start + width - 1 for start in starts[1:]] + [len(block)]
-            for shard, count, start, end in zip(shards, anchors, starts, ends, strict=True):
-                yield shard, count, base + start, end - start, xxh3_128_digest(block[start:end])
-
-    schema = "doc_id long, copies long, shard long, anchors int, start long, size int, digest binary"
+        given = zip(python_values(batch["content"]), python_values(batch["copies"]), strict=True)
+        found = [_cut_text(text, copies, width, anchor) for text, copies in given]
+        columns = {name: [each[at] for own in found for each in own] for at, name in enumerate(_Segment._fields)}
+        return {"doc_id": np.repeat(batch["doc_id"].to_numpy(), list(map(len, found))), **columns}
+
+    schema = "doc_id long, start long, size int, digest binary, copies long, shard long, anchors int"
     return map_slices(texts.select("doc_id", "content", "copies"), of_batch, schema, by="content")
 
 
+def _cut_text(text: bytes, copies: int, width: int, anchor: int) -> list[_Segment]:
+    """Periodic text has the same few segments over and over. Each is listed once, with all its ``copies``."""
+    segments, times = [], Counter()
+    for base in range(0, len(text) - width + 1, _BLOCK):
+        block = text[base : base + _BLOCK + width - 1]
+        shards, anchors, starts = _anchor_runs(np.frombuffer(block, np.uint8), width, anchor)
+        ends = [start + width - 1 for start in starts[1:]] + [len(block)]
+        for shard, count, start, end in zip(shards, anchors, starts, ends, strict=True):
+            digest = xxh3_128_digest(block[start:end])
+            if digest not in times:
+                segments.append(_Segment(base + start, end - start, digest, copies, shard, count))
+            elif segments[-1].digest:
+                segments.append(_Segment(base + start, end - start))
+            else:
+                segments[-1] = _Segment(segments[-1].start, base + end - segments[-1].start)
+            times[digest] += 1
+    return [each._replace(copies=copies * times[each.digest]) if times[each.digest] > 1 else each for each in segments]
+
+
 def _anchor_runs(data: np.ndarray, width: int, anchor: int) -> tuple[list[int], list[int], list[int]]:
     """For each run of strings with equal anchors: the anchor's hash, its occurrences, and where the run starts."""
     hashes = rolling_hashes(data, anchor)
@@ -143,9 +178,8 @@ def _sort_shards(variants: DataFrame, width: int) -> DataFrame:
             bounds = np.union1d(np.flatnonzero(changes(repeated)), offsets)
             starts, stops = bounds[:-1][repeated[bounds[:-1]]], bounds[1:][repeated[bounds[:-1]]]
             owner = np.searchsorted(offsets, starts, "right") - 1
-            yield pa.record_batch(
-                {"digest": shards["digest"].take(owner), "start": starts - offsets[owner], "stop": stops - offsets[owner]}
-            )
+            digests, base = shards["digest"].take(owner), offsets[owner]
+            yield pa.record_batch({"digest": digests, "start": starts - base, "stop": stops - base})
 
     in_order = variants.repartition("shard").sortWithinPartitions("shard")
     return in_order.mapInArrow(of_partition, "digest binary, start long, stop long")

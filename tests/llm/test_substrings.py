@@ -78,6 +78,11 @@ def test_tangled_repeats_match_brute_force_even_if_shards_are_split(spark, width
     assert outcome(found) == brute_force(texts, width)
 
 
+def test_periodic_texts_match_brute_force_when_their_shard_is_split(spark):
+    texts = {key: f"{key}<{'tick tock ' * (5 + key)}>{prose(key, 9)}{'tock ' * key}" for key in range(30)}
+    assert outcome(remove_repeated_strings(documents(spark, texts), 50, shard_bytes=100)) == brute_force(texts, 50)
+
+
 def test_odd_rows(odd_docs, as_if_large):
     assert outcome(remove_repeated_strings(odd_docs)) == brute_force(ODD_TEXTS, 400)
 
