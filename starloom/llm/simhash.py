@@ -81,20 +81,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return map_slices(texts_of(docs), of_batch, "doc_id long, fingerprint long")
 
 
-def hamming_links(classes: DataFrame, max_distance: int, segments: int = 2, block_rows: int = 16_384) -> DataFrame:
+def hamming_links(
+    classes: DataFrame, max_distance: int, segments: int = 2, block_rows: int = 2**14, wave_rows: int = 2**18
+) -> DataFrame:
     """Edges (``source``, ``target``) that connect the same nodes as all pairs within ``max_distance`` would.
 
     ``classes`` is a stored table of distinct values of ``fingerprint``, each with its own ``node``. More
     ``segments`` make the balls smaller but fetch more false matches. A task holds about ``block_rows``
-    filed fingerprints and as many probes at once.
+    filed fingerprints and ``wave_rows`` probes at once.
     """
     layout = _segments(segments, max_distance, cell_bits=(2 * classes.count() // block_rows).bit_length())
     cell = ["segment", "cell"]
     visits = classes.select("node", "fingerprint", F.inline(F.concat(*map(_visits, range(len(layout)), layout))))
     crowded = (
         visits.groupBy(*cell)
-        .agg(F.ceil(F.count_if("home") / block_rows).alias("tables"), F.ceil(F.count("*") / block_rows).alias("waves"))
-        .where(F.col("waves") > 1)
+        .agg(F.ceil(F.count_if("home") / block_rows).alias("tables"), F.ceil(F.count("*") / wave_rows).alias("waves"))
+        .where(F.greatest("tables", "waves") > 1)
     )
     visits = short_list_join(visits, crowded, cell, "left", ["node"]).withColumns(
         {name: F.greatest(name, F.lit(1)) for name in ("tables", "waves")}

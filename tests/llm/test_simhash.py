@@ -43,7 +43,8 @@ def test_the_index_finds_every_link_even_in_split_cells(spark, distance, segment
     values = {*centres, *(near(centre, distance + chance.randint(0, 1)) for centre in centres)}
     prints = dict(enumerate(values | {near(2**64 - 1, chance.randint(1, 6)) for _ in range(200)}))
     signed = [(node, value - (value >> 63 << 64)) for node, value in prints.items()]
-    links = hamming_links(literal_frame(spark, signed, "node long, fingerprint long"), distance, segments, block_rows)
+    classes = literal_frame(spark, signed, "node long, fingerprint long")
+    links = hamming_links(classes, distance, segments, block_rows, wave_rows=block_rows)
     assert least_reachable(prints, links.collect()) == brute_force(prints, distance)
 
 
