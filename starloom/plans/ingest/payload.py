@@ -6,14 +6,14 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from starloom.functions.dates import leading_date
 from starloom.functions.numbers import to_integer
 from starloom.operators.broadcasts import short_list_join
 from starloom.operators.numbering import total_before
 from starloom.operators.repeats import once_per_key
-from starloom.schemas import DATE_COLUMNS, INTEGER_COLUMNS, NO_POSTCODE, TEXT, USER_PATHS, schema
+from starloom.schemas import DATE_COLUMNS, INTEGER_COLUMNS, LONG, NO_POSTCODE, TEXT, USER_PATHS, schema
 from starloom.session import in_parallel
 from starloom.sources.service import FIRST_ERROR_STATUS
 
@@ -43,6 +43,8 @@ def _nested_schema(paths: Iterable[str]) -> StructType:
 
 # Every leaf is read as text, so that one mistyped value costs neither its record nor its neighbours.
 USER_RECORD = _nested_schema(USER_PATHS.values())
+# A body between two seals. Spark fills in the fault if any part of the body does not fit.
+_WHOLE_BODY = schema(values=ArrayType(schema(results=ArrayType(USER_RECORD), seal=LONG)), fault=TEXT)
 
 
 def call_succeeded() -> Column:
@@ -50,7 +52,7 @@ def call_succeeded() -> Column:
     return F.isnotnull("http_status") & (F.col("http_status") < FIRST_ERROR_STATUS)
 
 
-def results(body: str = "body") -> Column:
+def results(body: Column | str = "body") -> Column:
     """The elements of the body's ``results`` array as JSON texts; null if it has none or is not wholly JSON."""
 
     def unwrap(values: Column) -> Column:
@@ -80,9 +82,7 @@ def successful_responses(log: DataFrame) -> DataFrame:
 
 def with_marked_strings(responses: DataFrame) -> DataFrame:
     """Spark hands out a string element without its quotes. A mark in front keeps it from passing for a record."""
-    body = F.col("body")
-    marked = F.when(body.contains('"{'), F.regexp_replace(body, _QUOTED_OBJECT, "$1~")).otherwise(body)
-    return responses.withColumn("body", marked)
+    return responses.withColumn("body", _marked(F.col("body")))
 
 
 def unnest(responses: DataFrame) -> DataFrame:
@@ -95,11 +95,9 @@ def raw_users(responses: DataFrame) -> DataFrame:
     # Spark would spell 12.50 or 1e3 anew as a double. In quotes such numbers stay as they are.
     body = F.col("body")
     quoted = F.when(body.rlike(_HAS_FRACTION), F.regexp_replace(body, _NEXT_FRACTION, '$1"$2"')).otherwise(body)
-    records = unnest(responses.withColumn("body", quoted))
-    others = [name for name in records.columns if name != "record"]
-    return records.withColumn("user", F.from_json("record", USER_RECORD)).selectExpr(
-        *others, *(f"user.{path} AS {name}" for name, path in USER_PATHS.items())
-    )
+    others = [name for name in responses.columns if name != "body"]
+    records = responses.withColumn("body", quoted).select(*others, F.posexplode(_users()).alias("position", "user"))
+    return records.selectExpr(*others, "position", *(f"user.{path} AS {name}" for name, path in USER_PATHS.items()))
 
 
 def flat_users(responses: DataFrame) -> DataFrame:
@@ -137,16 +135,43 @@ def coercions() -> dict[str, Column]:
     return {name: to_integer(name) for name in INTEGER_COLUMNS} | {name: leading_date(name) for name in DATE_COLUMNS}
 
 
-def _sealed(body: str) -> Column:
+@cache
+def _users() -> Column:
+    """The :func:`results` as ``USER_RECORD`` values.
+
+    A body is parsed once, as a whole. Only if something in it has the wrong shape, which could cost
+    the records around it, is it taken apart and parsed record by record.
+    """
+    body, digest = F.col("body"), F.xxhash64("body")
+
+    def unwrap(parsed: Column) -> Column:
+        is_regular = parsed["fault"].isNull() & (parsed["values"]["seal"] == F.array(digest, F.lit(None), digest))
+        one_by_one = F.transform(results(_marked(body)), lambda record: F.from_json(record, USER_RECORD))
+        return F.when(is_regular, F.get(parsed["values"], 1)["results"]).otherwise(one_by_one)
+
+    # Without the seal in front, a body could close the array and start another under the same name.
+    wrapped = F.concat(F.lit('{"values":['), _seal(body), F.lit(","), body, F.lit(","), _seal(body), F.lit("]}"))
+    return _once(F.from_json(wrapped, _WHOLE_BODY, _STRICT_JSON | {"columnNameOfCorruptRecord": "fault"}), unwrap)
+
+
+def _marked(body: Column) -> Column:
+    return F.when(body.contains('"{'), F.regexp_replace(body, _QUOTED_OBJECT, "$1~")).otherwise(body)
+
+
+def _sealed(body: Column | str) -> Column:
     """The body as the first of two array elements.
 
     Spark stops reading after one JSON value and ignores whatever follows. The second element can
     only be reached if the body is exactly one value, and holds the body's hash so that a body cannot forge it.
     """
-    return F.concat(F.lit("["), body, F.lit(',{"seal":'), F.xxhash64(body).cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), body, F.lit(","), _seal(body), F.lit("]"))
+
+
+def _seal(body: Column | str) -> Column:
+    return F.concat(F.lit('{"seal":'), F.xxhash64(body).cast("string"), F.lit("}"))
 
 
-def _is_sealed(values: Column, seal: Column, body: str) -> Column:
+def _is_sealed(values: Column, seal: Column, body: Column | str) -> Column:
     return F.equal_null(seal, F.xxhash64(body)) & (F.array_size(values) == 2)
 
 

@@ -34,6 +34,21 @@ def test_a_mistyped_value_costs_only_itself(spark):
     assert flatten(spark, mistyped, 7, nested(user("b"))) == [user("a", **lost), NOTHING_KNOWN, user("b")]
 
 
+def test_a_wrong_shape_anywhere_in_a_body_leaves_its_other_records_whole(spark):
+    misfits = [[{"gender": "x"}], "", True, {"name": [{"first": "x"}]}, {"location": {"street": [1, {"name": "x"}]}}]
+    bodies = [{"results": [misfit, nested(user("a"))]} for misfit in misfits]
+    bodies.append({"seal": {"a": 1}, "fault": "none", "results": [None, nested(user("a"))]})
+    log = frame(spark, [response(number, json.dumps(body)) for number, body in enumerate(bodies)], API_RESPONSES)
+    records = flat_users(log).orderBy("response_id", "position").select(USER_COLUMNS).collect()
+    assert [record.asDict() for record in records] == [NOTHING_KNOWN, user("a")] * len(bodies)
+
+
+def test_a_body_with_more_than_one_value_gives_no_records(spark):
+    tails = ["", " {}", ",{}", "]}", '],"other":[0', '],"values":[{"results":[{}]}']
+    log = [response(number, '{"results":[{}]}' + tail) for number, tail in enumerate(tails)]
+    assert rows_of(flat_users(frame(spark, log, API_RESPONSES)), "response_id") == [(0,)]
+
+
 def test_text_that_looks_like_json_stays_text(spark):
     braced = user("a", title='{"gender": "x"}', first_name='a,"{b', last_name="{")
     assert flatten(spark, json.dumps(nested(user("quoted"))), nested(braced)) == [NOTHING_KNOWN, braced]
