@@ -63,7 +63,8 @@ class KeySet:
     def _filter(self, stored: DataFrame, how: str) -> DataFrame:
         require_same_types(stored, self._keys, self._keys.columns)
         key_hash = F.xxhash64(*self._keys.columns)
-        return stored.join(F.broadcast(self._keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), how)
+        wanted = self._keys.select(key_hash.alias("_wanted"))
+        return stored.join(F.broadcast(wanted), key_hash == wanted["_wanted"], how)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

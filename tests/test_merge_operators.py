@@ -92,6 +92,11 @@ def test_a_small_batch_splits_a_stored_table_without_a_shuffle(spark, as_if_larg
     assert "hashpartitioning" not in plan_of(touched) + plan_of(untouched)
 
 
+def test_a_stored_table_may_have_any_other_columns(spark, as_if_large):
+    stored = spark.range(10).selectExpr("id", "id AS _wanted")
+    assert rows_of(KeySet(stored.where("id = 3").select("id"), at_most=1).touched(stored)) == [(3, 3)]
+
+
 def test_a_large_batch_is_not_broadcast(spark, as_if_large):
     stored, keys = spark.range(1_000), KeySet(spark.range(5), at_most=10**7)
     assert (keys.touched(stored).count(), keys.untouched(stored).count()) == (1_000, 0)
