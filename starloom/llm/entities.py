@@ -8,8 +8,8 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-FEMALE, MALE, SURNAME = "female_name", "male_name", "surname"
-NAME_KINDS = (FEMALE, MALE, SURNAME)
+FEMALE, MALE, UNGENDERED, SURNAME = "female_name", "male_name", "given_name", "surname"
+NAME_KINDS = (FEMALE, MALE, UNGENDERED, SURNAME)
 
 # Common given names in Latin, Cyrillic and Greek script that are not also everyday words, and forms of address.
 GIVEN_NAMES = {
@@ -22,21 +22,32 @@ GIVEN_NAMES = {
         Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang Александр Алексей Андрей Дмитрий Иван
         Михаил Сергей Γιάννης Γιώργος Δημήτρης Νίκος""".split(),
 }
-TITLES = {FEMALE: "Mrs Ms Miss Frau Mme Madame Sra Señora".split(), MALE: "Mr Herr Monsieur Señor Dr Prof".split()}
+TITLES = {
+    FEMALE: "Mrs Ms Miss Frau Mme Madame Sra Señora".split(),
+    MALE: "Mr Herr Monsieur Señor".split(),
+    UNGENDERED: "Dr Prof Mx".split(),
+}
+# Small words that may stand before a surname.
+PARTICLES = "al bin da de del della den der di du la le van von".split()
 
 _GENDERS = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 _TITLE_GENDERS = {title: kind for kind, titles in TITLES.items() for title in titles}
 _WORD = r"[^\W\d_]{2,40}\b"
 _NAME_CUE = "|".join([*_GENDERS, *_TITLE_GENDERS])
-_NAMED = re.compile(rf"\b({_NAME_CUE})(?=(\.?) ({_WORD})(?: ({_WORD}))?)")
+# A name, which may be a double one, after up to two initials or a prefix as in "O'Neil". Those stay as they are.
+_CAPITAL = "[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]"
+_NAME = rf"(?:{_CAPITAL}\. ?){{0,2}}(?:[ODd]['’])?({_WORD}(?:-(?={_CAPITAL}){_WORD})?)"
+_PARTICLE = rf"(?:{'|'.join(PARTICLES)})[ -]"
+_NAMED = re.compile(rf"\b({_NAME_CUE})(?=(-(?={_CAPITAL}){_WORD})?(\.?) (?:{_PARTICLE}){{0,2}}{_NAME}(?: {_NAME})?)")
 _SECRET_CUE = "(?i:token|secret|password|passwd|api[_-]?key)"
 _KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
+_KEY_BLOCK = "PRIVATE KEY-----"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _HEX_GROUP = "[0-9a-fA-F]{1,4}"
 _IPV6 = f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"
 
 # A text in which this finds nothing has no mention. Arrow can test that for a whole batch.
-ANY_CUE = rf"[\p{{Nd}}@]|::|{_SECRET_CUE}|{_KEY_PREFIX}|(?:{_NAME_CUE})\.? "
+ANY_CUE = rf"[\p{{Nd}}@]|::|{_SECRET_CUE}|{_KEY_PREFIX}|{_KEY_BLOCK}|Bearer |eyJ|(?:{_NAME_CUE})[. -]"
 
 
 class Mention(NamedTuple):
@@ -75,9 +86,13 @@ def _iban(written: str) -> str | None:
 
 # In order of precedence: the kind, a pattern whose first group is the mention, and its canonical form, if valid.
 _PATTERNS: list[tuple[str, re.Pattern, Callable[[str], str | None]]] = [
+    ("secret", re.compile(rf"{_KEY_BLOCK}\s++([A-Za-z0-9+/=]{{16,}}+(?:\r?\n[A-Za-z0-9+/=]++(?![^\r\n]))*+)"), str),
+    ("secret", re.compile(r"://[\w.%+-]{0,64}+:([^\s/@]{1,128}+)@"), str),
     ("email", re.compile(r"(?<![\w.+-])([\w.+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})\b"), str.lower),
     ("secret", re.compile(_SECRET_CUE + r"""["']? ?[=:] ?["']?((?<=["'])[^\s"']{8,}|(?=\w*\d)[\w+/=.-]{8,})"""), str),
     ("secret", re.compile(rf"\b(?:{_KEY_PREFIX})([A-Za-z0-9]{{16,}}[A-Za-z0-9_-]*)"), str),
+    ("secret", re.compile(r"eyJ(?<![\w-]eyJ)([\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)"), str),
+    ("secret", re.compile(r"Bearer (?=[\w+/~-]*\d)([\w+/~-]{16,}+(?:\.[\w+/~-]++)*+)"), str),
     ("iban", re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"), _iban),
     ("ipv4", re.compile(rf"(?<![\w.])({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)"), str),
     ("ipv6", re.compile(rf"(?<![\w:])({_IPV6})\b"), str.lower),
@@ -108,13 +123,15 @@ def _patterned(text: str) -> Iterator[Mention]:
 def _names(text: str) -> Iterator[Mention]:
     """All uses of the names that a title introduces, or a known given name before a surname."""
     kinds = {}
-    for cue, dot, first, second in _NAMED.findall(text):
+    for cue, double, dot, first, second in _NAMED.findall(text):
         if not first[0].isupper() or first in (cue, *_TITLE_GENDERS) or (dot and cue in _GENDERS):
             continue
-        parts = [part for part in (cue, first, second) if part[:1].isupper() and part not in _TITLE_GENDERS]
-        gender = _GENDERS.get(parts[0]) or _TITLE_GENDERS[cue]
-        for part in parts:
-            kinds.setdefault(part.lower(), _GENDERS.get(part, SURNAME if part == parts[-1] else gender))
+        given = [cue + double] if cue in _GENDERS else []
+        names = [name for name in (*given, first, second) if name[:1].isupper() and name not in _TITLE_GENDERS]
+        gender = _GENDERS.get(names[0].partition("-")[0]) or _TITLE_GENDERS[cue]
+        for name in names:
+            for part in name.split("-"):
+                kinds.setdefault(part.lower(), _GENDERS.get(part, SURNAME if name == names[-1] else gender))
     for word in re.finditer(rf"\b{_WORD}", text) if kinds else ():
         if word[0][0].isupper() and word[0].lower() in kinds:
             yield Mention(*word.span(), kinds[word[0].lower()], word[0].lower())

@@ -11,18 +11,18 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import Columns, map_slices, texts_of, with_edits
-from starloom.llm.entities import ANY_CUE, NAME_KINDS, Mention, find_mentions
+from starloom.llm.entities import ANY_CUE, NAME_KINDS, UNGENDERED, Mention, find_mentions
 from starloom.llm.surrogates import invent, render
 from starloom.llm.words import python_values
 from starloom.operators.broadcasts import KeySet
 from starloom.operators.skew import spread_join
 from starloom.sources.storage import Scratch, materialize
 
-_ENTITY, _CLAIM = ["kind", "value"], ["pool", "surrogate"]
+_ENTITY, _CLAIM = ["pool", "value"], ["pool", "surrogate"]
 _MENTIONS = "doc_id long, start int, stop int, kind string, value string"
 
 
@@ -36,7 +36,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """
     texts = texts_of(docs)
     with Scratch(docs.sparkSession, "pii") as scratch:
-        mentions = scratch.keep(map_slices(texts, _mentions, _MENTIONS))
+        mentions = scratch.keep(map_slices(texts, _mentions, _MENTIONS)).withColumn("pool", _pool())
         surrogates = assign_surrogates(mentions, key, scratch)
         edit = F.struct("start", "stop", "kind", "surrogate")
         resolved = spread_join(mentions, surrogates, _ENTITY, "inner", ["doc_id", "start"])
@@ -46,27 +46,35 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``value``. If several draw the same, the least keeps it."""
+    """A ``surrogate`` for each distinct ``pool`` and ``value``. If several draw the same, the least keeps it.
+
+    A name that texts use in several ways is drawn as its commonest ``kind``, and without gender only if none tells one.
+    """
 
     @F.arrow_udf("string")
     def drawn(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
         entities = zip(*map(python_values, (kinds, values, attempts)), strict=True)
         return pa.array([invent(key, *entity) for entity in entities], pa.string())
 
-    pool = F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")).alias("pool")
-    pending = scratch.keep(mentions.select(*_ENTITY, pool).distinct())
+    commonest = F.max_by("kind", F.struct(F.col("kind") != UNGENDERED, "count", "kind")).alias("kind")
+    pending = scratch.keep(mentions.groupBy(*_ENTITY, "kind").count().groupBy(*_ENTITY).agg(commonest))
     taken, settled = pending.select("pool", F.col("value").alias("surrogate")), []
     for attempt in count():
         offers = scratch.keep(pending.withColumn("surrogate", drawn("kind", "value", F.lit(attempt))))
         offered = offers.count()
         free = offers.join(KeySet(offers.select(*_CLAIM), offered).touched(taken), _CLAIM, "left_anti")
-        winners = free.groupBy(*_CLAIM).agg(F.min(F.struct(*_ENTITY)).alias("entity"))
-        settled.append(scratch.keep(winners.select("entity.*", *_CLAIM)))
+        winners = free.groupBy(*_CLAIM).agg(F.min("value").alias("value"))
+        settled.append(scratch.keep(winners))
         if settled[-1].count() == offered:
-            return reduce(DataFrame.union, settled).drop("pool")
+            return reduce(DataFrame.union, settled)
         pending, taken = offers.join(settled[-1], _ENTITY, "left_anti"), taken.union(settled[-1].select(*_CLAIM))
 
 
+def _pool() -> Column:
+    """Within a pool, a value is one entity. All names share one, as one text's surname is another's given name."""
+    return F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind"))
+
+
 def _mentions(batch: pa.RecordBatch) -> Columns:
     suspects = batch.filter(pc.match_substring_regex(batch["text"], ANY_CUE))
     found = [find_mentions(text) for text in python_values(suspects["text"])]

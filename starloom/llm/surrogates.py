@@ -7,7 +7,7 @@ import unicodedata
 from random import Random
 from typing import NamedTuple
 
-from starloom.llm.entities import FEMALE, MALE, NAME_KINDS, SURNAME, iban_remainder, luhn_remainder
+from starloom.llm.entities import FEMALE, MALE, NAME_KINDS, SURNAME, UNGENDERED, iban_remainder, luhn_remainder
 
 # After this many collisions the entity's own format is taken to be crowded, and its stand-in may grow.
 ATTEMPTS_PER_LENGTH = 6
@@ -19,15 +19,28 @@ class _Script(NamedTuple):
     endings: dict[str, list[str]]
 
 
-# The letters from which names are built, and endings that tell a woman's name, a man's name and a surname.
+# The letters from which names are built, and endings for a woman's name, a man's, one that suits both, and a surname.
 _SCRIPTS = {
     "LATIN": _Script(
         "bdfgklmnprstv",
         "aeiou",
-        {FEMALE: ["a", "ina", "ette"], MALE: ["o", "us", "bert"], SURNAME: ["son", "ley", "man"]},
+        {
+            FEMALE: ["a", "ina", "ette"],
+            MALE: ["o", "us", "bert"],
+            UNGENDERED: ["el", "in", "y"],
+            SURNAME: ["son", "ley", "man"],
+        },
+    ),
+    "CYRILLIC": _Script(
+        "бвгдклмнпрст",
+        "аеиоу",
+        {FEMALE: ["а", "ия"], MALE: ["ий", "ан"], UNGENDERED: ["и", "ель"], SURNAME: ["ов", "ин"]},
+    ),
+    "GREEK": _Script(
+        "βγδκλμνπρτ",
+        "αειο",
+        {FEMALE: ["α", "η"], MALE: ["ος", "ης"], UNGENDERED: ["ι", "ελ"], SURNAME: ["ιδης", "ακος"]},
     ),
-    "CYRILLIC": _Script("бвгдклмнпрст", "аеиоу", {FEMALE: ["а", "ия"], MALE: ["ий", "ан"], SURNAME: ["ов", "ин"]}),
-    "GREEK": _Script("βγδκλμνπρτ", "αειο", {FEMALE: ["α", "η"], MALE: ["ος", "ης"], SURNAME: ["ιδης", "ακος"]}),
 }
 
 

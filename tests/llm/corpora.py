@@ -10,7 +10,7 @@ from starloom.sources.literals import literal_frame
 SYLLABLES = ["ba", "ke", "lo", "mi", "nu", "ra", "si", "to", "vé", "zü"]
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """count row runs score start length offset rank index hash line fingerprint content copies label
-    host path ids piece edits component_id""".split()
+    host path ids piece edits component_id _wanted _key_hash _slices _salt _range _counter""".split()
 
 
 def prose(seed: int, words: int) -> str:
