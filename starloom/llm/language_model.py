@@ -1,8 +1,9 @@
 """Scoring texts with a causal self-attention language model that is trained on the corpus itself.
 
 The softmax is factored by class (Goodman, 2001): :mod:`starloom.llm.attention` predicts the class of
-the next subword, and within its class a subword has its share of the counts. Classes group the
-subwords that follow the same subwords. Together that is a proper distribution over all ids.
+the next subword, and within its class a subword has its share of the counts, given the subword
+before it. Classes group the subwords that follow the same subwords. Together that is a proper
+distribution over all ids.
 
 Training passes once over every token of every training document. In each phase, each task goes on
 from the shared weights with its own part of the phase's documents, and Spark averages the results
@@ -30,6 +31,8 @@ from starloom.sources.storage import Scratch, materialize
 # The relative size of each phase of training, and its learning rate.
 PHASES = ((1, 0.02), (3, 0.01), (12, 0.005), (48, 0.002))
 SMOOTHING = 0.1
+# After a given subword, the overall shares within a class count as this many observations.
+PRIOR_OBSERVATIONS = 8.0
 # How many ids the network takes at once, and how many bytes of stored ids are unpacked at once.
 _TOKENS_AT_ONCE, _BYTES_AT_ONCE = 4_096, 2**20
 # The tasks' results are added up in a tree, in which a task sums about this many.
@@ -39,12 +42,16 @@ _Documents = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class LanguageModel(NamedTuple):
-    """A network, and for each id its embedding row, its class and the logarithm of its share of that class."""
+    """A network, and for each id its embedding row, its class and the logarithm of its share of that class.
+
+    ``log_lifts[row, previous]`` is added to that logarithm where an id follows one of the row ``previous``.
+    """
 
     weights: Weights
     rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    log_lifts: np.ndarray
 
 
 def corpus_scores(
@@ -79,16 +86,27 @@ def fit_language_model(subwords: DataFrame, id_count: int, shape: Shape = Shape(
     ranks, shared_rows = np.argsort(np.argsort(-counts, kind="stable")), shape.rows // 8
     rows = np.where(ranks < shape.rows, ranks, shape.rows - 1 - ranks % shared_rows)
     pairs = _count(subwords, id_count, lambda ids: (own := rows[ids]) * shape.rows + np.roll(own, 1), shape.rows**2)
-    classes = _cluster(pairs.reshape(shape.rows, shape.rows), shape.classes)[rows]
+    pairs = pairs.reshape(shape.rows, shape.rows)
+    row_classes = _cluster(pairs, shape.classes)
+    classes = row_classes[rows]
     class_counts = np.bincount(classes, counts, shape.classes) + 1e-9
+    shares = counts / class_counts[classes]
 
     weights = initial_weights(shape, class_counts / class_counts.sum(), seed)
-    model = LanguageModel(weights, rows, classes, np.log(counts / class_counts[classes]))
+    # Training does not need the lifts, so they are not sent to its tasks.
+    model = LanguageModel(weights, rows, classes, np.log(shares), np.empty(0))
     lot, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(size for size, _ in PHASES))), 0
     for size, rate in PHASES:
         model = _train_phase(subwords.where(lot.between(first, first + size - 1)), model, rate)
         first += size
-    return model
+    return model._replace(log_lifts=log_lifts(pairs, row_classes, np.bincount(rows, shares, shape.rows)))
+
+
+def log_lifts(pairs: np.ndarray, classes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """From the counts of rows by previous rows: the logarithm of the factor on each row's share of its class."""
+    expected = shares[:, None] * (sum_by_row(classes, pairs, classes.max() + 1)[classes] + PRIOR_OBSERVATIONS)
+    observed = pairs + PRIOR_OBSERVATIONS * shares[:, None]
+    return np.log(np.divide(observed, expected, out=np.ones_like(observed), where=expected > 0), dtype=np.float32)
 
 
 def score_subwords(subwords: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,7 +124,9 @@ def score_subwords(subwords: DataFrame, model: LanguageModel) -> DataFrame:
 
 def score_ids(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The log10 probability of each of a batch of documents."""
-    scores = sums_of(model.log_shares.take(ids), offsets)
+    own = model.rows.take(ids)
+    lifts = model.log_lifts.take(own * len(model.log_lifts) + np.roll(own, 1))
+    scores = sums_of(model.log_shares.take(ids) + lifts, offsets)
     for owners, rows, targets, counted in _windows(model, ids, offsets, overlap=len(model.weights["positions"]) // 4):
         np.add.at(scores, owners, np.vecdot(log_probabilities(model.weights, rows, targets), counted).astype(float))
     return scores / np.log(10)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of
 from starloom.llm.attention import Shape, gradients, initial_weights, log_probabilities
-from starloom.llm.language_model import LanguageModel, corpus_scores, score_ids
+from starloom.llm.language_model import LanguageModel, corpus_scores, log_lifts, score_ids
 from starloom.llm.queries import language_model_scores
 from starloom.llm.unigram import unigram_scores
 from starloom.llm.words import running_word_hashes
@@ -27,7 +27,8 @@ SHAPE, END = Shape(context=8, width=4, hidden=6, classes=3, rows=6), 5
 def model() -> LanguageModel:
     chance = np.random.default_rng(2)
     weights = {name: chance.normal(0, 0.7, old.shape) for name, old in initial_weights(SHAPE, np.ones(3), 0).items()}
-    return LanguageModel(weights, np.arange(6), np.arange(6) // 2, np.log([0.25, 0.75] * 3))
+    classes, shares, pairs = np.arange(6) // 2, np.array([0.25, 0.75] * 3), np.tril(chance.integers(0, 30, (6, 6)))
+    return LanguageModel(weights, np.arange(6), classes, np.log(shares), log_lifts(pairs * 1.0, classes, shares))
 
 
 def unigram_brute_force(texts: dict, is_training) -> dict:
@@ -62,6 +63,10 @@ def test_predictions_sum_to_one_and_depend_on_the_past_alone(model):
     assert not np.allclose(predicted[:, 0, 4:], predicted[:, 1, 4:])
 
 
+def test_the_shares_of_a_class_sum_to_one_after_every_subword(model):
+    assert np.allclose(np.exp(model.log_shares[:, None] + model.log_lifts).reshape(3, 2, 6).sum(1), 1)
+
+
 def test_overlapping_windows_score_each_id_once(model):
     chance = np.random.default_rng(4)
     texts = [[*chance.integers(0, END, length), END] for length in (0, 1, 6, 7, 8, 13, 14, 50)]
@@ -72,7 +77,7 @@ def test_overlapping_windows_score_each_id_once(model):
             start = max(place - 2, 0) // 6 * 6
             rows = np.array([([END, *ids][start : place + 1] + [0] * 8)[:8]])
             by_class = log_probabilities(model.weights, rows, np.full_like(rows, target // 2))
-            total += by_class[0, place - start] + model.log_shares[target]
+            total += by_class[0, place - start] + model.log_shares[target] + model.log_lifts[target, ids[place - 1]]
         return total / math.log(10)
 
     scores = score_ids(model, np.concatenate(texts), offsets_of(np.array(list(map(len, texts)))))
