@@ -5,7 +5,7 @@ with a residual connection, and a feed-forward layer that ends in a softmax over
 single head, the query and key projections only ever act as their product, which is learnt directly.
 
 ``rows`` are windows by positions. ``targets`` may have fewer positions, and then belong to the last ones.
-Logits are in bits, since NumPy raises 2 to a power twice as fast as e.
+Logits are in bits.
 """
 
 import math
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from starloom.llm.learning import Weights, random_matrix, sum_by_row
 
@@ -21,6 +22,8 @@ _LOGIT_LIMIT = 36.0
 # BLAS multiplies matrices of up to this many rows without first copying them into its own layout.
 _CHUNK_ROWS = 512
 _LN_2 = math.log(2)
+# Where NumPy has vector instructions for exp2, as with AVX-512, that is twice as fast as exp, and elsewhere half.
+_HAS_FAST_EXP2 = any("baseline" not in loop["current"] for loop in opt_func_info("^exp2$").get("exp2", {}).values())
 
 
 @dataclass(frozen=True)
@@ -115,7 +118,11 @@ def _forward(weights: Weights, rows: np.ndarray, predictions: int) -> _Pass:
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp2(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    if _HAS_FAST_EXP2:
+        return np.exp2(logits, out=logits)
+    logits *= _LN_2
+    return np.exp(logits, out=logits)
 
 
 def _chunks(values: np.ndarray) -> np.ndarray:

@@ -47,7 +47,9 @@ def unigram_figures(rows: dict) -> dict:
     return {doc_id: (row.n_tokens, row.n_known, row.train_tokens, row.base_score) for doc_id, row in rows.items()}
 
 
-def test_gradients_agree_with_finite_differences(model):
+@pytest.mark.parametrize("fast_exp2", [False, True])
+def test_gradients_agree_with_finite_differences(model, monkeypatch, fast_exp2):
+    monkeypatch.setattr("starloom.llm.attention._HAS_FAST_EXP2", fast_exp2)
     chance = np.random.default_rng(3)
     rows, targets, counted = chance.integers(0, 6, (4, 8)), chance.integers(0, 3, (4, 8)), chance.random((4, 8)) < 0.7
     found = gradients(model.weights, rows, targets, counted)
