@@ -19,15 +19,17 @@ _DIGEST = ["hash", "second_hash"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, long_line: int = 30, runs_column: str | None = None
+    docs: DataFrame, min_lines: int = 1, long_line: int = 30, runs_column: str | None = None
 ) -> DataFrame:
     """The documents, with all their columns, without the lines that repeat earlier ones.
 
-    A line goes if it is part of a run of at least ``min_lines`` lines that also starts earlier, or if it
-    has at least ``long_line`` bytes and occurs earlier by itself. Earlier means in a document with a
+    By default every line that occurs earlier goes, however short. Earlier means in a document with a
     smaller id, or higher up in the same one. Lines are compared exactly, and on the input. Blank
     lines stay and do not interrupt a run.
 
+    A greater ``min_lines`` spares lines of fewer than ``long_line`` bytes, however often they recur,
+    unless they are part of a run of at least that many lines that also starts earlier.
+
     If a ``runs_column`` is named, it lists the maximal runs of deleted lines as ``start`` (from 0) and
     ``lines``. Null and empty texts stay as they are. Rows without an id take no part, a repeated id
     counts once, and an empty table gives no rows.

@@ -5,6 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
+from corpus_pipeline import without_repeated_lines
 from starloom.llm.lines import remove_repeated_lines
 from starloom.llm.queries import repeated_line_removal
 from starloom.llm.suffix_array import suffix_array
@@ -13,7 +14,7 @@ from starloom.sources.storage import Scratch
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_texts
 
 
-def brute_force(texts: dict, min_lines: int = 2, long_line: int = 30) -> dict:
+def brute_force(texts: dict, min_lines: int = 1, long_line: int = 30) -> dict:
     seen, cleaned = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, gone = (text or "").split("\n"), set()
@@ -44,10 +45,19 @@ def test_the_suffix_array_is_sorted_and_has_the_true_common_prefixes(spark):
     assert [row.lcp for row in rows] == [len(commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
 
 
-def test_later_runs_and_long_lines_go_and_short_single_lines_stay(spark):
+def test_a_short_line_by_itself_stays_only_where_it_first_occurs(spark, tmp_path):
+    # The notice is made up for the test.
+    texts = ["one\nAll rights reserved.", "All rights reserved.\ntwo\nok\n\nthree\nok", "four\nAll rights reserved."]
+    docs, expected = documents(spark, texts), {0: texts[0], 1: "two\nok\n\nthree", 2: "four"}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert texts_in(repeated_line_removal(spark, str(tmp_path))) == expected
+    assert texts_in(without_repeated_lines(spark, docs, str(tmp_path))) == expected
+
+
+def test_short_single_lines_stay_if_longer_runs_are_asked_for(spark):
     notice = "All rights reserved by the makers of this page"
     texts = [f"Home\nAbout\nfirst\n{notice}\n}}", f"second\nHome\n\nAbout\nthird\n}}\nfourth\n{notice}", "About\nHome"]
-    rows = by_id(remove_repeated_lines(documents(spark, texts), runs_column="removed_runs"))
+    rows = by_id(remove_repeated_lines(documents(spark, texts), min_lines=2, runs_column="removed_runs"))
     assert [rows[doc_id].text for doc_id in range(3)] == [texts[0], "second\n\nthird\n}\nfourth", texts[2]]
     assert list(map(tuple, rows[1].removed_runs)) == [(1, 1), (3, 1), (7, 1)]
 
