@@ -65,6 +65,9 @@ def benchmark_matches(
     can be one to one. Gives ``doc_id``, ``item_id``, ``coverage``, and ``reparameterised``, which tells that
     the best match needed other values in some slot.
 
+    Every window takes part, however many placeholders it has. As placeholders alone fit any list of
+    measures, a match must include a literal word of the item, or else cover its whole template.
+
     An item shorter than a window must match as a whole. Null texts, empty texts and items of fewer than
     ``shortest_item`` words match nothing. Repeated items count once, and a null ``item_id`` is reported as
     such. Documents without an id take no part, a repeated id counts once, and either table may be empty.
@@ -74,7 +77,7 @@ def benchmark_matches(
         item_texts = items.select(F.col("item").alias("doc_id"), "text").distinct()
         wanted = scratch.keep(
             _windows(item_texts, list(range(min(shortest_item, window), window + 1)))
-            .where((F.col("width") == F.least("length", F.lit(window))) & (2 * F.size("slots") <= F.col("width")))
+            .where(F.col("width") == F.least("length", F.lit(window)))
             .toDF("item", "reading", "item_length", "item_start", "width", "template", "item_slots")
         )
         widths = dict(wanted.groupBy("width").count().collect())
@@ -87,9 +90,10 @@ def benchmark_matches(
             _alignments(joined)
             .where(F.col("consistency") >= min_consistency)
             .groupBy("doc_id", "item", "reading", "item_length")
-            .agg(covered.alias("words"), F.bool_or("changed").alias("changed"))
+            .agg(covered.alias("words"), F.bool_or("changed").alias("changed"), F.bool_or("literal").alias("literal"))
             .withColumn("coverage", F.col("words") / F.col("item_length"))
             .where((F.col("words") >= min_words) | (F.col("coverage") >= min_coverage))
+            .where(F.col("literal") | (F.col("coverage") == 1))
         )
         named = short_list_join(scratch.keep(matches), items.select("item", "item_id"), ["item"], "inner", ["doc_id"])
         changed = F.max_by("changed", F.struct("coverage", ~F.col("changed"))).alias("reparameterised")
@@ -114,6 +118,7 @@ def _alignments(joined: DataFrame) -> DataFrame:
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list(places)))).alias("covered"),
             F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
+            F.bool_or(F.size("slots") < F.col("width")).alias("literal"),
         )
         .withColumn("changed", F.exists("pairs", lambda pair: pair["item_slots"] != pair["slots"]))
         .withColumn("consistency", F.try_divide(F.least(distinct("item_slots"), distinct("slots")), F.size("pairs")))

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from starloom.llm.decontamination import benchmark_matches, drop_contaminated
 from starloom.llm.queries import benchmark_contamination
 from starloom.sources.literals import literal_frame
@@ -43,6 +45,28 @@ def test_copies_and_consistently_refilled_templates_are_found(spark):
     ]
 
 
+@pytest.mark.parametrize(("window", "min_words"), [(8, 13), (6, 8)])
+def test_items_dense_in_numbers_units_and_names_are_covered_in_full(spark, window, min_words):
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?"
+    lengths, weights = (" ".join(f"{first + step} {unit}" for step in range(8)) for first, unit in [(1, "m"), (9, "g")])
+    items = {10: race.format("Ada", 3, 20, "Ben", 5, 30), 20: "Convert 5 km to miles", 30: f"add up {lengths}"}
+    items |= {40: "Ada 3 km, Ben 5 km, Cy 7 km"}
+    passages = {
+        1: race.format("Cy", 4, 25, "Di", 6, 40),
+        2: "Convert 8 kg to pounds",
+        3: f"add up {weights}",
+        4: "Di 2 miles, Ed 4 miles, Flo 6 miles",
+        # One name and one number throughout are another question, and a bare list shares no word with the sum.
+        5: race.format("Cy", 4, 4, "Cy", 4, 4),
+        6: weights,
+    }
+    texts = {doc_id: f"{prose(doc_id, 40)} {passage} {prose(-doc_id, 40)}" for doc_id, passage in passages.items()}
+    found = benchmark_matches(documents(spark, texts), benchmark_of(spark, *items.items()), window, min_words)
+    # The other question's second sentence is consistent enough by itself, and counts where eight words suffice.
+    fragments = [(5, 10, 8 / 17, True)] if min_words == 8 else []
+    assert rows_of(found) == [(doc_id, 10 * doc_id, 1.0, True) for doc_id in range(1, 5)] + fragments
+
+
 def test_a_match_does_not_reach_across_documents(spark):
     words = ITEM.split()
     docs = literal_frame(spark, [(1, " ".join(words[:11])), (2, " ".join(words[11:]))], "doc_id long, text string")
