@@ -28,7 +28,7 @@ _HAS_FAST_EXP2 = any("baseline" not in loop["current"] for loop in opt_func_info
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of the network. Subwords too rare for a row of their own share the last eighth of the ``rows``."""
+    """The size of the network. ``rows`` is the number of embeddings, which training raises to one per subword."""
 
     context: int = 16
     width: int = 16

@@ -5,12 +5,16 @@ the next subword, and within its class a subword has its share of the counts, gi
 before it. Classes group the subwords that follow the same subwords. Together that is a proper
 distribution over all ids.
 
+Every subword seen in training has its own embedding and pair counts. Pairs of two common subwords are
+counted in a matrix that each task holds, and all others in a Spark table that is joined for scoring.
+
 Training passes once over every token of every training document. In each phase, each task goes on
 from the shared weights with its own part of the phase's documents, and Spark averages the results
 (McMahan et al., 2017). Early phases are small, so that the tasks agree before they work for long.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +28,9 @@ from tokenizers import Tokenizer
 from starloom.llm.arrays import as_binary, bytes_of, owners_of, ranges, sums_of
 from starloom.llm.attention import Shape, gradients, initial_weights, log_probabilities
 from starloom.llm.corpus import Columns, map_slices, text_slices, texts_of
-from starloom.llm.learning import Adam, Weights, sum_by_row
+from starloom.llm.learning import Adam, RowAdam, Weights, sum_by_row
 from starloom.llm.subwords import read_tokenizer, subword_encoder
+from starloom.operators.skew import spread_join
 from starloom.sources.storage import Scratch, materialize
 
 # The relative size of each phase of training, and its learning rate.
@@ -37,6 +42,8 @@ PRIOR_OBSERVATIONS = 8.0
 _TOKENS_AT_ONCE, _BYTES_AT_ONCE = 4_096, 2**20
 # The tasks' results are added up in a tree, in which a task sums about this many.
 _FAN_IN = 16
+# So many rows count as common.
+_COMMON_ROWS = 1_024
 
 _Documents = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -45,6 +52,7 @@ class LanguageModel(NamedTuple):
     """A network, and for each id its embedding row, its class and the logarithm of its share of that class.
 
     ``log_lifts[row, previous]`` is added to that logarithm where an id follows one of the row ``previous``.
+    For pairs beyond that matrix, ``log_backoffs[class, previous]`` is added, and the gain of the pair if it was seen.
     """
 
     weights: Weights
@@ -52,6 +60,7 @@ class LanguageModel(NamedTuple):
     classes: np.ndarray
     log_shares: np.ndarray
     log_lifts: np.ndarray
+    log_backoffs: np.ndarray = np.empty((0, 0))
 
 
 def corpus_scores(
@@ -66,7 +75,8 @@ def corpus_scores(
     end_id = Tokenizer.from_str(definition).get_vocab_size()
     with Scratch(docs.sparkSession, "language-model") as scratch:
         subwords = scratch.keep(subword_table(docs, definition, end_id))
-        return materialize(score_subwords(subwords, fit_language_model(subwords.where(learn_from), end_id + 1, shape)))
+        model, gains = fit_language_model(subwords.where(learn_from), end_id + 1, shape)
+        return materialize(score_subwords(subwords, model, scratch.keep(gains)))
 
 
 def subword_table(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
@@ -80,15 +90,21 @@ def subword_table(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     return map_slices(texts_of(docs), of_batch, "doc_id long, ids binary")
 
 
-def fit_language_model(subwords: DataFrame, id_count: int, shape: Shape = Shape(), seed: int = 0) -> LanguageModel:
-    """Learn from all of a stored :func:`subword_table`. The weights depend slightly on how it is partitioned."""
-    counts = _count(subwords, id_count, lambda ids: ids, id_count) + SMOOTHING
-    ranks, shared_rows = np.argsort(np.argsort(-counts, kind="stable")), shape.rows // 8
-    rows = np.where(ranks < shape.rows, ranks, shape.rows - 1 - ranks % shared_rows)
-    pairs = _count(subwords, id_count, lambda ids: (own := rows[ids]) * shape.rows + np.roll(own, 1), shape.rows**2)
-    pairs = pairs.reshape(shape.rows, shape.rows)
-    row_classes = _cluster(pairs, shape.classes)
-    classes = row_classes[rows]
+def fit_language_model(
+    subwords: DataFrame, id_count: int, shape: Shape = Shape(), seed: int = 0
+) -> tuple[LanguageModel, DataFrame]:
+    """Learn a model, and the gains of its rare pairs, from all of a stored :func:`subword_table`.
+
+    The weights depend slightly on how it is partitioned. Only ids that it does not hold share a row, the last.
+    """
+    counts = _count(subwords, id_count, lambda ids: ids, id_count)
+    shape = replace(shape, rows=max(shape.rows, _COMMON_ROWS + 1, np.count_nonzero(counts) + 1))
+    rows = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), shape.rows - 1)
+    cells, side = np.minimum(rows, _COMMON_ROWS), _COMMON_ROWS + 1
+    pairs = _count(subwords, id_count, lambda ids: (own := cells[ids]) * side + np.roll(own, 1), side**2)
+    pairs = pairs.reshape(side, side)[:-1]
+    row_classes = _row_classes(subwords, rows, pairs, shape)
+    classes, counts = row_classes[rows], counts + SMOOTHING
     class_counts = np.bincount(classes, counts, shape.classes) + 1e-9
     shares = counts / class_counts[classes]
 
@@ -99,17 +115,29 @@ def fit_language_model(subwords: DataFrame, id_count: int, shape: Shape = Shape(
     for size, rate in PHASES:
         model = _train_phase(subwords.where(lot.between(first, first + size - 1)), model, rate)
         first += size
-    return model._replace(log_lifts=log_lifts(pairs, row_classes, np.bincount(rows, shares, shape.rows)))
 
+    starts, row_shares = classes * shape.rows, np.bincount(rows, shares, shape.rows)
+    totals = _count(subwords, id_count, lambda ids: starts[ids] + np.roll(rows[ids], 1), shape.classes * shape.rows)
+    totals, common = totals.reshape(shape.classes, shape.rows), slice(_COMMON_ROWS)
+    lifts = log_lifts(pairs[:, common], row_classes[common], row_shares[common], totals[:, common])
+    backoffs = -np.log1p(totals / PRIOR_OBSERVATIONS, dtype=np.float32)
+    return model._replace(log_lifts=lifts, log_backoffs=backoffs), _gains(_rare_pairs(subwords, rows), row_shares)
+
+
+def log_lifts(
+    pairs: np.ndarray, classes: np.ndarray, shares: np.ndarray, totals: np.ndarray | None = None
+) -> np.ndarray:
+    """From the counts of rows by previous rows: the logarithm of the factor on each row's share of its class.
 
-def log_lifts(pairs: np.ndarray, classes: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """From the counts of rows by previous rows: the logarithm of the factor on each row's share of its class."""
-    expected = shares[:, None] * (sum_by_row(classes, pairs, classes.max() + 1)[classes] + PRIOR_OBSERVATIONS)
+    ``totals`` are the counts of classes by previous rows, and are needed if the classes have further rows.
+    """
+    totals = sum_by_row(classes, pairs, classes.max() + 1) if totals is None else totals
+    expected = shares[:, None] * (totals[classes] + PRIOR_OBSERVATIONS)
     observed = pairs + PRIOR_OBSERVATIONS * shares[:, None]
     return np.log(np.divide(observed, expected, out=np.ones_like(observed), where=expected > 0), dtype=np.float32)
 
 
-def score_subwords(subwords: DataFrame, model: LanguageModel) -> DataFrame:
+def score_subwords(subwords: DataFrame, model: LanguageModel, gains: DataFrame) -> DataFrame:
     """Per document of a :func:`subword_table`: ``doc_id``, ``n_subwords`` and ``score``, its log10 probability.
 
     Consecutive windows overlap by a quarter. The overlap serves as context, so each id is scored once.
@@ -119,13 +147,20 @@ def score_subwords(subwords: DataFrame, model: LanguageModel) -> DataFrame:
         ids, offsets = _unpack(batch["ids"], len(model.rows))
         return {"doc_id": batch["doc_id"], "n_subwords": np.diff(offsets), "score": score_ids(model, ids, offsets)}
 
-    return map_slices(subwords, of_batch, "doc_id long, n_subwords long, score double", "ids", _BYTES_AT_ONCE)
+    scores = map_slices(subwords, of_batch, "doc_id long, n_subwords long, score double", "ids", _BYTES_AT_ONCE)
+    seen = spread_join(_rare_pairs(subwords, model.rows), gains, ["pair"], "inner", ["doc_id"])
+    gained = seen.groupBy("doc_id").agg(F.sum("gain").alias("gain"))
+    score = F.col("score") + F.coalesce("gain", F.lit(0.0))
+    return scores.join(gained, "doc_id", "left").select("doc_id", "n_subwords", score.alias("score"))
 
 
 def score_ids(model: LanguageModel, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The log10 probability of each of a batch of documents."""
-    own = model.rows.take(ids)
-    lifts = model.log_lifts.take(own * len(model.log_lifts) + np.roll(own, 1))
+    """The log10 probability of each of a batch of documents, but for the gains of their rare pairs."""
+    own, common = model.rows.take(ids), len(model.log_lifts)
+    previous = np.roll(own, 1)
+    lifts = model.log_lifts.take(own * common + previous, mode="clip")
+    rare = np.flatnonzero(np.maximum(own, previous) >= common)
+    lifts[rare] = model.log_backoffs[model.classes[ids[rare]], previous[rare]]
     scores = sums_of(model.log_shares.take(ids) + lifts, offsets)
     for owners, rows, targets, counted in _windows(model, ids, offsets, overlap=len(model.weights["positions"]) // 4):
         np.add.at(scores, owners, np.vecdot(log_probabilities(model.weights, rows, targets), counted).astype(float))
@@ -155,11 +190,17 @@ def _windows(
 def _train_phase(subwords: DataFrame, model: LanguageModel, rate: float) -> LanguageModel:
     def train(documents: _Documents) -> np.ndarray:
         weights, tokens = {name: values.copy() for name, values in model.weights.items()}, 0
-        optimiser = Adam(weights)
+        table, places = weights["subwords"], np.zeros(len(weights["subwords"]), np.int64)
+        optimiser, row_optimiser = Adam(weights), RowAdam(table)
         for ids, offsets in documents:
             tokens += len(ids)
-            for _, *tile in _windows(model, ids, offsets, overlap=0, shuffled=True):
-                optimiser.step(gradients(weights, *tile), rate)
+            for _, rows, *tile in _windows(model, ids, offsets, overlap=0, shuffled=True):
+                # A step works on the embeddings that its tile uses, and not on those of the whole vocabulary.
+                used = np.flatnonzero(np.bincount(rows.ravel()) > 0)
+                places[used] = np.arange(len(used))
+                found = gradients(weights | {"subwords": table.take(used, 0)}, places.take(rows), *tile)
+                row_optimiser.step(used, found.pop("subwords"), rate)
+                optimiser.step(found, rate)
         return tokens * np.concatenate([[1.0], *map(np.ravel, weights.values())])
 
     sizes = [values.size for values in model.weights.values()]
@@ -205,6 +246,50 @@ def _sum_over_tasks(
     return add_up(sums.toArrow().to_batches())
 
 
+def _rare_pairs(subwords: DataFrame, rows: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``pair`` wherever neighbours are not both common. The later one's row is in the high 32 bits."""
+
+    def of_batch(batch: pa.RecordBatch) -> Columns:
+        ids, offsets = _unpack(batch["ids"], len(rows))
+        is_rare = (rows >= _COMMON_ROWS).take(ids)
+        places = np.flatnonzero(is_rare | np.roll(is_rare, 1))
+        pairs, bounds = rows[ids[places]] << 32 | rows[ids[places - 1]], np.searchsorted(places, offsets)
+        return {"doc_id": batch["doc_id"], "pairs": pa.ListArray.from_arrays(bounds.astype(np.int32), pairs)}
+
+    listed = map_slices(subwords, of_batch, "doc_id long, pairs array<long>", "ids", _BYTES_AT_ONCE)
+    return listed.select("doc_id", F.explode("pairs").alias("pair"))
+
+
+def _gains(pairs: DataFrame, row_shares: np.ndarray) -> DataFrame:
+    """Per distinct ``pair``, its ``gain``: what its count adds to the log10 probability of its later subword."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair, count in batches:
+            prior = PRIOR_OBSERVATIONS * row_shares[pair.to_numpy() >> 32]
+            yield pa.record_batch({"pair": pair, "gain": np.log10(1 + count.to_numpy() / prior)})
+
+    return pairs.groupBy("pair").count().mapInArrow(of_task, "pair long, gain double")
+
+
+def _row_classes(subwords: DataFrame, rows: np.ndarray, pairs: np.ndarray, shape: Shape) -> np.ndarray:
+    """Cluster the common rows by their ``pairs``, and put each other row in the class that fits what it follows."""
+    common = _cluster(pairs, shape.classes)
+    profiles = sum_by_row(common, pairs, shape.classes) + SMOOTHING
+    log_profiles = np.log(profiles / profiles.sum(1, keepdims=True))
+
+    def fit(documents: _Documents) -> np.ndarray:
+        fits = np.zeros((shape.classes, shape.rows))
+        for ids, _ in documents:
+            places = np.flatnonzero((rows >= _COMMON_ROWS).take(ids))
+            own, previous = rows[ids[places]], np.minimum(rows[ids[places - 1]], _COMMON_ROWS)
+            for of_class, profile in zip(fits, log_profiles, strict=True):
+                np.add.at(of_class, own, profile.take(previous))
+        return fits.ravel()
+
+    fits = _sum_over_tasks(subwords, len(rows), fit, shape.classes * shape.rows).reshape(shape.classes, shape.rows)
+    return np.concatenate([common, fits[:, len(common) :].argmax(0)])
+
+
 def _cluster(pairs: np.ndarray, classes: int, passes: int = 20) -> np.ndarray:
     """A class for each row of counts, commonest first, such that the rows of a class are alike as distributions."""
     profiles = pairs[:classes]

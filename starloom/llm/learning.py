@@ -55,3 +55,19 @@ class Adam:
             # The moments of unused rows would decay into subnormal numbers, on which processors are very slow.
             mean += 1e-20
             square += 1e-20
+
+
+class RowAdam:
+    """:class:`Adam` for a large table of which a step uses few rows. The others and their moments stay as they are."""
+
+    def __init__(self, table: np.ndarray):
+        self._table, self._steps = table, 0
+        self._means, self._squares = np.zeros_like(table), np.zeros_like(table)
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move the ``rows``, which must be distinct."""
+        self._steps += 1
+        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        mean = self._means[rows] = 0.9 * self._means.take(rows, 0) + 0.1 * gradient
+        square = self._squares[rows] = 0.99 * self._squares.take(rows, 0) + 0.01 * gradient * gradient
+        self._table[rows] = self._table.take(rows, 0) - rate * mean / (np.sqrt(square) + 1e-6)

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of
 from starloom.llm.attention import Shape, gradients, initial_weights, log_probabilities
-from starloom.llm.language_model import LanguageModel, corpus_scores, log_lifts, score_ids
+from starloom.llm.language_model import (
+    PRIOR_OBSERVATIONS,
+    LanguageModel,
+    corpus_scores,
+    fit_language_model,
+    log_lifts,
+    score_ids,
+    score_subwords,
+)
 from starloom.llm.queries import language_model_scores
 from starloom.llm.unigram import unigram_scores
 from starloom.llm.words import running_word_hashes
@@ -94,6 +102,28 @@ def test_training_learns_what_only_attention_can_see(spark):
     assert scores[-1].score > 100 * math.log10(0.5) and scores[-2].score < 5 * scores[-1].score
 
 
+def test_every_subword_of_a_rich_vocabulary_has_its_own_row_and_pair_counts(spark):
+    chance, end = np.random.default_rng(5), 3_000
+    texts = [np.append(ids, end) for ids in [np.arange(2_900), *chance.integers(0, 1_500, (8, 900)), np.arange(end)]]
+    packed = [(doc_id, ids.astype(np.uint16).tobytes()) for doc_id, ids in enumerate(texts)]
+    subwords = spark.createDataFrame(packed, "doc_id long, ids binary").coalesce(2)
+    model, gains = fit_language_model(subwords.where("doc_id < 9"), end + 1)
+    learnt = np.concatenate(texts[:9])
+    assert len(set(model.rows[learnt])) == len(set(learnt)) == 2_901
+
+    pairs, totals = (Counter(zip(later, np.roll(learnt, 1))) for later in (learnt, model.classes[learnt]))
+    network = LanguageModel(*model[:3], *map(np.zeros_like, model[3:]))
+    scores = by_id(score_subwords(subwords, model, gains))
+    for doc_id, ids in enumerate(texts):
+        shares = [
+            (pairs[own, previous] + PRIOR_OBSERVATIONS * math.exp(model.log_shares[own]))
+            / (totals[model.classes[own], previous] + PRIOR_OBSERVATIONS)
+            for own, previous in zip(ids, np.roll(ids, 1))
+        ]
+        (by_class,) = score_ids(network, ids, np.array([0, len(ids)]))
+        assert scores[doc_id].score == pytest.approx(by_class + np.log10(shares).sum())
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([*"aé\0\b \t\r\x0e", "12345678", "87654321"])).map("".join), min_size=1))
 def test_words_have_the_same_hash_exactly_if_they_are_the_same(texts):
