@@ -98,3 +98,17 @@ def test_the_query_matches_brute_force(spark, data_dirs):
     }
     found = by_id(repeated_string_removal(spark, data_dirs["small"]))
     assert {doc_id: (row.n_removed, row.n_spans, row.kept_sha256) for doc_id, row in found.items()} == expected
+
+
+def test_the_query_tells_which_documents_have_repeats_and_gives_what_remains(spark, tmp_path):
+    passage, short, unique = prose(1, 120), prose(2, 55), prose(3, 300)
+    assert len(short.encode()) < 400 <= len(passage.encode())
+    # The letters é and ü start with the same byte, so that repeat ends within a character.
+    texts = [f"<{passage}>", f"({passage}é", f"[{passage}ü", passage, short, short, unique, "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_string_removal(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats", "text"]
+    rows = sorted(result.collect())
+    assert [row.has_repeats for row in rows] == [True] * 4 + [False] * 5
+    assert [row.text for row in rows] == ["<>", "(\ufffd", "[\ufffd", "", short, short, unique, "", ""]
+    assert rows[1].kept_sha256 == hashlib.sha256(b"(\xa9").hexdigest()
